@@ -1,0 +1,101 @@
+"""Fitting the four models separately for each of very many small groups, one group at a time per task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from warmtrace.climate import IMPORTANCE_METHODS, MODELS
+from warmtrace.functions.labels import model_column
+from warmtrace.models.linear import Scaling, fit_least_squares, fit_ridge
+from warmtrace.models.moments import Moments
+from warmtrace.models.permutation import REPEATS
+from warmtrace.models.settings import TreeSettings
+from warmtrace.models.small_trees import Ensemble, grow_boosted, grow_forest
+from warmtrace.operators.splits import SPLIT, TRAIN
+from warmtrace.scratch import materialize
+from warmtrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+PREDICTIONS = tuple(map(model_column, MODELS))
+SCORES = (*IMPORTANCE_METHODS, "permutation_std")
+
+
+def _shares(gain: np.ndarray) -> np.ndarray:
+    total = gain.sum(axis=-1, keepdims=True)
+    return gain / np.where(total > 0, total, 1.0)
+
+
+def _falls(boosted: Ensemble, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The fall in R² for each feature and shuffle. Only the trees that use a feature are evaluated again."""
+    falls = np.zeros((x.shape[1], REPEATS))
+    if not Moments.of(y[:, None]).varies[0]:
+        return falls
+    error = y - boosted.predict(x)
+    donors = np.concatenate([rng.permutation(len(y)) for _ in range(REPEATS)])
+    for feature in np.flatnonzero(boosted.gain.any(axis=0)):
+        trees, shuffled = boosted.using(feature), np.tile(x, (REPEATS, 1))
+        shuffled[:, feature] = x[donors, feature]
+        change = trees.predict(shuffled).reshape(REPEATS, -1) - trees.predict(x)
+        falls[feature] = ((error - change) ** 2 - error**2).mean(axis=1) / y.var()
+    return falls
+
+
+def _fit_group(
+    rows: pa.Table, features: Sequence[str], target: str, settings: TreeSettings
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Give one group's ``PREDICTIONS``, per row, and its ``SCORES``, per feature."""
+    matrix = np.column_stack([rows[name].to_numpy() for name in (*features, target)]).astype(float)
+    train, y = rows[SPLIT].to_numpy() == TRAIN, matrix[:, -1]
+    scaling, fitted = Scaling.fit(features, Moments.of(matrix)), Moments.of(matrix[train])
+    scaled = (matrix[:, :-1] - scaling.mean) * scaling.factor
+    x, rng = scaled.astype(np.float32).astype(float), np.random.default_rng(settings.seed)
+
+    linear, ridge = fit_least_squares(fitted, scaling), fit_ridge(fitted, scaling)
+    forest = grow_forest(x[train], y[train], settings.forest_trees, settings.forest_depth, rng)
+    boosted = grow_boosted(
+        x[train], y[train], settings.boosting_rounds, settings.boosting_depth, settings.learning_rate, rng
+    )
+    predictions = [model.intercept + scaled @ model.coefficients for model in (linear, ridge)]
+    falls = _falls(boosted, x[~train], y[~train], rng)
+    impurity = [_shares(_shares(forest.gain).sum(axis=0)), _shares(boosted.gain.sum(axis=0))]
+    return (
+        [*predictions, forest.predict(x), boosted.predict(x)],
+        [np.array(linear.importance), *impurity, falls.mean(axis=1), falls.std(axis=1)],
+    )
+
+
+def fit_small_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    key: Sequence[str],
+    keep: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    settings: TreeSettings,
+) -> tuple[DataFrame, DataFrame]:
+    """Return the predictions, beside the columns in ``keep``, and the importance scores of every group.
+
+    The caller must pass only groups that it has checked to fit in a task and to have train and test rows.
+    """
+    added = [StructField("feature", StringType()), *(StructField(name, DoubleType()) for name in PREDICTIONS + SCORES)]
+    schema = StructType([rows.schema[name] for name in keep] + added).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in key])
+        predictions, scores = _fit_group(group, features, target, settings)
+        per_row = {name: group[name] for name in keep} | dict(zip(PREDICTIONS, predictions))
+        per_feature = {name: pa.repeat(group[name][0], len(features)) for name in by} | dict(zip(SCORES, scores))
+        both = [pa.table(per_row), pa.table(per_feature | {"feature": list(features)})]
+        return pa.concat_tables(both, promote_options="default").select(arrow_schema.names).cast(arrow_schema)
+
+    results = materialize(rows.groupBy(*by).applyInArrow(fit, schema))
+    is_score = results["feature"].isNotNull()
+    return results.where(~is_score).select(*keep, *PREDICTIONS), results.where(is_score).select(*by, "feature", *SCORES)

@@ -1,0 +1,113 @@
+"""Regression trees for the rows of one small group, grown inside the task that holds the group.
+
+Spark ML takes over a thousand cluster-wide passes to fit one boosted model. That suits a large table, but not
+thousands of groups of a few hundred rows that each need their own.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from warmtrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Work proceeds in batches of about this many (tree, row) pairs, which keeps the arrays in the processor's cache.
+_BATCH_PAIRS = 8192
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """One row per tree. Node ``i`` has the children ``2i`` and ``2i + 1``; leaves add up to the prediction."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def join(cls, parts: list[Ensemble]) -> Ensemble:
+        return cls(*(np.concatenate(arrays) for arrays in zip(*(vars(part).values() for part in parts))))
+
+    def using(self, feature: int) -> Ensemble:
+        """The trees that split on a feature."""
+        return Ensemble(*(array[self.gain[:, feature] > 0] for array in vars(self).values()))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        n_trees, n_leaves = self.leaf.shape
+        roots, sums = np.arange(n_trees) * n_leaves, []
+        for batch in np.array_split(x, len(x) * n_trees // (8 * _BATCH_PAIRS) + 1):
+            node, starts = np.ones((len(batch), n_trees), int), np.arange(len(batch))[:, None] * x.shape[1]
+            for _ in range(n_leaves.bit_length() - 1):
+                at = roots + node
+                node = 2 * node + (batch.take(starts + self.feature.take(at)) > self.threshold.take(at))
+            sums.append(self.leaf.take(roots + node - n_leaves).sum(axis=1))
+        return np.concatenate(sums)
+
+
+def _grow(x: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, rng: np.random.Generator) -> Ensemble:
+    """Grow several trees level by level, taking at each node the split that reduces variance most.
+
+    In tree ``t``, the distinct feature vector ``x[i]`` stands for ``weight[t, i]`` rows whose targets sum to
+    ``total[t, i]``. A node that cannot be split sends everything left.
+    """
+    (n_trees, _), n_features, n_leaves = weight.shape, x.shape[1], 2**depth
+    feature, threshold = np.zeros(n_trees * n_leaves, int), np.full(n_trees * n_leaves, np.inf)
+    gain = np.zeros((n_trees, n_features))
+    tree, row = np.nonzero(weight)
+    weight, total, values = weight[tree, row], total[tree, row], x[row].T.copy()
+    members, lanes = np.arange(len(row)), np.arange(n_features)[:, None] * len(row)
+    order, node = values.argsort(axis=1), np.ones(len(row), int)
+
+    for _ in range(depth):
+        # Each lane of `order` lists the members by node, and within a node by one feature.
+        slot = tree * n_leaves + node
+        order = order.take(lanes + slot.astype(np.min_scalar_type(feature.size))[order].argsort(kind="stable"))
+        slots, first, group = np.unique(slot[order[0]], return_index=True, return_inverse=True)
+        node_weight = np.bincount(slot, weight)
+        excess = total - weight * np.bincount(slot, total)[slot] / node_weight[slot]
+        whole, ranked = node_weight[slots][group], values.take(lanes + order)
+        left = weight[order].cumsum(axis=1) - (node_weight[slots].cumsum()[group] - whole)
+        can_split = (left < whole) & (np.diff(ranked, append=-np.inf) > 0)
+        drop = excess[order].cumsum(axis=1) ** 2 * whole / np.where(can_split, left * (whole - left), np.inf)
+
+        # Features often part a small node alike. The jitter shares such ties out instead of favouring the first.
+        lane = (drop * (1 + 1e-9 * rng.random((n_features, 1)))).argmax(axis=0)
+        best = np.lexsort((-drop[lane, members], group))[first]
+        best = best[drop[lane[best], best] > 1e-20]
+        split, lane = slots[group[best]], lane[best]
+        feature[split], threshold[split] = lane, (ranked[lane, best] + ranked[lane, best + 1]) / 2
+        np.add.at(gain, (split // n_leaves, lane), drop[lane, best])
+        node = 2 * node + (values[feature[slot], members] > threshold[slot])
+
+    slot = (tree - 1) * n_leaves + node
+    leaf = np.bincount(slot, total, feature.size) / np.maximum(np.bincount(slot, weight, feature.size), 1)
+    return Ensemble(*(array.reshape(n_trees, -1) for array in (feature, threshold, leaf)), gain)
+
+
+def grow_forest(x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, rng: np.random.Generator) -> Ensemble:
+    """Average trees that are each grown on a bootstrap sample of the rows."""
+    distinct, which = np.unique(x, axis=0, return_inverse=True)
+    parts, batch = [], max(1, _BATCH_PAIRS // (4 * len(distinct)))
+    for start in range(0, n_trees, batch):
+        draws = rng.integers(len(y), size=(min(batch, n_trees - start), len(y)))
+        weight = np.array([np.bincount(which[drawn], minlength=len(distinct)) for drawn in draws], float)
+        total = np.array([np.bincount(which[drawn], y[drawn], len(distinct)) for drawn in draws])
+        parts.append(_grow(distinct, weight, total / n_trees, depth, rng))
+    return Ensemble.join(parts)
+
+
+def grow_boosted(
+    x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, rate: float, rng: np.random.Generator
+) -> Ensemble:
+    """Start from the mean, and let each tree remove the share ``rate`` of the error that it can find."""
+    distinct, which = np.unique(x, axis=0, return_inverse=True)
+    weight, residual = np.bincount(which).astype(float), np.bincount(which, y - y.mean())
+    parts = []
+    for _ in range(n_trees):
+        parts.append(_grow(distinct, weight[None], rate * residual[None], depth, rng))
+        residual -= weight * parts[-1].predict(distinct)
+    parts[0].leaf[:] += y.mean()
+    return Ensemble.join(parts)

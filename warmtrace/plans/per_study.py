@@ -1,0 +1,83 @@
+"""The modelling stage run separately for every study, each with its own split, models and ranking.
+
+Most studies are small, and Spark fits many of them at once, one per task. A study too large for a task is fitted
+by the whole cluster, in the same way as the pooled stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from warmtrace.climate import MODELS, TARGET
+from warmtrace.functions.labels import level_number
+from warmtrace.models.dataset import Dataset
+from warmtrace.models.grouped import SCORES, fit_small_groups
+from warmtrace.models.settings import STANDARD_TREES, TreeSettings
+from warmtrace.operators.accuracy import predictions_long, regression_metrics
+from warmtrace.operators.columns import filter_slice, find_columns
+from warmtrace.operators.ranking import with_rank
+from warmtrace.operators.splits import SPLIT, TEST, TRAIN, random_split_within
+from warmtrace.plans import modelling
+from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
+from warmtrace.scratch import materialize
+from warmtrace.sources.storage import OutputFolder
+
+# The most rows, about 20 MB, that a study may have to be fitted within one task.
+TASK_ROWS = 100_000
+
+SIZE_TABLE = "study_splits"
+
+
+def _fit_large_study(
+    rows: DataFrame, study: dict[str, int], catalog: modelling.Catalog, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    for name, value in study.items():
+        rows = filter_slice(rows, name, value)
+    data = Dataset.of(materialize(rows), row_key(rows), list(catalog), TARGET)
+    models = modelling.fit_models(data, settings)
+    scores = modelling.importance_table(data, models, catalog, settings.seed)
+    ids = [F.lit(value).cast("long").alias(name) for name, value in study.items()]
+    return materialize(modelling.prediction_table(data, models)), scores.select(*ids, "feature", *SCORES)
+
+
+def run_modelling_per_study(
+    panel: DataFrame,
+    catalog: modelling.Catalog,
+    output: OutputFolder,
+    settings: TreeSettings = STANDARD_TREES,
+    task_rows: int = TASK_ROWS,
+) -> modelling.ModellingResult:
+    """Overwrite the tables of the modelling stage, with metrics and importance per study.
+
+    A study with a single complete row cannot be both fitted and tested; it shows only in the table of splits.
+    """
+    features = output.write(modelling.FEATURE_TABLE, panel_features(panel))
+    ids, key, names = find_columns(features, names=SERIES_IDS), row_key(features), list(catalog)
+    rows = materialize(random_split_within(features, ids, key[len(ids) :], seed=settings.seed))
+    counts = [F.count_if(F.col(SPLIT) == side).alias(f"n_{side}") for side in (TRAIN, TEST)]
+    sizes = output.write(SIZE_TABLE, rows.groupBy(*ids).agg(*counts))
+
+    is_large = F.col("n_train") + F.col("n_test") > task_rows
+    fittable = sizes.where(F.col("n_train") > 0)
+    # An explicit partition count stops Spark from merging tasks that have few bytes but much to compute.
+    small = rows.join(fittable.where(~is_large), ids, "left_semi").repartition(_task_count(rows), *ids)
+    keep = [*key, *modelling.CONTEXT_COLUMNS, SPLIT]
+    predictions, scores = fit_small_groups(small, ids, key, keep, names, TARGET, settings)
+    for study in fittable.where(is_large).select(*ids).collect():
+        own_predictions, own_scores = _fit_large_study(rows, study.asDict(), catalog, settings)
+        predictions, scores = predictions.unionByName(own_predictions), scores.unionByName(own_scores)
+
+    predictions = output.write(modelling.PREDICTION_TABLE, predictions)
+    held_out = predictions_long(filter_slice(predictions, SPLIT, TEST), ids, TARGET, MODELS)
+    metrics = output.write(modelling.METRICS_TABLE, regression_metrics(held_out, ids))
+
+    feature_no = level_number(F.col("feature"), names)
+    category = F.get(F.lit(list(catalog.values())), feature_no - 1).alias("category")
+    ranked = with_rank(scores.select(*ids, "feature", category, *SCORES), ids, [F.desc("permutation"), feature_no])
+    importance = output.write(modelling.IMPORTANCE_TABLE, ranked.join(sizes, ids), order=[*ids, "rank"])
+    return modelling.ModellingResult(predictions, metrics, importance)
+
+
+def _task_count(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
