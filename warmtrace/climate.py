@@ -55,6 +55,9 @@ FEATURE_CATALOG = {
 # Features that only tell the time. They predict well but explain nothing.
 CALENDAR_FEATURES = ("months_since_1960", "month_sin", "month_cos")
 
+# Irradiance varies by a few parts in ten thousand around this level.
+STEADY_LEVELS = {"solar_w_m2": 1361.0, "solar_w_m2_ma12": 1361.0}
+
 MODELS = ("Linear Regression", "Ridge Regression", "Random Forest", "Gradient Boosting")
 IMPORTANCE_METHODS = ("linear_std_coef", "random_forest", "gradient_boosting", "permutation")
 

@@ -23,22 +23,29 @@ def paired(x: Column, y: Column) -> tuple[Column, Column]:
     return F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
 
 
+def _pearson(x: Column, y: Column) -> Column:
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson's r, null if either side is constant. Spark's ``corr`` fails there in ANSI mode."""
     x, y = paired(x, y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
+    return F.when(varies(x) & varies(y), _pearson(x, y))
 
 
-def line_fit(x: Column, y: Column) -> dict[str, Column]:
-    """The least-squares line of y on x: ``n``, ``slope``, ``intercept``, ``r``, ``x_min`` and ``x_max``."""
-    r = correlation(x, y)
+def line_fit(x: Column, y: Column, level: Column | float = 0.0) -> dict[str, Column]:
+    """The least-squares line of y on x: ``n``, ``slope``, ``intercept``, ``r``, ``x_min`` and ``x_max``.
+
+    The sums measure x from ``level``. That changes no result, but keeps its digits where x is large and steady.
+    """
     x, y = paired(x, y)
-    slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    offset = x - level
+    slope = F.when(varies(x), F.try_divide(F.covar_pop(offset, y), F.var_pop(offset)))
     return {
         "n": F.count(x),
         "slope": slope,
-        "intercept": F.avg(y) - slope * F.avg(x),
-        "r": r,
+        "intercept": F.avg(y) - slope * (F.avg(offset) + level),
+        "r": F.when(varies(x) & varies(y), _pearson(offset, y)),
         "x_min": F.min(x),
         "x_max": F.max(x),
     }

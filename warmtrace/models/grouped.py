@@ -14,8 +14,7 @@ from warmtrace.climate import IMPORTANCE_METHODS, MODELS
 from warmtrace.functions.labels import model_column
 from warmtrace.models.linear import Scaling, fit_least_squares, fit_ridge
 from warmtrace.models.moments import Moments
-from warmtrace.models.permutation import REPEATS
-from warmtrace.models.settings import TreeSettings
+from warmtrace.models.settings import REPEATS, TreeSettings
 from warmtrace.models.small_trees import Ensemble, grow_boosted, grow_forest
 from warmtrace.operators.splits import SPLIT, TRAIN
 from warmtrace.scratch import materialize
@@ -54,7 +53,7 @@ def _fit_group(
     matrix = np.column_stack([rows[name].to_numpy() for name in (*features, target)]).astype(float)
     train, y = rows[SPLIT].to_numpy() == TRAIN, matrix[:, -1]
     scaling, fitted = Scaling.fit(features, Moments.of(matrix)), Moments.of(matrix[train])
-    scaled = (matrix[:, :-1] - scaling.mean) * scaling.factor
+    scaled = scaling.matrix(matrix[:, :-1])
     x, rng = scaled.astype(np.float32).astype(float), np.random.default_rng(settings.seed)
 
     linear, ridge = fit_least_squares(fitted, scaling), fit_ridge(fitted, scaling)

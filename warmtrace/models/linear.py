@@ -28,24 +28,37 @@ RANK_TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class Scaling:
-    """Z-scores by the population deviation: ``(value - mean) * factor``. A constant feature has factor 0."""
+    """Turns each feature into ``(value - center) * factor``. A constant feature has factor 0."""
 
     features: tuple[str, ...]
-    mean: np.ndarray
+    center: np.ndarray
     factor: np.ndarray
 
     @classmethod
     def fit(cls, features: Sequence[str], moments: Moments) -> Scaling:
-        width = len(features)
-        deviation = np.sqrt(np.diag(moments.scatter)[:width] / moments.n)
-        factor = np.divide(1.0, deviation, out=np.zeros(width), where=moments.varies[:width])
-        return cls(tuple(features), moments.mean[:width], factor)
+        """Z-scores, by the population deviation."""
+        return cls._of(features, moments, moments.mean, np.sqrt(np.diag(moments.scatter) / moments.n))
+
+    @classmethod
+    def to_unit_range(cls, features: Sequence[str], moments: Moments) -> Scaling:
+        """From 1 at a feature's least value to 2 at its greatest, a range in which floats are evenly spaced."""
+        span = moments.high - moments.low
+        return cls._of(features, moments, moments.low - span, span)
+
+    @classmethod
+    def _of(cls, features: Sequence[str], moments: Moments, center: np.ndarray, unit: np.ndarray) -> Scaling:
+        factor = np.divide(1.0, unit, out=np.zeros(len(unit)), where=moments.varies)
+        return cls(tuple(features), center[: len(features)], factor[: len(features)])
 
     def columns(self) -> dict[str, Column]:
-        return {
-            name: (F.col(name) - mean) * factor if factor else F.lit(0.0)
-            for name, mean, factor in zip(self.features, self.mean.tolist(), self.factor.tolist())
-        }
+        return dict(zip(self.features, map(_affine, self.features, self.center.tolist(), self.factor.tolist())))
+
+    def matrix(self, values: np.ndarray) -> np.ndarray:
+        return (values - self.center) * self.factor
+
+
+def _affine(feature: str, center: float, factor: float) -> Column:
+    return F.expr(f"(`{feature}` - {center!r}d) * {factor!r}d") if factor else F.lit(0.0)
 
 
 @dataclass(frozen=True)
@@ -70,14 +83,13 @@ class LinearModel:
         return {**dict(zip(self.scaling.features, self.coefficients.tolist())), INTERCEPT: self.intercept}
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        terms = zip(self.scaling.features, self.scaling.mean.tolist(), self.slopes.tolist())
-        effects = ((F.col(feature) - mean) * slope for feature, mean, slope in terms)
+        effects = map(_affine, self.scaling.features, self.scaling.center.tolist(), self.slopes.tolist())
         return rows.withColumn(name, sum(effects, F.lit(self.intercept)))
 
     def accuracy(self, moments: Moments) -> dict[str, float | None]:
         """The model's ``r2`` and ``rmse`` on the rows that ``moments`` summarises, without another scan."""
         weights = np.append(-self.slopes, 1.0)
-        bias = weights @ (moments.mean - np.append(self.scaling.mean, self.intercept))
+        bias = weights @ (moments.mean - np.append(self.scaling.center, self.intercept))
         squared_errors = float(max(weights @ moments.scatter @ weights, 0.0) + moments.n * bias**2)
         r2 = 1 - squared_errors / float(moments.scatter[-1, -1]) if moments.varies[-1] else None
         return {"r2": r2, "rmse": math.sqrt(squared_errors / moments.n)}
@@ -98,8 +110,7 @@ def fit_ridge(train: Moments, scaling: Scaling, penalty: float = RIDGE_PENALTY)
         coefficients[used] = np.linalg.solve(gram + penalty * np.eye(len(used)), toward_target)
     else:
         coefficients[used] = np.linalg.pinv(gram, rcond=RANK_TOLERANCE, hermitian=True) @ toward_target
-    scaled_means = (train.mean[:-1] - scaling.mean) * scaling.factor
-    return LinearModel(scaling, coefficients, float(train.mean[-1] - coefficients @ scaled_means))
+    return LinearModel(scaling, coefficients, float(train.mean[-1] - coefficients @ scaling.matrix(train.mean[:-1])))
 
 
 def fit_least_squares(train: Moments, scaling: Scaling) -> LinearModel:

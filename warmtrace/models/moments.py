@@ -111,7 +111,7 @@ def _task_summaries(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     """Reduce every task's rows, which must be complete, to one summary per group."""
     schema = StructType([rows.schema[name] for name in by]).add(_SUMMARY, "binary")
     arrow_schema, by = to_arrow_schema(schema), list(by)
-    numbers = rows.select(*by, *(F.col(name).cast("double") for name in columns))
+    numbers = rows.selectExpr(*by, *(f"double(`{name}`)" for name in columns))
     return numbers.mapInArrow(lambda batches: _merged(_summarize(batches, by), arrow_schema), schema)
 
 
@@ -140,8 +140,8 @@ def apply_to_moments(
 ) -> DataFrame:
     """Summarise any number of groups, and have ``solve`` turn each group's summaries into rows of ``schema``.
 
-    ``solve`` gets one summary per value of ``parts``. Rebalancing brings the rows of a small group together and
-    spreads those of a large one over many tasks.
+    ``solve`` gets one summary per value of ``parts``. The rows themselves are not shuffled: each task passes on
+    one summary per group that it meets, which is cheapest where a group's rows lie together, as in a feature table.
     """
     output = StructType([rows.schema[name] for name in by] + StructType.fromDDL(schema).fields)
     arrow_schema, width = to_arrow_schema(output), len(columns)
@@ -152,5 +152,5 @@ def apply_to_moments(
             _add(totals, key[len(by) :], moments)
         yield pa.RecordBatch.from_pylist([dict(zip(by, key), **row) for row in solve(totals)], arrow_schema)
 
-    summaries = _task_summaries(rows.hint("rebalance", *by), [*by, *parts], columns)
+    summaries = _task_summaries(rows, [*by, *parts], columns)
     return summaries.groupBy(*by).applyInArrow(solve_group, output)

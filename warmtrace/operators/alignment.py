@@ -1,7 +1,8 @@
 """Bringing series of different sources, frequencies and regions onto one time axis.
 
 The joins carry no broadcast hints. Their smaller sides grow with the number of series, so Spark is left to
-broadcast them only while its size check allows, and to split skewed keys when it shuffles.
+broadcast them only while its size check allows. Their keys include the time, which spreads a large series over
+its months when they are shuffled instead, and adaptive execution splits a month that is still too large.
 """
 
 from __future__ import annotations
@@ -37,15 +38,17 @@ def enrich(panel: DataFrame, *lookups: DataFrame) -> DataFrame:
     return panel
 
 
-def attach_coarse(panel: DataFrame, coarse: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+def attach_coarse(
+    panel: DataFrame, coarse: DataFrame, keys: Sequence[str], period: str, observed: DataFrame | None = None
+) -> DataFrame:
     """Repeat the values of a longer calendar period, such as a year, on every panel row in it.
 
-    A missing value takes that of the latest earlier period that is in the panel. The fill runs over the periods,
-    not over the panel's rows, so it stays small however many rows a series has in each.
+    Only the periods that occur in ``observed`` count, by default those of the panel. A missing value takes that
+    of the latest earlier one. The fill runs over the periods, so it stays small however many rows each has.
     """
     on = [*keys, period]
     measures = [name for name in coarse.columns if name not in on]
-    periods = panel.select(*on).distinct().join(coarse, on, "left")
+    periods = (panel if observed is None else observed).select(*on).distinct().join(coarse, on, "left")
     return panel.join(forward_fill(periods, Series(keys, [period], short=True), measures), on, "left")
 
 
@@ -55,15 +58,25 @@ def with_shared_features(
     time: str,
     member: str,
     derive: Callable[[DataFrame, Series], DataFrame],
+    short: bool = False,
 ) -> DataFrame:
     """Derive columns on a timeline of one row per month, and share them among the members of each month.
 
     The lowest ``member`` stands for its month. Differences and averages are thus taken from month to month,
     never from one member to the next.
+
+    ``short`` promises that all rows of a series fit in a task. The members then travel with their month as an
+    array, which spares the join that otherwise hands the new columns back to them.
     """
-    on = [*keys, time]
-    timeline = derive(first_rows(panel, on, [member]), Series(keys, [time], short=True))
-    return panel.join(timeline.drop(*(name for name in panel.columns if name not in on)), on)
+    on, months = [*keys, time], Series(keys, [time], short=True)
+    own = [member, *(name for name in panel.columns if name not in (*on, member))]
+    if short:
+        nested = panel.groupBy(*on).agg(F.collect_list(F.struct(*own)).alias("_members"))
+        timeline = nested.withColumn("_lowest", F.array_min("_members")).select(*on, "_members", "_lowest.*")
+        shared = derive(timeline, months).drop(*own).select("*", F.inline("_members")).drop("_members")
+    else:
+        shared = panel.join(derive(first_rows(panel, on, [member]), months).drop(*own), on)
+    return shared.select(*dict.fromkeys(panel.columns + shared.columns))
 
 
 def select_series(panel: DataFrame, keys: Sequence[str], time: str, member: str, preferred: str) -> DataFrame:

@@ -24,6 +24,19 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def once(value: Column) -> Column:
+    """Make a costly column the output of a generator, so that it is computed once per row.
+
+    As a plain column, it would be computed again for every use in a filter that Catalyst pushes below it.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def other_columns(rows: DataFrame, keys: Collection[str]) -> Column:
+    """All columns but ``keys`` as one struct, so that an aggregate can keep a row whole."""
+    return F.struct(*(column(name) for name in rows.columns if name not in keys))
+
+
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Make null the only mark of a missing number."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.operators.columns import column, named
+from warmtrace.operators.skew import by_group_size
 
 # A HyperLogLog sketch with 2**14 registers has a standard error under one percent.
 SKETCH_PRECISION = 14
@@ -18,13 +19,27 @@ def profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_r
 
     A group below ``enough_rows`` is marked, and is no error.
     """
-    copies = F.col("_copies")
-    distinct_rows = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    return by_group_size(rows, by, lambda part, _: _profile(part, by, columns, enough_rows))
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An array of a row's values. They differ in type, so each is a struct that fills the field of its own."""
+    types = {name: rows.schema[name].dataType for name in columns}
+
+    def cell(name: str) -> Column:
+        kinds = dict.fromkeys(types.values())
+        fields = [column(name) if kind == types[name] else F.lit(None).cast(kind) for kind in kinds]
+        return F.when(column(name).isNotNull(), F.struct(*named({f"_{n}": field for n, field in enumerate(fields)})))
 
-    # Values of all types are compared as text. Grouping has made -0.0 into 0.0, so equal numbers read the same.
-    values = F.array(*(column(name).cast("string") for name in columns))
+    return F.array(*map(cell, columns))
+
+
+def _profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_rows: int) -> DataFrame:
+    copies = F.col("_copies")
     per_value = (
-        distinct_rows.select(*by, copies, F.posexplode(values).alias("_column", "_value"))
+        rows.groupBy(*map(column, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .select(*by, copies, F.posexplode(_cells(rows, columns)).alias("_column", "_value"))
         .groupBy(*by, "_column", "_value")
         .agg(F.sum(copies).alias("_rows"), F.sum(copies - 1).alias("_repeats"))
     )

@@ -1,13 +1,13 @@
 """Exact and estimated quantiles of groups of any size, and the bins and box plots made from them.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. Here equal values are counted
-before the shuffle, the counts are summed along the sorted values with the segmented window, and the few values
-at the wanted ranks are picked out by an ordinary aggregation.
+Spark's exact ``percentile`` holds all distinct values of a group in one task, so it serves only groups that are
+known to be small. In the others, equal values are counted before the shuffle, the counts are summed along the
+sorted values with the segmented window, and only the few values at the wanted ranks are brought together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +15,43 @@ from pyspark.sql import functions as F
 
 from warmtrace.functions.binning import BINS, bin_number, choose_edges, edge_probabilities
 from warmtrace.functions.numeric import denoise
-from warmtrace.operators.columns import named, stack
+from warmtrace.operators.columns import named, other_columns, stack
 from warmtrace.operators.segments import Fold, Series, with_folds
-from warmtrace.scratch import checkpoint
+from warmtrace.operators.skew import by_group_size, join_broadcast
+from warmtrace.scratch import materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 WHISKER_REACH = 1.5
 
 
-def _rank_values(rows: DataFrame, by: Sequence[str], value: str, *steps: Mapping[str, Fold]) -> DataFrame:
-    """One row per distinct ``_value`` of a group of ``n``. It fills the ``_count`` ranks below ``_through``."""
-    present = rows.where(F.col(value).isNotNull())
-    counts = checkpoint(present.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_count")))
-    ranks = {"_through": Fold("sum", F.col("_count")), "n": Fold("sum", F.col("_count"), whole=True)}
-    return with_folds(counts, Series(by, ["_value"]), ranks, *steps)
+def _percentiles(value: str, probabilities: Sequence[Fraction]) -> Column:
+    return F.percentile(value, [float(p) for p in probabilities]).alias("quantiles")
+
 
+def _quantiles_by_rank(rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[Fraction]) -> DataFrame:
+    """Each distinct value fills the ``_count`` ranks below ``_through``; quantile p lies at rank p * (n - 1)."""
+    counts = materialize(rows.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_count")))
+    ranks = {"_through": Fold("sum", F.col("_count")), "n": Fold("sum", F.col("_count"), whole=True)}
+    near_wanted_rank = " or ".join(
+        f"{float(p)!r}d * (n - 1) between _through - _count - 2 and _through + 1" for p in probabilities
+    )
+    nearby = (
+        with_folds(counts, Series(by, ["_value"]), ranks)
+        .where(near_wanted_rank)
+        .groupBy(*by, "n")
+        .agg(F.sort_array(F.collect_list(F.struct("_through", "_value"))).alias("_nearby"))
+    )
 
-def _bracket(p: Fraction) -> tuple[Column, Column]:
-    """Pick the sorted values just below and just above position p * (n - 1); other rows give null."""
-    below = f"((n - 1) * {p.numerator}) div {p.denominator}"
-    ranks = below, f"least({below} + 1, n - 1)"
-    low, high = (F.expr(f"if({rank} >= _through - _count and {rank} < _through, _value, null)") for rank in ranks)
-    return low, high
+    def value_at(rank: Column) -> Column:
+        return F.filter("_nearby", lambda each: each["_through"] > rank)[0]["_value"]
 
+    def interpolated(p: Column) -> Column:
+        rank = p * (F.col("n") - 1)
+        low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        return low + (high - low) * (rank - F.floor(rank))
 
-def _interpolate(p: Fraction, low: Column, high: Column) -> Column:
-    return low + (high - low) * F.expr(f"(n - 1) * {p.numerator} % {p.denominator} / {p.denominator}")
+    quantiles = F.transform(F.lit([float(p) for p in probabilities]), interpolated)
+    return nearby.select(*by, "n", quantiles.alias("quantiles"))
 
 
 def exact_quantiles(
@@ -48,14 +59,35 @@ def exact_quantiles(
 ) -> DataFrame:
     """Give each group with values its count ``n`` and an array of linearly interpolated ``quantiles``.
 
-    ``short`` promises that groups have a fixed bound, such as one row per month, and fit in a task.
+    ``short`` promises that every group fits in a task.
     """
+    present = rows.where(F.col(value).isNotNull())
     if short:
-        quantiles = F.percentile(value, [float(p) for p in probabilities])
-        present = rows.where(F.col(value).isNotNull())
-        return present.groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-    quantiles = F.array(*(_interpolate(p, *map(F.max, _bracket(p))) for p in probabilities))
-    return _rank_values(rows, by, value).groupBy(*by, "n").agg(quantiles.alias("quantiles"))
+        return present.groupBy(*by).agg(F.count("*").alias("n"), _percentiles(value, probabilities))
+    return _quantiles_by_rank(present, by, value, probabilities)
+
+
+def with_group_quantiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    probabilities: Sequence[Fraction],
+    derive: Callable[[Column], Mapping[str, Column]],
+    short: bool = False,
+) -> DataFrame:
+    """Keep the rows with a value, and add the columns that ``derive`` makes of their group's exact quantiles."""
+    derived = derive(F.col("quantiles"))
+
+    def attach(part: DataFrame, fits_in_task: bool) -> DataFrame:
+        if not fits_in_task:
+            per_group = exact_quantiles(part, by, value, probabilities).select(*by, *named(derived))
+            return join_broadcast(part, per_group, by)
+        members = F.collect_list(other_columns(part, by)).alias("_members")
+        groups = part.groupBy(*by).agg(members, _percentiles(value, probabilities)).withColumns(dict(derived))
+        return groups.select(*by, F.inline("_members"), *derived)
+
+    present = rows.where(F.col(value).isNotNull())
+    return attach(present, True) if short else by_group_size(present, by, attach)
 
 
 def approx_quantiles(
@@ -67,19 +99,20 @@ def approx_quantiles(
     """
     # Asking for half the error leaves room for what merging the sketches of many tasks adds.
     estimates = F.percentile_approx(value, [float(p) for p in probabilities], round(2 / rank_error))
-    extremes = {0: F.col("_min"), 1: F.col("_max")}
-    quantiles = [extremes.get(p, F.col("_estimates")[place]) for place, p in enumerate(probabilities)]
+
+    def quantile(p: Column, estimate: Column) -> Column:
+        return F.when(p == 0, F.col("_min")).when(p == 1, F.col("_max")).otherwise(estimate)
+
+    quantiles = F.zip_with(F.lit([float(p) for p in probabilities]), "_estimates", quantile)
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*by)
         .agg(*named({"n": F.count("*"), "_min": F.min(value), "_max": F.max(value), "_estimates": estimates}))
-        .select(*by, "n", F.array(*quantiles).alias("quantiles"))
+        .select(*by, "n", quantiles.alias("quantiles"))
     )
 
 
-def quantile_edges(
-    rows: DataFrame, by: Sequence[str], value: str, bins: int = BINS, short: bool = False
-) -> DataFrame:
+def quantile_edges(rows: DataFrame, by: Sequence[str], value: str, bins: int = BINS, short: bool = False) -> DataFrame:
     """Give each group its count ``n`` and the distinct ``edges`` of its equal-count bins."""
     found = exact_quantiles(rows, by, value, edge_probabilities(bins), short)
     return found.select(*by, "n", choose_edges(F.col("quantiles"), bins).alias("edges"))
@@ -95,39 +128,35 @@ def with_quantile_bins(rows: DataFrame, columns: Mapping[str, str], bins: int =
     )
 
 
-def _fences(q1: Column, q3: Column, reach: float) -> dict[str, Column]:
-    return {"_low_fence": denoise(q1 - reach * (q3 - q1)), "_high_fence": denoise(q3 + reach * (q3 - q1))}
+def _with_box(rows: DataFrame, by: Sequence[str], value: str, reach: float) -> DataFrame:
+    """Add the group's quartiles, the rounded ``_value``, and its ``side`` of the fences, null between them."""
+
+    def box(quartiles: Column) -> dict[str, Column]:
+        q1, median, q3 = (quartiles[place] for place in range(3))
+        low, high = denoise(q1 - reach * (q3 - q1)), denoise(q3 + reach * (q3 - q1))
+        return {"q1": q1, "median": median, "q3": q3, "_low": low, "_high": high}
+
+    boxed = with_group_quantiles(rows.withColumn("_value", denoise(value)), by, "_value", [*QUARTILES.values()], box)
+    side = F.when(F.col("_value") < F.col("_low"), "low").when(F.col("_value") > F.col("_high"), "high")
+    return boxed.withColumn("side", side)
 
 
 def box_stats(rows: DataFrame, by: Sequence[str], value: str, reach: float = WHISKER_REACH) -> DataFrame:
     """Describe each group by ``n``, its quartiles, its whiskers and ``n_outliers``.
 
-    Fences lie ``reach`` interquartile ranges beyond the box, and whiskers end at the furthest values within
-    them. The quartiles reach the group's values by a fold, since a join would gather a large group in one task.
+    Fences lie ``reach`` interquartile ranges beyond the box, and whiskers end at the furthest values within them.
     """
-    brackets = {
-        f"_{name}_{side}": Fold("first", pick, whole=True)
-        for name, p in QUARTILES.items()
-        for side, pick in zip(("low", "high"), _bracket(p))
+    inside = F.when(F.col("side").isNull(), F.col("_value"))
+    summary = {
+        "n": F.count("*"),
+        **{name: F.first(name) for name in QUARTILES},
+        "whisker_low": F.min(inside),
+        "whisker_high": F.max(inside),
+        "n_outliers": F.count("side"),
     }
-    quartiles = {name: _interpolate(p, F.col(f"_{name}_low"), F.col(f"_{name}_high")) for name, p in QUARTILES.items()}
-    ranked = _rank_values(rows.withColumn(value, denoise(value)), by, value, brackets).withColumns(quartiles)
-    inside = F.col("_value").between(F.col("_low_fence"), F.col("_high_fence"))
-    return (
-        ranked.withColumns(_fences(F.col("q1"), F.col("q3"), reach))
-        .groupBy(*by, "n", *QUARTILES)
-        .agg(
-            F.min(F.when(inside, F.col("_value"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("_value"))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("_count"))).alias("n_outliers"),
-        )
-    )
+    return _with_box(rows.select(*by, value), by, value, reach).groupBy(*by).agg(*named(summary))
 
 
 def outliers(rows: DataFrame, by: Sequence[str], value: str, reach: float = WHISKER_REACH) -> DataFrame:
     """Keep the rows beyond their group's box plot fences, with the ``side``, low or high, that they lie on."""
-    box = exact_quantiles(rows.withColumn(value, denoise(value)), by, value, [QUARTILES["q1"], QUARTILES["q3"]])
-    fences = _fences(F.col("quantiles")[0], F.col("quantiles")[1], reach)
-    side = F.when(denoise(value) < F.col("_low_fence"), "low").when(denoise(value) > F.col("_high_fence"), "high")
-    fenced = rows.join(box.select(*by, *named(fences)), list(by))
-    return fenced.withColumn("side", side).where(F.col("side").isNotNull()).drop(*fences)
+    return _with_box(rows, by, value, reach).where(F.col("side").isNotNull()).select(*rows.columns, "side")

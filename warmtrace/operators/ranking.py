@@ -8,11 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmtrace.functions.labels import level_number
-from warmtrace.operators.columns import column
-
-
-def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(column(name) for name in rows.columns if name not in keys))
+from warmtrace.operators.columns import other_columns
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,16 +16,14 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
     Each task offers one candidate per group, so a huge group costs no more to shuffle than a small one.
     """
-    return rows.groupBy(*keys).agg(F.min_by(_others(rows, keys), F.struct(*order)).alias("_row")).select(
-        *keys, "_row.*"
-    )
+    first = F.min_by(other_columns(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(first.alias("_row")).select(*keys, "_row.*")
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep, whole, the row of each group that comes last in ascending order. Nulls come first."""
-    return rows.groupBy(*keys).agg(F.max_by(_others(rows, keys), F.struct(*order)).alias("_row")).select(
-        *keys, "_row.*"
-    )
+    last = F.max_by(other_columns(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(last.alias("_row")).select(*keys, "_row.*")
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

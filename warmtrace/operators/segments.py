@@ -1,8 +1,8 @@
 """Exact window computations over series that are too long for one task.
 
-A plain window sends each series to a single task, and one station or study can hold a third of a table. So a
-small sample of the sort keys is used to cut the long series, and only those, into segments of similar size. The
-window then runs per segment, and what it needs from the rest of its series is supplied in one of two ways:
+A plain window sends each series to a single task. So the long series, and only those, are cut into segments of
+similar size at positions drawn from a sample. The window then runs per segment, and what it needs from the rest
+of its series is supplied in one of two ways:
 
 * ``with_neighbours`` copies the rows next to a cut into the segment across it, for shifts and moving frames;
 * ``with_folds`` reduces each segment to one row and broadcasts the running result, for fills, sums and ranks.
@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from warmtrace.operators.columns import named
-
-# Series are cut into segments of at least this many rows. A session can override it with the setting.
-MIN_SEGMENT_ROWS = 50_000
-MIN_SEGMENT_ROWS_SETTING = "spark.warmtrace.minSegmentRows"
+from warmtrace.operators.skew import find_large_groups, group_rows, join_broadcast
 
 # However large a table is, it gets about this many cuts at most. That bounds all that is broadcast here.
 SEGMENTS_PER_PARTITION = 4
@@ -43,7 +40,7 @@ class Series:
 
     ``keys`` identify a series and may be empty; ``order`` places a row in it. With ``copies``, rows that agree
     in both were delivered more than once and count once; otherwise there must be no such rows. ``short`` promises
-    that every series has a fixed bound, such as one row per calendar month, and so never needs cutting.
+    that every series fits in a task, as one with a row per calendar month does, and so never needs cutting.
     """
 
     keys: Sequence[str]
@@ -58,10 +55,6 @@ class Series:
     def window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
-    def without_copies(self) -> Series:
-        """The same series as they come out of any window operator."""
-        return replace(self, copies=False)
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -104,12 +97,13 @@ class _Cuts:
     marks up to a row, so zones 1, 4, 7, ... lie just before a cut and zones 2, 5, 8, ... just after one.
     """
 
-    is_cut: Column
+    count: int
+    is_long: Column
     zone: Column
 
 
 def _segment(zone: Column) -> Column:
-    return F.floor((zone + 1) / 3)
+    return F.floor((zone + 1) / 3).cast("int")
 
 
 def _marks_up_to(position: Column, marks: Column, n_marks: int) -> Column:
@@ -128,25 +122,22 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
     Copies are normally dropped inside the window, which saves a shuffle. But no cut can part the copies of one
     row, so if the sample shows a crowd of them the rows come back merged by a partial aggregation.
     """
-    if series.short:
-        return rows.dropDuplicates(series.position) if series.copies else rows, None
-
-    settings = rows.sparkSession.conf
-    most_segments = min(SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SEGMENTS)
-    n_rows = rows.count()
-    segment_rows = max(n_rows / most_segments, int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS))))
-    if n_rows <= segment_rows:
+    long = None if series.short else find_large_groups(rows, series.keys)
+    if long is None:
         return rows, None
 
+    spark = rows.sparkSession
+    most_segments = min(SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SEGMENTS)
+    segment_rows = max(long.n_rows / most_segments, group_rows(spark) / 2)
+
     # Sampled positions are real rows, so going `reach` samples from a cut passes at least `reach` rows.
     stride = _SAMPLES_PER_SEGMENT + 16 * reach
-    along = series.window()
-    position = F.struct(*series.position)
-    key_hash = F.xxhash64(*series.keys, F.lit(0))
+    along, position = series.window(), F.struct(*series.position)
     before, after = F.lag(position, reach).over(along), F.lead(position, reach).over(along)
     starts_segment = (F.row_number().over(along) % stride == 0) & after.isNotNull()
     sample = (
-        rows.select(*series.position)
+        rows.where(long.member)
+        .select(*series.position)
         .sample(fraction=min(1.0, stride / segment_rows), seed=0)
         .groupBy(*series.position)
         .agg(F.count("*").alias("_hits"))
@@ -156,7 +147,6 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
         F.max("_hits").alias("hits"),
         F.count("_marks").alias("n_cuts"),
         F.to_json(F.sort_array(F.flatten(F.collect_list("_marks"))), _LOSSLESS_JSON).alias("marks"),
-        F.collect_set(F.when(F.col("_marks").isNotNull(), key_hash)).alias("key_hashes"),
     ).collect()[0]
 
     if series.copies and (found.hits or 0) >= _CROWDED_HITS:
@@ -164,17 +154,16 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
     if not found.n_cuts:
         return rows, None
     marks = F.from_json(F.lit(found.marks), ArrayType(rows.select(*series.position).schema), _LOSSLESS_JSON)
-    is_cut = key_hash.isin(found.key_hashes)
-    zone = F.when(is_cut, _marks_up_to(position, marks, 3 * found.n_cuts))
-    return rows, _Cuts(is_cut, F.coalesce(zone, F.lit(0)))
+    zone = F.when(long.member, _marks_up_to(position, marks, 3 * found.n_cuts))
+    return rows, _Cuts(found.n_cuts, long.member, F.coalesce(zone, F.lit(0)))
 
 
 def _drop_copies(rows: DataFrame, series: Series, window: WindowSpec) -> DataFrame:
     if not series.copies:
         return rows
     place = F.struct(*series.order)
-    marked = rows.withColumn("_is_copy", F.lag(place).over(window).eqNullSafe(place))
-    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+    marked = rows.withColumn("_previous", F.lag(place).over(window))
+    return marked.where(~F.col("_previous").eqNullSafe(place)).drop("_previous")
 
 
 def with_neighbours(
@@ -203,38 +192,43 @@ def with_neighbours(
 
 
 def with_folds(rows: DataFrame, series: Series, *steps: Mapping[str, Fold]) -> DataFrame:
-    """Add a column for each fold. Later steps may use the columns of earlier ones; all share one shuffle."""
+    """Add a column for each fold. Later steps may use the columns of earlier ones; all share one shuffle.
+
+    A series without keys comes back in its order, partition after partition.
+    """
     rows, cuts = _cut(rows, series, reach=0)
+    if cuts is not None:
+        rows = rows.withColumn("_segment", _segment(cuts.zone))
+        if not series.keys:
+            rows = rows.repartitionById(cuts.count + 1, "_segment")
+    for folds in steps:
+        rows = _fold_step(rows, series, folds, cuts)
+        series = replace(series, copies=False)
+    return rows.drop("_segment")
+
+
+def _fold_step(rows: DataFrame, series: Series, folds: Mapping[str, Fold], cuts: _Cuts | None) -> DataFrame:
+    window = series.window() if cuts is None else series.window("_segment")
+    # Copies would add to a sum. They change no first or last value, so there they are found in the same pass.
+    if any(fold.kind == "sum" for fold in folds.values()):
+        rows, series = _drop_copies(rows, series, window), replace(series, copies=False)
+    own = {name: fold.over(fold.value, window, 0) for name, fold in folds.items()}
+    folded = _drop_copies(rows.withColumns(own), series, window)
     if cuts is None:
-        window = series.window()
-        rows = _drop_copies(rows, series, window)
-        for folds in steps:
-            rows = rows.withColumns({name: fold.over(fold.value, window, 0) for name, fold in folds.items()})
-        return rows
+        return folded
 
-    window = series.window("_segment")
-    delivered = rows.withColumn("_segment", _segment(cuts.zone))
-    rows = _drop_copies(delivered, series, window)
-    for step, folds in enumerate(steps):
-        # Copies change no first or last value, so those need not wait for the shuffle that drops them.
-        copies_matter = step > 0 or any(fold.kind == "sum" for fold in folds.values())
-        carry = _carry((rows if copies_matter else delivered).where(cuts.is_cut), series, folds)
-        completed = {
-            name: fold.combine(F.col("_carried")[name], fold.over(fold.value, window, 0))
-            for name, fold in folds.items()
-        }
-        rows = rows.join(F.broadcast(carry), F.struct(*series.keys, "_segment") == F.col("_into"), "left")
-        rows = rows.withColumns(completed).drop("_into", "_carried")
-    return rows.drop("_segment")
+    carry = _carry(rows.where(cuts.is_long), series, folds)
+    completed = {name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()}
+    return join_broadcast(folded, carry, [*series.keys, "_segment"]).withColumns(completed).drop("_carried")
 
 
-def _carry(cut_rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
-    """One row per segment of a cut series, with what the other segments add to each fold."""
+def _carry(long_rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
+    """One row per segment of a long series, with what the other segments add to each fold."""
     totals = {f"_total_{name}": fold.of_group(series.order) for name, fold in folds.items()}
     across = Window.partitionBy(*series.keys).orderBy("_segment")
     carried = {name: fold.over(F.col(f"_total_{name}"), across, -1) for name, fold in folds.items()}
     return (
-        cut_rows.groupBy(*series.keys, "_segment")
+        long_rows.groupBy(*series.keys, "_segment")
         .agg(*named(totals))
-        .select(F.struct(*series.keys, "_segment").alias("_into"), F.struct(*named(carried)).alias("_carried"))
+        .select(*series.keys, "_segment", F.struct(*named(carried)).alias("_carried"))
     )

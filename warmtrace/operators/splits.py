@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.operators.segments import Fold, Series, with_folds
+from warmtrace.scratch import materialize
 
 SPLIT = "split"
 TRAIN = "train"
@@ -68,12 +69,12 @@ def random_split(
 ) -> DataFrame:
     """Label exactly a ``share`` of the units, rounded up, as test units. The rows of a unit stay together.
 
-    Only the last winning ticket is looked for, so the rows themselves are labelled without a shuffle.
-    ``unique`` promises one row per unit, which spares the search its shuffles too.
+    Only the last winning ticket is looked for, so the rows themselves are labelled without a shuffle. ``unique``
+    promises one row per unit. The search then reads ``rows`` a few times, which should therefore be stored.
     """
     ticket = lottery(unit, seed).alias("number"), lottery(unit, ~seed).alias("tie_break")
-    tickets = rows.select(*ticket)
-    last = _kth_smallest(tickets if unique else tickets.distinct(), share)
+    units = rows if unique else materialize(rows.select(*unit).distinct())
+    last = _kth_smallest(units.select(*ticket), share)
     if last is None:
         return rows.withColumn(SPLIT, F.lit(TRAIN))
     is_test = (ticket[0] < last[0]) | ((ticket[0] == last[0]) & (ticket[1] <= last[1]))
@@ -106,6 +107,6 @@ def random_split_within(
 
 def latest_periods_split(rows: DataFrame, by: Sequence[str], time: str, share: Fraction = TEST_SHARE) -> DataFrame:
     """Hold out all rows of the last ``share`` of each group's months, adding ``test_start`` as well."""
-    months = tail_split(rows.select(*by, time), Series(by, [time], copies=True, short=True), share)
+    months = tail_split(rows.select(*by, time).distinct(), Series(by, [time], short=True), share)
     starts = months.select(*by, "test_start").distinct()
     return rows.join(starts, list(by)).withColumn(SPLIT, label(F.col(time) >= F.col("test_start")))

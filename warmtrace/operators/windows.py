@@ -69,7 +69,10 @@ def cumulative_sum(rows: DataFrame, series: Series, source: str, name: str, divi
 
 
 def row_index(rows: DataFrame, series: Series, name: str = "row_index") -> DataFrame:
-    """Number the rows of each series from 0. A series without keys numbers the whole table."""
+    """Number the rows of each series from 0.
+
+    A series without keys numbers the whole table, whose partitions then hold consecutive ranges of the numbers.
+    """
     return with_folds(rows, series, {name: Fold("sum", F.lit(1))}).withColumn(name, F.col(name) - 1)
 
 

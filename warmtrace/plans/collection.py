@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmtrace.climate import DATE, ENOUGH_ROWS, PANEL_COLUMNS, PANEL_DRIVERS, REQUIRED_MEASURES, STUDY
+from warmtrace.climate import DATE, ENOUGH_ROWS, PANEL_COLUMNS, PANEL_DRIVERS, STUDY
+from warmtrace.concurrency import run_together
 from warmtrace.operators.alignment import attach_coarse, enrich
 from warmtrace.operators.columns import drop_incomplete, named, union_tagged
 from warmtrace.scratch import materialize
 from warmtrace.sources import gas, grid, yearly
-from warmtrace.sources.filesystem import SharedPath
-from warmtrace.sources.landed import read_landed_folder
-from warmtrace.sources.schemas import INPUT_TABLES
+from warmtrace.sources.landed import read_landed
 from warmtrace.sources.storage import OutputFolder, read_input
 
 PANEL_TABLE = "merged_panel.csv"
@@ -23,14 +23,6 @@ STUDY_REPORT = "study_sizes"
 QUARANTINE_TABLE = "skipped_lines"
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read landed files from the folder of texts ``<name>/`` if there is one, else from ``<name>.parquet``."""
-    folder = f"{data_dir}/{name}"
-    if SharedPath(spark, folder).exists():
-        return read_landed_folder(spark, folder, INPUT_TABLES[name])
-    return read_input(spark, data_dir, name)
-
-
 @dataclass(frozen=True)
 class Sources:
     """Everything that the collection stage reads."""
@@ -53,10 +45,13 @@ class Sources:
 def build_panel(temperatures: DataFrame, gases: DataFrame, solar: DataFrame, indicators: DataFrame) -> DataFrame:
     """Put the monthly and yearly drivers beside the regional temperatures.
 
-    Rows without carbon dioxide go last of all, so that their years still pass emissions on to later ones.
+    The drivers are first joined with each other, per study and month, so that the temperatures, which are many
+    times more, take part in a single join. Months without carbon dioxide give no rows, but their years still pass
+    emissions on to later ones.
     """
-    monthly = enrich(attach_coarse(temperatures, indicators, [STUDY], "year"), gases, solar)
-    return drop_incomplete(monthly, REQUIRED_MEASURES).select(*PANEL_COLUMNS)
+    monthly = enrich(drop_incomplete(gases, ["co2_ppm"]), solar)
+    drivers = attach_coarse(monthly, indicators, [STUDY], "year", observed=temperatures)
+    return temperatures.join(drivers, [STUDY, "year", "month"]).select(*PANEL_COLUMNS)
 
 
 def _study_sizes(sources: Sources, counted: dict[str, DataFrame], **extra: Column) -> DataFrame:
@@ -68,11 +63,11 @@ def _study_sizes(sources: Sources, counted: dict[str, DataFrame], **extra: Colum
 
 
 def report_regions(grid_files: DataFrame, output: OutputFolder) -> None:
-    """Store which file serves each region, and log how many regions and whole studies have none."""
+    """Store which file serves each region and which regions and whole studies have none, and log the counts."""
     counts = {
         "regions": F.count("*"),
         "skipped": F.count_if(F.col("status") == "skipped"),
-        "studies without any temperature file": F.count_distinct(F.when(F.col("study_failed"), F.col(STUDY))),
+        "in studies where all failed": F.count_if("study_failed"),
     }
     output.write(REGION_REPORT, grid.file_choices(grid_files), report=counts)
 
@@ -84,13 +79,13 @@ def run_collection(sources: Sources, output: OutputFolder) -> DataFrame:
     them stops the other studies.
     """
     merged = build_panel(
-        materialize(grid.regional_temperatures(sources.grid_files)),
+        grid.regional_temperatures(sources.grid_files),
         gas.monthly_gases(sources.gas_files),
         sources.solar_months,
         yearly.yearly_indicators(sources.yearly_files),
     )
-    panel = output.write(PANEL_TABLE, merged)
-    report_regions(sources.grid_files, output)
+    writes = [partial(output.write, PANEL_TABLE, merged), partial(report_regions, sources.grid_files, output)]
+    panel, _ = run_together(merged.sparkSession, writes)
     study_counts = {"studies": F.count("*"), f"under {ENOUGH_ROWS} rows": F.count_if(~F.col("enough_rows"))}
     output.write(STUDY_REPORT, _study_sizes(sources, {"n_merged": panel}), report=study_counts)
     return panel
@@ -98,9 +93,13 @@ def run_collection(sources: Sources, output: OutputFolder) -> DataFrame:
 
 def source_coverage(sources: Sources) -> DataFrame:
     """Show per study how many rows each source gave, and how much of that reached the merged panel."""
-    gases = materialize(gas.monthly_gases(sources.gas_files))
-    temperatures = materialize(grid.regional_temperatures(sources.grid_files))
-    indicators = yearly.yearly_indicators(sources.yearly_files)
+    parsed = (
+        gas.monthly_gases(sources.gas_files),
+        grid.regional_temperatures(sources.grid_files),
+        yearly.yearly_indicators(sources.yearly_files),
+    )
+    spark = sources.gas_files.sparkSession
+    gases, temperatures, indicators = run_together(spark, [partial(materialize, rows) for rows in parsed])
     merged = build_panel(temperatures, gases, sources.solar_months, indicators)
     is_complete = F.forall(F.array(*PANEL_DRIVERS), lambda value: value.isNotNull())
     counted = {

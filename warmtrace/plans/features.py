@@ -25,6 +25,7 @@ from warmtrace.operators.alignment import with_shared_features
 from warmtrace.operators.columns import drop_incomplete, ensure_columns, find_columns
 from warmtrace.operators.events import during_any
 from warmtrace.operators.segments import Series
+from warmtrace.operators.skew import by_group_size
 
 SERIES_IDS = (STUDY, "series_id")
 
@@ -50,13 +51,14 @@ def co2_x_solar(recipe: Recipe = STANDARD_RECIPE) -> Column:
     return centered_interaction(F.col("co2_ppm"), F.col("solar_w_m2"), recipe.co2_baseline, recipe.solar_baseline)
 
 
-def prepare_panel(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+def prepare_panel(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE, short: bool = False) -> DataFrame:
     """Drop repeated rows, impute gaps, and add the eruption flag and haze level unless they are supplied.
 
     Gaps are filled along date and region within each study. Leading gaps take a later value, because methane and
-    nitrous oxide records often start decades after the others.
+    nitrous oxide records often start decades after the others. ``short`` promises that every study fits in a task.
     """
-    series = Series(find_columns(panel, names=SERIES_IDS), find_columns(panel, names=(DATE, REGION)), copies=True)
+    ids, order = find_columns(panel, names=SERIES_IDS), find_columns(panel, names=(DATE, REGION))
+    series = Series(ids, order, copies=True, short=short)
     panel = ensure_columns(panel, dict.fromkeys(YEARLY_MEASURES, F.lit(None).cast("double")))
     panel = windows.fill_gaps(panel, series, IMPUTED)
     panel = ensure_columns(panel, {"volcanic_flag": during_any(DATE, recipe.eruptions, recipe.eruption_months)})
@@ -76,7 +78,7 @@ def _timeline_features(timeline: DataFrame, series: Series, recipe: Recipe) -> D
     )
 
 
-def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE, short: bool = False) -> DataFrame:
     """Add the thirteen derived features to a prepared panel, and keep the rows that then have every value.
 
     The regions of a date share the values of its lowest region. ``months_since_1960`` counts from January of
@@ -85,7 +87,7 @@ def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE) ->
     ids = find_columns(prepared, names=SERIES_IDS)
     derive = partial(_timeline_features, recipe=recipe)
     if REGION in prepared.columns:
-        derived = with_shared_features(prepared, ids, DATE, REGION, derive)
+        derived = with_shared_features(prepared, ids, DATE, REGION, derive, short)
     else:
         derived = derive(prepared, Series(ids, [DATE], short=True))
     seasonal = derived.withColumns(cyclic_encoding("month", F.col("month")))
@@ -93,5 +95,13 @@ def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE) ->
 
 
 def panel_features(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """The feature table of a merged panel, with or without regions."""
-    return engineer_features(prepare_panel(panel, recipe), recipe)
+    """The feature table of a merged panel, with or without regions.
+
+    A study that fits in a task is shuffled once for all the steps, and its rows stay together in the result, which
+    lets later aggregations per study finish almost wholly before their shuffle.
+    """
+
+    def derive(studies: DataFrame, short: bool) -> DataFrame:
+        return engineer_features(prepare_panel(studies, recipe, short), recipe, short)
+
+    return by_group_size(panel, find_columns(panel, names=SERIES_IDS), derive)

@@ -72,8 +72,10 @@ def least_squares_permutations(rows: DataFrame, features: Sequence[str]) -> Data
     variance = summary.scatter[-1, -1] / summary.n
     expected = [2 * size**2 / variance if summary.varies[-1] else None for size in model.importance]
     measured = permutation_importance(model, rows, summary, row_key(rows), features, TARGET)
-    return small_table(rows.sparkSession, zip(features, expected), "feature string, expected double").join(
-        measured, "feature"
+    return small_table(
+        rows.sparkSession,
+        [(feature, value, *measured[feature]) for feature, value in zip(features, expected)],
+        "feature string, expected double, permutation double, permutation_std double",
     )
 
 
@@ -112,7 +114,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
     """Store a linear model and its scaling as a table with one row per term."""
     scaling = model.scaling
     terms = [(INTERCEPT, model.intercept, None, None)]
-    terms += zip(scaling.features, model.coefficients, scaling.mean, scaling.factor)
+    terms += zip(scaling.features, model.coefficients, scaling.center, scaling.factor)
     numbered = [(number, *term) for number, term in enumerate(terms)]
     write_table(small_table(spark, numbered, MODEL_SCHEMA), path)
 

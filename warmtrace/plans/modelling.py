@@ -7,20 +7,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from warmtrace.climate import DATE, GASES, MODELS, REGION, STUDY, TARGET
+from warmtrace.concurrency import run_together
 from warmtrace.functions.labels import model_column
 from warmtrace.models.dataset import Dataset, Model
 from warmtrace.models.linear import fit_least_squares, fit_ridge
 from warmtrace.models.permutation import permutation_importance
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
-from warmtrace.models.trees import error_by_round, fit_boosting, fit_forest
+from warmtrace.models.trees import fit_boosting, fit_forest
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
 from warmtrace.operators.columns import filter_slice, find_columns, small_table
 from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split
@@ -88,11 +88,10 @@ def fit_models(data: Dataset, settings: TreeSettings = STANDARD_TREES) -> dict[s
 
     Boosting is a long chain of short jobs that leaves cores idle, so the forest is fitted beside it.
     """
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        forest = pool.submit(inheritable_thread_target(data.rows.sparkSession)(fit_forest), data, settings)
-        boosted = fit_boosting(data, settings)
+    fits = [partial(fit, data, settings) for fit in (fit_forest, fit_boosting)]
+    forest, boosted = run_together(data.rows.sparkSession, fits)
     linear, ridge = fit_least_squares(data.train, data.scaling), fit_ridge(data.train, data.scaling)
-    return dict(zip(MODELS, (linear, ridge, forest.result(), boosted)))
+    return dict(zip(MODELS, (linear, ridge, forest, boosted)))
 
 
 def prediction_table(data: Dataset, models: Mapping[str, Model]) -> DataFrame:
@@ -122,7 +121,7 @@ def importance_table(data: Dataset, models: Mapping[str, Model], catalog: Catalo
     """
     linear, _, forest, boosted = (models[name] for name in MODELS)
     shuffled = permutation_importance(boosted, data.test_rows, data.test, data.key, data.features, TARGET, seed=seed)
-    falls = {feature: (mean or 0.0, spread or 0.0) for feature, mean, spread in shuffled.collect()}
+    falls = {feature: (mean or 0.0, spread or 0.0) for feature, (mean, spread) in shuffled.items()}
     ranks = _ranked({feature: falls[feature][0] for feature in catalog})
     scores = zip(catalog, linear.importance, forest.importance, boosted.importance)
     return small_table(
@@ -167,7 +166,7 @@ def forest_ranking(data: Dataset, catalog: Catalog, settings: TreeSettings = STA
 def learning_curve(data: Dataset, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Show how the boosted model's train and test error fall with each tree that it adds."""
     boosted = fit_boosting(data, settings)
-    errors = zip(error_by_round(boosted, data.train_rows, TARGET), error_by_round(boosted, data.test_rows, TARGET))
+    errors = zip(boosted.error_by_round(data.train_rows, TARGET), boosted.error_by_round(data.test_rows, TARGET))
     return small_table(
         data.rows.sparkSession,
         [(number, data.train.n, data.test.n, *pair) for number, pair in enumerate(errors, start=1)],

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import DATE, FEATURE_CATALOG, GASES, HEADLINE_REGION, PANEL_KEY, REGION, STUDY, TARGET
+from warmtrace.climate import (
+    DATE,
+    FEATURE_CATALOG,
+    GASES,
+    HEADLINE_REGION,
+    PANEL_KEY,
+    REGION,
+    STEADY_LEVELS,
+    STUDY,
+    TARGET,
+)
 from warmtrace.functions.calendar import year_fraction
 from warmtrace.functions.labels import level_number
 from warmtrace.functions.statistics import line_fit
@@ -14,6 +24,7 @@ from warmtrace.operators.alignment import select_series
 from warmtrace.operators.columns import filter_slice, find_columns, named
 from warmtrace.operators.ranking import top_k_signed
 from warmtrace.operators.segments import Series
+from warmtrace.operators.skew import distinct_within
 from warmtrace.operators.windows import rolling_mean
 from warmtrace.plans.scores import TOP_DRIVERS
 
@@ -34,7 +45,7 @@ def series_trend(features: DataFrame) -> DataFrame:
 
 def warming_trends(panel: DataFrame) -> DataFrame:
     """The slope of every regional series in degrees per decade, and how closely the series follows it."""
-    fit = line_fit(year_fraction(DATE), F.col(TARGET))
+    fit = line_fit(year_fraction(DATE), F.col(TARGET), level=2000.0)
     trend = {
         "n": fit["n"],
         "first_date": F.min(DATE),
@@ -42,7 +53,7 @@ def warming_trends(panel: DataFrame) -> DataFrame:
         "warming_per_decade": fit["slope"] * 10,
         "r": fit["r"],
     }
-    return panel.dropDuplicates(list(PANEL_KEY)).groupBy(STUDY, REGION).agg(*named(trend))
+    return distinct_within(panel, [STUDY, REGION], [DATE]).groupBy(STUDY, REGION).agg(*named(trend))
 
 
 def top_driver_fits(features: DataFrame, scores: DataFrame, k: int = TOP_DRIVERS) -> DataFrame:
@@ -54,7 +65,7 @@ def top_driver_fits(features: DataFrame, scores: DataFrame, k: int = TOP_DRIVERS
     leading = top_k_signed(scores, [STUDY], "permutation", "feature", k).select(STUDY, "feature", "rank")
     numeric = find_columns(features, numeric=True)
     named_anywhere = leading.where(F.col("feature").isin(numeric)).agg(F.collect_set("feature")).collect()[0][0]
-    fits = associations.line_fits(features, [STUDY], sorted(named_anywhere) or [TARGET], TARGET)
+    fits = associations.line_fits(features, [STUDY], sorted(named_anywhere) or [TARGET], TARGET, STEADY_LEVELS)
     return leading.join(fits, [STUDY, "feature"])
 
 

@@ -72,12 +72,13 @@ def run_figures(features: DataFrame, importance: DataFrame, predictions: DataFra
     for name, rows in {"features": features, "importance": importance, "predictions": predictions}.items():
         log.info("%s: %d rows, %d columns", name, rows.count(), len(rows.columns))
     importance = _per_study(importance, features)
-    tables = {
-        "trend": output.write(TREND_TABLE, relations.series_trend(features)),
-        "ranks": output.write(SHORTLIST_TABLE, scores.importance_by_method(importance)),
-        "fits": output.write(FIT_TABLE, relations.top_driver_fits(features, importance)),
-        "models": output.write(ACCURACY_TABLE, residuals.model_accuracy(predictions)),
+    figures = {
+        TREND_TABLE: relations.series_trend(features),
+        SHORTLIST_TABLE: scores.importance_by_method(importance),
+        FIT_TABLE: relations.top_driver_fits(features, importance),
+        ACCURACY_TABLE: residuals.model_accuracy(predictions),
     }
+    tables = dict(zip(("trend", "ranks", "fits", "models"), output.write_all(figures)))
     summary = {f"n_{table}": F.count(_from(table, STUDY)) for table in tables} | {
         "latest_ma12": F.max_by("temp_ma12", DATE),
         "top_feature": _top("fits", "feature"),
@@ -97,14 +98,16 @@ def run_diagnostics(
     drawn on one scale. ``feature_order`` breaks ties between equally correlated features.
     """
     candidates = relations.candidate_features(features, feature_order)
-    pairs = output.write(PAIR_TABLE, residuals.held_out_pairs(predictions))
-    tables = {
-        "correlations": output.write(CORRELATION_TABLE, target_correlations(features, [STUDY], candidates, TARGET)),
-        "boxes": output.write(BOX_TABLE, residuals.residual_box_stats(predictions)),
-        "pairs": regression_metrics(
-            pairs, [STUDY], n_pairs=F.count("*"), **dict(zip(("low", "high"), shared_range("actual", "predicted")))
-        ),
-    }
+    correlations, boxes, pairs = output.write_all(
+        {
+            CORRELATION_TABLE: target_correlations(features, [STUDY], candidates, TARGET),
+            BOX_TABLE: residuals.residual_box_stats(predictions),
+            PAIR_TABLE: residuals.held_out_pairs(predictions),
+        }
+    )
+    low, high = shared_range("actual", "predicted")
+    models = regression_metrics(pairs, [STUDY], n_pairs=F.count("*"), low=low, high=high)
+    tables = {"correlations": correlations, "boxes": boxes, "models": models}
     for row in regression_metrics(pairs, []).collect():
         log.info("%s: test R² %s over all studies", row.model, row.r2)
     summary = {

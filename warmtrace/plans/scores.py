@@ -15,6 +15,7 @@ from warmtrace.operators.alignment import enrich
 from warmtrace.operators.columns import named, stack
 from warmtrace.operators.quantiles import QUARTILES, exact_quantiles
 from warmtrace.operators.ranking import average_rank, top_k, top_k_absolute, with_rank
+from warmtrace.operators.skew import by_group_size
 
 TOP_DRIVERS = 3
 SHORTLIST = 15
@@ -85,10 +86,13 @@ def method_agreement(scores: DataFrame) -> DataFrame:
 
 def driver_consensus(scores: DataFrame, catalog: DataFrame) -> DataFrame:
     """Summarise across all studies how often and how strongly each catalog feature comes out as a driver."""
+
+    def medians(part: DataFrame, short: bool) -> DataFrame:
+        found = exact_quantiles(part, ["feature"], "permutation", [QUARTILES["median"]], short)
+        return found.select("feature", F.col("n").alias("n_scored"), F.col("quantiles")[0].alias("median_permutation"))
+
     strength = scores.groupBy("feature").agg(F.avg("permutation").alias("mean_permutation"))
-    middle = exact_quantiles(scores, ["feature"], "permutation", [QUARTILES["median"]]).select(
-        "feature", F.col("n").alias("n_scored"), F.col("quantiles")[0].alias("median_permutation")
-    )
+    middle = by_group_size(scores, ["feature"], medians)
     places = {"n_top": F.count("*"), "n_first": F.count_if(F.col("rank") == 1)}
     leads = top_drivers(scores).groupBy("feature").agg(*named(places))
     summary = enrich(catalog, strength, middle, leads).fillna(0, ["n_scored", *places])

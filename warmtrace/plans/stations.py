@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import DATE, GASES, READING_MEASURES, STATION, TARGET
+from warmtrace.climate import DATE, GASES, READING_DRIVERS, READING_MEASURES, STATION, TARGET
 from warmtrace.functions.calendar import calendar_parts, month_index, month_of
 from warmtrace.functions.regressors import cyclic_encoding
 from warmtrace.operators import windows
 from warmtrace.operators.alignment import enrich
-from warmtrace.operators.columns import named
+from warmtrace.operators.columns import named, stack
+from warmtrace.operators.quantiles import quantile_edges
 from warmtrace.operators.ranking import first_rows
 from warmtrace.operators.segments import Series
+from warmtrace.operators.skew import by_group_size, distinct_within
 from warmtrace.plans.features import co2_x_solar, enso_proxy
 
 READINGS = Series([STATION], ["measured_at", "reading_id"], copies=True)
@@ -24,7 +26,9 @@ FILL_DEFAULTS = {**dict.fromkeys(GASES), "aerosol_aod": 0.0}
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Count a reading once however often it was delivered."""
-    return readings.dropDuplicates(["reading_id"])
+    if readings.isStreaming:
+        return readings.dropDuplicates(["reading_id"])
+    return distinct_within(readings, [STATION], ["reading_id"])
 
 
 def impute_readings(readings: DataFrame) -> DataFrame:
@@ -41,9 +45,25 @@ def time_features(readings: DataFrame) -> DataFrame:
     return indexed.select(*READING_KEY, "row_index", "months_since", *named(periodic))
 
 
+def driver_values(readings: DataFrame) -> DataFrame:
+    """One row per reading and ``driver``, with its value ``x`` and the temperature ``y``."""
+    return stack(readings.withColumnRenamed(TARGET, "y"), [STATION, "y"], READING_DRIVERS, "driver", "x")
+
+
+def driver_edges(readings: DataFrame) -> DataFrame:
+    """The count ``n`` and the exact bin ``edges`` of every station's and driver's values."""
+
+    def edges(part: DataFrame, short: bool) -> DataFrame:
+        values = driver_values(part.dropDuplicates([STATION, "reading_id"]))
+        return quantile_edges(values, [STATION, "driver"], "x", short=short)
+
+    return by_group_size(readings, [STATION], edges)
+
+
 def first_reading_per_month(readings: DataFrame) -> DataFrame:
     """The earliest reading of each station and month, whole, even if it lacks values."""
-    dated = readings.select(STATION, month_of("measured_at").alias(DATE), "reading_id", "measured_at", *READING_MEASURES)
+    month = month_of("measured_at").alias(DATE)
+    dated = readings.select(STATION, month, "reading_id", "measured_at", *READING_MEASURES)
     return first_rows(dated, [STATION, DATE], READINGS.order)
 
 

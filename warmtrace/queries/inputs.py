@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrace.climate import PANEL_KEY
+from warmtrace.climate import DATE, PANEL_KEY, REGION, STUDY
+from warmtrace.operators.skew import distinct_within
 from warmtrace.plans import features, modelling, reports
 from warmtrace.scratch import scratch_folder
 from warmtrace.sources.storage import OutputFolder, read_input
@@ -20,7 +21,12 @@ def catalog(spark: SparkSession, data_dir: str) -> modelling.Catalog:
 
 def distinct_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with each row once, however often it was delivered."""
-    return read_input(spark, data_dir, "panel_rows").dropDuplicates(list(PANEL_KEY))
+    return distinct_within(read_input(spark, data_dir, "panel_rows"), [STUDY, REGION], [DATE])
+
+
+def panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study, region and date of the panel once."""
+    return read_input(spark, data_dir, "panel_rows").select(*PANEL_KEY).distinct()
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.climate import REGION, STUDY, TARGET
 from warmtrace.plans import collection
-from warmtrace.plans.collection import Sources, read_landed
+from warmtrace.plans.collection import Sources
 from warmtrace.queries.inputs import scratch_output
 from warmtrace.sources import gas, grid, yearly
+from warmtrace.sources.landed import read_landed
 
 
 def parse_gas_files(spark: SparkSession, data_dir: str) -> DataFrame:

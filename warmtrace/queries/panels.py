@@ -11,7 +11,8 @@ from warmtrace.operators import events, profiling, splits, windows
 from warmtrace.operators.columns import named, union_tagged
 from warmtrace.operators.segments import Series
 from warmtrace.plans import features, revisions
-from warmtrace.queries.inputs import distinct_panel, scratch_output, stored_features
+from warmtrace.queries.inputs import distinct_panel, panel_keys, scratch_output, stored_features
+from warmtrace.scratch import materialize
 from warmtrace.sources.schemas import PANEL
 from warmtrace.sources.storage import read_input, read_table, write_table
 
@@ -50,7 +51,7 @@ def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_eruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eruption flag and haze level of every panel row, by the list in ``eruptions``."""
-    rows = distinct_panel(spark, data_dir).select(*PANEL_KEY)
+    rows = panel_keys(spark, data_dir)
     return (
         events.count_active_events(rows, read_input(spark, data_dir, "eruptions"), DATE)
         .withColumn("volcanic_flag", (F.col("n_active") > 0).cast("int"))
@@ -90,22 +91,22 @@ def sorted_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole panel in time order, each row with its position in that order."""
     timeline = Series([], [DATE, STUDY, REGION], copies=True)
     numbered = windows.row_index(read_input(spark, data_dir, "panel_rows"), timeline)
-    return scratch_output(spark).write("sorted_panel", numbered, order=["row_index"])
+    return scratch_output(spark).write("sorted_panel", numbered.sortWithinPartitions("row_index"))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 30% of the panel rows as test rows, at random but repeatably."""
-    return splits.random_split(distinct_panel(spark, data_dir).select(*PANEL_KEY), PANEL_KEY, unique=True)
+    return splits.random_split(materialize(panel_keys(spark, data_dir)), PANEL_KEY, unique=True)
 
 
 def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 30% of the studies' dates as test dates. Regions share their features, so they stay together."""
-    return splits.random_split(distinct_panel(spark, data_dir).select(*PANEL_KEY), [STUDY, DATE])
+    return splits.random_split(panel_keys(spark, data_dir), [STUDY, DATE])
 
 
 def stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 30% of the panel rows as test rows, with labels that new data never changes."""
-    return splits.stable_split(distinct_panel(spark, data_dir).select(*PANEL_KEY), PANEL_KEY)
+    return splits.stable_split(panel_keys(spark, data_dir), PANEL_KEY)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ HAVING n_before > 0 AND n_during > 0"""
 STACKED_PANELS_SQL = f"""
 SELECT 'panel' AS source, study_id AS source_id, * EXCLUDE (study_id) FROM ({DELIVERED_PANEL_SQL})
 UNION ALL BY NAME
-SELECT 'single' AS source, series_id AS source_id, * EXCLUDE (series_id) FROM ({_SINGLE_SERIES})"""
+SELECT 'single' AS source, series_id AS source_id, * EXCLUDE (series_id, aerosol_aod), aerosol_aod
+FROM ({_SINGLE_SERIES})"""
 
 NUMBERED_PANEL_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY date, study_id, region) - 1 AS row_index FROM ({DISTINCT_PANEL_SQL})"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from warmtrace.climate import GAS_GROWTH, READING_DRIVERS, STANDARD_RECIPE, STATION, TARGET
 from warmtrace.functions.binning import BINS, even_grid
 from warmtrace.operators import associations, quantiles, windows
-from warmtrace.operators.columns import stack
 from warmtrace.plans import stations
 from warmtrace.plans.stations import READING_KEY, READINGS
 from warmtrace.sources.storage import read_input
@@ -22,9 +21,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _driver_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct reading and ``driver``, with its value ``x`` and the temperature ``y``."""
-    readings = stations.distinct_readings(_readings(spark, data_dir)).withColumnRenamed(TARGET, "y")
-    return stack(readings, [STATION, "y"], READING_DRIVERS, "driver", "x")
+    return stations.driver_values(stations.distinct_readings(_readings(spark, data_dir)))
 
 
 def _edge_rows(found: DataFrame, edges: str) -> DataFrame:
@@ -90,7 +87,7 @@ def station_lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact edges of every station's and driver's equal-count bins."""
-    return _edge_rows(quantiles.quantile_edges(_driver_values(spark, data_dir), [STATION, "driver"], "x"), "edges")
+    return _edge_rows(stations.driver_edges(_readings(spark, data_dir)), "edges")
 
 
 def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table that is updated in place, by rewriting only the partitions that a change touches."""
+"""A partitioned Parquet table that is updated in place, by overwriting only the partitions that a change touches."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from warmtrace.operators.ranking import last_rows
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.storage import MissingTableError
 
@@ -20,7 +19,7 @@ _BUCKET = "bucket"
 
 
 class BucketedTable:
-    """Rows in ``<path>/rows``, partitioned by a hash of one column. It takes one writer at a time.
+    """Plain Parquet in ``<path>/rows``, partitioned by a hash of one column. It takes one writer at a time.
 
     Spark replaces partitions one after another, so an application that died in between would lose rows. New
     partitions are therefore written to ``<path>/pending`` first, and whoever next opens the table finishes
@@ -30,34 +29,31 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open an existing table."""
         self._spark, self._path = spark, path
-        if not self._file("layout.json").exists():
+        if not _layout_file(spark, path).exists():
             raise MissingTableError(f"no table is stored at {path}")
-        layout = json.loads(self._file("layout.json").read_text())
+        layout = json.loads(_layout_file(spark, path).read_text())
         self.schema = StructType.fromJson(layout["schema"])
-        self.bucket_by, self._n_buckets = layout["bucket_by"], layout["n_buckets"]
-        if self._file("pending/_READY").exists() and not self._file("pending/_PUBLISHED").exists():
-            self._publish()
+        self.bucket_by = layout["bucket_by"]
+        self._bucket = _bucket(self.bucket_by, layout["n_buckets"])
+        self._finish_pending()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, bucket_by: str) -> BucketedTable:
         """Open the table at ``path``. If there is none yet, it starts empty with the columns of ``rows``."""
-        return cls._open_or_create(rows, path, bucket_by, fill=False)
-
-    @classmethod
-    def starting_with(cls, rows: DataFrame, path: str, bucket_by: str) -> BucketedTable:
-        """Open the table at ``path``. If there is none yet, it starts with ``rows``."""
-        return cls._open_or_create(rows, path, bucket_by, fill=True)
+        spark = rows.sparkSession
+        if not _layout_file(spark, path).exists():
+            _write_layout(rows, path, bucket_by, _bucket_count(spark))
+        return cls(spark, path)
 
     @classmethod
-    def _open_or_create(cls, rows: DataFrame, path: str, bucket_by: str, fill: bool) -> BucketedTable:
-        spark = rows.sparkSession
-        layout = SharedPath(spark, f"{path}/layout.json")
-        if not layout.exists():
-            n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-            if fill:
-                _write_buckets(rows.withColumn(_BUCKET, _bucket(bucket_by, n_buckets)), f"{path}/rows")
-            schema = rows.schema.toNullable().jsonValue()
-            layout.write_text(json.dumps({"schema": schema, "bucket_by": bucket_by, "n_buckets": n_buckets}))
+    def starting_with(
+        cls, spark: SparkSession, path: str, bucket_by: str, first_rows: Callable[[], DataFrame]
+    ) -> BucketedTable:
+        """Open the table at ``path``. If there is none yet, it starts with the rows that ``first_rows`` gives."""
+        if not _layout_file(spark, path).exists():
+            rows, n_buckets = first_rows(), _bucket_count(spark)
+            _overwrite(_gathered(rows, _bucket(bucket_by, n_buckets)), f"{path}/rows", "static")
+            _write_layout(rows, path, bucket_by, n_buckets)
         return cls(spark, path)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
@@ -68,54 +64,72 @@ class BucketedTable:
 
     def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the buckets that ``near`` touches through ``change``, which must not add rows of other buckets."""
+        self._finish_pending()
         buckets = self._buckets_of(near)
         if not buckets:
             return
-        changed = change(self._read_buckets(buckets)).select(*self.schema.names)
-        _write_buckets(changed.withColumn(_BUCKET, _bucket(self.bucket_by, self._n_buckets)), f"{self._path}/pending")
+        changed = _gathered(change(self._read_buckets(buckets)).select(*self.schema.names), self._bucket)
+        if not self._file("rows").exists():
+            _overwrite(changed, f"{self._path}/rows", "dynamic")
+            return
+        _overwrite(changed, f"{self._path}/pending", "static")
         self._file("pending/_BUCKETS").write_text(json.dumps(buckets))
         self._file("pending/_READY").write_text("")
-        self._publish()
+        self._finish_pending()
 
     def replace(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows whose key occurs in ``scope``, by default in ``rows`` themselves."""
         scope = rows if scope is None else scope
         self.update(scope, lambda stored: stored.join(scope.select(*key), list(key), "left_anti").unionByName(rows))
 
-    def keep_last(self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> None:
-        """Keep per key whichever row, stored or new, is last in ``order``. Doing so twice changes nothing."""
-        self.update(rows, lambda stored: last_rows(stored.unionByName(rows), key, order))
-
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/{name}")
 
     def _scan(self, folder: str) -> DataFrame:
         paths = [f"{self._path}/{folder}"] if self._file(folder).exists() else []
-        return self._spark.read.schema(StructType(list(self.schema)).add(_BUCKET, "integer")).parquet(*paths)
+        rows = self._spark.read.schema(StructType(list(self.schema)).add(_BUCKET, "integer")).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(_bucket(self.bucket_by, self._n_buckets))).collect()[0][0]
+        return rows.agg(F.collect_set(self._bucket)).collect()[0][0]
 
     def _read_buckets(self, buckets: list[int]) -> DataFrame:
         return self._scan("rows").where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
-    def _publish(self) -> None:
+    def _finish_pending(self) -> None:
+        if not self._file("pending/_READY").exists() or self._file("pending/_PUBLISHED").exists():
+            return
         pending = self._scan("pending")
-        pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET).parquet(
-            f"{self._path}/rows"
-        )
+        _overwrite(pending, f"{self._path}/rows", "dynamic")
         # A dynamic overwrite leaves a partition alone if it has no new rows, but here that means it is now empty.
         touched = {f"{_BUCKET}={bucket}" for bucket in json.loads(self._file("pending/_BUCKETS").read_text())}
         for emptied in touched - set(self._file("pending").names()):
-            pending.drop(_BUCKET).where(F.lit(False)).write.mode("overwrite").parquet(f"{self._path}/rows/{emptied}")
+            pending.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._path}/rows/{emptied}")
         self._file("pending/_PUBLISHED").write_text("")
 
 
+def _layout_file(spark: SparkSession, path: str) -> SharedPath:
+    return SharedPath(spark, f"{path}/layout.json")
+
+
+def _write_layout(rows: DataFrame, path: str, bucket_by: str, n_buckets: int) -> None:
+    layout = {"schema": rows.schema.toNullable().jsonValue(), "bucket_by": bucket_by, "n_buckets": n_buckets}
+    _layout_file(rows.sparkSession, path).write_text(json.dumps(layout))
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 def _bucket(name: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(n_buckets)).cast("int")
 
 
-def _write_buckets(rows: DataFrame, folder: str) -> None:
+def _gathered(rows: DataFrame, bucket: Column) -> DataFrame:
     """Rebalancing gives a small bucket one file and spreads a large one over many tasks."""
-    writer = rows.hint("rebalance", _BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(_BUCKET).parquet(folder)
+    return rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+
+
+def _overwrite(rows: DataFrame, folder: str, mode: str) -> None:
+    """Replace the whole folder (``static``) or only the partitions that ``rows`` has (``dynamic``)."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(_BUCKET).parquet(folder)

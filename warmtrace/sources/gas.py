@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from warmtrace.climate import GAS_COLUMNS, STUDY
 from warmtrace.functions.numeric import parse_decimal, parse_integer
 from warmtrace.operators.alignment import align_series
+from warmtrace.operators.columns import named, once
 from warmtrace.sources.landed import newest_files, tokenized_lines
 
 
@@ -21,7 +22,8 @@ def judge_lines(files: DataFrame) -> DataFrame:
         .when(~F.coalesce("month", F.lit(0)).between(1, 12), "bad_month")
         .when(F.col("value").isNull() & ~value.rlike(r"(?i)\Anan\z"), "bad_value")
     )
-    return tokenized_lines(files).where(~year.startswith("#")).withColumns(fields).withColumn("reason", reason)
+    lines = tokenized_lines(files).where(~year.startswith("#")).withColumn("_fields", once(F.struct(*named(fields))))
+    return lines.select("*", "_fields.*").drop("_fields").withColumn("reason", reason)
 
 
 def parse(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from warmtrace.climate import DATE, REGION, STUDY, TARGET
 from warmtrace.functions.calendar import month_start
 from warmtrace.functions.numeric import parse_integer
+from warmtrace.operators.columns import once
 from warmtrace.operators.ranking import last_rows
 from warmtrace.sources.landed import FETCH_ORDER, tokenized_lines
 
@@ -32,9 +33,10 @@ def judge_lines(files: DataFrame) -> DataFrame:
 def parse(files: DataFrame, scale: float = DEGREES_PER_UNIT) -> DataFrame:
     """One row per usable cell, with the file's labels, ``line_no``, ``year``, ``month`` and the anomaly."""
     lines = judge_lines(files).where(F.col("reason").isNull())
-    cells = lines.select("*", F.posexplode(F.transform(F.slice("tokens", 2, 12), parse_integer)).alias("month", "cell"))
+    cells = lines.select("*", F.posexplode(F.slice("tokens", 2, 12)).alias("month", "cell"))
     return (
-        cells.where(F.abs("cell") < MISSING_CELL)
+        cells.withColumn("cell", once(parse_integer(F.col("cell"))))
+        .where(F.abs("cell") < MISSING_CELL)
         .withColumns({"month": F.col("month") + 1, TARGET: F.col("cell") * scale})
         .drop("line", "tokens", "reason", "cell")
     )
@@ -53,23 +55,29 @@ def best_files(files: DataFrame) -> DataFrame:
 def file_choices(files: DataFrame) -> DataFrame:
     """Report which file ``best_files`` takes for every region, and which regions and studies have none."""
     works = F.col("body").isNotNull()
-    preference = F.when(works, F.struct(*_preference()))
     regions = files.groupBy(STUDY, REGION).agg(
-        F.max_by("file_id", preference).alias("file_id"),
+        F.max_by("file_id", F.when(works, F.struct(*_preference()))).alias("file_id"),
         F.min(F.when(works, F.col("mirror"))).alias("mirror"),
         F.count_if(~works).alias("n_failed"),
     )
-    studies = files.groupBy(STUDY).agg((~F.bool_or(works)).alias("study_failed"))
-    status = F.when(F.col("mirror").isNull(), "skipped").when(F.col("mirror") == 0, "primary").otherwise("fallback")
+    # Testing all three results keeps both uses of `regions` alike, so that Spark reads the texts only once.
+    is_skipped = F.col("file_id").isNull() & F.col("mirror").isNull() & (F.col("n_failed") > 0)
+    studies = regions.groupBy(STUDY).agg(F.bool_and(is_skipped).alias("study_failed"))
+    status = F.when(is_skipped, "skipped").when(F.col("mirror") == 0, "primary").otherwise("fallback")
     return regions.join(studies, STUDY).select(
         STUDY, REGION, "file_id", "mirror", status.alias("status"), "n_failed", "study_failed"
     )
 
 
 def regional_temperatures(files: DataFrame) -> DataFrame:
-    """One anomaly per study, region and month from the region's best file; its earliest line wins a repeat."""
+    """One anomaly per study, region and month, from the region's best file."""
+    return temperatures_in(best_files(files))
+
+
+def temperatures_in(chosen_files: DataFrame) -> DataFrame:
+    """One anomaly per file and month. Where a file repeats a month, its earliest line wins."""
     return (
-        parse(best_files(files))
+        parse(chosen_files)
         .groupBy(STUDY, REGION, "file_id", "year", "month")
         .agg(F.min_by(TARGET, "line_no").alias(TARGET))
         .select(STUDY, REGION, month_start("year", "month").alias(DATE), "year", "month", TARGET, "file_id")

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmtrace.climate import REGION, STUDY
 from warmtrace.functions import text
-from warmtrace.operators.columns import ensure_columns, union_tagged
+from warmtrace.operators.columns import ensure_columns, find_columns, once, union_tagged
 from warmtrace.operators.ranking import last_rows
 from warmtrace.sources.filesystem import SharedPath
-from warmtrace.sources.storage import MissingTableError
+from warmtrace.sources.schemas import INPUT_TABLES
+from warmtrace.sources.storage import MissingTableError, read_input
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,25 @@ def read_with_fallback(
     return union_tagged({label: read(spark, path) for label, path in found.items() if path}, tag), skipped
 
 
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read landed files from the folder of texts ``<name>/`` if there is one, else from ``<name>.parquet``."""
+    folder = f"{data_dir}/{name}"
+    if SharedPath(spark, folder).exists():
+        return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name]))
+    return spread_over_cores(read_input(spark, data_dir, name))
+
+
+def spread_over_cores(files: DataFrame) -> DataFrame:
+    """Share out a scan that is too small to occupy every core, since few bytes of text are much work to parse.
+
+    The files of one source stay together, so choosing among them and grouping their lines need no further shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, *find_columns(files, names=(STUDY, REGION)))
+
+
 def newest_files(files: DataFrame, source: Sequence[str]) -> DataFrame:
     """Keep the latest successful fetch of each source."""
     return last_rows(files.where(F.col("body").isNotNull()), source, FETCH_ORDER)
@@ -74,7 +95,4 @@ def newest_files(files: DataFrame, source: Sequence[str]) -> DataFrame:
 def tokenized_lines(files: DataFrame) -> DataFrame:
     """Replace each body by its lines: ``line_no`` from 1, the ``line`` itself and its ``tokens``."""
     lines = files.select("*", F.posexplode(text.lines("body")).alias("line_no", "line")).drop("body")
-    # Made by a generator, the tokens are computed once per line. As a plain column, they would be computed again
-    # for every use in a filter that Catalyst pushes below it.
-    tokenized = lines.withColumn("tokens", F.explode(F.array(text.tokens("line"))))
-    return tokenized.withColumn("line_no", F.col("line_no") + 1)
+    return lines.withColumn("tokens", once(text.tokens("line"))).withColumn("line_no", F.col("line_no") + 1)

@@ -9,13 +9,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from warmtrace.operators.columns import nans_to_nulls
+from warmtrace.concurrency import run_together
+from warmtrace.operators.columns import named, nans_to_nulls
 from warmtrace.sources.schemas import INPUT_TABLES, declared_type
 
 log = logging.getLogger(__name__)
@@ -100,18 +102,18 @@ def write_table(
     """Overwrite a table and return it as read back, so that later steps do not compute it again.
 
     With an ``order``, the files hold consecutive ranges of it and their names sort the same way. The aggregates
-    in ``report`` are taken over the stored rows and logged under their keys.
+    in ``report`` are taken as the rows are written, and logged under their keys.
     """
-    rows = nans_to_nulls(rows)
-    writer = (rows.orderBy(*order) if order else rows).write.mode("overwrite")
+    rows, observation = nans_to_nulls(rows), Observation()
+    if order:
+        rows = rows.orderBy(*order)
+    writer = (rows.observe(observation, *named(report)) if report else rows).write.mode("overwrite")
     if is_csv(path):
         writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
-    stored = _scan(rows.sparkSession, path, rows.schema)
-    figures = zip(stored.agg(*report.values()).collect()[0], report) if report else ()
-    log.info(", ".join([f"wrote {path}", *(f"{figure} {what}" for figure, what in figures)]))
-    return stored
+    log.info("wrote %s%s", path, f": {observation.get}" if report else "")
+    return _scan(rows.sparkSession, path, rows.schema)
 
 
 @dataclass(frozen=True)
@@ -128,4 +130,10 @@ class OutputFolder:
     def write(
         self, name: str, rows: DataFrame, order: Sequence[Column | str] = (), report: Mapping[str, Column] | None = None
     ) -> DataFrame:
+        """Overwrite one table, as ``write_table`` does."""
         return write_table(rows, self.path(name), order, report)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Overwrite several tables at the same time, and return them as read back."""
+        spark = next(iter(tables.values())).sparkSession
+        return run_together(spark, [partial(self.write, name, rows) for name, rows in tables.items()])

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.climate import STUDY
+from warmtrace.operators.ranking import last_rows
 from warmtrace.plans.collection import Sources, build_panel
 from warmtrace.scratch import materialize
 from warmtrace.sources import gas, grid, yearly
 from warmtrace.sources.bucketed import BucketedTable
-from warmtrace.sources.landed import FETCH_ORDER
+from warmtrace.sources.landed import FETCH_ORDER, spread_over_cores
 from warmtrace.sources.schemas import PANEL
 from warmtrace.streaming.runner import StreamingJob
 
@@ -18,11 +19,16 @@ from warmtrace.streaming.runner import StreamingJob
 def gas_upserts(gas_files: DataFrame, folder: str) -> StreamingJob:
     """Keep every month's value from the newest file that has the month, whatever order the files land in."""
     key = [STUDY, "gas", "year", "month"]
-    values = gas.parse(gas_files).select(*key, "value", "file_id", "fetched_at", "line_no")
-    table = BucketedTable.like(values, f"{folder}/table", STUDY)
-    return StreamingJob(
-        values, lambda batch, _: table.keep_last(batch, key, [*FETCH_ORDER, -F.col("line_no")]), table, folder
-    )
+
+    def values(files: DataFrame) -> DataFrame:
+        return gas.parse(files).select(*key, "value", "file_id", "fetched_at", "line_no")
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        new, recency = values(spread_over_cores(batch)), [*FETCH_ORDER, -F.col("line_no")]
+        table.update(batch, lambda stored: last_rows(stored.unionByName(new), key, recency))
+
+    table = BucketedTable.like(values(gas_files), f"{folder}/table", STUDY)
+    return StreamingJob(gas_files.where(F.col("body").isNotNull()), upsert, table, folder)
 
 
 def current_panel(sources: Sources, folder: str) -> StreamingJob:
@@ -41,7 +47,7 @@ def current_panel(sources: Sources, folder: str) -> StreamingJob:
         best.update(batch, lambda stored: grid.best_files(stored.unionByName(batch)))
         touched = batch.select(STUDY).distinct()
         own_gases, own_indicators = (rows.join(touched, STUDY, "left_semi") for rows in (gases, indicators))
-        temperatures = grid.regional_temperatures(best.read(near=touched))
+        temperatures = grid.temperatures_in(best.read(near=touched))
         panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), [STUDY], touched)
 
     return StreamingJob(fetched, rebuild_touched_studies, panel, folder)

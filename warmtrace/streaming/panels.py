@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, STUDY, TARGET
+from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, STEADY_LEVELS, STUDY, TARGET
 from warmtrace.operators.associations import line_fits
 from warmtrace.plans.residuals import accuracy_by_year
 from warmtrace.plans.revisions import REVISION_ORDER, is_valid, open_quarantine
@@ -36,7 +36,7 @@ def latest_revisions(revisions: DataFrame, folder: str) -> StreamingJob:
 
 def driver_fits(panel_rows: DataFrame, folder: str) -> StreamingJob:
     """Keep each study's straight-line fit of temperature on every measured driver current."""
-    fits = line_fits(panel_rows.dropDuplicates(list(PANEL_KEY)), [STUDY], PANEL_DRIVERS, TARGET)
+    fits = line_fits(panel_rows.dropDuplicates(list(PANEL_KEY)), [STUDY], PANEL_DRIVERS, TARGET, STEADY_LEVELS)
     current = fits.select(STUDY, F.col("feature").alias("driver"), "n", "slope", "intercept", "r")
     return keep_current(current, [STUDY, "driver"], folder)
 

@@ -19,8 +19,11 @@ BOOKKEEPING = ("aerosol_sum", "last_with_co2", "recent", "batch_id")
 
 
 def monthly_means(readings: DataFrame, folder: str) -> StreamingJob:
-    """Keep each station's monthly means current. A late reading corrects its month."""
-    return keep_current(stations.monthly_means(readings), [STATION, DATE], folder)
+    """Keep each station's monthly means current. A late reading corrects its month.
+
+    The table is partitioned by month, since a batch touches most stations but only the latest few months.
+    """
+    return keep_current(stations.monthly_means(readings), [DATE, STATION], folder)
 
 
 def _summarize(readings: DataFrame) -> DataFrame:
