@@ -1,4 +1,4 @@
-"""Equal-count bins: their edges, and the bin that a value falls in."""
+"""The edges of equal-count bins, and the bin that a value falls in."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from warmtrace.functions.numeric import denoise
+from warmtrace.functions.statistics import CONSTANT_SPAN
 
 # Values with fewer than MIN_EDGES distinct edges on the usual grid are binned on the coarse one.
 BINS = 25
@@ -32,12 +33,17 @@ def choose_edges(quantiles: Column, bins: int = BINS) -> Column:
     return F.when(F.size(usual) >= MIN_EDGES, usual).otherwise(coarse)
 
 
-def bin_number(value: Column, edges: Column, bins: int = BINS) -> Column:
-    """The right-closed bin of a value, from 1, given at most ``bins + 1`` ascending edges.
+def bin_number(value: Column, edges: Column) -> Column:
+    """The right-closed bin of a value, from 1, given ascending edges.
 
     The lowest edge belongs to bin 1. A value that is missing or beyond the outer edges has no bin.
     ``Bucketizer`` closes bins on the left, and ``ntile`` would part equal values.
     """
-    inner = range(1, max(bins, COARSE_BINS))
-    passed = sum(F.when(F.get(edges, place) < value, 1).otherwise(0) for place in inner)
-    return F.when(value.between(F.get(edges, 0), F.try_element_at(edges, F.lit(-1))), passed + 1)
+    edges_below = F.array_position(F.sort_array(F.concat(edges, F.array(value))), value).cast("int") - 1
+    return F.when(value.between(F.get(edges, 0), F.try_element_at(edges, F.lit(-1))), F.greatest(edges_below, F.lit(1)))
+
+
+def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """Which of ``bins`` right-closed, equal parts of a range holds a value, from 1. An empty range is one part."""
+    parts_passed = F.when(high - low > CONSTANT_SPAN, denoise((value - low) / (high - low) * bins))
+    return F.when(value.between(low, high), F.greatest(F.ceil(parts_passed), F.lit(1))).cast("int")

@@ -23,11 +23,11 @@ def nan_to_null(value: Column | str) -> Column:
 def denoise(value: Column | str) -> Column:
     """Round a value before it is compared with another.
 
-    ``round`` takes a detour through decimal text. Values that stay exact once scaled to whole numbers skip it.
+    This is many times faster than ``round``, which goes through decimal text. Large values have no such decimals.
     """
     value, scale = F.col(value) if isinstance(value, str) else value, 10.0**COMPARISON_DECIMALS
     without_negative_zero = F.rint(value * scale) / scale + 0.0
-    return F.when(F.abs(value) < 2**50 / scale, without_negative_zero).otherwise(F.round(value, COMPARISON_DECIMALS))
+    return F.when(F.abs(value) < 2**52 / scale, without_negative_zero).otherwise(value)
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,0 +1,118 @@
+"""Fitted regression trees as arrays, which score a whole Arrow batch at a time.
+
+Permutation importance scores every test row 210 times. Spark ML's ``transform`` follows pointers row by row, and
+would take longer over that than the fit itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from warmtrace.models.linear import Scaling
+from warmtrace.models.moments import as_doubles, to_matrix
+from warmtrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Work proceeds in batches of about this many (row, tree) pairs, which keeps the arrays in the processor's cache.
+_BATCH_PAIRS = 16_000
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """One array row per tree. Node ``i`` has the children ``2i`` and ``2i + 1``; leaves add up to the prediction.
+
+    ``gain`` holds the fall in squared error that each tree owes to each feature.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def join(cls, parts: Sequence[Ensemble]) -> Ensemble:
+        return cls(*(np.concatenate(arrays) for arrays in zip(*(vars(part).values() for part in parts))))
+
+    def using(self, feature: int) -> Ensemble:
+        """The trees that split on a feature."""
+        return Ensemble(*(array[self.gain[:, feature] > 0] for array in vars(self).values()))
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row's prediction."""
+        n_trees, n_leaves = self.leaf.shape
+        roots, starts = np.arange(n_trees) * n_leaves, np.arange(len(x))[:, None] * x.shape[1]
+        node = np.ones((1, n_trees), int)
+        for _ in range(n_leaves.bit_length() - 1):
+            at = roots + node
+            node = 2 * node + (x.take(starts + self.feature.take(at)) > self.threshold.take(at))
+        return self.leaf.take(node + (roots - n_leaves))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        batches = np.array_split(np.ascontiguousarray(x), len(x) * len(self.leaf) // _BATCH_PAIRS + 1)
+        return np.concatenate([self.contributions(batch).sum(axis=1) for batch in batches])
+
+
+def _shares(gain: np.ndarray) -> np.ndarray:
+    total = gain.sum(axis=-1, keepdims=True)
+    return gain / np.where(total > 0, total, 1.0)
+
+
+def tree_inputs(scaling: Scaling, x: np.ndarray) -> np.ndarray:
+    """Scale features as the trees see them. Single precision keeps trees from splitting on rounding noise."""
+    return scaling.matrix(x).astype(np.float32).astype(float, order="C")
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Trees together with the scaling of their inputs, so that the model applies to raw rows."""
+
+    scaling: Scaling
+    trees: Ensemble
+    importance: Sequence[float]
+
+    @classmethod
+    def forest(cls, scaling: Scaling, trees: Ensemble) -> TreeModel:
+        """Importance is each feature's share of a tree's variance reduction, averaged over the trees."""
+        return cls(scaling, trees, _shares(_shares(trees.gain).sum(axis=0)).tolist())
+
+    @classmethod
+    def boosted(cls, scaling: Scaling, trees: Ensemble) -> TreeModel:
+        """Importance is each feature's share of the variance reduction of all trees together."""
+        return cls(scaling, trees, _shares(trees.gain.sum(axis=0)).tolist())
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return self.trees.predict(tree_inputs(self.scaling, x))
+
+    def score_change(self, x: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        trees, changed = self.trees.using(feature), np.tile(x, (len(values), 1))
+        changed[:, feature] = values.ravel()
+        after, before = (trees.predict(tree_inputs(self.scaling, rows)) for rows in (changed, x))
+        return after.reshape(values.shape) - before
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        def score_batch(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.score(to_matrix(columns)))
+
+        return rows.withColumn(name, F.arrow_udf(score_batch, "double")(*as_doubles(self.scaling.features)))
+
+    def error_by_round(self, rows: DataFrame, target: str) -> list[float]:
+        """The root mean squared error on ``rows`` of the model cut off after each tree, in one scan."""
+
+        def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = to_matrix(batch.columns)
+                staged = self.trees.contributions(tree_inputs(self.scaling, matrix[:, :-1])).cumsum(axis=1)
+                squares = ((matrix[:, -1:] - staged) ** 2).sum(axis=0)
+                tree = np.arange(len(squares))
+                yield pa.record_batch({"tree": tree, "squares": squares, "n": np.full_like(tree, len(batch))})
+
+        numbers = rows.select(*as_doubles([*self.scaling.features, target]))
+        sums = numbers.mapInArrow(sum_errors, "tree long, squares double, n long")
+        return [error for _, error in sorted(sums.groupBy("tree").agg(F.sqrt(F.sum("squares") / F.sum("n"))).collect())]

@@ -12,10 +12,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from warmtrace.climate import IMPORTANCE_METHODS, MODELS
 from warmtrace.functions.labels import model_column
+from warmtrace.models.dataset import Model
+from warmtrace.models.ensemble import TreeModel, tree_inputs
 from warmtrace.models.linear import Scaling, fit_least_squares, fit_ridge
-from warmtrace.models.moments import Moments
-from warmtrace.models.settings import REPEATS, TreeSettings
-from warmtrace.models.small_trees import Ensemble, grow_boosted, grow_forest
+from warmtrace.models.moments import Moments, to_matrix
+from warmtrace.models.permutation import REPEATS, added_errors
+from warmtrace.models.settings import TreeSettings
+from warmtrace.models.small_trees import grow_boosted, grow_forest
 from warmtrace.operators.splits import SPLIT, TRAIN
 from warmtrace.scratch import materialize
 from warmtrace.session import ship_with_tasks
@@ -26,48 +29,33 @@ PREDICTIONS = tuple(map(model_column, MODELS))
 SCORES = (*IMPORTANCE_METHODS, "permutation_std")
 
 
-def _shares(gain: np.ndarray) -> np.ndarray:
-    total = gain.sum(axis=-1, keepdims=True)
-    return gain / np.where(total > 0, total, 1.0)
+def _fit_models(matrix: np.ndarray, train: np.ndarray, features: Sequence[str], settings: TreeSettings) -> list[Model]:
+    """Fit the four models on some rows of a matrix whose last column is the target."""
+    everything, seen, rng = Moments.of(matrix), Moments.of(matrix[train]), np.random.default_rng(settings.seed)
+    z_scores, ranges = Scaling.fit(features, everything), Scaling.to_unit_range(features, everything)
+    x, y = tree_inputs(ranges, matrix[train, :-1]), matrix[train, -1]
+    forest = grow_forest(x, y, settings.forest_trees, settings.forest_depth, rng)
+    boosted = grow_boosted(x, y, settings.boosting_rounds, settings.boosting_depth, settings.learning_rate, rng)
+    linear, ridge = fit_least_squares(seen, z_scores), fit_ridge(seen, z_scores)
+    return [linear, ridge, TreeModel.forest(ranges, forest), TreeModel.boosted(ranges, boosted)]
 
 
-def _falls(boosted: Ensemble, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """The fall in R² for each feature and shuffle. Only the trees that use a feature are evaluated again."""
-    falls = np.zeros((x.shape[1], REPEATS))
-    if not Moments.of(y[:, None]).varies[0]:
-        return falls
-    error = y - boosted.predict(x)
-    donors = np.concatenate([rng.permutation(len(y)) for _ in range(REPEATS)])
-    for feature in np.flatnonzero(boosted.gain.any(axis=0)):
-        trees, shuffled = boosted.using(feature), np.tile(x, (REPEATS, 1))
-        shuffled[:, feature] = x[donors, feature]
-        change = trees.predict(shuffled).reshape(REPEATS, -1) - trees.predict(x)
-        falls[feature] = ((error - change) ** 2 - error**2).mean(axis=1) / y.var()
-    return falls
+def _falls(model: Model, test: np.ndarray, seed: int) -> np.ndarray:
+    """The fall in R² for each feature and shuffle of the test rows, or 0 if their target is constant."""
+    summary, rng = Moments.of(test), np.random.default_rng(seed)
+    added = added_errors(model, test, np.array([rng.permutation(len(test)) for _ in range(REPEATS)]))
+    return added / summary.scatter[-1, -1] if summary.varies[-1] else np.zeros_like(added)
 
 
 def _fit_group(
     rows: pa.Table, features: Sequence[str], target: str, settings: TreeSettings
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
+) -> tuple[list[np.ndarray], list[Sequence[float]]]:
     """Give one group's ``PREDICTIONS``, per row, and its ``SCORES``, per feature."""
-    matrix = np.column_stack([rows[name].to_numpy() for name in (*features, target)]).astype(float)
-    train, y = rows[SPLIT].to_numpy() == TRAIN, matrix[:, -1]
-    scaling, fitted = Scaling.fit(features, Moments.of(matrix)), Moments.of(matrix[train])
-    scaled = scaling.matrix(matrix[:, :-1])
-    x, rng = scaled.astype(np.float32).astype(float), np.random.default_rng(settings.seed)
-
-    linear, ridge = fit_least_squares(fitted, scaling), fit_ridge(fitted, scaling)
-    forest = grow_forest(x[train], y[train], settings.forest_trees, settings.forest_depth, rng)
-    boosted = grow_boosted(
-        x[train], y[train], settings.boosting_rounds, settings.boosting_depth, settings.learning_rate, rng
-    )
-    predictions = [model.intercept + scaled @ model.coefficients for model in (linear, ridge)]
-    falls = _falls(boosted, x[~train], y[~train], rng)
-    impurity = [_shares(_shares(forest.gain).sum(axis=0)), _shares(boosted.gain.sum(axis=0))]
-    return (
-        [*predictions, forest.predict(x), boosted.predict(x)],
-        [np.array(linear.importance), *impurity, falls.mean(axis=1), falls.std(axis=1)],
-    )
+    matrix, train = to_matrix(rows[name] for name in (*features, target)), rows[SPLIT].to_numpy() == TRAIN
+    linear, _, forest, boosted = models = _fit_models(matrix, train, features, settings)
+    falls = _falls(boosted, matrix[~train], settings.seed)
+    scores = [linear.importance, forest.importance, boosted.importance, falls.mean(axis=1), falls.std(axis=1)]
+    return [model.score(matrix[:, :-1]) for model in models], scores
 
 
 def fit_small_groups(

@@ -82,6 +82,12 @@ class LinearModel:
     def terms(self) -> dict[str, float]:
         return {**dict(zip(self.scaling.features, self.coefficients.tolist())), INTERCEPT: self.intercept}
 
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return self.intercept + self.scaling.matrix(x) @ self.coefficients
+
+    def score_change(self, x: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        return (values - x[:, feature]) * self.slopes[feature]
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         effects = map(_affine, self.scaling.features, self.scaling.center.tolist(), self.slopes.tolist())
         return rows.withColumn(name, sum(effects, F.lit(self.intercept)))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,8 +55,14 @@ class Moments:
             self.scatter + other.scatter + np.outer(gap, gap) * (self.n * other.n / n),
         )
 
+    def __getitem__(self, columns: slice) -> Moments:
+        """The summary of some of the columns."""
+        per_column = self.mean[columns], self.low[columns], self.high[columns]
+        return Moments(self.n, *per_column, self.scatter[columns, columns])
+
     @property
     def varies(self) -> np.ndarray:
+        """Which columns are not constant."""
         return self.high - self.low > CONSTANT_SPAN
 
     def to_bytes(self) -> bytes:
@@ -69,6 +75,16 @@ class Moments:
         return cls(int(numbers[0]), table[0], table[1], table[2], table[3:])
 
 
+def as_doubles(names: Iterable[str]) -> list[Column]:
+    """Select numeric columns for ``to_matrix``."""
+    return [F.expr(f"double(`{name}`) as `{name}`") for name in names]
+
+
+def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Put numeric Arrow columns without nulls side by side."""
+    return np.array([values.to_numpy() for values in columns], float).T
+
+
 def _add(totals: dict, key: object, moments: Moments) -> None:
     totals[key] = totals[key] + moments if key in totals else moments
 
@@ -91,7 +107,7 @@ def _merged(parts: Iterable[tuple[tuple, Moments]], schema: pa.Schema) -> Iterat
 
 def _summarize(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[tuple, Moments]]:
     for batch in batches:
-        matrix = np.array([values.to_numpy() for values in batch.columns[len(by) :]]).T
+        matrix = to_matrix(batch.columns[len(by) :])
         if not by:
             yield (), Moments.of(matrix)
             continue
@@ -111,7 +127,7 @@ def _task_summaries(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     """Reduce every task's rows, which must be complete, to one summary per group."""
     schema = StructType([rows.schema[name] for name in by]).add(_SUMMARY, "binary")
     arrow_schema, by = to_arrow_schema(schema), list(by)
-    numbers = rows.selectExpr(*by, *(f"double(`{name}`)" for name in columns))
+    numbers = rows.select(*by, *as_doubles(columns))
     return numbers.mapInArrow(lambda batches: _merged(_summarize(batches, by), arrow_schema), schema)
 
 

@@ -6,45 +6,15 @@ thousands of groups of a few hundred rows that each need their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
+from warmtrace.models.ensemble import Ensemble
 from warmtrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Work proceeds in batches of about this many (tree, row) pairs, which keeps the arrays in the processor's cache.
-_BATCH_PAIRS = 8192
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """One row per tree. Node ``i`` has the children ``2i`` and ``2i + 1``; leaves add up to the prediction."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    leaf: np.ndarray
-    gain: np.ndarray
-
-    @classmethod
-    def join(cls, parts: list[Ensemble]) -> Ensemble:
-        return cls(*(np.concatenate(arrays) for arrays in zip(*(vars(part).values() for part in parts))))
-
-    def using(self, feature: int) -> Ensemble:
-        """The trees that split on a feature."""
-        return Ensemble(*(array[self.gain[:, feature] > 0] for array in vars(self).values()))
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        n_trees, n_leaves = self.leaf.shape
-        roots, sums = np.arange(n_trees) * n_leaves, []
-        for batch in np.array_split(x, len(x) * n_trees // (8 * _BATCH_PAIRS) + 1):
-            node, starts = np.ones((len(batch), n_trees), int), np.arange(len(batch))[:, None] * x.shape[1]
-            for _ in range(n_leaves.bit_length() - 1):
-                at = roots + node
-                node = 2 * node + (batch.take(starts + self.feature.take(at)) > self.threshold.take(at))
-            sums.append(self.leaf.take(roots + node - n_leaves).sum(axis=1))
-        return np.concatenate(sums)
+# Trees grow in batches of about this many (tree, row) pairs, which keeps the arrays in the processor's cache.
+_BATCH_PAIRS = 2048
 
 
 def _grow(x: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, rng: np.random.Generator) -> Ensemble:
@@ -90,7 +60,7 @@ def _grow(x: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, rng:
 def grow_forest(x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, rng: np.random.Generator) -> Ensemble:
     """Average trees that are each grown on a bootstrap sample of the rows."""
     distinct, which = np.unique(x, axis=0, return_inverse=True)
-    parts, batch = [], max(1, _BATCH_PAIRS // (4 * len(distinct)))
+    parts, batch = [], max(1, _BATCH_PAIRS // len(distinct))
     for start in range(0, n_trees, batch):
         draws = rng.integers(len(y), size=(min(batch, n_trees - start), len(y)))
         weight = np.array([np.bincount(which[drawn], minlength=len(distinct)) for drawn in draws], float)

@@ -32,12 +32,12 @@ def _quantiles_by_rank(rows: DataFrame, by: Sequence[str], value: str, probabili
     """Each distinct value fills the ``_count`` ranks below ``_through``; quantile p lies at rank p * (n - 1)."""
     counts = materialize(rows.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_count")))
     ranks = {"_through": Fold("sum", F.col("_count")), "n": Fold("sum", F.col("_count"), whole=True)}
-    near_wanted_rank = " or ".join(
-        f"{float(p)!r}d * (n - 1) between _through - _count - 2 and _through + 1" for p in probabilities
-    )
+    # The probabilities whose quantile a value may have a part in, with a rank to spare on either side.
+    reach = "struct((_through - _count - 2) / greatest(n - 1, 1) as _from, (_through + 1) / greatest(n - 1, 1) as _to)"
     nearby = (
         with_folds(counts, Series(by, ["_value"]), ranks)
-        .where(near_wanted_rank)
+        .selectExpr("*", f"inline(array({reach}))")
+        .where(" or ".join(f"_from <= {float(p)!r}d and {float(p)!r}d <= _to" for p in probabilities))
         .groupBy(*by, "n")
         .agg(F.sort_array(F.collect_list(F.struct("_through", "_value"))).alias("_nearby"))
     )
@@ -124,7 +124,7 @@ def with_quantile_bins(rows: DataFrame, columns: Mapping[str, str], bins: int =
     per_column = quantile_edges(stack(rounded, [], list(columns), "name", "x"), ["name"], "x", bins)
     edges = {found.name: found.edges for found in per_column.collect()}
     return rounded.withColumns(
-        {name: bin_number(F.col(name), F.lit(edges.get(name, [])).cast("array<double>"), bins) for name in columns}
+        {name: bin_number(F.col(name), F.lit(edges.get(name, [])).cast("array<double>")) for name in columns}
     )
 
 

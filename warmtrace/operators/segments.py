@@ -91,33 +91,34 @@ class Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where the long series are cut.
-
-    Each cut has three marks: itself, and a position at least ``reach`` rows to either side. ``zone`` counts the
-    marks up to a row, so zones 1, 4, 7, ... lie just before a cut and zones 2, 5, 8, ... just after one.
-    """
+    """How many cuts there are, and which rows belong to a series that may have some."""
 
     count: int
     is_long: Column
-    zone: Column
 
 
-def _segment(zone: Column) -> Column:
-    return F.floor((zone + 1) / 3).cast("int")
+def _with_zone(rows: DataFrame, series: Series, marks: Sequence[str]) -> DataFrame:
+    """Count in ``_zone`` the marks, sorted positions as JSON, that are at or before each row.
 
+    Each cut has three marks: itself, and a position some rows to either side. So zones 1, 4, 7, ... lie just
+    before a cut and zones 2, 5, 8, ... just after one. The binary search takes one projection per step, because a
+    higher-order function would be interpreted, at ten times the cost.
+    """
+    position, positions = F.struct(*series.position), ArrayType(rows.select(*series.position).schema)
+    rows = rows.withColumn("_zone", F.lit(0))
+    for bit in reversed(range(len(marks).bit_length())):
+        midpoints = ",".join(marks[2**bit - 1 :: 2 ** (bit + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, _LOSSLESS_JSON), F.col("_zone"))
+        rows = rows.withColumn("_zone", 2 * F.col("_zone") + F.when(midpoint <= position, 1).otherwise(0))
+    return rows
 
-def _marks_up_to(position: Column, marks: Column, n_marks: int) -> Column:
-    """Count the sorted marks that are at or before a position, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(n_marks.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(marks, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
+
+def _home_segment() -> Column:
+    return F.floor((F.col("_zone") + 1) / 3).cast("int")
 
 
 def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts | None]:
-    """Place the cuts, if any series needs them.
+    """Place the cuts, if any series needs them, with marks at least ``reach`` rows away, and add each row's zone.
 
     Copies are normally dropped inside the window, which saves a shuffle. But no cut can part the copies of one
     row, so if the sample shows a crowd of them the rows come back merged by a partial aggregation.
@@ -143,19 +144,15 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
         .agg(F.count("*").alias("_hits"))
         .withColumn("_marks", F.when(starts_segment, F.array(before, position, after)))
     )
-    found = sample.agg(
-        F.max("_hits").alias("hits"),
-        F.count("_marks").alias("n_cuts"),
-        F.to_json(F.sort_array(F.flatten(F.collect_list("_marks"))), _LOSSLESS_JSON).alias("marks"),
-    ).collect()[0]
+    in_order = F.sort_array(F.flatten(F.collect_list("_marks")))
+    as_json = F.transform(in_order, lambda mark: F.to_json(mark, _LOSSLESS_JSON))
+    most_hits, marks = sample.agg(F.max("_hits"), as_json).collect()[0]
 
-    if series.copies and (found.hits or 0) >= _CROWDED_HITS:
+    if series.copies and (most_hits or 0) >= _CROWDED_HITS:
         rows = rows.dropDuplicates(series.position)
-    if not found.n_cuts:
+    if not marks:
         return rows, None
-    marks = F.from_json(F.lit(found.marks), ArrayType(rows.select(*series.position).schema), _LOSSLESS_JSON)
-    zone = F.when(long.member, _marks_up_to(position, marks, 3 * found.n_cuts))
-    return rows, _Cuts(found.n_cuts, long.member, F.coalesce(zone, F.lit(0)))
+    return _with_zone(rows, series, marks), _Cuts(len(marks) // 3, long.member)
 
 
 def _drop_copies(rows: DataFrame, series: Series, window: WindowSpec) -> DataFrame:
@@ -179,14 +176,13 @@ def with_neighbours(
         window = series.window()
         return _drop_copies(rows, series, window).withColumns(dict(columns(window)))
 
-    zone, window = F.col("_zone"), series.window("_segment")
-    home = _segment(zone)
+    zone, home, window = F.col("_zone"), _home_segment(), series.window("_segment")
     segments = (
         F.when((zone % 3 == 1) & F.lit(back > 0), F.array(home, home + 1))
         .when((zone % 3 == 2) & F.lit(ahead > 0), F.array(home, home - 1))
         .otherwise(F.array(home))
     )
-    spread = rows.withColumn("_zone", cuts.zone).withColumn("_segment", F.explode(segments))
+    spread = rows.withColumn("_segment", F.explode(segments))
     computed = _drop_copies(spread, series, window).withColumns(dict(columns(window)))
     return computed.where(F.col("_segment") == home).drop("_zone", "_segment")
 
@@ -198,7 +194,7 @@ def with_folds(rows: DataFrame, series: Series, *steps: Mapping[str, Fold]) -> D
     """
     rows, cuts = _cut(rows, series, reach=0)
     if cuts is not None:
-        rows = rows.withColumn("_segment", _segment(cuts.zone))
+        rows = rows.withColumn("_segment", _home_segment()).drop("_zone")
         if not series.keys:
             rows = rows.repartitionById(cuts.count + 1, "_segment")
     for folds in steps:

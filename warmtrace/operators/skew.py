@@ -74,6 +74,15 @@ def distinct_within(rows: DataFrame, keys: Sequence[str], identity: Sequence[str
     return by_group_size(rows, keys, lambda part, _: part.dropDuplicates([*keys, *identity]))
 
 
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a table that has a few rows for each group, without gathering a large group in one task."""
+    large = find_large_groups(rows, keys)
+    if large is None:
+        return rows.join(per_group, list(keys))
+    in_place = rows.where(large.member).join(F.broadcast(per_group.where(large.member)), list(keys))
+    return rows.where(~large.member).join(per_group, list(keys)).unionByName(in_place)
+
+
 def join_broadcast(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table whose size the caller has bounded. A null key matches a null key, as it does in a window."""
     key = F.struct(*keys, F.lit(0).alias("_any"))

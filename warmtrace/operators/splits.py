@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.operators.segments import Fold, Series, with_folds
+from warmtrace.operators.skew import join_per_group
 from warmtrace.scratch import materialize
 
 SPLIT = "split"
@@ -27,6 +28,7 @@ _DIGIT_BITS = 12
 
 
 def label(is_test: Column) -> Column:
+    """Name the side that a row is on."""
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
@@ -86,27 +88,42 @@ def stable_split(rows: DataFrame, unit: Sequence[str], share: Fraction = TEST_SH
     return rows.withColumn(SPLIT, label(F.shiftrightunsigned(lottery(unit, seed), 2) < int(share * 2**62)))
 
 
+def _tail(share: Fraction) -> tuple[dict[str, Fold], Column]:
+    """The folds that place a row in its series, and the test on their results for being in its last ``share``."""
+    places = {"_place": Fold("sum", F.lit(1)), "_size": Fold("sum", F.lit(1), whole=True)}
+    return places, F.col("_place") > F.col("_size") - held_out_count(F.col("_size"), share)
+
+
 def tail_split(rows: DataFrame, series: Series, share: Fraction = TEST_SHARE) -> DataFrame:
     """Hold out the last ``share`` of each series' rows, rounded up.
 
     ``test_start`` repeats on every row the first order value among its series' test rows.
     """
-    places = {"_place": Fold("sum", F.lit(1)), "_size": Fold("sum", F.lit(1), whole=True)}
-    is_test = F.col("_place") > F.col("_size") - held_out_count(F.col("_size"), share)
+    places, is_test = _tail(share)
     start = {"test_start": Fold("first", F.when(is_test, F.col(series.order[0])), whole=True)}
     return with_folds(rows, series, places, start).select(*rows.columns, label(is_test).alias(SPLIT), "test_start")
 
 
 def random_split_within(
-    rows: DataFrame, by: Sequence[str], key: Sequence[str], share: Fraction = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    by: Sequence[str],
+    unit: Sequence[str],
+    share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    unique: bool = False,
 ) -> DataFrame:
-    """Label exactly a ``share`` of every group's rows, rounded up, at random. ``key`` is unique in a group."""
-    drawn = rows.withColumn("_ticket", lottery([*by, *key], seed))
-    return tail_split(drawn, Series(by, ["_ticket", *key]), share).drop("_ticket", "test_start")
+    """Like ``random_split``, but with exactly a ``share`` of the units of every group."""
+    key = [*by, *unit]
+    if not unique:
+        units = materialize(rows.select(*key).distinct())
+        return rows.join(random_split_within(units, by, unit, share, seed, unique=True), key)
+    places, is_test = _tail(share)
+    drawn = with_folds(rows.withColumn("_ticket", lottery(key, seed)), Series(by, ["_ticket", *unit]), places)
+    return drawn.select(*rows.columns, label(is_test).alias(SPLIT))
 
 
 def latest_periods_split(rows: DataFrame, by: Sequence[str], time: str, share: Fraction = TEST_SHARE) -> DataFrame:
     """Hold out all rows of the last ``share`` of each group's months, adding ``test_start`` as well."""
     months = tail_split(rows.select(*by, time).distinct(), Series(by, [time], short=True), share)
     starts = months.select(*by, "test_start").distinct()
-    return rows.join(starts, list(by)).withColumn(SPLIT, label(F.col(time) >= F.col("test_start")))
+    return join_per_group(rows, starts, by).withColumn(SPLIT, label(F.col(time) >= F.col("test_start")))

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warmtrace.climate import FEATURE_CATALOG
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.operators.columns import named
 from warmtrace.plans import collection, modelling, reports
-from warmtrace.sources.storage import MissingTableError, OutputFolder, read_declared, read_input, read_table
+from warmtrace.sources.filesystem import SharedPath
+from warmtrace.sources.storage import MissingTableError, OutputFolder, input_path, read_declared, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ class StageError(RuntimeError):
 
 @dataclass(frozen=True)
 class Analysis:
-    """An analysis of the landed files, solar series and feature catalog in ``data_dir``."""
+    """An analysis of the landed files and solar series in ``data_dir``, with its feature catalog if it has one."""
 
     spark: SparkSession
     data_dir: str
@@ -39,14 +41,19 @@ class Analysis:
     split: str = "random"
 
     def collect(self) -> None:
+        """Merge the landed files into the panel."""
         collection.run_collection(collection.Sources.read(self.spark, self.data_dir), self.output)
 
     def model(self) -> None:
+        """Turn the stored panel into features, predictions and importance scores."""
         panel = modelling.read_panel(self.spark, self.output.path(collection.PANEL_TABLE))
-        catalog = modelling.feature_catalog(read_input(self.spark, self.data_dir, "feature_catalog"))
+        listed = input_path(self.data_dir, "feature_catalog")
+        has_catalog = SharedPath(self.spark, listed).exists()
+        catalog = modelling.read_catalog(self.spark, listed) if has_catalog else FEATURE_CATALOG
         modelling.run_modelling(panel, catalog, self.output, self.settings, self.split)
 
     def report(self) -> None:
+        """Turn those three tables into the tables behind the figures."""
         reports.run_figures(
             reports.read_features(self.spark, self.output.path(modelling.FEATURE_TABLE)),
             reports.read_importance(self.spark, self.output.path(modelling.IMPORTANCE_TABLE)),

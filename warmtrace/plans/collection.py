@@ -33,9 +33,14 @@ class Sources:
     solar_months: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Sources:
-        landed = (read_landed(spark, data_dir, name) for name in ("gas_files", "grid_files", "yearly_files"))
-        return cls(*landed, read_input(spark, data_dir, "solar_months"))
+    def read(cls, spark: SparkSession, data_dir: str, grid_files: DataFrame | None = None) -> Sources:
+        """Read the sources from a data folder, apart from ``grid_files`` if those are given, as a stream is."""
+        return cls(
+            read_landed(spark, data_dir, "gas_files"),
+            read_landed(spark, data_dir, "grid_files") if grid_files is None else grid_files,
+            read_landed(spark, data_dir, "yearly_files"),
+            read_input(spark, data_dir, "solar_months"),
+        )
 
     def fetched_studies(self) -> DataFrame:
         """The study of every fetch, successful or not."""

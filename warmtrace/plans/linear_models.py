@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from warmtrace.climate import DATE, STUDY, TARGET
+from warmtrace.climate import CALENDAR_FEATURES, DATE, STUDY, TARGET
+from warmtrace.functions.calendar import year_fraction
 from warmtrace.models.linear import INTERCEPT, LinearModel, Scaling, fit_ridge
 from warmtrace.models.moments import Moments, apply_to_moments, collect_moments
 from warmtrace.models.permutation import permutation_importance
@@ -92,6 +93,31 @@ def ridge_per_study(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return apply_to_moments(rows, [*features, TARGET], [STUDY], solve, schema)
 
 
+def warming_attribution(rows: DataFrame, catalog: Mapping[str, str]) -> DataFrame:
+    """Divide each study's warming per decade among the categories of its drivers.
+
+    A ridge model is fitted without the calendar features, which would soak up any trend. A category is credited
+    with the trend of its features' part in the prediction, and ``Unexplained`` holds the rest, so a study's rows
+    add up to its ``observed`` trend. A study of a single month has no trend, and gives no rows.
+    """
+    features = [name for name in catalog if name not in CALENDAR_FEATURES]
+    categories = np.array([catalog[name] for name in features])
+
+    def solve(parts: dict[tuple, Moments]) -> list[dict]:
+        with_time, study = parts[()], parts[()][1:]
+        if not with_time.varies[0]:
+            return []
+        *trends, observed = with_time.scatter[0, 1:] / with_time.scatter[0, 0] * 10
+        effects = fit_ridge(study, Scaling.fit(features, study)).slopes * trends
+        credited = {name: effects[categories == name].sum() for name in dict.fromkeys(categories.tolist())}
+        credited["Unexplained"] = observed - effects.sum()
+        return [{"category": name, "warming_per_decade": part, "observed": observed} for name, part in credited.items()]
+
+    timed = rows.withColumn("_years", year_fraction(DATE))
+    schema = "category string, warming_per_decade double, observed double"
+    return apply_to_moments(timed, ["_years", *features, TARGET], [STUDY], solve, schema)
+
+
 def chronological_backtest(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit a ridge model on each study's earlier months and test it on the last 30% of them.
 

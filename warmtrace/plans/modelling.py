@@ -13,19 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmtrace.climate import DATE, GASES, MODELS, REGION, STUDY, TARGET
+from warmtrace.climate import DATE, GASES, MODELS, STUDY, TARGET
 from warmtrace.concurrency import run_together
 from warmtrace.functions.labels import model_column
 from warmtrace.models.dataset import Dataset, Model
-from warmtrace.models.linear import fit_least_squares, fit_ridge
+from warmtrace.models.linear import Scaling, fit_least_squares, fit_ridge
 from warmtrace.models.permutation import permutation_importance
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.models.trees import fit_boosting, fit_forest
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
 from warmtrace.operators.columns import filter_slice, find_columns, small_table
-from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split
+from warmtrace.operators.ranking import order_by_levels
+from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split, random_split_within
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
 from warmtrace.scratch import materialize
+from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import OutputFolder, read_declared
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,8 @@ METRICS_TABLE = "model_metrics"
 SPLIT_MODES = ("random", "by-date", "chronological")
 
 # What the prediction table shows of each row besides its key, its split and the predictions.
-CONTEXT_COLUMNS = (
-    "year", "month", TARGET, "co2_ppm", "ch4_ppb", "solar_w_m2", "aerosol_aod", "enso_proxy", "volcanic_flag",
-)
+CONTEXT_DRIVERS = ("co2_ppm", "ch4_ppb", "solar_w_m2", "aerosol_aod", "enso_proxy", "volcanic_flag")
+CONTEXT_COLUMNS = ("year", "month", TARGET, *CONTEXT_DRIVERS)
 
 Catalog = Mapping[str, str]
 
@@ -54,9 +55,10 @@ class ModellingResult:
     importance: DataFrame
 
 
-def feature_catalog(table: DataFrame) -> Catalog:
-    """Read a catalog table, which has one row per model feature, as ``feature: category`` in model order."""
-    return {row.feature: row.category for row in sorted(table.collect(), key=lambda row: (row.feature_no, row.feature))}
+def read_catalog(spark: SparkSession, path: str) -> Catalog:
+    """Read a stored catalog, which has one row per model feature, as ``feature: category`` in model order."""
+    rows = read_declared(spark, path, INPUT_TABLES["feature_catalog"].names).collect()
+    return {row.feature: row.category for row in sorted(rows, key=lambda row: (row.feature_no, row.feature))}
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -65,22 +67,44 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return panel if find_columns(panel, names=SERIES_IDS) else panel.withColumn(STUDY, F.lit(0).cast("long"))
 
 
-def split_dataset(features: DataFrame, catalog: Catalog, mode: str = "random", seed: int = SEED) -> Dataset:
-    """Hold out 30% of a stored feature table.
+def hold_out(features: DataFrame, mode: str = "random", seed: int = SEED, per_study: bool = False) -> DataFrame:
+    """Label 30% of a stored feature table, or with ``per_study`` of each study in it, as test rows.
 
     The ``random`` mode can put the regions of one date, which share their features, on both sides. ``by-date``
     keeps them together, and ``chronological`` tests each study on its latest months.
     """
-    key = row_key(features)
-    if mode == "random":
-        rows = random_split(features, key, seed=seed, unique=True)
-    elif mode == "by-date":
-        rows = random_split(features, [name for name in key if name != REGION], seed=seed)
-    elif mode == "chronological":
-        rows = materialize(latest_periods_split(features, find_columns(features, names=SERIES_IDS), DATE))
-    else:
+    if mode not in SPLIT_MODES:
         raise ValueError(f"the split must be one of {SPLIT_MODES}, not {mode!r}")
-    return Dataset.of(rows, key, list(catalog), TARGET)
+    ids, key = find_columns(features, names=SERIES_IDS), row_key(features)
+    if mode == "chronological":
+        return materialize(latest_periods_split(features, ids, DATE).drop("test_start"))
+    unit = key if mode == "random" else [*ids, DATE]
+    if per_study:
+        return materialize(random_split_within(features, ids, unit[len(ids) :], seed=seed, unique=unit == key))
+    return random_split(features, unit, seed=seed, unique=unit == key)
+
+
+def split_dataset(features: DataFrame, catalog: Catalog, mode: str = "random", seed: int = SEED) -> Dataset:
+    """Split a stored feature table as ``hold_out`` does, and summarise both sides."""
+    return Dataset.of(hold_out(features, mode, seed), row_key(features), list(catalog), TARGET)
+
+
+def compare_splits(features: DataFrame, catalog: Catalog, seed: int = SEED) -> DataFrame:
+    """Test one ridge model under every way of holding rows out.
+
+    What the random split scores above the others is owed to test rows that resemble train rows, not to skill.
+    """
+
+    def test(mode: str) -> tuple:
+        data = split_dataset(features, catalog, mode, seed)
+        model = fit_ridge(data.train, Scaling.fit(data.features, data.train))
+        return mode, data.train.n, data.test.n, model.accuracy(data.train)["r2"], *model.accuracy(data.test).values()
+
+    return small_table(
+        features.sparkSession,
+        run_together(features.sparkSession, [partial(test, mode) for mode in SPLIT_MODES]),
+        "split_mode string, n_train bigint, n_test bigint, train_r2 double, test_r2 double, test_rmse double",
+    )
 
 
 def fit_models(data: Dataset, settings: TreeSettings = STANDARD_TREES) -> dict[str, Model]:
@@ -144,7 +168,7 @@ def run_modelling(
     models = fit_models(data, settings)
     predictions = output.write(PREDICTION_TABLE, prediction_table(data, models))
     metrics = output.write(METRICS_TABLE, held_out_metrics(data, predictions))
-    for row in metrics.collect():
+    for row in order_by_levels(metrics, "model", MODELS).collect():
         log.info("%s: test R² %s, RMSE %s", row.model, row.r2, row.rmse)
     ranking = importance_table(data, models, catalog, settings.seed)
     importance = output.write(IMPORTANCE_TABLE, ranking, order=["rank"])

@@ -6,22 +6,27 @@ by the whole cluster, in the same way as the pooled stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from warmtrace.climate import MODELS, TARGET
+from warmtrace.concurrency import run_together
 from warmtrace.functions.labels import level_number
 from warmtrace.models.dataset import Dataset
 from warmtrace.models.grouped import SCORES, fit_small_groups
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
-from warmtrace.operators.columns import filter_slice, find_columns
+from warmtrace.operators.columns import filter_slice, find_columns, named
 from warmtrace.operators.ranking import with_rank
-from warmtrace.operators.splits import SPLIT, TEST, TRAIN, random_split_within
+from warmtrace.operators.splits import SPLIT, TEST, TRAIN
 from warmtrace.plans import modelling
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
-from warmtrace.scratch import materialize
-from warmtrace.sources.storage import OutputFolder
+from warmtrace.scratch import materialize, scratch_folder
+from warmtrace.sources.storage import OutputFolder, read_table, write_table
 
 # The most rows, about 20 MB, that a study may have to be fitted within one task.
 TASK_ROWS = 100_000
@@ -29,16 +34,24 @@ TASK_ROWS = 100_000
 SIZE_TABLE = "study_splits"
 
 
-def _fit_large_study(
-    rows: DataFrame, study: dict[str, int], catalog: modelling.Catalog, settings: TreeSettings
+def _fit_large_studies(
+    rows: DataFrame, studies: Sequence[Row], catalog: modelling.Catalog, settings: TreeSettings
 ) -> tuple[DataFrame, DataFrame]:
-    for name, value in study.items():
-        rows = filter_slice(rows, name, value)
-    data = Dataset.of(materialize(rows), row_key(rows), list(catalog), TARGET)
-    models = modelling.fit_models(data, settings)
-    scores = modelling.importance_table(data, models, catalog, settings.seed)
-    ids = [F.lit(value).cast("long").alias(name) for name, value in study.items()]
-    return materialize(modelling.prediction_table(data, models)), scores.select(*ids, "feature", *SCORES)
+    """Give the predictions and scores of some studies, fitting a few at a time on the whole cluster."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "studies")
+
+    def fit(number: int, study: Row) -> None:
+        ids = {name: F.lit(value).cast("long") for name, value in study.asDict().items()}
+        own_rows = materialize(rows.where(reduce(and_, (F.col(name) == value for name, value in ids.items()))))
+        data = Dataset.of(own_rows, row_key(rows), list(catalog), TARGET)
+        models = modelling.fit_models(data, settings)
+        scores = modelling.importance_table(data, models, catalog, settings.seed)
+        write_table(modelling.prediction_table(data, models), f"{folder}/predictions/{number}")
+        write_table(scores.select(*named(ids), "feature", *SCORES), f"{folder}/scores/{number}")
+
+    run_together(spark, [partial(fit, number, study) for number, study in enumerate(studies)])
+    return read_table(spark, f"{folder}/predictions/*"), read_table(spark, f"{folder}/scores/*")
 
 
 def run_modelling_per_study(
@@ -46,15 +59,16 @@ def run_modelling_per_study(
     catalog: modelling.Catalog,
     output: OutputFolder,
     settings: TreeSettings = STANDARD_TREES,
+    split: str = "random",
     task_rows: int = TASK_ROWS,
 ) -> modelling.ModellingResult:
     """Overwrite the tables of the modelling stage, with metrics and importance per study.
 
-    A study with a single complete row cannot be both fitted and tested; it shows only in the table of splits.
+    A study that is too small to have both train and test rows shows only in the table of splits.
     """
     features = output.write(modelling.FEATURE_TABLE, panel_features(panel))
     ids, key, names = find_columns(features, names=SERIES_IDS), row_key(features), list(catalog)
-    rows = materialize(random_split_within(features, ids, key[len(ids) :], seed=settings.seed))
+    rows = modelling.hold_out(features, split, settings.seed, per_study=True)
     counts = [F.count_if(F.col(SPLIT) == side).alias(f"n_{side}") for side in (TRAIN, TEST)]
     sizes = output.write(SIZE_TABLE, rows.groupBy(*ids).agg(*counts))
 
@@ -64,9 +78,9 @@ def run_modelling_per_study(
     small = rows.join(fittable.where(~is_large), ids, "left_semi").repartition(_task_count(rows), *ids)
     keep = [*key, *modelling.CONTEXT_COLUMNS, SPLIT]
     predictions, scores = fit_small_groups(small, ids, key, keep, names, TARGET, settings)
-    for study in fittable.where(is_large).select(*ids).collect():
-        own_predictions, own_scores = _fit_large_study(rows, study.asDict(), catalog, settings)
-        predictions, scores = predictions.unionByName(own_predictions), scores.unionByName(own_scores)
+    if large := fittable.where(is_large).select(*ids).collect():
+        more_predictions, more_scores = _fit_large_studies(rows, large, catalog, settings)
+        predictions, scores = predictions.unionByName(more_predictions), scores.unionByName(more_scores)
 
     predictions = output.write(modelling.PREDICTION_TABLE, predictions)
     held_out = predictions_long(filter_slice(predictions, SPLIT, TEST), ids, TARGET, MODELS)

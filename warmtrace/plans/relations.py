@@ -16,19 +16,22 @@ from warmtrace.climate import (
     STUDY,
     TARGET,
 )
+from warmtrace.functions.binning import equal_width_bin
 from warmtrace.functions.calendar import year_fraction
-from warmtrace.functions.labels import level_number
+from warmtrace.functions.labels import level_number, metric_label
 from warmtrace.functions.statistics import line_fit
 from warmtrace.operators import associations
 from warmtrace.operators.alignment import select_series
 from warmtrace.operators.columns import filter_slice, find_columns, named
 from warmtrace.operators.ranking import top_k_signed
 from warmtrace.operators.segments import Series
-from warmtrace.operators.skew import distinct_within
+from warmtrace.operators.skew import distinct_within, join_per_group
 from warmtrace.operators.windows import rolling_mean
 from warmtrace.plans.scores import TOP_DRIVERS
+from warmtrace.scratch import materialize
 
 LINE_POINTS = 200
+SCATTER_CELLS = 20
 
 
 def candidate_features(features: DataFrame, first: list[str] | None = None) -> list[str]:
@@ -79,6 +82,30 @@ def line_points(fits: DataFrame, n_points: int = LINE_POINTS) -> DataFrame:
     )
 
 
+def scatter_cells(features: DataFrame, fits: DataFrame, n_cells: int = SCATTER_CELLS) -> DataFrame:
+    """The cloud of points behind each fitted line, counted on a square grid so that any number can be drawn.
+
+    One row per occupied cell, with the mean of its points and the panel's ``title``.
+    """
+    numeric = find_columns(features, numeric=True)
+    heights = features.groupBy(STUDY).agg(F.min(TARGET).alias("y_min"), F.max(TARGET).alias("y_max"))
+    panels = fits.join(heights, STUDY).withColumns(
+        {
+            "title": metric_label(F.col("feature"), "r", F.col("r"), decimals=3),
+            "_column": level_number(F.col("feature"), numeric),
+        }
+    )
+    points = join_per_group(features, materialize(panels), [STUDY]).withColumns(
+        {"x": F.get(F.array(*numeric), F.col("_column") - 1), "y": F.col(TARGET)}
+    )
+    cells = {
+        f"{axis}_cell": equal_width_bin(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), n_cells)
+        for axis in "xy"
+    }
+    contents = {"n": F.count("*"), "x_mean": F.avg("x"), "y_mean": F.avg("y")}
+    return points.groupBy(STUDY, "feature", "title", *named(cells)).agg(*named(contents))
+
+
 def _headline_points(features: DataFrame, drivers: DataFrame) -> DataFrame:
     """Pair each chosen driver's value ``x`` with temperature ``y`` in its study's global region.
 

@@ -26,6 +26,7 @@ ACCURACY_TABLE = "model_accuracy"
 CORRELATION_TABLE = "target_correlations"
 BOX_TABLE = "residual_box_stats"
 PAIR_TABLE = "predicted_vs_actual"
+DIAGNOSTICS_TABLE = "diagnostics_summary"
 DRIVER_TABLE = "top_drivers.csv"
 CURVE_TABLE = "response_curves"
 LAG_TABLE = "lagged_correlation"

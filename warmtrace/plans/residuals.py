@@ -30,6 +30,18 @@ def held_out_pairs(predictions: DataFrame) -> DataFrame:
     return long_predictions(filter_slice(predictions, SPLIT, TEST))
 
 
+def prediction_timeline(predictions: DataFrame) -> DataFrame:
+    """Each model's mean prediction beside the mean actual, month by month, over the regions that it predicted."""
+    means = {
+        "n": F.count("*"),
+        "n_test": F.count_if(F.col(SPLIT) == TEST),
+        "actual": F.avg("actual"),
+        "predicted": F.avg("predicted"),
+    }
+    predicted = long_predictions(predictions).where(F.col("predicted").isNotNull())
+    return predicted.groupBy(STUDY, "model", "model_no", DATE).agg(*named(means))
+
+
 def model_accuracy(predictions: DataFrame) -> DataFrame:
     """Score each study's models on its test rows, with a legend ``label`` and the date of the first test row."""
     metrics = regression_metrics(held_out_pairs(predictions), [STUDY], test_start=F.min(DATE))

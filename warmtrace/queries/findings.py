@@ -52,6 +52,12 @@ def top_driver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.line_points(top_driver_fits(spark, data_dir))
 
 
+def top_driver_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points around each of those lines, counted on a grid of twenty by twenty cells."""
+    features = stored_features(spark, data_dir)
+    return relations.scatter_cells(features, relations.top_driver_fits(features, _scores(spark, data_dir)))
+
+
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's three leading physical drivers."""
     return scores.top_drivers(_scores(spark, data_dir))
@@ -82,6 +88,11 @@ def long_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return residuals.long_predictions(_predictions(spark, data_dir))
 
 
+def prediction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's actual and predicted temperature month by month, for every model."""
+    return residuals.prediction_timeline(_predictions(spark, data_dir))
+
+
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's models scored on its test rows."""
     return residuals.model_accuracy(_predictions(spark, data_dir))

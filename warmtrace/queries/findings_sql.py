@@ -26,7 +26,9 @@ SELECT study_id, date, region, co2_ppm, ch4_ppb, n2o_ppb, temp_anomaly_c,
 FROM (
     SELECT * FROM ({PANEL_FEATURES_SQL})
     QUALIFY region = if(
-        bool_or(region = 'Global') OVER (PARTITION BY study_id), 'Global', min(region) OVER (PARTITION BY study_id, date)
+        bool_or(region = 'Global') OVER (PARTITION BY study_id),
+        'Global',
+        min(region) OVER (PARTITION BY study_id, date)
     )
 )"""
 
@@ -65,6 +67,22 @@ LINE_POINTS_SQL = f"""
 SELECT study_id, feature, point_no, x_min + (x_max - x_min) * point_no / 199 AS x, slope * x + intercept AS y
 FROM (SELECT *, unnest(range(200))::INTEGER AS point_no FROM ({TOP_DRIVER_FITS_SQL}) WHERE slope IS NOT NULL)"""
 
+
+def _cell(axis: str) -> str:
+    low, span = f"min({axis}) OVER w", f"(max({axis}) OVER w - min({axis}) OVER w)"
+    return f"if({span} > 1e-9, greatest(1, ceil(round(({axis} - {low}) / {span} * 20, 9))), 1)::INTEGER AS {axis}_cell"
+
+
+SCATTER_CELLS_SQL = f"""
+SELECT study_id, feature, feature || ' (r=' || coalesce(printf('%.3f', r), 'nan') || ')' AS title, x_cell, y_cell,
+    count(*) AS n, avg(x) AS x_mean, avg(y) AS y_mean
+FROM (
+    SELECT *, {_cell("x")}, {_cell("y")}
+    FROM ({FEATURE_VALUES_SQL}) JOIN ({TOP_DRIVER_FITS_SQL}) USING (study_id, feature)
+    WINDOW w AS (PARTITION BY study_id, feature)
+)
+GROUP BY ALL"""
+
 TOP_DRIVERS_SQL = f"""
 SELECT study_id, feature,
     row_number() OVER (PARTITION BY study_id ORDER BY topped_up, permutation DESC, feature)::INTEGER AS rank,
@@ -123,34 +141,36 @@ LEFT JOIN ({_SCORES}) AS s USING (feature)
 LEFT JOIN ({TOP_DRIVERS_SQL}) USING (study_id, feature)
 GROUP BY feature, c.category"""
 
-LONG_PREDICTIONS_SQL = """
-SELECT * REPLACE (if(isnan(predicted), NULL, predicted) AS predicted), actual - if(isnan(predicted), NULL, predicted) AS residual
+_PREDICTIONS = ("pred_linear_regression", "pred_ridge_regression", "pred_random_forest", "pred_gradient_boosting")
+
+LONG_PREDICTIONS_SQL = f"""
+SELECT *, actual - predicted AS residual
 FROM (
     SELECT study_id, region, date, split,
         unnest(['Linear Regression', 'Ridge Regression', 'Random Forest', 'Gradient Boosting']) AS model,
         unnest([1, 2, 3, 4]) AS model_no,
         temp_anomaly_c AS actual,
-        unnest([pred_linear_regression, pred_ridge_regression, pred_random_forest, pred_gradient_boosting]) AS predicted
-    FROM past_predictions
+        unnest([{", ".join(_PREDICTIONS)}]) AS predicted
+    FROM ({without_nan("past_predictions", *_PREDICTIONS)})
 )"""
 
-_PAIRS = f"SELECT * FROM ({LONG_PREDICTIONS_SQL}) WHERE split = 'test'"
+PREDICTION_TIMELINE_SQL = f"""
+SELECT study_id, model, model_no, date, count(*) AS n, count(*) FILTER (split = 'test') AS n_test,
+    avg(actual) AS actual, avg(predicted) AS predicted
+FROM ({LONG_PREDICTIONS_SQL})
+WHERE predicted IS NOT NULL
+GROUP BY study_id, model, model_no, date"""
+
+HELD_OUT_PAIRS_SQL = f"SELECT * FROM ({LONG_PREDICTIONS_SQL}) WHERE split = 'test'"
 _SCORED = "if(residual IS NULL, NULL, actual)"
-_R2 = f"CASE WHEN {varies(_SCORED)} THEN 1 - sum(residual ** 2) / (count(residual) * var_pop({_SCORED})) END"
+R_SQUARED = f"CASE WHEN {varies(_SCORED)} THEN 1 - sum(residual ** 2) / (count(residual) * var_pop({_SCORED})) END"
 
 MODEL_ACCURACY_SQL = f"""
-SELECT study_id, model, model_no, count(residual) AS n, {_R2} AS r2, sqrt(avg(residual ** 2)) AS rmse,
+SELECT study_id, model, model_no, count(residual) AS n, {R_SQUARED} AS r2, sqrt(avg(residual ** 2)) AS rmse,
     model || ' (R²=' || coalesce(printf('%.2f', r2), 'nan') || ')' AS label, min(date) AS test_start
-FROM ({_PAIRS})
+FROM ({HELD_OUT_PAIRS_SQL})
 GROUP BY study_id, model, model_no"""
 
-ACCURACY_BY_YEAR_SQL = f"""
-SELECT model, year(date)::INTEGER AS year, count(*) AS n, avg(residual) AS bias, sqrt(avg(residual ** 2)) AS rmse,
-    {_R2} AS r2
-FROM ({_PAIRS})
-WHERE residual IS NOT NULL
-GROUP BY model, year"""
-
 BEST_MODEL_SQL = f"""
 SELECT study_id, region, model,
     count(residual) FILTER (split = 'test') AS n_test,
@@ -163,14 +183,15 @@ HAVING n_test > 0
 QUALIFY row_number() OVER (PARTITION BY study_id, region ORDER BY round(test_rmse, 9), model_no) = 1"""
 
 _FENCED = f"""
-WITH residuals AS (SELECT *, round(residual, 9) AS e FROM ({_PAIRS}) WHERE residual IS NOT NULL),
+WITH residuals AS (SELECT *, round(residual, 9) AS e FROM ({HELD_OUT_PAIRS_SQL}) WHERE residual IS NOT NULL),
 boxes AS (
     SELECT study_id, model, quantile_cont(e, 0.25) AS q1, quantile_cont(e, 0.5) AS median, quantile_cont(e, 0.75) AS q3
     FROM residuals
     GROUP BY study_id, model
 )
 SELECT *,
-    CASE WHEN e < round(q1 - 1.5 * (q3 - q1), 9) THEN 'low' WHEN e > round(q3 + 1.5 * (q3 - q1), 9) THEN 'high' END AS side
+    CASE WHEN e < round(q1 - 1.5 * (q3 - q1), 9) THEN 'low'
+        WHEN e > round(q3 + 1.5 * (q3 - q1), 9) THEN 'high' END AS side
 FROM residuals JOIN boxes USING (study_id, model)"""
 
 BOX_STATS_SQL = f"""
@@ -186,7 +207,7 @@ RESIDUAL_TREND_SQL = f"""
 SELECT *, avg(residual_mean) OVER (PARTITION BY study_id, model ORDER BY date ROWS 5 PRECEDING) AS rolling_mean
 FROM (
     SELECT study_id, model, date, count(*) AS n, avg(residual) AS residual_mean
-    FROM ({_PAIRS})
+    FROM ({HELD_OUT_PAIRS_SQL})
     WHERE residual IS NOT NULL
     GROUP BY study_id, model, date
 )"""
@@ -221,10 +242,13 @@ GROUP BY study_id, driver, lag"""
 FIGURE_SUMMARY_SQL = f"""
 SELECT study_id, coalesce(n_trend, 0) AS n_trend, coalesce(n_ranks, 0) AS n_ranks, coalesce(n_fits, 0) AS n_fits,
     coalesce(n_models, 0) AS n_models, latest_ma12, top_feature, top_r, best_r2, test_start
-FROM (SELECT study_id, count(*) AS n_trend, arg_max(temp_ma12, date) AS latest_ma12 FROM ({SERIES_TREND_SQL}) GROUP BY ALL)
+FROM (
+    SELECT study_id, count(*) AS n_trend, arg_max(temp_ma12, date) AS latest_ma12 FROM ({SERIES_TREND_SQL}) GROUP BY ALL
+)
 FULL JOIN (SELECT study_id, count(*) AS n_ranks FROM ({IMPORTANCE_BY_METHOD_SQL}) GROUP BY ALL) USING (study_id)
 FULL JOIN (
-    SELECT study_id, count(*) AS n_fits, max(feature) FILTER (rank = 1) AS top_feature, max(r) FILTER (rank = 1) AS top_r
+    SELECT study_id, count(*) AS n_fits,
+        max(feature) FILTER (rank = 1) AS top_feature, max(r) FILTER (rank = 1) AS top_r
     FROM ({TOP_DRIVER_FITS_SQL})
     GROUP BY ALL
 ) USING (study_id)
@@ -241,7 +265,7 @@ FROM (SELECT study_id, feature AS top_feature, corr AS top_corr FROM ({TARGET_CO
 FULL JOIN (
     SELECT study_id, count(*) AS n_pairs,
         least(min(actual), min(predicted)) AS axis_min, greatest(max(actual), max(predicted)) AS axis_max
-    FROM ({_PAIRS})
+    FROM ({HELD_OUT_PAIRS_SQL})
     GROUP BY ALL
 ) USING (study_id)
 LEFT JOIN (SELECT study_id, count(side) AS n_outliers FROM ({_FENCED}) GROUP BY ALL) USING (study_id)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from warmtrace.models.dataset import Dataset
 from warmtrace.models.linear import RIDGE_PENALTY
+from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.plans import linear_models, modelling
 from warmtrace.plans.analysis import Analysis
 from warmtrace.plans.features import panel_features
@@ -19,13 +20,13 @@ def _names(spark: SparkSession, data_dir: str) -> list[str]:
     return list(catalog(spark, data_dir))
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return modelling.split_dataset(stored_features(spark, data_dir), catalog(spark, data_dir))
+def _dataset(spark: SparkSession, data_dir: str, trees: TreeSettings) -> Dataset:
+    return modelling.split_dataset(stored_features(spark, data_dir), catalog(spark, data_dir), seed=trees.seed)
 
 
-def _modelling_stage(spark: SparkSession, data_dir: str, table: str) -> modelling.ModellingResult:
+def _modelling_stage(spark: SparkSession, data_dir: str, table: str, trees: TreeSettings) -> modelling.ModellingResult:
     panel = modelling.read_panel(spark, input_path(data_dir, table))
-    return modelling.run_modelling(panel, catalog(spark, data_dir), scratch_output(spark))
+    return modelling.run_modelling(panel, catalog(spark, data_dir), scratch_output(spark), trees)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,16 @@ def chronological_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_models.chronological_backtest(stored_features(spark, data_dir), _names(spark, data_dir))
 
 
+def warming_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's warming per decade, divided among greenhouse gases, the sun and other natural factors."""
+    return linear_models.warming_attribution(derived_features(spark, data_dir), catalog(spark, data_dir))
+
+
+def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a ridge model's test accuracy depends on the way in which rows are held out."""
+    return modelling.compare_splits(stored_features(spark, data_dir), catalog(spark, data_dir))
+
+
 def score_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a ridge model of the panels, and apply the stored copy to the single series."""
     path = scratch_output(spark).path("ridge_model")
@@ -72,49 +83,49 @@ def linear_permutation_importance(spark: SparkSession, data_dir: str) -> DataFra
     return linear_models.least_squares_permutations(stored_features(spark, data_dir), _names(spark, data_dir))
 
 
-def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_predictions(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Fit the four models on a random 70% of the rows, and store and return their predictions for all."""
-    data = _dataset(spark, data_dir)
-    predictions = modelling.prediction_table(data, modelling.fit_models(data))
+    data = _dataset(spark, data_dir, trees)
+    predictions = modelling.prediction_table(data, modelling.fit_models(data, trees))
     return scratch_output(spark).write(modelling.PREDICTION_TABLE, predictions)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The accuracy of the four models on the same held-out rows."""
-    data = _dataset(spark, data_dir)
-    return modelling.held_out_metrics(data, modelling.prediction_table(data, modelling.fit_models(data)))
+    data = _dataset(spark, data_dir, trees)
+    return modelling.held_out_metrics(data, modelling.prediction_table(data, modelling.fit_models(data, trees)))
 
 
-def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_importance(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The features ranked by how much the forest's splits on them reduce variance."""
-    return modelling.forest_ranking(_dataset(spark, data_dir), catalog(spark, data_dir))
+    return modelling.forest_ranking(_dataset(spark, data_dir, trees), catalog(spark, data_dir), trees)
 
 
-def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_rounds(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The boosted model's train and test error after each of its trees."""
-    return modelling.learning_curve(_dataset(spark, data_dir))
+    return modelling.learning_curve(_dataset(spark, data_dir, trees), trees)
 
 
-def rank_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_drivers(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Run the modelling stage on the pooled panels, and return its ranking of what drives temperature."""
-    return _modelling_stage(spark, data_dir, "panel_rows").importance
+    return _modelling_stage(spark, data_dir, "panel_rows", trees).importance
 
 
-def rank_drivers_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_drivers_single_series(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Run the modelling stage on the pooled single series, and return its ranking with the split's sizes."""
-    result = _modelling_stage(spark, data_dir, "single_series")
+    result = _modelling_stage(spark, data_dir, "single_series", trees)
     sizes = result.metrics.select("n_train", "n_test").first().asDict()
     return result.importance.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
 
 
-def rank_drivers_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_drivers_per_study(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Run the modelling stage for every study separately, and return each one's ranking."""
     panel = read_input(spark, data_dir, "panel_rows")
-    return run_modelling_per_study(panel, catalog(spark, data_dir), scratch_output(spark)).importance
+    return run_modelling_per_study(panel, catalog(spark, data_dir), scratch_output(spark), trees).importance
 
 
-def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_analysis(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Collect, model and report in one run, from the landed files to every output table."""
-    analysis = Analysis(spark, data_dir, scratch_output(spark))
+    analysis = Analysis(spark, data_dir, scratch_output(spark), trees)
     analysis.run()
     return analysis.summary()

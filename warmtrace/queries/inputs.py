@@ -8,15 +8,17 @@ from warmtrace.climate import DATE, PANEL_KEY, REGION, STUDY
 from warmtrace.operators.skew import distinct_within
 from warmtrace.plans import features, modelling, reports
 from warmtrace.scratch import scratch_folder
-from warmtrace.sources.storage import OutputFolder, read_input
+from warmtrace.sources.storage import OutputFolder, input_path, read_input
 
 
 def scratch_output(spark: SparkSession) -> OutputFolder:
+    """A new folder for the tables that a query stores on its way."""
     return OutputFolder(scratch_folder(spark, "output"))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> modelling.Catalog:
-    return modelling.feature_catalog(read_input(spark, data_dir, "feature_catalog"))
+    """The model features that the folder lists."""
+    return modelling.read_catalog(spark, input_path(data_dir, "feature_catalog"))
 
 
 def distinct_panel(spark: SparkSession, data_dir: str) -> DataFrame:

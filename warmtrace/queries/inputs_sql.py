@@ -2,7 +2,8 @@
 
 
 def without_nan(table: str, *measures: str) -> str:
-    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in measures)
+    """NaN is recognised by its text, because DuckDB answers ``isnan`` from Parquet statistics that omit it."""
+    replaced = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in measures)
     return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
 

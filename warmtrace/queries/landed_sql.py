@@ -1,5 +1,7 @@
 """The results of ``warmtrace.queries.landed`` in DuckDB SQL, over views named after the input tables."""
 
+from warmtrace.queries.inputs_sql import without_nan
+
 _INTEGER = "[+-]?[0-9]{1,9}"
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -22,7 +24,7 @@ FROM (
 )"""
 
 
-_GAS_LINES = f"""
+GAS_LINES_SQL = f"""
 SELECT *, CASE
     WHEN len(tokens) < 4 THEN 'too_short'
     WHEN year IS NULL THEN 'bad_year'
@@ -47,14 +49,7 @@ FROM (
 )"""
 
 GAS_VALUES_SQL = f"""
-SELECT file_id, line_no, study_id, gas, year, month, value FROM ({_GAS_LINES}) WHERE reason IS NULL"""
-
-NEWEST_GAS_VALUES_SQL = f"""
-SELECT study_id, gas, year, month, value, file_id, fetched_at
-FROM ({_GAS_LINES})
-WHERE reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY study_id, gas, year, month ORDER BY fetched_at DESC, file_id DESC, line_no) = 1
-"""
+SELECT file_id, line_no, study_id, gas, year, month, value FROM ({GAS_LINES_SQL}) WHERE reason IS NULL"""
 
 MONTHLY_GASES_SQL = f"""
 WITH newest AS (
@@ -98,7 +93,7 @@ WHERE file_id IN (SELECT file_id FROM ({GRID_CHOICES_SQL}))
 QUALIFY row_number() OVER (PARTITION BY file_id, year, month ORDER BY line_no) = 1"""
 
 SKIPPED_LINES_SQL = f"""
-SELECT 'gas' AS source, file_id, line_no, study_id, reason, line FROM ({_GAS_LINES}) WHERE reason IS NOT NULL
+SELECT 'gas' AS source, file_id, line_no, study_id, reason, line FROM ({GAS_LINES_SQL}) WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'grid', file_id, line_no, study_id, reason, line FROM ({_GRID_LINES}) WHERE reason IS NOT NULL"""
 
@@ -209,8 +204,8 @@ carried AS MATERIALIZED (
     WINDOW w AS (PARTITION BY study_id ORDER BY date, region)
 )
 SELECT study_id, region, date, year, month, temp_anomaly_c, co2_ppm, ch4_ppb, n2o_ppb,
-    if(isnan(solar_w_m2), NULL, solar_w_m2) AS solar_w_m2, co2_emissions_gt, land_use_gt
-FROM carried JOIN gases USING (study_id, year, month) LEFT JOIN solar_months USING (year, month)
+    solar_w_m2, co2_emissions_gt, land_use_gt
+FROM carried JOIN gases USING (study_id, year, month) LEFT JOIN ({without_nan("solar_months", "solar_w_m2")}) USING (year, month)
 WHERE co2_ppm IS NOT NULL"""
 
 SOURCE_COVERAGE_SQL = f"""

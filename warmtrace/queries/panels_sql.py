@@ -6,7 +6,6 @@ from warmtrace.queries.inputs_sql import (
     PANEL_COLUMNS,
     PANEL_MEASURES,
     filled,
-    line,
     without_nan,
 )
 
@@ -100,9 +99,9 @@ FROM ({DISTINCT_PANEL_SQL}) LEFT JOIN eruptions ON {_AGE} >= 0 AND {_AGE} < n_mo
 GROUP BY study_id, region, date"""
 
 ERUPTION_DECAY_SQL = f"""
-SELECT series_id, date, coalesce(sum(if(isnan(amplitude), NULL, amplitude) * exp(-{_AGE} / 12)), 0) AS impact,
+SELECT series_id, date, coalesce(sum(amplitude * exp(-{_AGE} / 12)), 0) AS impact,
     temp_anomaly_c - impact AS temp_adjusted
-FROM ({_SINGLE_SERIES}) LEFT JOIN eruptions ON {_AGE} >= 0 AND {_AGE} < n_months
+FROM ({_SINGLE_SERIES}) LEFT JOIN ({without_nan("eruptions", "amplitude")}) ON {_AGE} >= 0 AND {_AGE} < n_months
 GROUP BY series_id, date, temp_anomaly_c"""
 
 ERUPTION_RESPONSE_SQL = f"""
@@ -149,11 +148,3 @@ UNION ALL
 SELECT {PANEL_COLUMNS}, 'inserted', revision_id FROM winners ANTI JOIN panel USING (study_id, region, date)"""
 
 REVISED_FEATURES_SQL = _features(REVISED_PANEL_SQL)
-
-DRIVER_FITS_SQL = f"""
-SELECT study_id, driver, count(x) AS n, {line("x", "y")}
-FROM (
-    SELECT study_id, driver, x, if(x IS NULL, NULL, temp_anomaly_c) AS y
-    FROM ({DISTINCT_PANEL_SQL}) UNPIVOT INCLUDE NULLS (x FOR driver IN ({", ".join(PANEL_MEASURES[1:])}))
-)
-GROUP BY study_id, driver"""

@@ -4,7 +4,7 @@ from warmtrace.queries.inputs_sql import bin_edges, bin_number, correlation, fil
 
 _DRIVERS = ("co2_ppm", "ch4_ppb", "n2o_ppb", "aerosol_aod")
 _MEASURES = (*_DRIVERS, "temp_anomaly_c")
-_READINGS = f"SELECT DISTINCT * FROM ({without_nan('station_readings', *_MEASURES)})"
+READINGS_SQL = f"SELECT DISTINCT * FROM ({without_nan('station_readings', *_MEASURES)})"
 _MONTH = "date_trunc('month', measured_at)::DATE"
 
 
@@ -15,7 +15,7 @@ def _each(template: str, names: tuple[str, ...]) -> str:
 def _along_stations(columns: str) -> str:
     return f"""
 SELECT reading_id, station_id, measured_at, {columns}
-FROM ({_READINGS}) AS r
+FROM ({READINGS_SQL}) AS r
 WINDOW w AS (PARTITION BY station_id ORDER BY measured_at, reading_id)"""
 
 
@@ -55,13 +55,13 @@ SHIFTED_SQL = _along_stations("""
 
 FIRST_PER_MONTH_SQL = f"""
 SELECT station_id, {_MONTH} AS date, reading_id, measured_at, {", ".join(_MEASURES)}
-FROM ({_READINGS})
+FROM ({READINGS_SQL})
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY measured_at, reading_id) = 1"""
 
 MONTHLY_MEANS_SQL = f"""
 SELECT station_id, {_MONTH} AS date, count(*) AS n_readings,
     count(*) FILTER (date_trunc('month', received_at) > {_MONTH}) AS n_late, {_each("avg($) AS $", _MEASURES)}
-FROM ({_READINGS})
+FROM ({READINGS_SQL})
 GROUP BY station_id, date"""
 
 MONTHLY_FEATURES_SQL = f"""
@@ -72,10 +72,10 @@ months AS (
     GROUP BY station_id
 ), gapless AS (
     SELECT station_id, date, coalesce(n_readings, 0) AS n_readings, temp_anomaly_c, {filled("co2_ppm")} AS co2_ppm,
-        if(isnan(solar_w_m2), NULL, solar_w_m2) AS solar_w_m2
+        solar_w_m2
     FROM months
     LEFT JOIN means USING (station_id, date)
-    LEFT JOIN solar_months ON year = year(date) AND month = month(date)
+    LEFT JOIN ({without_nan("solar_months", "solar_w_m2")}) ON year = year(date) AND month = month(date)
     WINDOW w AS (PARTITION BY station_id ORDER BY date)
 )
 SELECT *, coalesce(co2_ppm - lag(co2_ppm) OVER v, 0) AS co2_growth,
@@ -83,16 +83,6 @@ SELECT *, coalesce(co2_ppm - lag(co2_ppm) OVER v, 0) AS co2_growth,
 FROM gapless
 WINDOW v AS (PARTITION BY station_id ORDER BY date)"""
 
-CURRENT_FEATURES_SQL = f"""
-SELECT station_id, count(*) OVER w AS n_readings, reading_id, measured_at,
-    last_value(co2_ppm IGNORE NULLS) OVER w AS co2_last,
-    coalesce(co2_ppm - lag(co2_ppm) OVER w, 0) AS co2_growth,
-    avg(co2_ppm) OVER (w ROWS 11 PRECEDING) AS co2_ppm_ma12,
-    sum(aerosol_aod) OVER w / 100 AS cum_aerosol
-FROM ({_READINGS})
-WINDOW w AS (PARTITION BY station_id ORDER BY measured_at, reading_id)
-QUALIFY lead(reading_id) OVER w IS NULL"""
-
 LAGGED_CORRELATION_SQL = f"""
 WITH numbered AS ({_along_stations(f"row_number() OVER w AS t, {', '.join(_MEASURES)}")}),
 lagged AS (
@@ -116,12 +106,12 @@ QUANTILE_EDGES_SQL = f"""
 SELECT station_id, driver, (generate_subscripts(edges, 1) - 1)::INTEGER AS edge_no, n, unnest(edges) AS edge
 FROM (
     SELECT station_id, driver, count(*) AS n, {bin_edges("x")} AS edges
-    FROM ({_READINGS}) UNPIVOT (x FOR driver IN ({", ".join(_DRIVERS)}))
+    FROM ({READINGS_SQL}) UNPIVOT (x FOR driver IN ({", ".join(_DRIVERS)}))
     GROUP BY station_id, driver
 )"""
 
 QUANTILE_BINS_SQL = f"""
-WITH rounded AS (SELECT reading_id, {_each("round($, 9) AS $", _DRIVERS)} FROM ({_READINGS})),
+WITH rounded AS (SELECT reading_id, {_each("round($, 9) AS $", _DRIVERS)} FROM ({READINGS_SQL})),
 edges AS (SELECT {_each(f"{bin_edges('$')} AS $_edges", _DRIVERS)} FROM rounded)
 SELECT reading_id,
     {bin_number("co2_ppm", "bounds.co2_ppm_edges")} AS co2_bin,

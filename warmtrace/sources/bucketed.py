@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmtrace.operators.columns import small_table
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.storage import MissingTableError
 
@@ -86,9 +87,10 @@ class BucketedTable:
         return SharedPath(self._spark, f"{self._path}/{name}")
 
     def _scan(self, folder: str) -> DataFrame:
-        paths = [f"{self._path}/{folder}"] if self._file(folder).exists() else []
-        rows = self._spark.read.schema(StructType(list(self.schema)).add(_BUCKET, "integer")).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        schema = StructType(list(self.schema)).add(_BUCKET, "integer")
+        if not self._file(folder).exists():
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(f"{self._path}/{folder}")
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self._bucket)).collect()[0][0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from warmtrace.climate import STUDY
 from warmtrace.functions import text
 from warmtrace.functions.numeric import parse_decimal, parse_integer
-from warmtrace.operators.columns import named
+from warmtrace.operators.columns import named, once
 from warmtrace.sources.headers import ColumnRule, containing, exactly, resolve_columns, with_header
 from warmtrace.sources.landed import newest_files
 
@@ -38,11 +38,28 @@ def _with_column_numbers(files: DataFrame) -> DataFrame:
     return resolve_columns(resolve_columns(with_header(files), ENTITY_RULES), VALUE_RULES)
 
 
-def _records(body: str) -> Column:
-    """The fields of every line after the header that is not blank."""
-    return F.transform(
-        F.filter(text.lines(body), lambda line, index: (index > 0) & line.rlike(r"[^ \t]")), text.csv_fields
-    )
+def _record_lines(files: DataFrame) -> DataFrame:
+    """Replace each body by its lines, with ``record_no`` 0 for the header."""
+    return files.select("*", F.posexplode(text.lines("body")).alias("record_no", "line")).drop("body")
+
+
+def _is_record() -> Column:
+    return (F.col("record_no") > 0) & F.col("line").rlike(r"[^ \t]")
+
+
+def _field(number: str) -> Column:
+    return text.field_value(F.get("fields", F.col(number) - 1))
+
+
+def _entity_records(lines: DataFrame, entity: str) -> DataFrame:
+    """Keep the records whose entity contains a word, split into ``fields``. Without an entity column all are kept.
+
+    Few of a file's lines mention the word at all, and only those are split.
+    """
+    no_entities = F.col("entity_column").isNull()
+    candidates = lines.where((no_entities | text.mentions(F.col("line"), entity.partition('"')[0])) & _is_record())
+    records = candidates.withColumn("fields", once(text.csv_fields(F.col("line"))))
+    return records.where(no_entities | text.mentions(_field("entity_column"), entity))
 
 
 def resolved_columns(files: DataFrame) -> DataFrame:
@@ -57,21 +74,16 @@ def yearly_indicators(files: DataFrame, entity: str = "world") -> DataFrame:
     The first record of the year whose entity contains ``entity`` counts. In a file without an entity column,
     every record is taken to be about that entity.
     """
-
-    def field(number: str) -> Column:
-        return text.field_value(F.get("fields", F.col(number) - 1))
-
-    records = _with_column_numbers(newest_files(files, [STUDY])).select(
-        STUDY, *ENTITY_RULES, *VALUE_RULES, F.posexplode(_records("body")).alias("record_no", "fields")
-    )
-    about_entity = F.col("entity_column").isNull() | text.mentions(field("entity_column"), entity)
+    lines = _record_lines(_with_column_numbers(newest_files(files, [STUDY])))
     return (
-        records.withColumn("year", parse_integer(field("year_column")))
-        .where(about_entity & F.col("year").isNotNull())
+        _entity_records(lines, entity)
+        .withColumn("year", once(parse_integer(_field("year_column"))))
+        .where(F.col("year").isNotNull())
+        .withColumns({"_co2": _field("co2_column"), "_land": _field("land_column")})
         .groupBy(STUDY, "year")
         .agg(
-            F.min_by(parse_decimal(field("co2_column")), "record_no").alias("co2_emissions_gt"),
-            F.min_by(parse_decimal(field("land_column")), "record_no").alias("land_use_gt"),
+            parse_decimal(F.min_by("_co2", "record_no")).alias("co2_emissions_gt"),
+            parse_decimal(F.min_by("_land", "record_no")).alias("land_use_gt"),
         )
     )
 
@@ -81,10 +93,12 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Numeric columns also get their extremes. A field that a short record lacks counts as missing.
     """
-    records = with_header(files).select("file_id", "header", F.explode_outer(_records("body")).alias("fields"))
+    # Header and blank lines stay, without fields, so that a file without records still lists its columns.
+    fields = F.when(_is_record(), text.csv_fields(F.col("line")))
+    records = _record_lines(with_header(files)).withColumn("fields", once(fields))
     cells = records.select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
-    field = text.field_value(F.get("fields", "index"))
-    value, number = F.col("value"), F.col("number")
+    field, value, number = F.col("field"), F.col("value"), F.col("number")
+    cells = cells.withColumn("field", text.field_value(F.get("fields", "index")))
     cells = cells.withColumn("value", F.when(~field.rlike(MISSING_FIELD), field))
     n_values = F.count(value)
     column_type = (

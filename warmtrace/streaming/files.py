@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.climate import STUDY
+from warmtrace.operators.columns import small_table
 from warmtrace.operators.ranking import last_rows
 from warmtrace.plans.collection import Sources, build_panel
 from warmtrace.scratch import materialize
@@ -39,7 +40,7 @@ def current_panel(sources: Sources, folder: str) -> StreamingJob:
     """
     fetched = sources.grid_files.where(F.col("body").isNotNull())
     best = BucketedTable.like(fetched, f"{folder}/best_files", STUDY)
-    panel = BucketedTable.like(fetched.sparkSession.createDataFrame([], PANEL), f"{folder}/table", STUDY)
+    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", STUDY)
     gases = materialize(gas.monthly_gases(sources.gas_files))
     indicators = materialize(yearly.yearly_indicators(sources.yearly_files))
 

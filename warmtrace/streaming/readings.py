@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.climate import DATE, STANDARD_RECIPE, STATION
-from warmtrace.operators.columns import named
+from warmtrace.operators.columns import named, small_table
 from warmtrace.operators.ranking import top_k
 from warmtrace.plans import stations
 from warmtrace.sources.bucketed import BucketedTable
@@ -71,7 +71,7 @@ def station_features(readings: DataFrame, folder: str) -> StreamingJob:
     A late reading can only push others out of a station's last twelve, so those twelve and a few totals are all
     that must be remembered. Each row names the batch that last changed it, and a repeated batch passes it by.
     """
-    no_readings = readings.sparkSession.createDataFrame([], readings.schema)
+    no_readings = small_table(readings.sparkSession, [], readings.schema)
     table = BucketedTable.like(_combine(_summarize(no_readings), 0), f"{folder}/table", STATION)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

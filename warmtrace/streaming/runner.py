@@ -9,10 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from warmtrace.operators.columns import nans_to_nulls
+from warmtrace.session import default_settings
 from warmtrace.sources.bucketed import BucketedTable
 from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import write_table
 
+# A stream remembers every id that it has seen, which is more than a heap can hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files with the columns of an input table land."""
@@ -28,7 +39,7 @@ class StreamingJob:
 
     After a stop, Spark delivers the unfinished batch again, so ``apply`` must be safe to repeat. No job has a
     watermark: revisions and readings may be years late, and none may be dropped. State therefore grows with the
-    data, and belongs in the RocksDB store that ``warmtrace.session`` configures.
+    data, and is kept on disk unless the session chooses another store.
     """
 
     changes: DataFrame
@@ -38,13 +49,17 @@ class StreamingJob:
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job with the arguments of ``DataStreamWriter.trigger``."""
+        spark = self.changes.sparkSession
 
         def apply_stored(batch: DataFrame, batch_id: int) -> None:
-            # A batch is read several times. Once stored, it is not computed again, and joins know its size.
-            self.apply(write_table(batch, f"{self.folder}/batch"), batch_id)
+            # A batch is read several times. Once stored, it is not computed again, and joins know its size. It is
+            # read back in the caller's session, because that of a stateful stream has adaptive execution off.
+            stored = write_table(batch, f"{self.folder}/batch")
+            self.apply(spark.read.schema(stored.schema).parquet(f"{self.folder}/batch"), batch_id)
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply_stored)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with default_settings(spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed so far, stop, and return the stored table."""
@@ -53,6 +68,6 @@ class StreamingJob:
 
 
 def keep_current(aggregates: DataFrame, key: list[str], folder: str) -> StreamingJob:
-    """Mirror a streaming aggregation in a stored table, replacing the rows that each batch has changed."""
+    """Mirror a streaming aggregation in a table partitioned by ``key[0]``, replacing the rows that have changed."""
     table = BucketedTable.like(aggregates, f"{folder}/table", key[0])
     return StreamingJob(aggregates, lambda batch, _: table.replace(batch, key), table, folder)
