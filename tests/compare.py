@@ -1,13 +1,16 @@
-"""Comparing Spark results with what DuckDB computes from the same files."""
+"""Looking at Spark results, and comparing them with what DuckDB computes from the same files."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
@@ -41,3 +44,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(ours, theirs, rtol=1e-11, atol=tolerance, equal_nan=False, err_msg=name)
         else:
             assert ours.equals(theirs), f"{name} differs"
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small table as tuples, in ascending order with nulls first."""
+    rows = [tuple(row) for row in table.select(*columns or ["*"]).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(table: DataFrame, column: str, order: str) -> list:
+    """One column of a small table, in the order of another."""
+    return [value for _, value in rows_of(table, order, column)]
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
+def largest_partition(table: DataFrame) -> int:
+    """The number of rows in the table's fullest partition."""
+    partitions = table.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
+    return int(np.bincount(partitions.to_numpy()).max())
