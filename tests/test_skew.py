@@ -43,6 +43,13 @@ def test_small_groups_are_shuffled_only_once(rows):
     assert plan_of(distinct.groupBy("key").agg(F.sum("id"))).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_the_limit(spark, rows, monkeypatch, limit, join):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in plan_of(rows.join(skew.broadcast_if_small(spark.range(10)), "id"))
+
+
 def test_a_join_leaves_the_large_group_spread_out(spark, rows):
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
     shuffles = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

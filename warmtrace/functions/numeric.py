@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from typing import SupportsFloat
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,12 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def double_array(values: Iterable[SupportsFloat]) -> Column:
+    """A constant array of finite numbers. ``lit`` would call the JVM for each, and leave an empty one untyped."""
+    listed = ", ".join(f"{float(value)!r}d" for value in values)
+    return F.expr(f"array({listed})" if listed else "cast(array() as array<double>)")
+
+
 def denoise(value: Column | str) -> Column:
     """Round a value before it is compared with another.
 

@@ -14,42 +14,59 @@ from warmtrace.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Trees grow in batches of about this many (tree, row) pairs, which keeps the arrays in the processor's cache.
-_BATCH_PAIRS = 2048
+_BATCH_PAIRS = 1024
+
+# A smaller fall in squared error is rounding noise.
+_LEAST_GAIN = 1e-20
+
+
+def _best_splits(
+    values: np.ndarray, weight: np.ndarray, excess: np.ndarray, sizes: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each node the feature and threshold that reduce its squared error most, and that reduction.
+
+    The three matrices have a row per feature, which lists the members node by node, ``sizes`` of them each, and
+    within a node by ascending value. ``excess`` is how far a member's targets exceed its node's mean, in total.
+    """
+    starts, nodes = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+    node_weight = np.add.reduceat(weight[0], starts)
+    left = weight.cumsum(axis=1) - (node_weight.cumsum() - node_weight)[nodes]
+    balance = left * (node_weight[nodes] - left)
+    balance[:, :-1] *= values[:, :-1] < values[:, 1:]
+    drop = excess.cumsum(axis=1) ** 2 * node_weight[nodes] / np.where(balance > 0, balance, np.inf)
+
+    # Features often part a small node alike. The jitter shares such ties out instead of favouring the first.
+    best_drops = np.maximum.reduceat(drop, starts, axis=1)
+    feature = (best_drops * (1 + 1e-9 * rng.random(best_drops.shape))).argmax(axis=0)
+    place = np.lexsort((-drop[feature[nodes], np.arange(len(nodes))], nodes))[starts]
+    threshold = (values[feature, place] + values[feature, np.minimum(place + 1, len(nodes) - 1)]) / 2
+    return feature, threshold, drop[feature, place]
 
 
 def _grow(x: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, rng: np.random.Generator) -> Ensemble:
-    """Grow several trees level by level, taking at each node the split that reduces variance most.
+    """Grow several trees together, level by level. A node that cannot be split sends everything left.
 
     In tree ``t``, the distinct feature vector ``x[i]`` stands for ``weight[t, i]`` rows whose targets sum to
-    ``total[t, i]``. A node that cannot be split sends everything left.
+    ``total[t, i]``.
     """
-    (n_trees, _), n_features, n_leaves = weight.shape, x.shape[1], 2**depth
+    n_trees, n_features, n_leaves = len(weight), x.shape[1], 2**depth
     feature, threshold = np.zeros(n_trees * n_leaves, int), np.full(n_trees * n_leaves, np.inf)
     gain = np.zeros((n_trees, n_features))
     tree, row = np.nonzero(weight)
     weight, total, values = weight[tree, row], total[tree, row], x[row].T.copy()
-    members, lanes = np.arange(len(row)), np.arange(n_features)[:, None] * len(row)
+    members, feature_starts = np.arange(len(row)), np.arange(n_features)[:, None] * len(row)
     order, node = values.argsort(axis=1), np.ones(len(row), int)
 
     for _ in range(depth):
-        # Each lane of `order` lists the members by node, and within a node by one feature.
-        slot = tree * n_leaves + node
-        order = order.take(lanes + slot.astype(np.min_scalar_type(feature.size))[order].argsort(kind="stable"))
-        slots, first, group = np.unique(slot[order[0]], return_index=True, return_inverse=True)
-        node_weight = np.bincount(slot, weight)
-        excess = total - weight * np.bincount(slot, total)[slot] / node_weight[slot]
-        whole, ranked = node_weight[slots][group], values.take(lanes + order)
-        left = weight[order].cumsum(axis=1) - (node_weight[slots].cumsum()[group] - whole)
-        can_split = (left < whole) & (np.diff(ranked, append=-np.inf) > 0)
-        drop = excess[order].cumsum(axis=1) ** 2 * whole / np.where(can_split, left * (whole - left), np.inf)
-
-        # Features often part a small node alike. The jitter shares such ties out instead of favouring the first.
-        lane = (drop * (1 + 1e-9 * rng.random((n_features, 1)))).argmax(axis=0)
-        best = np.lexsort((-drop[lane, members], group))[first]
-        best = best[drop[lane[best], best] > 1e-20]
-        split, lane = slots[group[best]], lane[best]
-        feature[split], threshold[split] = lane, (ranked[lane, best] + ranked[lane, best + 1]) / 2
-        np.add.at(gain, (split // n_leaves, lane), drop[lane, best])
+        slot = (tree * n_leaves + node).astype(np.min_scalar_type(feature.size))
+        order = order.take(feature_starts + slot.take(order).argsort(kind="stable"))
+        excess = total - weight * np.bincount(slot, total)[slot] / np.bincount(slot, weight)[slot]
+        sizes = np.bincount(slot)
+        slots = np.flatnonzero(sizes)
+        in_order = values.take(feature_starts + order), weight.take(order), excess.take(order)
+        feature[slots], best_threshold, drop = _best_splits(*in_order, sizes[slots], rng)
+        threshold[slots] = np.where(drop > _LEAST_GAIN, best_threshold, np.inf)
+        np.add.at(gain, (slots // n_leaves, feature[slots]), drop * (drop > _LEAST_GAIN))
         node = 2 * node + (values[feature[slot], members] > threshold[slot])
 
     slot = (tree - 1) * n_leaves + node

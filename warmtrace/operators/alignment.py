@@ -1,8 +1,8 @@
 """Bringing series of different sources, frequencies and regions onto one time axis.
 
-The joins carry no broadcast hints. Their smaller sides grow with the number of series, so Spark is left to
-broadcast them only while its size check allows. Their keys include the time, which spreads a large series over
-its months when they are shuffled instead, and adaptive execution splits a month that is still too large.
+The smaller sides of these joins grow with the number of series, so they are broadcast only while a check of their
+size allows. The join keys include the time, which spreads a large series over its months when it is shuffled
+instead, and adaptive execution splits a month that is still too large.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from warmtrace.operators.ranking import first_rows
 from warmtrace.operators.segments import Series
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.operators.windows import forward_fill
+from warmtrace.scratch import materialize
 
 
 def align_series(
@@ -75,7 +77,9 @@ def with_shared_features(
         timeline = nested.withColumn("_lowest", F.array_min("_members")).select(*on, "_members", "_lowest.*")
         shared = derive(timeline, months).drop(*own).select("*", F.inline("_members")).drop("_members")
     else:
-        shared = panel.join(derive(first_rows(panel, on, [member]), months).drop(*own), on)
+        stored = materialize(panel)
+        timeline = materialize(derive(first_rows(stored, on, [member]), months).drop(*own))
+        shared = stored.join(broadcast_if_small(timeline), on)
     return shared.select(*dict.fromkeys(panel.columns + shared.columns))
 
 

@@ -1,7 +1,7 @@
 """Exact and estimated quantiles of groups of any size, and the bins and box plots made from them.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task, so it serves only groups that are
-known to be small. In the others, equal values are counted before the shuffle, the counts are summed along the
+A group that is known to be small is sorted as one array. Spark's exact ``percentile`` would likewise hold a large
+group in one task. There, instead, equal values are counted before the shuffle, the counts are summed along the
 sorted values with the segmented window, and only the few values at the wanted ranks are brought together.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.functions.binning import BINS, bin_number, choose_edges, edge_probabilities
-from warmtrace.functions.numeric import denoise
-from warmtrace.operators.columns import named, other_columns, stack
+from warmtrace.functions.numeric import denoise, double_array
+from warmtrace.operators.columns import named, once, other_columns, stack
 from warmtrace.operators.segments import Fold, Series, with_folds
 from warmtrace.operators.skew import by_group_size, join_broadcast
 from warmtrace.scratch import materialize
@@ -24,12 +24,27 @@ QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4
 WHISKER_REACH = 1.5
 
 
-def _percentiles(value: str, probabilities: Sequence[Fraction]) -> Column:
-    return F.percentile(value, [float(p) for p in probabilities]).alias("quantiles")
+def _interpolated(probabilities: Sequence[Fraction], value_at: Callable[[Column], Column]) -> Column:
+    """Quantile p of ``n`` sorted values lies at rank p * (n - 1), on the line between the two values around it."""
+
+    def quantile(p: Column) -> Column:
+        rank = p * (F.col("n") - 1)
+        low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        return low + (high - low) * (rank - F.floor(rank))
+
+    return F.transform(double_array(probabilities), quantile)
+
+
+def _quantiles_in_task(
+    rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[Fraction], *extra: Column
+) -> DataFrame:
+    groups = rows.groupBy(*by).agg(F.count("*").alias("n"), F.sort_array(F.collect_list(value)).alias("_all"), *extra)
+    quantiles = _interpolated(probabilities, lambda rank: F.get("_all", rank.cast("int")))
+    return groups.withColumn("quantiles", once(quantiles)).drop("_all")
 
 
 def _quantiles_by_rank(rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[Fraction]) -> DataFrame:
-    """Each distinct value fills the ``_count`` ranks below ``_through``; quantile p lies at rank p * (n - 1)."""
+    """Each distinct value fills the ``_count`` ranks below ``_through``."""
     counts = materialize(rows.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_count")))
     ranks = {"_through": Fold("sum", F.col("_count")), "n": Fold("sum", F.col("_count"), whole=True)}
     # The probabilities whose quantile a value may have a part in, with a rank to spare on either side.
@@ -45,13 +60,7 @@ def _quantiles_by_rank(rows: DataFrame, by: Sequence[str], value: str, probabili
     def value_at(rank: Column) -> Column:
         return F.filter("_nearby", lambda each: each["_through"] > rank)[0]["_value"]
 
-    def interpolated(p: Column) -> Column:
-        rank = p * (F.col("n") - 1)
-        low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return low + (high - low) * (rank - F.floor(rank))
-
-    quantiles = F.transform(F.lit([float(p) for p in probabilities]), interpolated)
-    return nearby.select(*by, "n", quantiles.alias("quantiles"))
+    return nearby.select(*by, "n", once(_interpolated(probabilities, value_at)).alias("quantiles"))
 
 
 def exact_quantiles(
@@ -61,10 +70,8 @@ def exact_quantiles(
 
     ``short`` promises that every group fits in a task.
     """
-    present = rows.where(F.col(value).isNotNull())
-    if short:
-        return present.groupBy(*by).agg(F.count("*").alias("n"), _percentiles(value, probabilities))
-    return _quantiles_by_rank(present, by, value, probabilities)
+    find = _quantiles_in_task if short else _quantiles_by_rank
+    return find(rows.where(F.col(value).isNotNull()), by, value, probabilities)
 
 
 def with_group_quantiles(
@@ -83,7 +90,7 @@ def with_group_quantiles(
             per_group = exact_quantiles(part, by, value, probabilities).select(*by, *named(derived))
             return join_broadcast(part, per_group, by)
         members = F.collect_list(other_columns(part, by)).alias("_members")
-        groups = part.groupBy(*by).agg(members, _percentiles(value, probabilities)).withColumns(dict(derived))
+        groups = _quantiles_in_task(part, by, value, probabilities, members).withColumns(dict(derived))
         return groups.select(*by, F.inline("_members"), *derived)
 
     present = rows.where(F.col(value).isNotNull())
@@ -98,12 +105,12 @@ def approx_quantiles(
     An estimate's rank is off by at most ``rank_error`` times ``n``. Probabilities 0 and 1 are exact.
     """
     # Asking for half the error leaves room for what merging the sketches of many tasks adds.
-    estimates = F.percentile_approx(value, [float(p) for p in probabilities], round(2 / rank_error))
+    estimates = F.percentile_approx(value, double_array(probabilities), round(2 / rank_error))
 
     def quantile(p: Column, estimate: Column) -> Column:
         return F.when(p == 0, F.col("_min")).when(p == 1, F.col("_max")).otherwise(estimate)
 
-    quantiles = F.zip_with(F.lit([float(p) for p in probabilities]), "_estimates", quantile)
+    quantiles = F.zip_with(double_array(probabilities), "_estimates", quantile)
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*by)
@@ -123,9 +130,7 @@ def with_quantile_bins(rows: DataFrame, columns: Mapping[str, str], bins: int =
     rounded = rows.withColumns({name: denoise(source) for name, source in columns.items()})
     per_column = quantile_edges(stack(rounded, [], list(columns), "name", "x"), ["name"], "x", bins)
     edges = {found.name: found.edges for found in per_column.collect()}
-    return rounded.withColumns(
-        {name: bin_number(F.col(name), F.lit(edges.get(name, [])).cast("array<double>")) for name in columns}
-    )
+    return rounded.withColumns({name: bin_number(F.col(name), double_array(edges.get(name, []))) for name in columns})
 
 
 def _with_box(rows: DataFrame, by: Sequence[str], value: str, reach: float) -> DataFrame:

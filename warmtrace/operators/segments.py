@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from warmtrace.operators.columns import named
 from warmtrace.operators.skew import find_large_groups, group_rows, join_broadcast
+from warmtrace.session import shuffle_partitions
 
 # However large a table is, it gets about this many cuts at most. That bounds all that is broadcast here.
 SEGMENTS_PER_PARTITION = 4
@@ -97,20 +98,27 @@ class _Cuts:
     is_long: Column
 
 
-def _with_zone(rows: DataFrame, series: Series, marks: Sequence[str]) -> DataFrame:
-    """Count in ``_zone`` the marks, sorted positions as JSON, that are at or before each row.
+def _with_zone(rows: DataFrame, position: Column, marks: Sequence[str]) -> DataFrame:
+    """Count in ``_zone`` the marks, sorted positions as JSON, that are at or before each row's position.
 
     Each cut has three marks: itself, and a position some rows to either side. So zones 1, 4, 7, ... lie just
     before a cut and zones 2, 5, 8, ... just after one. The binary search takes one projection per step, because a
-    higher-order function would be interpreted, at ten times the cost.
+    higher-order function would be interpreted, at several times the cost.
     """
-    position, positions = F.struct(*series.position), ArrayType(rows.select(*series.position).schema)
-    rows = rows.withColumn("_zone", F.lit(0))
+    rows = rows.withColumns({"_sought": position, "_zone": F.lit(0)})
+    positions, zone = ArrayType(rows.schema["_sought"].dataType), F.col("_zone")
     for bit in reversed(range(len(marks).bit_length())):
         midpoints = ",".join(marks[2**bit - 1 :: 2 ** (bit + 1)])
-        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, _LOSSLESS_JSON), F.col("_zone"))
-        rows = rows.withColumn("_zone", 2 * F.col("_zone") + F.when(midpoint <= position, 1).otherwise(0))
-    return rows
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, _LOSSLESS_JSON), zone)
+        rows = rows.withColumn("_zone", 2 * zone + F.when(midpoint <= F.col("_sought"), 1).otherwise(0))
+    return rows.drop("_sought")
+
+
+def _by_segment(rows: DataFrame, series: Series, cuts: _Cuts) -> DataFrame:
+    """Shuffle to a fixed number of tasks. Spark would otherwise merge segments that compress well into one again."""
+    if series.keys:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *series.keys, "_segment")
+    return rows.repartitionById(cuts.count + 1, "_segment")
 
 
 def _home_segment() -> Column:
@@ -128,7 +136,7 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
         return rows, None
 
     spark = rows.sparkSession
-    most_segments = min(SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SEGMENTS)
+    most_segments = min(SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
     segment_rows = max(long.n_rows / most_segments, group_rows(spark) / 2)
 
     # Sampled positions are real rows, so going `reach` samples from a cut passes at least `reach` rows.
@@ -152,7 +160,7 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
         rows = rows.dropDuplicates(series.position)
     if not marks:
         return rows, None
-    return _with_zone(rows, series, marks), _Cuts(len(marks) // 3, long.member)
+    return _with_zone(rows, F.when(long.member, position), marks), _Cuts(len(marks) // 3, long.member)
 
 
 def _drop_copies(rows: DataFrame, series: Series, window: WindowSpec) -> DataFrame:
@@ -182,7 +190,7 @@ def with_neighbours(
         .when((zone % 3 == 2) & F.lit(ahead > 0), F.array(home, home - 1))
         .otherwise(F.array(home))
     )
-    spread = rows.withColumn("_segment", F.explode(segments))
+    spread = _by_segment(rows.withColumn("_segment", F.explode(segments)), series, cuts)
     computed = _drop_copies(spread, series, window).withColumns(dict(columns(window)))
     return computed.where(F.col("_segment") == home).drop("_zone", "_segment")
 
@@ -193,38 +201,30 @@ def with_folds(rows: DataFrame, series: Series, *steps: Mapping[str, Fold]) -> D
     A series without keys comes back in its order, partition after partition.
     """
     rows, cuts = _cut(rows, series, reach=0)
+    window, totalled, has_copies = series.window(), rows, series.copies
     if cuts is not None:
-        rows = rows.withColumn("_segment", _home_segment()).drop("_zone")
-        if not series.keys:
-            rows = rows.repartitionById(cuts.count + 1, "_segment")
+        # Until a step needs the result of a window, the segments' totals are taken before the shuffle.
+        totalled = rows.withColumn("_segment", _home_segment()).drop("_zone")
+        rows, window = _by_segment(totalled, series, cuts), series.window("_segment")
+
     for folds in steps:
-        rows = _fold_step(rows, series, folds, cuts)
-        series = replace(series, copies=False)
+        # Copies would add to a sum. They change no first or last value, so there they are found in the same pass.
+        if has_copies and any(fold.kind == "sum" for fold in folds.values()):
+            rows = totalled = _drop_copies(rows, series, window)
+            has_copies = False
+        rows = rows.withColumns({name: fold.over(fold.value, window, 0) for name, fold in folds.items()})
+        if has_copies:
+            rows, has_copies = _drop_copies(rows, series, window), False
+        if cuts is not None:
+            rows = totalled = _carry_in(rows, totalled.where(cuts.is_long), series, folds)
     return rows.drop("_segment")
 
 
-def _fold_step(rows: DataFrame, series: Series, folds: Mapping[str, Fold], cuts: _Cuts | None) -> DataFrame:
-    window = series.window() if cuts is None else series.window("_segment")
-    # Copies would add to a sum. They change no first or last value, so there they are found in the same pass.
-    if any(fold.kind == "sum" for fold in folds.values()):
-        rows, series = _drop_copies(rows, series, window), replace(series, copies=False)
-    own = {name: fold.over(fold.value, window, 0) for name, fold in folds.items()}
-    folded = _drop_copies(rows.withColumns(own), series, window)
-    if cuts is None:
-        return folded
-
-    carry = _carry(rows.where(cuts.is_long), series, folds)
-    completed = {name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()}
-    return join_broadcast(folded, carry, [*series.keys, "_segment"]).withColumns(completed).drop("_carried")
-
-
-def _carry(long_rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
-    """One row per segment of a long series, with what the other segments add to each fold."""
+def _carry_in(folded: DataFrame, long_rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
+    """Complete the folds of each segment with what the other segments add, which is one broadcast row for each."""
+    segment, across = [*series.keys, "_segment"], Window.partitionBy(*series.keys).orderBy("_segment")
     totals = {f"_total_{name}": fold.of_group(series.order) for name, fold in folds.items()}
-    across = Window.partitionBy(*series.keys).orderBy("_segment")
     carried = {name: fold.over(F.col(f"_total_{name}"), across, -1) for name, fold in folds.items()}
-    return (
-        long_rows.groupBy(*series.keys, "_segment")
-        .agg(*named(totals))
-        .select(*series.keys, "_segment", F.struct(*named(carried)).alias("_carried"))
-    )
+    carry = long_rows.groupBy(*segment).agg(*named(totals)).select(*segment, F.struct(*named(carried)).alias("_carry"))
+    completed = {name: fold.combine(F.col("_carry")[name], F.col(name)) for name, fold in folds.items()}
+    return join_broadcast(folded, carry, segment).withColumns(completed).drop("_carry")

@@ -23,6 +23,9 @@ GROUP_ROWS_SETTING = "spark.warmtrace.groupRows"
 # group is no larger than they are, and so holds at most 1/50,000 of the table.
 MAX_LARGE_GROUPS = 50_000
 
+# A table of keys or of a few numbers per key is broadcast up to this many rows.
+BROADCAST_ROWS = 250_000
+
 _SAMPLES_PER_GROUP = 256
 
 
@@ -74,6 +77,14 @@ def distinct_within(rows: DataFrame, keys: Sequence[str], identity: Sequence[str
     return by_group_size(rows, keys, lambda part, _: part.dropDuplicates([*keys, *identity]))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a narrow table that is cheap to read, and mark it for broadcasting if it is small enough.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits the partitions of large groups.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a table that has a few rows for each group, without gathering a large group in one task."""
     large = find_large_groups(rows, keys)

@@ -22,10 +22,12 @@ from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
 from warmtrace.operators.columns import filter_slice, find_columns, named
 from warmtrace.operators.ranking import with_rank
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.operators.splits import SPLIT, TEST, TRAIN
 from warmtrace.plans import modelling
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
 from warmtrace.scratch import materialize, scratch_folder
+from warmtrace.session import shuffle_partitions
 from warmtrace.sources.storage import OutputFolder, read_table, write_table
 
 # The most rows, about 20 MB, that a study may have to be fitted within one task.
@@ -74,8 +76,9 @@ def run_modelling_per_study(
 
     is_large = F.col("n_train") + F.col("n_test") > task_rows
     fittable = sizes.where(F.col("n_train") > 0)
+    small = rows.join(broadcast_if_small(fittable.where(~is_large)), ids, "left_semi")
     # An explicit partition count stops Spark from merging tasks that have few bytes but much to compute.
-    small = rows.join(fittable.where(~is_large), ids, "left_semi").repartition(_task_count(rows), *ids)
+    small = small.repartition(4 * shuffle_partitions(rows.sparkSession), *ids)
     keep = [*key, *modelling.CONTEXT_COLUMNS, SPLIT]
     predictions, scores = fit_small_groups(small, ids, key, keep, names, TARGET, settings)
     if large := fittable.where(is_large).select(*ids).collect():
@@ -91,7 +94,3 @@ def run_modelling_per_study(
     ranked = with_rank(scores.select(*ids, "feature", category, *SCORES), ids, [F.desc("permutation"), feature_no])
     importance = output.write(modelling.IMPORTANCE_TABLE, ranked.join(sizes, ids), order=[*ids, "rank"])
     return modelling.ModellingResult(predictions, metrics, importance)
-
-
-def _task_count(rows: DataFrame) -> int:
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

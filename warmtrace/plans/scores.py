@@ -34,6 +34,11 @@ def top_drivers(
     return ranked.select(STUDY, "feature", "rank", "permutation", "topped_up")
 
 
+def _per_study(scores: DataFrame) -> DataFrame:
+    """Shuffle a study's few rows once, before they are multiplied, for all later windows and sums within it."""
+    return scores.repartition(STUDY)
+
+
 def _by_method(scores: DataFrame) -> DataFrame:
     return stack(scores, [STUDY, "feature", "category"], IMPORTANCE_METHODS, "method", "score")
 
@@ -48,7 +53,7 @@ def importance_by_method(scores: DataFrame, k: int = SHORTLIST) -> DataFrame:
 def category_importance(scores: DataFrame) -> DataFrame:
     """Add up the signed scores per category, and rank the categories within each study and method."""
     totals = (
-        _by_method(scores)
+        _by_method(_per_study(scores))
         .where(F.col("score").isNotNull())
         .groupBy(STUDY, "method", "category")
         .agg(F.count("*").alias("n_features"), F.sum("score").alias("total"))
@@ -72,7 +77,8 @@ def method_agreement(scores: DataFrame) -> DataFrame:
 
     places = {f"_rank_{score}": F.when(shared, average_rank([*by, "_shared"], score)) for score in "ab"}
     return (
-        scores.select(STUDY, "feature", F.inline(F.array(*pairs)))
+        _per_study(scores)
+        .select(STUDY, "feature", F.inline(F.array(*pairs)))
         .withColumn("_shared", F.col("a").isNotNull() & F.col("b").isNotNull())
         .withColumns(places | {"_leads": shared & in_top_three("a") & in_top_three("b")})
         .groupBy(*by)

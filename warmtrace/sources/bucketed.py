@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmtrace.operators.columns import small_table
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.storage import MissingTableError
 
@@ -61,7 +62,8 @@ class BucketedTable:
         """Read the table, or only the rows whose bucketing value occurs in ``near``."""
         if near is None:
             return self._scan("rows").drop(_BUCKET)
-        return self._read_buckets(self._buckets_of(near)).join(near, self.bucket_by, "left_semi")
+        wanted = broadcast_if_small(near.select(self.bucket_by))
+        return self._read_buckets(self._buckets_of(near)).join(wanted, self.bucket_by, "left_semi")
 
     def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the buckets that ``near`` touches through ``change``, which must not add rows of other buckets."""
@@ -81,7 +83,8 @@ class BucketedTable:
     def replace(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows whose key occurs in ``scope``, by default in ``rows`` themselves."""
         scope = rows if scope is None else scope
-        self.update(scope, lambda stored: stored.join(scope.select(*key), list(key), "left_anti").unionByName(rows))
+        replaced = broadcast_if_small(scope.select(*key))
+        self.update(scope, lambda stored: stored.join(replaced, list(key), "left_anti").unionByName(rows))
 
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/{name}")
