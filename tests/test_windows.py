@@ -1,4 +1,6 @@
+import time
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, largest_partition, plan_of, rows_of, values_of
-from warmtrace.operators import windows
+from warmtrace.operators import segments, windows
 from warmtrace.operators.segments import Series
 from warmtrace.operators.skew import GROUP_ROWS_SETTING
 from warmtrace.session import default_settings
@@ -104,6 +106,15 @@ def test_numbering_a_whole_table_leaves_it_in_order(spark):
     assert largest_partition(numbered) < 600
 
 
+def test_thousands_of_cuts_do_not_blow_up_planning(spark):
+    rows = spark.range(1_300_000).selectExpr("string(id % 2) as key", "id as t", "1d as x")
+    with default_settings(spark, {GROUP_ROWS_SETTING: "100"}), patch.object(segments, "SEGMENTS_PER_PARTITION", 5000):
+        summed = windows.cumulative_sum(rows, SERIES, "x", "y")
+    started = time.monotonic()
+    assert plan_of(summed).count("AS _zone") >= 15
+    assert time.monotonic() - started < 15
+
+
 def test_filling_twice_changes_nothing(table):
     once = windows.forward_fill(table(SCHEMA, uneven_series(longest=60)), SERIES, ["x"])
     assert_same_rows(windows.forward_fill(once, SERIES, ["x"]), once)

@@ -22,7 +22,7 @@ from warmtrace.sources.storage import MissingTableError, OutputFolder, SchemaMis
 from warmtrace.streaming import files as file_streams
 from warmtrace.streaming import panels as panel_streams
 from warmtrace.streaming import readings as reading_streams
-from warmtrace.streaming.runner import read_stream
+from warmtrace.streaming.runner import FILES_PER_BATCH, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,8 @@ def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analysis(spark: SparkSession, args: Namespace) -> None:
     """Collect, model and report in one run, or restart such a run at one of its stages."""
-    Analysis(spark, args.data, _output(args), _tree_settings(args), args.split).run(args.first, args.last)
+    stages = Analysis(spark, args.data, _output(args), _tree_settings(args), args.split, args.per_study)
+    stages.run(args.first, args.last)
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -153,12 +154,14 @@ def _add_output(parser: ArgumentParser, *inputs: str) -> None:
 
 def _add_model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--split", choices=modelling.SPLIT_MODES, default="random", help="how to hold out 30%%")
+    parser.add_argument("--per-study", action="store_true", help="fit each study alone instead of pooling them")
     for field in fields(TreeSettings):
         option = "--" + field.name.replace("_", "-")
         parser.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all subcommands. Each takes its description from the function that runs it."""
     parser = ArgumentParser(prog="warmtrace", description="Find what drives temperature across climate studies.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -183,7 +186,6 @@ def build_parser() -> ArgumentParser:
     _add_output(options)
     _add_model_options(options)
     options.add_argument("--catalog", help="a stored table of the features to use, instead of all 21")
-    options.add_argument("--per-study", action="store_true", help="fit each study alone instead of pooling them")
 
     _add_output(add(figures), "features", "importance", "predictions")
     _add_output(add(diagnostics), "features", "predictions")
@@ -200,7 +202,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("store", help=store)
     options.add_argument("--data", default=".", help="for the panel job, the folder with its other sources")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of only catching up")
-    options.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
 
     options = add(query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")

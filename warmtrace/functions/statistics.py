@@ -52,6 +52,7 @@ def line_fit(x: Column, y: Column, level: Column | float = 0.0) -> dict[str, Col
 
 
 def root_mean_square(value: Column) -> Column:
+    """The typical size of a signed value such as an error, null without values."""
     return F.sqrt(F.avg(value * value))
 
 

@@ -17,6 +17,7 @@ def lines(text: Column | str) -> Column:
 
 
 def first_line(text: Column | str) -> Column:
+    """A text up to its first LF or CRLF."""
     return F.split(text, r"\r?\n", 2)[0]
 
 

@@ -38,6 +38,7 @@ class Ensemble:
 
     @classmethod
     def join(cls, parts: Sequence[Ensemble]) -> Ensemble:
+        """One ensemble of all the parts' trees, which must be equally deep."""
         return cls(*(np.concatenate(arrays) for arrays in zip(*(vars(part).values() for part in parts))))
 
     def using(self, feature: int) -> Ensemble:
@@ -55,6 +56,7 @@ class Ensemble:
         return self.leaf.take(node + (roots - n_leaves))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """The sum of all trees for each row."""
         batches = np.array_split(np.ascontiguousarray(x), len(x) * len(self.leaf) // _BATCH_PAIRS + 1)
         return np.concatenate([self.contributions(batch).sum(axis=1) for batch in batches])
 
@@ -88,15 +90,18 @@ class TreeModel:
         return cls(scaling, trees, _shares(trees.gain.sum(axis=0)).tolist())
 
     def score(self, x: np.ndarray) -> np.ndarray:
+        """Predict for a matrix of raw features."""
         return self.trees.predict(tree_inputs(self.scaling, x))
 
     def score_change(self, x: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        """The effect of other values for one feature. Only the trees that use it are evaluated."""
         trees, changed = self.trees.using(feature), np.tile(x, (len(values), 1))
         changed[:, feature] = values.ravel()
         after, before = (trees.predict(tree_inputs(self.scaling, rows)) for rows in (changed, x))
         return after.reshape(values.shape) - before
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as a column."""
         def score_batch(*columns: pa.Array) -> pa.Array:
             return pa.array(self.score(to_matrix(columns)))
 

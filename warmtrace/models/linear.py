@@ -51,9 +51,11 @@ class Scaling:
         return cls(tuple(features), center[: len(features)], factor[: len(features)])
 
     def columns(self) -> dict[str, Column]:
+        """The scaled features as column expressions."""
         return dict(zip(self.features, map(_affine, self.features, self.center.tolist(), self.factor.tolist())))
 
     def matrix(self, values: np.ndarray) -> np.ndarray:
+        """The same scaling of a matrix with one column per feature."""
         return (values - self.center) * self.factor
 
 
@@ -80,15 +82,19 @@ class LinearModel:
         return np.abs(self.coefficients).tolist()
 
     def terms(self) -> dict[str, float]:
+        """The coefficient of every feature, and the intercept."""
         return {**dict(zip(self.scaling.features, self.coefficients.tolist())), INTERCEPT: self.intercept}
 
     def score(self, x: np.ndarray) -> np.ndarray:
+        """Predict for a matrix of raw features."""
         return self.intercept + self.scaling.matrix(x) @ self.coefficients
 
     def score_change(self, x: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        """The effect of other values for one feature."""
         return (values - x[:, feature]) * self.slopes[feature]
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as a column."""
         effects = map(_affine, self.scaling.features, self.scaling.center.tolist(), self.slopes.tolist())
         return rows.withColumn(name, sum(effects, F.lit(self.intercept)))
 

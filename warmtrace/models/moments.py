@@ -38,6 +38,7 @@ class Moments:
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> Moments:
+        """Summarise a matrix of at least one row."""
         # Measuring from the first row keeps the digits that a large common level would round away.
         offsets = matrix - matrix[0]
         center = offsets.mean(axis=0)
@@ -66,10 +67,12 @@ class Moments:
         return self.high - self.low > CONSTANT_SPAN
 
     def to_bytes(self) -> bytes:
+        """Pack the summary into one binary value, to be shuffled."""
         return np.concatenate([[self.n], self.mean, self.low, self.high, self.scatter.ravel()]).tobytes()
 
     @classmethod
     def from_bytes(cls, packed: bytes, width: int) -> Moments:
+        """Unpack the summary of ``width`` columns."""
         numbers = np.frombuffer(packed)
         table = numbers[1:].reshape(-1, width)
         return cls(int(numbers[0]), table[0], table[1], table[2], table[3:])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from warmtrace.functions.labels import PREDICTION_PREFIX, model_column, model_name
 from warmtrace.functions.statistics import r_squared, root_mean_square
-from warmtrace.operators.columns import column, find_columns, named
+from warmtrace.operators.columns import doubles_of, find_columns, named
 
 
 def prediction_columns(predictions: DataFrame, first: Sequence[str] = ()) -> list[str]:
@@ -29,7 +29,7 @@ def predictions_long(
     The residual is actual minus predicted. A missing prediction keeps its row.
     """
     columns = prediction_columns(predictions, first)
-    values = F.array(*(column(name).cast("double") for name in columns))
+    values = doubles_of(columns)
     long = predictions.select(*keep, F.col(actual).alias("actual"), F.posexplode(values).alias("_model", "predicted"))
     return long.select(
         *keep,
@@ -50,3 +50,9 @@ def regression_metrics(long: DataFrame, by: Sequence[str], **extra: Column) -> D
         "bias": F.avg("residual"),
     }
     return long.groupBy(*by, "model", "model_no").agg(*named(metrics | extra))
+
+
+def residual_by_period(long: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """The count ``n`` and ``residual_mean`` of every group, model and period that has a residual."""
+    scored = long.where(F.col("residual").isNotNull())
+    return scored.groupBy(*by, "model", time).agg(F.count("*").alias("n"), F.avg("residual").alias("residual_mean"))

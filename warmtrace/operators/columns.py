@@ -14,9 +14,18 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 from warmtrace.functions.numeric import nan_to_null
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """Refer to a column by its literal name, which may hold dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def doubles_of(names: Sequence[str]) -> Column:
+    """The values of several numeric columns as one array."""
+    return F.expr(f"cast(array({', '.join(map(_quoted, names))}) as array<double>)")
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

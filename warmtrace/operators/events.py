@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from warmtrace.functions.calendar import FIRST_MONTH, LAST_MONTH, month_index
 
 def during_any(time: Column | str, starts: Sequence[date], n_months: int) -> Column:
     """A 0/1 flag for the ``n_months`` months from each of a few fixed dates."""
-    months = {start.year * 12 + start.month - 1 + age for start in starts for age in range(n_months)}
-    return month_index(time).isin(sorted(months)).cast("int")
+    month, firsts = month_index(time), (start.year * 12 + start.month - 1 for start in starts)
+    return reduce(or_, (month.between(first, first + n_months - 1) for first in firsts), F.lit(False)).cast("int")
 
 
 def _event_months(events: DataFrame, with_run_up: bool = False) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.operators.columns import column, named
+from warmtrace.operators.columns import column, named, small_table
 from warmtrace.operators.skew import by_group_size
 
 # A HyperLogLog sketch with 2**14 registers has a standard error under one percent.
 SKETCH_PRECISION = 14
+_SKETCH_SHARES = 256
 
 
 def profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_rows: int) -> DataFrame:
@@ -59,16 +60,23 @@ def _profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_
 
 
 def approx_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with exact row and missing counts and an estimated distinct count, in one scan."""
+    """One row per column with exact row and missing counts and an estimated distinct count, in one scan.
+
+    The tasks' sketches are merged in two steps, so that no single task receives one from every other.
+    """
 
     def summary(name: str) -> Column:
         value = column(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        )
-
-    return rows.agg(F.array(*map(summary, rows.columns)).alias("_columns")).select(F.inline("_columns"))
+        figures = {"n_rows": F.count("*"), "n_missing": F.count_if(value.isNull()), "_sketch": sketch}
+        return F.struct(F.lit(name).alias("column_name"), *named(figures))
+
+    shares = rows.withColumn("_share", F.spark_partition_id() % _SKETCH_SHARES).groupBy("_share")
+    partial = shares.agg(F.array(*map(summary, rows.columns)).alias("_columns")).select(F.inline("_columns"))
+    zeros = small_table(rows.sparkSession, [(name, 0, 0, None) for name in rows.columns], partial.schema.toNullable())
+    totals = {
+        "n_rows": F.sum("n_rows"),
+        "n_missing": F.sum("n_missing"),
+        "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg("_sketch")),
+    }
+    return partial.unionByName(zeros).groupBy("column_name").agg(*named(totals))

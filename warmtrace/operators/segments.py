@@ -13,19 +13,21 @@ The sample only places the cuts. Every row is processed, and results do not depe
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from warmtrace.operators.columns import named
+from warmtrace.operators.columns import named, once
 from warmtrace.operators.skew import find_large_groups, group_rows, join_broadcast
 from warmtrace.session import shuffle_partitions
 
 # However large a table is, it gets about this many cuts at most. That bounds all that is broadcast here.
 SEGMENTS_PER_PARTITION = 4
-MAX_SEGMENTS = 65_536
+MAX_SEGMENTS = 20_000
 
 _SAMPLES_PER_SEGMENT = 64
 _CROWDED_HITS = 4
@@ -39,9 +41,9 @@ _LOSSLESS_JSON = {
 class Series:
     """How the rows of a table form ordered series.
 
-    ``keys`` identify a series and may be empty; ``order`` places a row in it. With ``copies``, rows that agree
-    in both were delivered more than once and count once; otherwise there must be no such rows. ``short`` promises
-    that every series fits in a task, as one with a row per calendar month does, and so never needs cutting.
+    ``keys`` identify a series and may be empty; ``order``, which is never null, places a row in it. With ``copies``,
+    rows that agree in both were delivered more than once and count once; otherwise there must be no such rows.
+    ``short`` promises that every series fits in a task, as one with a row per month does, and needs no cutting.
     """
 
     keys: Sequence[str]
@@ -51,9 +53,11 @@ class Series:
 
     @property
     def position(self) -> list[str]:
+        """The columns that identify a row."""
         return [*self.keys, *self.order]
 
     def window(self, *within: str) -> WindowSpec:
+        """The window along each series, or along its parts that agree in ``within``."""
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
@@ -111,7 +115,8 @@ def _with_zone(rows: DataFrame, position: Column, marks: Sequence[str]) -> DataF
         midpoints = ",".join(marks[2**bit - 1 :: 2 ** (bit + 1)])
         midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, _LOSSLESS_JSON), zone)
         rows = rows.withColumn("_zone", 2 * zone + F.when(midpoint <= F.col("_sought"), 1).otherwise(0))
-    return rows.drop("_sought")
+    # A filter on the zone that was pushed down through these steps would double in size with each.
+    return rows.drop("_sought").withColumn("_zone", once(zone))
 
 
 def _by_segment(rows: DataFrame, series: Series, cuts: _Cuts) -> DataFrame:
@@ -166,9 +171,8 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
 def _drop_copies(rows: DataFrame, series: Series, window: WindowSpec) -> DataFrame:
     if not series.copies:
         return rows
-    place = F.struct(*series.order)
-    marked = rows.withColumn("_previous", F.lag(place).over(window))
-    return marked.where(~F.col("_previous").eqNullSafe(place)).drop("_previous")
+    is_copy = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in series.order))
+    return rows.withColumn("_is_copy", is_copy).where("_is_copy is not true").drop("_is_copy")
 
 
 def with_neighbours(

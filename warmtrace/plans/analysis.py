@@ -12,8 +12,9 @@ from warmtrace.climate import FEATURE_CATALOG
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.operators.columns import named
 from warmtrace.plans import collection, modelling, reports
+from warmtrace.plans.per_study import run_modelling_per_study
 from warmtrace.sources.filesystem import SharedPath
-from warmtrace.sources.storage import MissingTableError, OutputFolder, input_path, read_declared, read_table
+from warmtrace.sources.storage import OutputFolder, input_path, read_declared, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ class Analysis:
     output: OutputFolder
     settings: TreeSettings = STANDARD_TREES
     split: str = "random"
+    per_study: bool = False
 
     def collect(self) -> None:
         """Merge the landed files into the panel."""
@@ -50,7 +52,8 @@ class Analysis:
         listed = input_path(self.data_dir, "feature_catalog")
         has_catalog = SharedPath(self.spark, listed).exists()
         catalog = modelling.read_catalog(self.spark, listed) if has_catalog else FEATURE_CATALOG
-        modelling.run_modelling(panel, catalog, self.output, self.settings, self.split)
+        run = run_modelling_per_study if self.per_study else modelling.run_modelling
+        run(panel, catalog, self.output, self.settings, self.split)
 
     def report(self) -> None:
         """Turn those three tables into the tables behind the figures."""
@@ -81,13 +84,11 @@ class Analysis:
 
     def stored_rows(self, stage: str) -> int | None:
         """Count the rows of a stage's main table; None while it has not been stored."""
-        try:
-            return read_declared(self.spark, self.output.path(STAGES[stage]), required=()).count()
-        except MissingTableError:
-            return None
+        path = self.output.path(STAGES[stage])
+        return read_declared(self.spark, path, required=()).count() if SharedPath(self.spark, path).exists() else None
 
     def summary(self) -> DataFrame:
-        """One row per model of a finished run: the sizes of the tables, its accuracy, and the leading feature."""
+        """One row per model of a finished pooled run: the tables' sizes, its accuracy, and the leading feature."""
         counts = (F.lit(self.stored_rows(stage)).cast("long") for stage in STAGES)
         sizes = dict(zip(("n_merged", "n_features", "n_trend"), counts))
         importance = reports.read_importance(self.spark, self.output.path(modelling.IMPORTANCE_TABLE))

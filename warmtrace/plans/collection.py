@@ -12,7 +12,7 @@ from warmtrace.climate import DATE, ENOUGH_ROWS, PANEL_COLUMNS, PANEL_DRIVERS, S
 from warmtrace.concurrency import run_together
 from warmtrace.operators.alignment import attach_coarse, enrich
 from warmtrace.operators.columns import drop_incomplete, named, union_tagged
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize_all
 from warmtrace.sources import gas, grid, yearly
 from warmtrace.sources.landed import read_landed
 from warmtrace.sources.storage import OutputFolder, read_input
@@ -98,13 +98,11 @@ def run_collection(sources: Sources, output: OutputFolder) -> DataFrame:
 
 def source_coverage(sources: Sources) -> DataFrame:
     """Show per study how many rows each source gave, and how much of that reached the merged panel."""
-    parsed = (
+    gases, temperatures, indicators = materialize_all(
         gas.monthly_gases(sources.gas_files),
         grid.regional_temperatures(sources.grid_files),
         yearly.yearly_indicators(sources.yearly_files),
     )
-    spark = sources.gas_files.sparkSession
-    gases, temperatures, indicators = run_together(spark, [partial(materialize, rows) for rows in parsed])
     merged = build_panel(temperatures, gases, sources.solar_months, indicators)
     is_complete = F.forall(F.array(*PANEL_DRIVERS), lambda value: value.isNotNull())
     counted = {

@@ -40,14 +40,17 @@ def row_key(panel: DataFrame) -> list[str]:
 
 
 def haze_level(recipe: Recipe = STANDARD_RECIPE) -> Column:
+    """The aerosol level that stands in for a measured one, by ``volcanic_flag``."""
     return flag_level(F.col("volcanic_flag"), recipe.eruption_haze, recipe.background_haze)
 
 
 def enso_proxy(position: Column, recipe: Recipe = STANDARD_RECIPE) -> Column:
+    """The stand-in for the El Niño cycle at a row's position in its series."""
     return harmonic(position, recipe.enso_amplitude, recipe.enso_period, recipe.enso_phase)
 
 
 def co2_x_solar(recipe: Recipe = STANDARD_RECIPE) -> Column:
+    """The interaction of ``co2_ppm`` and ``solar_w_m2``."""
     return centered_interaction(F.col("co2_ppm"), F.col("solar_w_m2"), recipe.co2_baseline, recipe.solar_baseline)
 
 

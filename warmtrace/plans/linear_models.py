@@ -146,6 +146,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
+    """Read a model that ``save_model`` stored."""
     intercept, *terms = sorted(read_table(spark, path, StructType.fromDDL(MODEL_SCHEMA)).collect())
     _, features, coefficients, mean, factor = zip(*terms)
     scaling = Scaling(features, np.array(mean), np.array(factor))

@@ -27,7 +27,6 @@ from warmtrace.operators.ranking import order_by_levels
 from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split, random_split_within
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
 from warmtrace.scratch import materialize
-from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import OutputFolder, read_declared
 
 log = logging.getLogger(__name__)
@@ -44,6 +43,7 @@ CONTEXT_DRIVERS = ("co2_ppm", "ch4_ppb", "solar_w_m2", "aerosol_aod", "enso_prox
 CONTEXT_COLUMNS = ("year", "month", TARGET, *CONTEXT_DRIVERS)
 
 Catalog = Mapping[str, str]
+_CATALOG_COLUMNS = ("feature_no", "feature", "category")
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,14 @@ class ModellingResult:
     importance: DataFrame
 
 
+def feature_catalog(table: DataFrame) -> Catalog:
+    """Turn a catalog table, which has one row per model feature, into ``feature: category`` in model order."""
+    return {feature: category for _, feature, category in sorted(table.select(*_CATALOG_COLUMNS).collect())}
+
+
 def read_catalog(spark: SparkSession, path: str) -> Catalog:
-    """Read a stored catalog, which has one row per model feature, as ``feature: category`` in model order."""
-    rows = read_declared(spark, path, INPUT_TABLES["feature_catalog"].names).collect()
-    return {row.feature: row.category for row in sorted(rows, key=lambda row: (row.feature_no, row.feature))}
+    """Read a stored catalog table."""
+    return feature_catalog(read_declared(spark, path, _CATALOG_COLUMNS))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:

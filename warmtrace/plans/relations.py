@@ -22,7 +22,7 @@ from warmtrace.functions.labels import level_number, metric_label
 from warmtrace.functions.statistics import line_fit
 from warmtrace.operators import associations
 from warmtrace.operators.alignment import select_series
-from warmtrace.operators.columns import filter_slice, find_columns, named
+from warmtrace.operators.columns import doubles_of, filter_slice, find_columns, named
 from warmtrace.operators.ranking import top_k_signed
 from warmtrace.operators.segments import Series
 from warmtrace.operators.skew import distinct_within, join_per_group
@@ -96,7 +96,7 @@ def scatter_cells(features: DataFrame, fits: DataFrame, n_cells: int = SCATTER_C
         }
     )
     points = join_per_group(features, materialize(panels), [STUDY]).withColumns(
-        {"x": F.get(F.array(*numeric), F.col("_column") - 1), "y": F.col(TARGET)}
+        {"x": F.get(doubles_of(numeric), F.col("_column") - 1), "y": F.col(TARGET)}
     )
     cells = {
         f"{axis}_cell": equal_width_bin(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), n_cells)
@@ -118,7 +118,7 @@ def _headline_points(features: DataFrame, drivers: DataFrame) -> DataFrame:
         F.col("rank").alias("driver_rank"),
         level_number(F.col("feature"), numeric).alias("_column"),
     ).where(F.col("_column").isNotNull())
-    x = F.get(F.array(*numeric), F.col("_column") - 1)
+    x = F.get(doubles_of(numeric), F.col("_column") - 1)
     joined = filter_slice(features, REGION, HEADLINE_REGION).join(chosen, STUDY)
     return joined.select(STUDY, "driver", "driver_rank", DATE, x.alias("x"), F.col(TARGET).alias("y"))
 

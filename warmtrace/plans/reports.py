@@ -43,14 +43,17 @@ def _as_panel(rows: DataFrame) -> DataFrame:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored feature table."""
     return _as_panel(_read(spark, path, (DATE, TARGET, *GASES)))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored prediction table."""
     return _as_panel(_read(spark, path, (DATE, TARGET, SPLIT)))
 
 
 def read_importance(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored importance table, which is either pooled or has a ranking per study."""
     return _read(spark, path, ("feature", "category", *IMPORTANCE_METHODS))
 
 

@@ -9,7 +9,7 @@ from warmtrace.climate import DATE, MODELS, PANEL_KEY, REGION, STUDY, TARGET
 from warmtrace.functions.labels import metric_label
 from warmtrace.functions.numeric import denoise
 from warmtrace.functions.statistics import root_mean_square
-from warmtrace.operators.accuracy import predictions_long, regression_metrics
+from warmtrace.operators.accuracy import predictions_long, regression_metrics, residual_by_period
 from warmtrace.operators.columns import filter_slice, named
 from warmtrace.operators.quantiles import box_stats, outliers
 from warmtrace.operators.ranking import first_rows
@@ -65,12 +65,7 @@ def best_model_by_region(predictions: DataFrame) -> DataFrame:
 
 def residual_trend(predictions: DataFrame, length: int = TREND_ROWS) -> DataFrame:
     """Each model's mean test residual by month, and its trailing mean over ``length`` months that have one."""
-    monthly = (
-        held_out_pairs(predictions)
-        .where(F.col("residual").isNotNull())
-        .groupBy(STUDY, "model", DATE)
-        .agg(F.count("*").alias("n"), F.avg("residual").alias("residual_mean"))
-    )
+    monthly = residual_by_period(held_out_pairs(predictions), [STUDY], DATE)
     series = Series([STUDY, "model"], [DATE], short=True)
     return rolling_mean(monthly, series, {"rolling_mean": "residual_mean"}, length)
 

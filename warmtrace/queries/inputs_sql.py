@@ -8,6 +8,7 @@ def without_nan(table: str, *measures: str) -> str:
 
 
 def varies(value: str) -> str:
+    """The aggregate test that a column is not constant."""
     return f"max({value}) - min({value}) > 1e-9"
 
 
@@ -17,6 +18,7 @@ def correlation(x: str, y: str) -> str:
 
 
 def line(x: str, y: str) -> str:
+    """The aggregates ``slope``, ``intercept`` and ``r`` of two columns that are present together."""
     return f"""
     CASE WHEN {varies(x)} THEN regr_slope({y}, {x}) END AS slope,
     CASE WHEN {varies(x)} THEN regr_intercept({y}, {x}) END AS intercept,
@@ -42,6 +44,7 @@ def bin_edges(x: str) -> str:
 
 
 def bin_number(x: str, edges: str) -> str:
+    """The right-closed bin of a value, from 1."""
     return f"CASE WHEN {x} IS NOT NULL THEN greatest(1, len([e FOR e IN {edges} IF e < {x}]))::INTEGER END"
 
 

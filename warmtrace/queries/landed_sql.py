@@ -205,7 +205,8 @@ carried AS MATERIALIZED (
 )
 SELECT study_id, region, date, year, month, temp_anomaly_c, co2_ppm, ch4_ppb, n2o_ppb,
     solar_w_m2, co2_emissions_gt, land_use_gt
-FROM carried JOIN gases USING (study_id, year, month) LEFT JOIN ({without_nan("solar_months", "solar_w_m2")}) USING (year, month)
+FROM carried JOIN gases USING (study_id, year, month)
+LEFT JOIN ({without_nan("solar_months", "solar_w_m2")}) USING (year, month)
 WHERE co2_ppm IS NOT NULL"""
 
 SOURCE_COVERAGE_SQL = f"""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmtrace.concurrency import run_together
 from warmtrace.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,3 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables at the same time."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

@@ -21,7 +21,7 @@ _BUCKET = "bucket"
 
 
 class BucketedTable:
-    """Plain Parquet in ``<path>/rows``, partitioned by a hash of one column. It takes one writer at a time.
+    """Plain Parquet in ``<path>/rows``, partitioned by a hash of some columns. It takes one writer at a time.
 
     Spark replaces partitions one after another, so an application that died in between would lose rows. New
     partitions are therefore written to ``<path>/pending`` first, and whoever next opens the table finishes
@@ -40,7 +40,7 @@ class BucketedTable:
         self._finish_pending()
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, bucket_by: str) -> BucketedTable:
+    def like(cls, rows: DataFrame, path: str, bucket_by: Sequence[str]) -> BucketedTable:
         """Open the table at ``path``. If there is none yet, it starts empty with the columns of ``rows``."""
         spark = rows.sparkSession
         if not _layout_file(spark, path).exists():
@@ -49,7 +49,7 @@ class BucketedTable:
 
     @classmethod
     def starting_with(
-        cls, spark: SparkSession, path: str, bucket_by: str, first_rows: Callable[[], DataFrame]
+        cls, spark: SparkSession, path: str, bucket_by: Sequence[str], first_rows: Callable[[], DataFrame]
     ) -> BucketedTable:
         """Open the table at ``path``. If there is none yet, it starts with the rows that ``first_rows`` gives."""
         if not _layout_file(spark, path).exists():
@@ -59,10 +59,10 @@ class BucketedTable:
         return cls(spark, path)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """Read the table, or only the rows whose bucketing value occurs in ``near``."""
+        """Read the table, or only the rows whose bucketing values occur in ``near``."""
         if near is None:
             return self._scan("rows").drop(_BUCKET)
-        wanted = broadcast_if_small(near.select(self.bucket_by))
+        wanted = broadcast_if_small(near.select(*self.bucket_by))
         return self._read_buckets(self._buckets_of(near)).join(wanted, self.bucket_by, "left_semi")
 
     def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -117,7 +117,7 @@ def _layout_file(spark: SparkSession, path: str) -> SharedPath:
     return SharedPath(spark, f"{path}/layout.json")
 
 
-def _write_layout(rows: DataFrame, path: str, bucket_by: str, n_buckets: int) -> None:
+def _write_layout(rows: DataFrame, path: str, bucket_by: Sequence[str], n_buckets: int) -> None:
     layout = {"schema": rows.schema.toNullable().jsonValue(), "bucket_by": bucket_by, "n_buckets": n_buckets}
     _layout_file(rows.sparkSession, path).write_text(json.dumps(layout))
 
@@ -126,8 +126,8 @@ def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
-def _bucket(name: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(n_buckets)).cast("int")
+def _bucket(names: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*names), F.lit(n_buckets)).cast("int")
 
 
 def _gathered(rows: DataFrame, bucket: Column) -> DataFrame:

@@ -32,6 +32,7 @@ _COLUMN_TYPES: dict[str, DataType] = {
 
 
 def declared_type(name: str) -> DataType | None:
+    """The type of a known column, or None."""
     return DoubleType() if name.startswith(PREDICTION_PREFIX) else _COLUMN_TYPES.get(name)
 
 

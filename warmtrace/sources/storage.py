@@ -41,6 +41,7 @@ class SchemaMismatchError(ValueError):
 
 
 def is_csv(path: str) -> bool:
+    """Tell a table's format from its path."""
     return path.rstrip("/").endswith(".csv")
 
 
@@ -88,6 +89,7 @@ def read_declared(spark: SparkSession, path: str, required: Sequence[str]) -> Da
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Locate one of the standard input tables in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

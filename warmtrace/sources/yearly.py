@@ -51,7 +51,7 @@ def _field(number: str) -> Column:
     return text.field_value(F.get("fields", F.col(number) - 1))
 
 
-def _entity_records(lines: DataFrame, entity: str) -> DataFrame:
+def filter_entity(lines: DataFrame, entity: str) -> DataFrame:
     """Keep the records whose entity contains a word, split into ``fields``. Without an entity column all are kept.
 
     Few of a file's lines mention the word at all, and only those are split.
@@ -76,7 +76,7 @@ def yearly_indicators(files: DataFrame, entity: str = "world") -> DataFrame:
     """
     lines = _record_lines(_with_column_numbers(newest_files(files, [STUDY])))
     return (
-        _entity_records(lines, entity)
+        filter_entity(lines, entity)
         .withColumn("year", once(parse_integer(_field("year_column"))))
         .where(F.col("year").isNotNull())
         .withColumns({"_co2": _field("co2_column"), "_land": _field("land_column")})

@@ -9,7 +9,7 @@ from warmtrace.climate import STUDY
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.ranking import last_rows
 from warmtrace.plans.collection import Sources, build_panel
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize_all
 from warmtrace.sources import gas, grid, yearly
 from warmtrace.sources.bucketed import BucketedTable
 from warmtrace.sources.landed import FETCH_ORDER, spread_over_cores
@@ -28,7 +28,7 @@ def gas_upserts(gas_files: DataFrame, folder: str) -> StreamingJob:
         new, recency = values(spread_over_cores(batch)), [*FETCH_ORDER, -F.col("line_no")]
         table.update(batch, lambda stored: last_rows(stored.unionByName(new), key, recency))
 
-    table = BucketedTable.like(values(gas_files), f"{folder}/table", STUDY)
+    table = BucketedTable.like(values(gas_files), f"{folder}/table", [STUDY])
     return StreamingJob(gas_files.where(F.col("body").isNotNull()), upsert, table, folder)
 
 
@@ -39,16 +39,15 @@ def current_panel(sources: Sources, folder: str) -> StreamingJob:
     with that the emissions that its other regions carry forward, so a touched study is rebuilt whole.
     """
     fetched = sources.grid_files.where(F.col("body").isNotNull())
-    best = BucketedTable.like(fetched, f"{folder}/best_files", STUDY)
-    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", STUDY)
-    gases = materialize(gas.monthly_gases(sources.gas_files))
-    indicators = materialize(yearly.yearly_indicators(sources.yearly_files))
+    best = BucketedTable.like(fetched, f"{folder}/best_files", [STUDY])
+    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", [STUDY])
+    parsed = gas.monthly_gases(sources.gas_files), yearly.yearly_indicators(sources.yearly_files)
+    gases, indicators = materialize_all(*parsed)
 
     def rebuild_touched_studies(batch: DataFrame, _: int) -> None:
         best.update(batch, lambda stored: grid.best_files(stored.unionByName(batch)))
-        touched = batch.select(STUDY).distinct()
-        own_gases, own_indicators = (rows.join(touched, STUDY, "left_semi") for rows in (gases, indicators))
-        temperatures = grid.temperatures_in(best.read(near=touched))
-        panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), [STUDY], touched)
+        own_gases, own_indicators = (rows.join(batch, STUDY, "left_semi") for rows in (gases, indicators))
+        temperatures = grid.temperatures_in(best.read(near=batch))
+        panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), [STUDY], batch)
 
     return StreamingJob(fetched, rebuild_touched_studies, panel, folder)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, STEADY_LEVELS, STUDY, TARGET
+from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, REGION, STEADY_LEVELS, STUDY, TARGET
 from warmtrace.operators.associations import line_fits
+from warmtrace.operators.columns import other_columns
 from warmtrace.plans.residuals import accuracy_by_year
 from warmtrace.plans.revisions import REVISION_ORDER, is_valid, open_quarantine
 from warmtrace.sources.bucketed import BucketedTable
@@ -17,14 +18,14 @@ def latest_revisions(revisions: DataFrame, folder: str) -> StreamingJob:
     """Keep the newest valid revision of every panel month and count its valid ones; quarantine the others."""
     # An invalid revision forms a group of its own, so that one query can feed both tables.
     invalid_id = F.when(~is_valid(), F.col("revision_id")).alias("_invalid_id")
-    content = F.struct(*(name for name in revisions.columns if name not in PANEL_KEY))
+    content = other_columns(revisions, PANEL_KEY)
     newest = (
         revisions.dropDuplicates(["revision_id"])
         .groupBy(*PANEL_KEY, invalid_id)
         .agg(F.max_by(content, F.struct(*REVISION_ORDER)).alias("_row"), F.count("*").alias("n_revisions"))
         .select(*PANEL_KEY, "_row.*", "n_revisions")
     )
-    table = BucketedTable.like(newest, f"{folder}/table", STUDY)
+    table = BucketedTable.like(newest, f"{folder}/table", [STUDY, REGION])
     quarantine = open_quarantine(revisions, folder)
 
     def store(batch: DataFrame, _: int) -> None:

@@ -72,7 +72,7 @@ def station_features(readings: DataFrame, folder: str) -> StreamingJob:
     that must be remembered. Each row names the batch that last changed it, and a repeated batch passes it by.
     """
     no_readings = small_table(readings.sparkSession, [], readings.schema)
-    table = BucketedTable.like(_combine(_summarize(no_readings), 0), f"{folder}/table", STATION)
+    table = BucketedTable.like(_combine(_summarize(no_readings), 0), f"{folder}/table", [STATION])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         def add_to(stored: DataFrame) -> DataFrame:

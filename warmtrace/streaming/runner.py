@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from warmtrace.operators.columns import nans_to_nulls
+from warmtrace.scratch import scratch_folder
 from warmtrace.session import default_settings
 from warmtrace.sources.bucketed import BucketedTable
 from warmtrace.sources.schemas import INPUT_TABLES
-from warmtrace.sources.storage import write_table
+
+# A backlog is worked off in batches of this many files, which bounds what any one task or retry must handle.
+FILES_PER_BATCH = 1000
 
 # A stream remembers every id that it has seen, which is more than a heap can hold.
 STATE_SETTINGS = {
@@ -25,12 +28,10 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder in which Parquet files with the columns of an input table land."""
-    reader = spark.readStream.schema(INPUT_TABLES[table]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nans_to_nulls(reader.parquet(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return nans_to_nulls(reader.schema(INPUT_TABLES[table]).parquet(folder))
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,13 @@ class StreamingJob:
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job with the arguments of ``DataStreamWriter.trigger``."""
         spark = self.changes.sparkSession
+        staged = f"{scratch_folder(spark, 'stream')}/batch"
 
         def apply_stored(batch: DataFrame, batch_id: int) -> None:
             # A batch is read several times. Once stored, it is not computed again, and joins know its size. It is
             # read back in the caller's session, because that of a stateful stream has adaptive execution off.
-            stored = write_table(batch, f"{self.folder}/batch")
-            self.apply(spark.read.schema(stored.schema).parquet(f"{self.folder}/batch"), batch_id)
+            batch.write.mode("overwrite").parquet(staged)
+            self.apply(spark.read.schema(batch.schema).parquet(staged), batch_id)
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply_stored)
         with default_settings(spark, STATE_SETTINGS):
@@ -69,5 +71,5 @@ class StreamingJob:
 
 def keep_current(aggregates: DataFrame, key: list[str], folder: str) -> StreamingJob:
     """Mirror a streaming aggregation in a table partitioned by ``key[0]``, replacing the rows that have changed."""
-    table = BucketedTable.like(aggregates, f"{folder}/table", key[0])
+    table = BucketedTable.like(aggregates, f"{folder}/table", key[:1])
     return StreamingJob(aggregates, lambda batch, _: table.replace(batch, key), table, folder)
