@@ -24,7 +24,7 @@ from warmtrace.sources.schemas import INPUT_TABLES
 FEW_TREES = TreeSettings(forest_trees=6, forest_depth=5, boosting_rounds=8, boosting_depth=4, learning_rate=0.3)
 
 # Names that differ only in case, spaces or Unicode form, that need quoting, or that UTF-16 would sort otherwise.
-ODD_REGIONS = ("Global", "global", " NH ", 'Zone "A", north', "NA", "Côte", "Côte", "Ａ", "\U0001f30d")
+ODD_REGIONS = ("Global", "global", " NH ", 'Zone "A", north', "NA", "C\u00f4te", "Co\u0302te", "\uff21", "\U0001f30d")
 
 START = datetime(2024, 1, 1)
 

@@ -87,7 +87,7 @@ def test_csv_fields_keep_quoted_commas_and_empty_fields(apply):
 
 
 def test_only_spaces_and_tabs_part_tokens(apply):
-    assert apply(text.tokens, "string", [" a\t b c ", " \t"]) == [["a", "b c"], []]
+    assert apply(text.tokens, "string", [" a\t b\u00a0c ", " \t"]) == [["a", "b\u00a0c"], []]
 
 
 def test_model_names_and_columns_convert_both_ways():

@@ -7,13 +7,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_same_rows, duckdb_result, plan_of, rows_of
 from tests.samples import FEW_TREES
 from warmtrace import cli
-from warmtrace.climate import MODELS
-from warmtrace.plans import collection, revisions
+from warmtrace.climate import MODELS, REGIONAL_SERIES
+from warmtrace.plans import collection, reports, revisions
 from warmtrace.plans.analysis import Analysis, StageError
 from warmtrace.plans.features import panel_features
 from warmtrace.queries import fits, landed_sql, panels_sql, readings
@@ -52,6 +53,12 @@ def test_the_whole_analysis_finds_the_planted_driver(spark, odd_dir):
     assert first["top_feature"] == "co2_ppm" and summary["r2"]["Gradient Boosting"] > 0.9
 
 
+def test_the_analysis_can_give_every_study_its_own_models(spark, run, odd_dir, output):
+    assert run("analysis", odd_dir, output.root, "--per-study", "--split", "by-date", *TREE_OPTIONS) == 0
+    leading = read_table(spark, output.path(reports.FIT_TABLE)).where("rank = 1")
+    assert rows_of(leading, "study_id", "feature") == [(1, "co2_ppm"), (2, "co2_ppm")]
+
+
 def test_a_failed_analysis_restarts_from_its_stored_tables(spark, odd_dir, tmp_path, output):
     broken = tmp_path / "broken"
     shutil.copytree(odd_dir, broken)
@@ -115,6 +122,12 @@ def test_a_query_can_be_stored_from_the_command_line(spark, run, odd_dir, tmp_pa
     assert_same_rows(read_table(spark, str(tmp_path / "growth")), readings.reading_growth(spark, odd_dir))
 
 
+def test_a_model_stored_by_one_run_scores_in_another(spark, run, odd_dir, tmp_path):
+    assert run("fit-linear", f"{odd_dir}/panel_rows.parquet", tmp_path / "ridge.csv") == 0
+    assert run("score", f"{odd_dir}/single_series.parquet", tmp_path / "ridge.csv", tmp_path / "scores") == 0
+    assert_same_rows(read_table(spark, str(tmp_path / "scores")), fits.score_new_series(spark, odd_dir))
+
+
 def test_revisions_may_come_in_any_order_and_more_than_once(spark, run, odd_dir, tmp_path):
     newest_first = sorted(samples.odd_tables()["panel_revisions"], key=lambda row: row["revised_at"], reverse=True)
     for delivery in (newest_first[:60], newest_first[40:]):
@@ -131,6 +144,14 @@ def test_revisions_may_come_in_any_order_and_more_than_once(spark, run, odd_dir,
     assert_same_rows(stored(revisions.QUARANTINE_STORE), invalid.distinct())
 
 
+def test_a_refresh_leaves_untouched_studies_as_they_were_stored(spark, odd_dir, odd_features, tmp_path):
+    panel, changes = (read_input(spark, odd_dir, name) for name in ("panel_rows", "panel_revisions"))
+    marked, path = odd_features.withColumn("enso_proxy", F.lit(9.0)), str(tmp_path / revisions.FEATURE_STORE)
+    BucketedTable.starting_with(spark, path, REGIONAL_SERIES, lambda: marked)
+    refreshed = revisions.refresh_features(panel, changes.where("study_id = 2"), str(tmp_path)).read()
+    assert_same_rows(refreshed.where("enso_proxy = 9"), marked.where("study_id != 2"))
+
+
 def test_the_features_of_small_studies_take_one_shuffle(spark, odd_dir):
     assert plan_of(panel_features(read_input(spark, odd_dir, "panel_rows"))).count("Exchange") == 1
 

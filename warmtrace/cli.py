@@ -11,9 +11,11 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.climate import FEATURE_CATALOG
+from warmtrace.models.linear import RIDGE_PENALTY
 from warmtrace.models.settings import TreeSettings
-from warmtrace.plans import collection, modelling, reports, revisions
+from warmtrace.plans import collection, linear_models, modelling, reports, revisions
 from warmtrace.plans.analysis import STAGES, Analysis, StageError
+from warmtrace.plans.features import panel_features
 from warmtrace.plans.per_study import run_modelling_per_study
 from warmtrace.queries import findings, fits, landed, panels, readings
 from warmtrace.session import build_session
@@ -91,6 +93,19 @@ def model(spark: SparkSession, args: Namespace) -> None:
     run(panel, catalog, _output(args), _tree_settings(args), args.split)
 
 
+def fit_linear(spark: SparkSession, args: Namespace) -> None:
+    """Fit one linear model on all rows of a panel, and store it with its scaling."""
+    features = panel_features(modelling.read_panel(spark, args.panel))
+    fitted, _ = linear_models.fit_pooled(features, list(FEATURE_CATALOG), args.penalty)
+    linear_models.save_model(spark, fitted, args.model)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a stored linear model to another panel, and write its predictions and residuals."""
+    features = panel_features(modelling.read_panel(spark, args.panel))
+    write_table(linear_models.score_with_stored_model(features, args.model), args.scores)
+
+
 def figures(spark: SparkSession, args: Namespace) -> None:
     """Write the trend, importance, line fit and accuracy tables."""
     reports.run_figures(_features(spark, args), _importance(spark, args), _predictions(spark, args), _output(args))
@@ -182,11 +197,16 @@ def build_parser() -> ArgumentParser:
 
     _add_output(add(collect, data=data))
 
-    options = add(model, panel="the stored panel, as Parquet or as a path ending in .csv")
+    panel = "the stored panel, as Parquet or as a path ending in .csv"
+    options = add(model, panel=panel)
     _add_output(options)
     _add_model_options(options)
     options.add_argument("--catalog", help="a stored table of the features to use, instead of all 21")
 
+    options = add(fit_linear, panel=panel, model="the table in which to store the model")
+    options.add_argument("--penalty", type=float, default=RIDGE_PENALTY, help="0 for least squares; default: 1")
+    add(score, panel=panel, model="the stored model", scores="the table to overwrite")
+
     _add_output(add(figures), "features", "importance", "predictions")
     _add_output(add(diagnostics), "features", "predictions")
     _add_output(add(response_curves), "features", "importance")
@@ -216,8 +236,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if spark is None:
+        spark = build_session(f"warmtrace {args.command.__name__}")
+        spark.sparkContext.setLogLevel("WARN")
     try:
-        args.command(spark or build_session(f"warmtrace {args.command.__name__}"), args)
+        args.command(spark, args)
     except (MissingTableError, SchemaMismatchError, StageError) as error:
         log.error("%s", error)
         return 1

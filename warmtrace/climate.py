@@ -11,7 +11,8 @@ DATE = "date"
 TARGET = "temp_anomaly_c"
 HEADLINE_REGION = "Global"
 
-PANEL_KEY = (STUDY, REGION, DATE)
+REGIONAL_SERIES = (STUDY, REGION)
+PANEL_KEY = (*REGIONAL_SERIES, DATE)
 GAS_COLUMNS = {"co2": "co2_ppm", "ch4": "ch4_ppb", "n2o": "n2o_ppb"}
 GASES = tuple(GAS_COLUMNS.values())
 GAS_GROWTH = {f"{gas}_growth": column for gas, column in GAS_COLUMNS.items()}

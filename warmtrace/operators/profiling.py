@@ -73,6 +73,7 @@ def approx_profile(rows: DataFrame) -> DataFrame:
 
     shares = rows.withColumn("_share", F.spark_partition_id() % _SKETCH_SHARES).groupBy("_share")
     partial = shares.agg(F.array(*map(summary, rows.columns)).alias("_columns")).select(F.inline("_columns"))
+    # An empty table has no shares, but its columns are listed all the same.
     zeros = small_table(rows.sparkSession, [(name, 0, 0, None) for name in rows.columns], partial.schema.toNullable())
     totals = {
         "n_rows": F.sum("n_rows"),

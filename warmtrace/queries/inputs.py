@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrace.climate import DATE, PANEL_KEY, REGION, STUDY
+from warmtrace.climate import DATE, PANEL_KEY, REGIONAL_SERIES
 from warmtrace.operators.skew import distinct_within
 from warmtrace.plans import features, modelling, reports
 from warmtrace.scratch import scratch_folder
@@ -23,7 +23,7 @@ def catalog(spark: SparkSession, data_dir: str) -> modelling.Catalog:
 
 def distinct_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with each row once, however often it was delivered."""
-    return distinct_within(read_input(spark, data_dir, "panel_rows"), [STUDY, REGION], [DATE])
+    return distinct_within(read_input(spark, data_dir, "panel_rows"), REGIONAL_SERIES, [DATE])
 
 
 def panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import STUDY
+from warmtrace.climate import REGIONAL_SERIES, STUDY
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.ranking import last_rows
 from warmtrace.plans.collection import Sources, build_panel
-from warmtrace.scratch import materialize_all
+from warmtrace.scratch import materialize, materialize_all
 from warmtrace.sources import gas, grid, yearly
 from warmtrace.sources.bucketed import BucketedTable
 from warmtrace.sources.landed import FETCH_ORDER, spread_over_cores
@@ -40,14 +40,15 @@ def current_panel(sources: Sources, folder: str) -> StreamingJob:
     """
     fetched = sources.grid_files.where(F.col("body").isNotNull())
     best = BucketedTable.like(fetched, f"{folder}/best_files", [STUDY])
-    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", [STUDY])
+    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", REGIONAL_SERIES)
     parsed = gas.monthly_gases(sources.gas_files), yearly.yearly_indicators(sources.yearly_files)
     gases, indicators = materialize_all(*parsed)
 
     def rebuild_touched_studies(batch: DataFrame, _: int) -> None:
         best.update(batch, lambda stored: grid.best_files(stored.unionByName(batch)))
         own_gases, own_indicators = (rows.join(batch, STUDY, "left_semi") for rows in (gases, indicators))
-        temperatures = grid.temperatures_in(best.read(near=batch))
-        panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), [STUDY], batch)
+        chosen = materialize(best.read(near=batch))
+        rebuilt = build_panel(grid.temperatures_in(chosen), own_gases, sources.solar_months, own_indicators)
+        panel.replace(rebuilt, REGIONAL_SERIES, scope=chosen)
 
     return StreamingJob(fetched, rebuild_touched_studies, panel, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, REGION, STEADY_LEVELS, STUDY, TARGET
+from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, REGIONAL_SERIES, STEADY_LEVELS, STUDY, TARGET
 from warmtrace.operators.associations import line_fits
 from warmtrace.operators.columns import other_columns
 from warmtrace.plans.residuals import accuracy_by_year
@@ -25,7 +25,7 @@ def latest_revisions(revisions: DataFrame, folder: str) -> StreamingJob:
         .agg(F.max_by(content, F.struct(*REVISION_ORDER)).alias("_row"), F.count("*").alias("n_revisions"))
         .select(*PANEL_KEY, "_row.*", "n_revisions")
     )
-    table = BucketedTable.like(newest, f"{folder}/table", [STUDY, REGION])
+    table = BucketedTable.like(newest, f"{folder}/table", REGIONAL_SERIES)
     quarantine = open_quarantine(revisions, folder)
 
     def store(batch: DataFrame, _: int) -> None:
