@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -225,7 +225,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
 
     options = add(query)
-    options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in named_queries().items())
+    options.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     options.add_argument("data", help=data)
     options.add_argument("--to", metavar="PATH", help="store the whole result instead of showing its first rows")
     return parser

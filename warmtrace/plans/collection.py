@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmtrace.climate import DATE, ENOUGH_ROWS, PANEL_COLUMNS, PANEL_DRIVERS, STUDY
+from warmtrace.climate import DATE, ENOUGH_ROWS, PANEL_COLUMNS, PANEL_DRIVERS, REGIONAL_SERIES, STUDY
 from warmtrace.concurrency import run_together
 from warmtrace.operators.alignment import attach_coarse, enrich
 from warmtrace.operators.columns import drop_incomplete, named, union_tagged
@@ -36,9 +36,9 @@ class Sources:
     def read(cls, spark: SparkSession, data_dir: str, grid_files: DataFrame | None = None) -> Sources:
         """Read the sources from a data folder, apart from ``grid_files`` if those are given, as a stream is."""
         return cls(
-            read_landed(spark, data_dir, "gas_files"),
-            read_landed(spark, data_dir, "grid_files") if grid_files is None else grid_files,
-            read_landed(spark, data_dir, "yearly_files"),
+            read_landed(spark, data_dir, "gas_files", together=[STUDY]),
+            read_landed(spark, data_dir, "grid_files", together=REGIONAL_SERIES) if grid_files is None else grid_files,
+            read_landed(spark, data_dir, "yearly_files", together=[STUDY]),
             read_input(spark, data_dir, "solar_months"),
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrace.climate import REGION, STUDY, TARGET
+from warmtrace.climate import REGION, REGIONAL_SERIES, STUDY, TARGET
 from warmtrace.plans import collection
 from warmtrace.plans.collection import Sources
 from warmtrace.queries.inputs import scratch_output
@@ -20,7 +20,7 @@ def parse_gas_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_gas_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's three gases side by side, for every month that any of them has."""
-    return gas.monthly_gases(read_landed(spark, data_dir, "gas_files"))
+    return gas.monthly_gases(read_landed(spark, data_dir, "gas_files", together=[STUDY]))
 
 
 def parse_grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def parse_grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature file that serves each region, and the regions and studies that have none."""
-    return grid.file_choices(read_landed(spark, data_dir, "grid_files"))
+    return grid.file_choices(read_landed(spark, data_dir, "grid_files", together=REGIONAL_SERIES))
 
 
 def regional_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature series of all regions in one table. Regions without a file are reported."""
-    files = read_landed(spark, data_dir, "grid_files")
+    files = read_landed(spark, data_dir, "grid_files", together=REGIONAL_SERIES)
     collection.report_regions(files, scratch_output(spark))
     return grid.regional_temperatures(files)
 
@@ -48,7 +48,7 @@ def resolve_yearly_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's world emissions per year."""
-    return yearly.yearly_indicators(read_landed(spark, data_dir, "yearly_files"))
+    return yearly.yearly_indicators(read_landed(spark, data_dir, "yearly_files", together=[STUDY]))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

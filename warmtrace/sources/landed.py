@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from warmtrace.climate import REGION, STUDY
 from warmtrace.functions import text
-from warmtrace.operators.columns import ensure_columns, find_columns, once, union_tagged
+from warmtrace.operators.columns import ensure_columns, once, union_tagged
 from warmtrace.operators.ranking import last_rows
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.schemas import INPUT_TABLES
@@ -68,23 +67,24 @@ def read_with_fallback(
     return union_tagged({label: read(spark, path) for label, path in found.items() if path}, tag), skipped
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read landed files from the folder of texts ``<name>/`` if there is one, else from ``<name>.parquet``."""
+def read_landed(spark: SparkSession, data_dir: str, name: str, together: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Read landed files from the folder of texts ``<name>/`` if there is one, else from ``<name>.parquet``.
+
+    ``together`` is as in ``spread_over_cores``.
+    """
     folder = f"{data_dir}/{name}"
     if SharedPath(spark, folder).exists():
-        return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name]))
-    return spread_over_cores(read_input(spark, data_dir, name))
+        return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name]), together)
+    return spread_over_cores(read_input(spark, data_dir, name), together)
 
 
-def spread_over_cores(files: DataFrame) -> DataFrame:
+def spread_over_cores(files: DataFrame, together: Sequence[str] = ("file_id",)) -> DataFrame:
     """Share out a scan that is too small to occupy every core, since few bytes of text are much work to parse.
 
-    The files of one source stay together, so choosing among them and grouping their lines need no further shuffle.
+    Files that agree in ``together`` go to one task, so that choosing among them needs no further shuffle.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, *find_columns(files, names=(STUDY, REGION)))
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, *together)
 
 
 def newest_files(files: DataFrame, source: Sequence[str]) -> DataFrame:
