@@ -48,11 +48,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
     """Left-join a stored table that has at most one row per ``doc_id`` and ``text_hash``.
 
-    Returns the joined table and the struct of each row's finding, which is null where there is none.
+    Returns the joined table and the struct of each row's finding, which is null where there is none. In place of
+    ``text``, the documents may have its ``text_hash``.
     """
     name = unused_name(documents, "finding")
     finding = F.col(name)
-    same = F.col("doc_id").cast("long").eqNullSafe(finding.doc_id) & (text_hash() == finding.text_hash)
+    own_hash = text_hash() if "text" in map(str.lower, documents.columns) else F.col("text_hash")
+    same = F.col("doc_id").cast("long").eqNullSafe(finding.doc_id) & (own_hash == finding.text_hash)
     return documents.join(broadcast_if_small(findings).select(F.struct("*").alias(name)), same, "left"), finding
 
 
