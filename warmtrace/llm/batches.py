@@ -90,9 +90,13 @@ class Words:
         """Sum a number or flag that each word has."""
         return sum_runs(values, self.bounds)
 
+    def strings(self) -> pa.Array:
+        """All words, as bytes."""
+        return strings_of(self.data[self.inside], bounds_of(self.ends - self.starts))
+
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and for each word its number among them."""
-        encoded = strings_of(self.data[self.inside], bounds_of(self.ends - self.starts)).dictionary_encode()
+        encoded = self.strings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
