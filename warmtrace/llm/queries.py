@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmtrace.llm import warc
-from warmtrace.llm.corpus import in_fold, texts_of
+from warmtrace.llm.corpus import in_fold, texts_of, with_findings
+from warmtrace.llm.decontamination import find_leaks
+from warmtrace.llm.language_model import encode_corpus, read_subwords, score_corpus, train_language_model
 from warmtrace.llm.licenses import scan_licenses
 from warmtrace.llm.pieces import decode_documents, encode_documents
 from warmtrace.llm.quality_classifier import fit_quality_classifier, quality_features
 from warmtrace.llm.quality_rules import judge_quality
 from warmtrace.llm.sharding import assign_shards, shard_of
 from warmtrace.llm.simhash import near_duplicates
+from warmtrace.llm.substrings import remove_repeats
+from warmtrace.llm.unigram import unigram_scores
 from warmtrace.scratch import materialize, scratch_folder
 from warmtrace.sources.storage import input_path
 
@@ -99,9 +103,50 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir)).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how close its closest copy is."""
+    documents = read(spark, data_dir)
+    leaks = find_leaks(documents, read(spark, data_dir, "benchmark")).groupBy("doc_id", "text_hash")
+    summary = leaks.agg(F.collect_list("item_id").alias("items"), F.max("similarity").alias("similarity"))
+    joined, leak = with_findings(documents, materialize(summary))
+    items = F.coalesce(leak["items"], F.array())
+    return joined.select(
+        "doc_id",
+        leak.isNotNull().alias("contaminated"),
+        F.size(items).alias("n_items"),
+        F.array_join(F.sort_array(items).cast("array<string>"), ",").alias("items"),
+        F.coalesce(leak.similarity, F.lit(0.0)).alias("similarity"),
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that repeat an earlier one, and which ones those are."""
+    cuts = F.col("cuts")
+    return remove_repeats(read(spark, data_dir).select("doc_id", "text"), report="cuts").select(
+        "doc_id",
+        (F.size(cuts) > 0).alias("has_repeats"),
+        F.size(cuts).alias("n_passages"),
+        F.aggregate(cuts, F.lit(0), lambda words, cut: words + cut.end_word - cut.first_word).alias("n_removed_words"),
+        F.sort_array(F.array_distinct(F.flatten(cuts.source_ids))).alias("source_ids"),
+        "text",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from WARC archives in which equal payloads are stored once."""
     archives = warc.write_warc(read(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     records = warc.resolve_revisits(warc.read_warc(archives), **measures)
     return records.select("page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word frequencies and under the attention model; a tenth is held out."""
+    documents, held_out, subwords = read(spark, data_dir), in_fold(10, 0), read_subwords()
+    encoded = encode_corpus(documents, subwords)
+    model = train_language_model(encoded.where(~held_out), subwords)
+    yardstick = materialize(unigram_scores(documents, documents.where(~held_out)))
+    scored, base = with_findings(score_corpus(encoded, model), yardstick)
+    counts = (base[name].alias(name) for name in ("n_tokens", "n_known", "train_tokens"))
+    scores = base.score.alias("base_score"), "score", "n_subwords"
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, *scores)
