@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.compare import assert_same_rows, rows_of, values_of
@@ -12,9 +13,9 @@ from tests.samples import FEW_TREES
 from warmtrace.climate import FEATURE_CATALOG, IMPORTANCE_METHODS, MODELS, PANEL_KEY, TARGET
 from warmtrace.functions.labels import model_column
 from warmtrace.plans import modelling
-from warmtrace.plans.per_study import run_modelling_per_study
 from warmtrace.queries import fits
-from warmtrace.sources.storage import MissingTableError, read_input
+from warmtrace.queries.inputs import stored_features
+from warmtrace.sources.storage import MissingTableError, SchemaMismatchError, read_input, read_table
 
 FEATURES = list(FEATURE_CATALOG)
 
@@ -95,24 +96,58 @@ def test_an_unknown_split_is_an_error(odd_features):
         modelling.hold_out(odd_features, "latest")
 
 
+def test_a_catalog_can_name_an_added_driver_and_decides_which_rows_are_complete(spark, odd_dir, output):
+    added = {"echo": F.expr(f"2 * {TARGET}"), "note": F.expr("if(month = 1, 'new year', null)")}
+    panel = read_input(spark, odd_dir, "panel_rows").withColumns(added | {"n2o_ppb": F.lit(None).cast("double")})
+    result = modelling.run_modelling(panel, {"enso_proxy": "Natural", "echo": "Own"}, output, FEW_TREES)
+    assert rows_of(result.importance, "rank", "category") == [(1, "Own"), (2, "Natural")]
+    stored = read_table(spark, output.path(modelling.FEATURE_TABLE))
+    assert_same_rows(stored.select(*PANEL_KEY, *added), panel.select(*PANEL_KEY, *added).distinct())
+
+
+@pytest.mark.parametrize("feature", ["no_such_column", "region", TARGET])
+def test_a_catalog_feature_must_be_a_numeric_driver(spark, odd_dir, output, feature):
+    with pytest.raises(SchemaMismatchError, match=feature):
+        modelling.run_modelling(read_input(spark, odd_dir, "panel_rows"), {feature: "Own"}, output, FEW_TREES)
+
+
+@pytest.fixture(scope="module")
+def data(spark, data_dir):
+    return modelling.split_dataset(stored_features(spark, data_dir), FEATURE_CATALOG)
+
+
+@pytest.fixture(scope="module")
+def models(data):
+    return modelling.fit_models(data)
+
+
 @pytest.fixture(scope="module")
-def rankings(spark, odd_dir):
-    return fits.rank_drivers_per_study(spark, odd_dir, FEW_TREES)
-
-
-def test_every_study_with_enough_rows_gets_its_own_ranking(rankings):
-    studies = dict(list(rankings.toArrow().to_pandas().groupby("study_id")))
-    assert sorted(studies) == [1, 2, 3, 5]
-    for study in (1, 2, 3):
-        assert_sound_ranking(studies[study])
-    assert np.abs(studies[5][list(IMPORTANCE_METHODS)].to_numpy()).max() == 0
-
-
-def test_a_large_study_is_fitted_by_the_cluster_and_leaves_the_others_alone(spark, odd_dir, output, rankings):
-    panel = read_input(spark, odd_dir, "panel_rows")
-    result = run_modelling_per_study(panel, FEATURE_CATALOG, output, FEW_TREES, task_rows=400)
-    assert_sound_ranking(result.importance.where("study_id = 1").toArrow().to_pandas())
-    assert_same_rows(result.importance.where("study_id > 1"), rankings.where("study_id > 1"))
-    linear = "study_id", "feature", "linear_std_coef", "n_train", "n_test"
-    assert_same_rows(result.importance.select(*linear), rankings.select(*linear))
-    assert all(r2 > 0.8 for (r2,) in rows_of(result.metrics.where("study_id < 4"), "r2"))
+def least_squares(spark, data_dir):
+    return fits.fit_least_squares(spark, data_dir).first()
+
+
+class TestStandardSettings:
+    """One fit of 200 and 300 trees to the shared panels."""
+
+    def test_the_ensembles_have_their_full_sizes(self, models):
+        forest, boosted = models["Random Forest"].trees, models["Gradient Boosting"].trees
+        assert (forest.getNumTrees, forest.getMaxDepth(), boosted.getMaxDepth()) == (200, 8, 4)
+
+    def test_no_model_falls_behind_least_squares(self, data, models, least_squares):
+        metrics = modelling.held_out_metrics(data, modelling.prediction_table(data, models))
+        linear, ridge, forest, boosted = values_of(metrics, "r2", "model_no")
+        assert [linear, ridge] == approx([least_squares.r2] * 2, abs=5 / math.sqrt(least_squares.n))
+        assert min(forest, boosted) >= max(linear - 0.02, least_squares.r2 - 0.03)
+
+    def test_the_error_falls_gently_from_the_deviation_of_the_target(self, data, models, least_squares):
+        boosted = models["Gradient Boosting"]
+        train, test = (boosted.error_by_round(rows, TARGET) for rows in (data.train_rows, data.test_rows))
+        assert len(train) == 300 and (np.diff(train) < 1e-9).all()
+        assert 0.95 <= train[0] / math.sqrt(data.train.scatter[-1, -1] / data.train.n) < 1
+        assert test[-1] <= 1.05 * least_squares.rmse
+
+    def test_greenhouse_gases_lead_under_every_tree_method(self, data, models):
+        importance = modelling.importance_table(data, models, FEATURE_CATALOG).toArrow().to_pandas()
+        totals = importance.groupby("category")[["random_forest", "gradient_boosting", "permutation"]].sum()
+        assert set(totals.idxmax()) == {"GHG"} and totals["random_forest"]["GHG"] > 0.5
+        assert totals.sum().tolist()[:2] == approx([1, 1]) and importance.notna().all(axis=None)

@@ -2,27 +2,23 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pytest import approx
 
 from warmtrace.climate import FEATURE_CATALOG
 from warmtrace.models.linear import Scaling, fit_least_squares
 from warmtrace.models.moments import collect_moments
-from warmtrace.models.permutation import apply_to_arcs, permutation_importance
+from warmtrace.models.permutation import permutation_importance, with_donors
 from warmtrace.plans import linear_models
 from warmtrace.queries import fits
 
 FEATURES = ["a", "b", "flat"]
 
 
-def donations(rows, n_rows, **options):
-    def list_pairs(matrix, donors):
-        repeat, row = np.indices(donors.shape).reshape(2, -1)
-        return pa.table({"repeat": repeat, "id": matrix[row, 0], "donated": matrix[donors.ravel(), 0]})
-
-    pairs = apply_to_arcs(rows, n_rows, ["id"], ["id"], list_pairs, "repeat long, id double, donated double", **options)
-    return pairs.toArrow().to_pandas().sort_values(["repeat", "id"])
+def donations(rows, **options):
+    given = with_donors(rows, ["id"], ["id"], **options)
+    pairs = given.selectExpr("own[0] as id", "posexplode(donors) as (repeat, of)")
+    return pairs.selectExpr("repeat", "id", "of[0] as donated").toArrow().to_pandas().sort_values(["repeat", "id"])
 
 
 def importance(rows):
@@ -31,26 +27,37 @@ def importance(rows):
     return model, permutation_importance(model, rows, summary, ["id"], FEATURES, "y", repeats=60)
 
 
-@pytest.mark.parametrize("n_rows", [2, 7, 300, 6000])
-def test_in_every_repeat_each_row_donates_once_and_never_to_itself(spark, n_rows):
-    repeats = donations(spark.range(n_rows), n_rows).groupby("repeat")
+@pytest.mark.usefixtures("large_groups")
+@pytest.mark.parametrize("n_rows", [1, 7, 3000])
+def test_in_every_repeat_each_row_donates_once(spark, n_rows):
+    repeats = donations(spark.range(n_rows)).groupby("repeat")
     assert len(repeats) == 10
     for _, repeat in repeats:
         assert repeat["id"].tolist() == sorted(repeat["donated"]) == list(range(n_rows))
-        assert (repeat["id"] != repeat["donated"]).all()
 
 
-def test_donors_come_evenly_from_all_over_the_table_and_differ_between_repeats(spark):
-    given = donations(spark.range(6000), 6000)
-    assert not given.duplicated(["id", "donated"]).any()
+def test_all_permutations_are_equally_likely_whatever_the_repeat_before_drew(spark):
+    drawn = donations(spark.range(3), repeats=7200).groupby("repeat")["donated"].agg(tuple).tolist()
+    assert list(Counter(zip(drawn, drawn[1:])).values()) == approx([200] * 36, rel=0.3)
+
+
+def test_donors_come_evenly_from_all_over_the_table(spark):
+    given = donations(spark.range(6000))
     between_quarters = Counter(zip(given["id"] // 1500, given["donated"] // 1500))
     assert list(between_quarters.values()) == approx([len(given) / 16] * 16, rel=0.06)
 
 
 def test_donors_depend_on_the_seed_but_not_on_how_rows_are_stored(spark):
-    donors = donations(spark.range(2000, numPartitions=1), 2000)["donated"].tolist()
-    assert donations(spark.range(2000).repartition(5), 2000)["donated"].tolist() == donors
-    assert donations(spark.range(2000), 2000, seed=1)["donated"].tolist() != donors
+    donors = donations(spark.range(2000, numPartitions=1))["donated"].tolist()
+    assert donations(spark.range(2000).repartition(5))["donated"].tolist() == donors
+    assert donations(spark.range(2000), seed=1)["donated"].tolist() != donors
+
+
+def test_the_mean_fall_is_unbiased_on_a_handful_of_rows(spark):
+    rows = spark.range(6).selectExpr("id", "double(id) as x", "2d * id as y")
+    summary = collect_moments(rows, ["x", "y"])[()]
+    model = fit_least_squares(summary, Scaling.fit(["x"], summary))
+    assert permutation_importance(model, rows, summary, ["id"], ["x"], "y", repeats=4000)["x"][0] == approx(2, abs=0.05)
 
 
 def test_falls_have_the_mean_and_spread_of_independent_shuffles(spark):

@@ -50,6 +50,10 @@ class Scaling:
         factor = np.divide(1.0, unit, out=np.zeros(len(unit)), where=moments.varies)
         return cls(tuple(features), center[: len(features)], factor[: len(features)])
 
+    def only(self, used: np.ndarray | bool) -> Scaling:
+        """The same scaling with all but the ``used`` features turned into 0, so that a fit leaves them out."""
+        return Scaling(self.features, self.center, self.factor * used)
+
     def columns(self) -> dict[str, Column]:
         """The scaled features as column expressions."""
         return dict(zip(self.features, map(_affine, self.features, self.center.tolist(), self.factor.tolist())))
@@ -70,6 +74,7 @@ class LinearModel:
     scaling: Scaling
     coefficients: np.ndarray
     intercept: float
+    penalty: float = 0.0
 
     @property
     def slopes(self) -> np.ndarray:
@@ -85,14 +90,6 @@ class LinearModel:
         """The coefficient of every feature, and the intercept."""
         return {**dict(zip(self.scaling.features, self.coefficients.tolist())), INTERCEPT: self.intercept}
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Predict for a matrix of raw features."""
-        return self.intercept + self.scaling.matrix(x) @ self.coefficients
-
-    def score_change(self, x: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
-        """The effect of other values for one feature."""
-        return (values - x[:, feature]) * self.slopes[feature]
-
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column."""
         effects = map(_affine, self.scaling.features, self.scaling.center.tolist(), self.slopes.tolist())
@@ -122,7 +119,8 @@ def fit_ridge(train: Moments, scaling: Scaling, penalty: float = RIDGE_PENALTY)
         coefficients[used] = np.linalg.solve(gram + penalty * np.eye(len(used)), toward_target)
     else:
         coefficients[used] = np.linalg.pinv(gram, rcond=RANK_TOLERANCE, hermitian=True) @ toward_target
-    return LinearModel(scaling, coefficients, float(train.mean[-1] - coefficients @ scaling.matrix(train.mean[:-1])))
+    intercept = float(train.mean[-1] - coefficients @ scaling.matrix(train.mean[:-1]))
+    return LinearModel(scaling, coefficients, intercept, penalty)
 
 
 def fit_least_squares(train: Moments, scaling: Scaling) -> LinearModel:

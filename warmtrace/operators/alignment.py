@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from warmtrace.operators.columns import column
 from warmtrace.operators.ranking import first_rows
 from warmtrace.operators.segments import Series
 from warmtrace.operators.skew import broadcast_if_small
@@ -73,14 +74,14 @@ def with_shared_features(
     on, months = [*keys, time], Series(keys, [time], short=True)
     own = [member, *(name for name in panel.columns if name not in (*on, member))]
     if short:
-        nested = panel.groupBy(*on).agg(F.collect_list(F.struct(*own)).alias("_members"))
+        nested = panel.groupBy(*on).agg(F.collect_list(F.struct(*map(column, own))).alias("_members"))
         timeline = nested.withColumn("_lowest", F.array_min("_members")).select(*on, "_members", "_lowest.*")
         shared = derive(timeline, months).drop(*own).select("*", F.inline("_members")).drop("_members")
     else:
         stored = materialize(panel)
         timeline = materialize(derive(first_rows(stored, on, [member]), months).drop(*own))
         shared = stored.join(broadcast_if_small(timeline), on)
-    return shared.select(*dict.fromkeys(panel.columns + shared.columns))
+    return shared.select(*map(column, dict.fromkeys(panel.columns + shared.columns)))
 
 
 def select_series(panel: DataFrame, keys: Sequence[str], time: str, member: str, preferred: str) -> DataFrame:

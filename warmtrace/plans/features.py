@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,14 @@ from warmtrace.climate import (
 from warmtrace.functions.regressors import centered_interaction, cyclic_encoding, flag_level, harmonic
 from warmtrace.operators import windows
 from warmtrace.operators.alignment import with_shared_features
-from warmtrace.operators.columns import drop_incomplete, ensure_columns, find_columns
+from warmtrace.operators.columns import column, drop_incomplete, ensure_columns, find_columns
 from warmtrace.operators.events import during_any
 from warmtrace.operators.segments import Series
 from warmtrace.operators.skew import by_group_size
+from warmtrace.sources.storage import SchemaMismatchError
 
 SERIES_IDS = (STUDY, "series_id")
+STANDARD_FEATURES = tuple(FEATURE_CATALOG)
 
 # The imputed columns, with the value that each takes in a series that lacks it altogether.
 IMPUTED = {"ch4_ppb": None, "n2o_ppb": None, "co2_emissions_gt": 0.0, "land_use_gt": 0.0}
@@ -59,6 +62,7 @@ def prepare_panel(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE, short: boo
 
     Gaps are filled along date and region within each study. Leading gaps take a later value, because methane and
     nitrous oxide records often start decades after the others. ``short`` promises that every study fits in a task.
+    Further columns are carried along, unless they are named like a derived feature.
     """
     ids, order = find_columns(panel, names=SERIES_IDS), find_columns(panel, names=(DATE, REGION))
     series = Series(ids, order, copies=True, short=short)
@@ -66,7 +70,8 @@ def prepare_panel(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE, short: boo
     panel = windows.fill_gaps(panel, series, IMPUTED)
     panel = ensure_columns(panel, {"volcanic_flag": during_any(DATE, recipe.eruptions, recipe.eruption_months)})
     panel = ensure_columns(panel, {"aerosol_aod": haze_level(recipe)})
-    return panel.select(*row_key(panel), "year", "month", TARGET, *PANEL_DRIVERS, "volcanic_flag", "aerosol_aod")
+    known = [*row_key(panel), "year", "month", TARGET, *PANEL_DRIVERS, "volcanic_flag", "aerosol_aod"]
+    return panel.select(*known, *map(column, find_columns(panel, exclude=[*known, *FEATURE_CATALOG])))
 
 
 def _timeline_features(timeline: DataFrame, series: Series, recipe: Recipe) -> DataFrame:
@@ -81,8 +86,13 @@ def _timeline_features(timeline: DataFrame, series: Series, recipe: Recipe) -> D
     )
 
 
-def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE, short: bool = False) -> DataFrame:
-    """Add the thirteen derived features to a prepared panel, and keep the rows that then have every value.
+def engineer_features(
+    prepared: DataFrame,
+    recipe: Recipe = STANDARD_RECIPE,
+    short: bool = False,
+    required: Sequence[str] = STANDARD_FEATURES,
+) -> DataFrame:
+    """Add the thirteen derived features to a prepared panel, and keep the rows with a target and all ``required``.
 
     The regions of a date share the values of its lowest region. ``months_since_1960`` counts from January of
     the series' own first year, whichever that is.
@@ -94,10 +104,14 @@ def engineer_features(prepared: DataFrame, recipe: Recipe = STANDARD_RECIPE, sho
     else:
         derived = derive(prepared, Series(ids, [DATE], short=True))
     seasonal = derived.withColumns(cyclic_encoding("month", F.col("month")))
-    return drop_incomplete(seasonal, [TARGET, *FEATURE_CATALOG])
+    if unusable := sorted(set(required) - set(find_columns(seasonal, numeric=True, exclude=[TARGET]))):
+        raise SchemaMismatchError(f"the features {unusable} are absent from the panel or are not numeric drivers")
+    return drop_incomplete(seasonal, [TARGET, *required])
 
 
-def panel_features(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+def panel_features(
+    panel: DataFrame, recipe: Recipe = STANDARD_RECIPE, required: Sequence[str] = STANDARD_FEATURES
+) -> DataFrame:
     """The feature table of a merged panel, with or without regions.
 
     A study that fits in a task is shuffled once for all the steps, and its rows stay together in the result, which
@@ -105,6 +119,6 @@ def panel_features(panel: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
     """
 
     def derive(studies: DataFrame, short: bool) -> DataFrame:
-        return engineer_features(prepare_panel(studies, recipe, short), recipe, short)
+        return engineer_features(prepare_panel(studies, recipe, short), recipe, short, required)
 
     return by_group_size(panel, find_columns(panel, names=SERIES_IDS), derive)

@@ -1,6 +1,6 @@
 """The modelling stage: features, four fitted models, their predictions, and a ranking of the drivers.
 
-All studies are pooled. ``warmtrace.plans.per_study`` gives each study models of its own.
+All studies are pooled.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from warmtrace.models.trees import fit_boosting, fit_forest
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
 from warmtrace.operators.columns import filter_slice, find_columns, small_table
 from warmtrace.operators.ranking import order_by_levels
-from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split, random_split_within
+from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
 from warmtrace.scratch import materialize
 from warmtrace.sources.storage import OutputFolder, read_declared
@@ -54,6 +54,11 @@ class ModellingResult:
     metrics: DataFrame
     importance: DataFrame
 
+    def importance_with_sizes(self) -> DataFrame:
+        """The importance table, with ``n_train`` and ``n_test`` repeated on every row."""
+        sizes = self.metrics.select("n_train", "n_test").first().asDict()
+        return self.importance.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
+
 
 def feature_catalog(table: DataFrame) -> Catalog:
     """Turn a catalog table, which has one row per model feature, into ``feature: category`` in model order."""
@@ -61,8 +66,8 @@ def feature_catalog(table: DataFrame) -> Catalog:
 
 
 def read_catalog(spark: SparkSession, path: str) -> Catalog:
-    """Read a stored catalog table."""
-    return feature_catalog(read_declared(spark, path, _CATALOG_COLUMNS))
+    """Read a stored catalog table. Its features are put in lower case, as the columns of a stored panel are."""
+    return feature_catalog(read_declared(spark, path, _CATALOG_COLUMNS).withColumn("feature", F.lower("feature")))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -71,8 +76,8 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return panel if find_columns(panel, names=SERIES_IDS) else panel.withColumn(STUDY, F.lit(0).cast("long"))
 
 
-def hold_out(features: DataFrame, mode: str = "random", seed: int = SEED, per_study: bool = False) -> DataFrame:
-    """Label 30% of a stored feature table, or with ``per_study`` of each study in it, as test rows.
+def hold_out(features: DataFrame, mode: str = "random", seed: int = SEED) -> DataFrame:
+    """Label 30% of a stored feature table as test rows.
 
     The ``random`` mode can put the regions of one date, which share their features, on both sides. ``by-date``
     keeps them together, and ``chronological`` tests each study on its latest months.
@@ -83,8 +88,6 @@ def hold_out(features: DataFrame, mode: str = "random", seed: int = SEED, per_st
     if mode == "chronological":
         return materialize(latest_periods_split(features, ids, DATE).drop("test_start"))
     unit = key if mode == "random" else [*ids, DATE]
-    if per_study:
-        return materialize(random_split_within(features, ids, unit[len(ids) :], seed=seed, unique=unit == key))
     return random_split(features, unit, seed=seed, unique=unit == key)
 
 
@@ -167,8 +170,12 @@ def run_modelling(
     settings: TreeSettings = STANDARD_TREES,
     split: str = "random",
 ) -> ModellingResult:
-    """Overwrite the feature, prediction, metrics and importance tables, and log each model's test accuracy."""
-    data = split_dataset(output.write(FEATURE_TABLE, panel_features(panel)), catalog, split, settings.seed)
+    """Overwrite the feature, prediction, metrics and importance tables, and log each model's test accuracy.
+
+    The catalog may name derived features and any numeric columns of the panel. Only rows that lack one are dropped.
+    """
+    features = output.write(FEATURE_TABLE, panel_features(panel, required=list(catalog)))
+    data = split_dataset(features, catalog, split, settings.seed)
     models = fit_models(data, settings)
     predictions = output.write(PREDICTION_TABLE, prediction_table(data, models))
     metrics = output.write(METRICS_TABLE, held_out_metrics(data, predictions))
