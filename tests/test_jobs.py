@@ -13,12 +13,13 @@ from tests import samples
 from tests.compare import assert_same_rows, duckdb_result, plan_of, rows_of
 from tests.samples import FEW_TREES
 from warmtrace import cli
-from warmtrace.climate import MODELS, REGIONAL_SERIES
+from warmtrace.climate import MODELS, PANEL_KEY, REGIONAL_SERIES
 from warmtrace.plans import collection, reports, revisions
 from warmtrace.plans.analysis import Analysis, StageError
 from warmtrace.plans.features import panel_features
 from warmtrace.queries import fits, landed_sql, panels_sql, readings
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.scratch import materialize
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.schemas import PANEL
 from warmtrace.sources.storage import MissingTableError, read_input, read_table
 
@@ -53,8 +54,8 @@ def test_the_whole_analysis_finds_the_planted_driver(spark, odd_dir):
     assert first["top_feature"] == "co2_ppm" and summary["r2"]["Gradient Boosting"] > 0.9
 
 
-def test_the_analysis_can_give_every_study_its_own_models(spark, run, odd_dir, output):
-    assert run("analysis", odd_dir, output.root, "--per-study", "--split", "by-date", *TREE_OPTIONS) == 0
+def test_the_analysis_can_keep_the_regions_of_a_date_together(spark, run, odd_dir, output):
+    assert run("analysis", odd_dir, output.root, "--split", "by-date", *TREE_OPTIONS) == 0
     leading = read_table(spark, output.path(reports.FIT_TABLE)).where("rank = 1")
     assert rows_of(leading, "study_id", "feature") == [(1, "co2_ppm"), (2, "co2_ppm")]
 
@@ -135,7 +136,7 @@ def test_revisions_may_come_in_any_order_and_more_than_once(spark, run, odd_dir,
         assert run("revise", f"{odd_dir}/panel_rows.parquet", tmp_path / "delivery.parquet", tmp_path) == 0
 
     def stored(name):
-        return BucketedTable(spark, str(tmp_path / name)).read()
+        return KeyedTable(spark, str(tmp_path / name)).read()
 
     expected = duckdb_result(panels_sql.REVISED_PANEL_SQL, odd_dir)
     assert_same_rows(stored(revisions.PANEL_STORE).drop("revised_at"), expected)
@@ -144,10 +145,24 @@ def test_revisions_may_come_in_any_order_and_more_than_once(spark, run, odd_dir,
     assert_same_rows(stored(revisions.QUARANTINE_STORE), invalid.distinct())
 
 
+def test_twenty_revisions_write_twenty_rows_and_leave_the_stored_panel_alone(spark, run, odd_dir, tmp_path):
+    panel, changes = (read_input(spark, odd_dir, name) for name in ("panel_rows", "panel_revisions"))
+    few = materialize(changes.where(revisions.is_valid()).dropDuplicates(list(PANEL_KEY)).limit(20))
+    revisions.merge_revisions(panel, changes.limit(0), str(tmp_path))
+    before = stored_files(tmp_path)
+    revised = revisions.merge_revisions(panel, few, str(tmp_path)).read()
+    after = stored_files(tmp_path)
+    assert after.items() > before.items()
+    assert sum(len(pd.read_parquet(path)) for path in after.keys() - before.keys()) == 20
+    assert run("export", tmp_path / revisions.PANEL_STORE, tmp_path / "plain") == 0
+    assert_same_rows(read_table(spark, str(tmp_path / "plain")), revised)
+    assert revised.where("action != 'kept'").count() == 20
+
+
 def test_a_refresh_leaves_untouched_studies_as_they_were_stored(spark, odd_dir, odd_features, tmp_path):
     panel, changes = (read_input(spark, odd_dir, name) for name in ("panel_rows", "panel_revisions"))
     marked, path = odd_features.withColumn("enso_proxy", F.lit(9.0)), str(tmp_path / revisions.FEATURE_STORE)
-    BucketedTable.starting_with(spark, path, REGIONAL_SERIES, lambda: marked)
+    KeyedTable.starting_with(spark, path, REGIONAL_SERIES, lambda: marked)
     refreshed = revisions.refresh_features(panel, changes.where("study_id = 2"), str(tmp_path)).read()
     assert_same_rows(refreshed.where("enso_proxy = 9"), marked.where("study_id != 2"))
 

@@ -16,7 +16,7 @@ from warmtrace.operators.associations import line_fits
 from warmtrace.plans import residuals, revisions
 from warmtrace.plans.collection import Sources
 from warmtrace.queries import landed_sql, panels_sql, readings_sql
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.storage import read_input
 from warmtrace.streaming import files, panels, readings
 from warmtrace.streaming.runner import read_stream
@@ -70,7 +70,7 @@ def test_the_newest_revisions_are_kept_and_invalid_ones_quarantined(spark, odd_d
     stored = replay("panel_revisions", panels.latest_revisions)
     assert_same_rows(stored, duckdb_result(panels_sql.LATEST_REVISIONS_SQL, odd_dir))
     invalid = read_input(spark, odd_dir, "panel_revisions").where("temp_anomaly_c is null or co2_ppm is null")
-    assert_same_rows(BucketedTable(spark, str(tmp_path / revisions.QUARANTINE_STORE)).read(), invalid.distinct())
+    assert_same_rows(KeyedTable(spark, str(tmp_path / revisions.QUARANTINE_STORE)).read(), invalid.distinct())
 
 
 def test_driver_fits(spark, odd_dir, replay):
@@ -106,5 +106,5 @@ def test_monthly_means_from_the_command_line(spark, odd_dir, tmp_path):
         rows = samples.odd_tables()["station_readings"][part::2]
         samples.write_input(rows, "station_readings", tmp_path / "landing" / f"{part}.parquet")
         assert cli.main(["stream", "monthly-means", str(tmp_path / "landing"), str(tmp_path)], spark) == 0
-    stored = BucketedTable(spark, str(tmp_path / "table")).read()
+    stored = KeyedTable(spark, str(tmp_path / "table")).read()
     assert_same_rows(stored, duckdb_result(readings_sql.MONTHLY_MEANS_SQL, odd_dir))

@@ -16,9 +16,9 @@ from warmtrace.models.settings import TreeSettings
 from warmtrace.plans import collection, linear_models, modelling, reports, revisions
 from warmtrace.plans.analysis import STAGES, Analysis, StageError
 from warmtrace.plans.features import panel_features
-from warmtrace.plans.per_study import run_modelling_per_study
 from warmtrace.queries import findings, fits, landed, panels, readings
 from warmtrace.session import build_session
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.schemas import INPUT_TABLES, PANEL
 from warmtrace.sources.storage import MissingTableError, OutputFolder, SchemaMismatchError, read_declared, write_table
 from warmtrace.streaming import files as file_streams
@@ -74,7 +74,7 @@ def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analysis(spark: SparkSession, args: Namespace) -> None:
     """Collect, model and report in one run, or restart such a run at one of its stages."""
-    stages = Analysis(spark, args.data, _output(args), _tree_settings(args), args.split, args.per_study)
+    stages = Analysis(spark, args.data, _output(args), _tree_settings(args), args.split)
     stages.run(args.first, args.last)
 
 
@@ -89,8 +89,7 @@ def model(spark: SparkSession, args: Namespace) -> None:
     """Derive the features of a panel, with or without regions, fit the four models and rank the drivers."""
     panel = modelling.read_panel(spark, args.panel)
     catalog = modelling.read_catalog(spark, args.catalog) if args.catalog else FEATURE_CATALOG
-    run = run_modelling_per_study if args.per_study else modelling.run_modelling
-    run(panel, catalog, _output(args), _tree_settings(args), args.split)
+    modelling.run_modelling(panel, catalog, _output(args), _tree_settings(args), args.split)
 
 
 def fit_linear(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +99,13 @@ def fit_linear(spark: SparkSession, args: Namespace) -> None:
     linear_models.save_model(spark, fitted, args.model)
 
 
+def tune_ridge(spark: SparkSession, args: Namespace) -> None:
+    """Choose the ridge penalty by cross-validation over whole years, and store the model refitted with it."""
+    features = panel_features(modelling.read_panel(spark, args.panel))
+    errors = linear_models.tune_ridge(features, list(FEATURE_CATALOG), args.model)
+    errors.select("alpha_exp", "cv_rmse", "chosen").distinct().orderBy("alpha_exp").show()
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Apply a stored linear model to another panel, and write its predictions and residuals."""
     features = panel_features(modelling.read_panel(spark, args.panel))
@@ -151,6 +157,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     build(source, args.store).start(**trigger).awaitTermination()
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a table that revisions or a stream keep, as one plain table."""
+    write_table(KeyedTable(spark, args.table).read(), args.to)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
     result = named_queries()[args.name](spark, args.data)
@@ -169,7 +180,6 @@ def _add_output(parser: ArgumentParser, *inputs: str) -> None:
 
 def _add_model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--split", choices=modelling.SPLIT_MODES, default="random", help="how to hold out 30%%")
-    parser.add_argument("--per-study", action="store_true", help="fit each study alone instead of pooling them")
     for field in fields(TreeSettings):
         option = "--" + field.name.replace("_", "-")
         parser.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
@@ -201,10 +211,11 @@ def build_parser() -> ArgumentParser:
     options = add(model, panel=panel)
     _add_output(options)
     _add_model_options(options)
-    options.add_argument("--catalog", help="a stored table of the features to use, instead of all 21")
+    options.add_argument("--catalog", help="a stored table of the features to use, which may name the panel's own")
 
     options = add(fit_linear, panel=panel, model="the table in which to store the model")
     options.add_argument("--penalty", type=float, default=RIDGE_PENALTY, help="0 for least squares; default: 1")
+    add(tune_ridge, panel=panel, model="the table in which to store the model")
     add(score, panel=panel, model="the stored model", scores="the table to overwrite")
 
     _add_output(add(figures), "features", "importance", "predictions")
@@ -224,6 +235,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of only catching up")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
 
+    add(export, table="a table's folder in a store", to="the table to overwrite")
+
     options = add(query)
     options.formatter_class = RawDescriptionHelpFormatter
     options.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in named_queries().items())

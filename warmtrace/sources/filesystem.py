@@ -19,6 +19,18 @@ class SharedPath:
         """List the names of the folder's direct children."""
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def remove(self) -> None:
+        """Remove a folder that the caller itself has made."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import REGIONAL_SERIES, STUDY
+from warmtrace.climate import DATE, REGIONAL_SERIES, STUDY, TARGET
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.ranking import last_rows
 from warmtrace.plans.collection import Sources, build_panel
 from warmtrace.scratch import materialize, materialize_all
 from warmtrace.sources import gas, grid, yearly
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.landed import FETCH_ORDER, spread_over_cores
 from warmtrace.sources.schemas import PANEL
 from warmtrace.streaming.runner import StreamingJob
@@ -26,29 +26,37 @@ def gas_upserts(gas_files: DataFrame, folder: str) -> StreamingJob:
 
     def upsert(batch: DataFrame, _: int) -> None:
         new, recency = values(spread_over_cores(batch)), [*FETCH_ORDER, -F.col("line_no")]
-        table.update(batch, lambda stored: last_rows(stored.unionByName(new), key, recency))
+        table.replace(last_rows(table.read(near=batch).unionByName(new), key, recency))
 
-    table = BucketedTable.like(values(gas_files), f"{folder}/table", [STUDY])
+    table = KeyedTable.like(values(gas_files), f"{folder}/table", [STUDY, "gas"])
     return StreamingJob(gas_files.where(F.col("body").isNotNull()), upsert, table, folder)
 
 
+def _with_months(files: DataFrame) -> DataFrame:
+    """Replace each grid file's body by its parsed ``months``, which are null if it has none."""
+    parsed = grid.temperatures_in(files).groupBy("file_id")
+    months = parsed.agg(F.collect_list(F.struct(DATE, "year", "month", TARGET)).alias("months"))
+    return files.drop("body").join(months, "file_id", "left")
+
+
 def current_panel(sources: Sources, folder: str) -> StreamingJob:
     """Keep the merged panel current while ``sources.grid_files`` is a stream and the other sources are complete.
 
-    The best file of every region is stored beside the panel. A new file can change which years a study has, and
-    with that the emissions that its other regions carry forward, so a touched study is rebuilt whole.
+    A file is parsed once, and the months of every region's best file are stored beside the panel. A new file can
+    change which years a study has, and with that the emissions that its other regions carry forward, so a touched
+    study is rebuilt whole.
     """
-    fetched = sources.grid_files.where(F.col("body").isNotNull())
-    best = BucketedTable.like(fetched, f"{folder}/best_files", [STUDY])
-    panel = BucketedTable.like(small_table(fetched.sparkSession, [], PANEL), f"{folder}/table", REGIONAL_SERIES)
+    spark, fetched = sources.grid_files.sparkSession, sources.grid_files.where(F.col("body").isNotNull())
+    best = KeyedTable.like(_with_months(small_table(spark, [], fetched.schema)), f"{folder}/regions", REGIONAL_SERIES)
+    panel = KeyedTable.like(small_table(spark, [], PANEL), f"{folder}/table", REGIONAL_SERIES)
     parsed = gas.monthly_gases(sources.gas_files), yearly.yearly_indicators(sources.yearly_files)
     gases, indicators = materialize_all(*parsed)
 
     def rebuild_touched_studies(batch: DataFrame, _: int) -> None:
-        best.update(batch, lambda stored: grid.best_files(stored.unionByName(batch)))
+        best.replace(grid.preferred(best.read(near=batch).unionByName(_with_months(spread_over_cores(batch)))))
         own_gases, own_indicators = (rows.join(batch, STUDY, "left_semi") for rows in (gases, indicators))
-        chosen = materialize(best.read(near=batch))
-        rebuilt = build_panel(grid.temperatures_in(chosen), own_gases, sources.solar_months, own_indicators)
-        panel.replace(rebuilt, REGIONAL_SERIES, scope=chosen)
+        chosen = materialize(best.read(near=batch.select(STUDY)))
+        temperatures = chosen.select(*REGIONAL_SERIES, F.inline("months"))
+        panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), scope=chosen)
 
     return StreamingJob(fetched, rebuild_touched_studies, panel, folder)

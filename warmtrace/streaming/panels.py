@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, REGIONAL_SERIES, STEADY_LEVELS, STUDY, TARGET
+from warmtrace.climate import PANEL_DRIVERS, PANEL_KEY, STEADY_LEVELS, STUDY, TARGET
 from warmtrace.operators.associations import line_fits
 from warmtrace.operators.columns import other_columns
 from warmtrace.plans.residuals import accuracy_by_year
 from warmtrace.plans.revisions import REVISION_ORDER, is_valid, open_quarantine
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.streaming.runner import StreamingJob, keep_current
 
 
@@ -25,12 +25,12 @@ def latest_revisions(revisions: DataFrame, folder: str) -> StreamingJob:
         .agg(F.max_by(content, F.struct(*REVISION_ORDER)).alias("_row"), F.count("*").alias("n_revisions"))
         .select(*PANEL_KEY, "_row.*", "n_revisions")
     )
-    table = BucketedTable.like(newest, f"{folder}/table", REGIONAL_SERIES)
+    table = KeyedTable.like(newest, f"{folder}/table", PANEL_KEY)
     quarantine = open_quarantine(revisions, folder)
 
     def store(batch: DataFrame, _: int) -> None:
-        table.replace(batch.where(is_valid()), PANEL_KEY)
-        quarantine.replace(batch.where(~is_valid()).drop("n_revisions"), ["revision_id"])
+        table.replace(batch.where(is_valid()))
+        quarantine.replace(batch.where(~is_valid()))
 
     return StreamingJob(newest, store, table, folder)
 

@@ -9,7 +9,8 @@ from warmtrace.climate import DATE, STANDARD_RECIPE, STATION
 from warmtrace.operators.columns import named, small_table
 from warmtrace.operators.ranking import top_k
 from warmtrace.plans import stations
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.scratch import materialize
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.streaming.runner import StreamingJob, keep_current
 
 RECENT_READINGS = 12
@@ -19,10 +20,7 @@ BOOKKEEPING = ("aerosol_sum", "last_with_co2", "recent", "batch_id")
 
 
 def monthly_means(readings: DataFrame, folder: str) -> StreamingJob:
-    """Keep each station's monthly means current. A late reading corrects its month.
-
-    The table is partitioned by month, since a batch touches most stations but only the latest few months.
-    """
+    """Keep each station's monthly means current. A late reading corrects its month."""
     return keep_current(stations.monthly_means(readings), [DATE, STATION], folder)
 
 
@@ -72,15 +70,11 @@ def station_features(readings: DataFrame, folder: str) -> StreamingJob:
     that must be remembered. Each row names the batch that last changed it, and a repeated batch passes it by.
     """
     no_readings = small_table(readings.sparkSession, [], readings.schema)
-    table = BucketedTable.like(_combine(_summarize(no_readings), 0), f"{folder}/table", [STATION])
+    table = KeyedTable.like(_combine(_summarize(no_readings), 0), f"{folder}/table", [STATION])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        def add_to(stored: DataFrame) -> DataFrame:
-            done = F.col("batch_id") >= batch_id
-            new = _summarize(batch).join(stored.where(done), STATION, "left_anti")
-            combined = _combine(stored.where(~done).unionByName(new, allowMissingColumns=True), batch_id)
-            return stored.where(done).unionByName(combined)
-
-        table.update(batch, add_to)
+        stored, done = materialize(table.read(near=batch)), F.col("batch_id") >= batch_id
+        new = _summarize(batch).join(stored.where(done), STATION, "left_anti")
+        table.replace(_combine(stored.where(~done).unionByName(new, allowMissingColumns=True), batch_id))
 
     return StreamingJob(stations.distinct_readings(readings), add_batch, table, folder)

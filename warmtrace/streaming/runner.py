@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from warmtrace.operators.columns import nans_to_nulls
 from warmtrace.scratch import scratch_folder
 from warmtrace.session import default_settings
-from warmtrace.sources.bucketed import BucketedTable
+from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.schemas import INPUT_TABLES
 
 # A backlog is worked off in batches of this many files, which bounds what any one task or retry must handle.
@@ -45,7 +45,7 @@ class StreamingJob:
 
     changes: DataFrame
     apply: Callable[[DataFrame, int], None]
-    table: BucketedTable
+    table: KeyedTable
     folder: str
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
@@ -70,6 +70,6 @@ class StreamingJob:
 
 
 def keep_current(aggregates: DataFrame, key: list[str], folder: str) -> StreamingJob:
-    """Mirror a streaming aggregation in a table partitioned by ``key[0]``, replacing the rows that have changed."""
-    table = BucketedTable.like(aggregates, f"{folder}/table", key[:1])
-    return StreamingJob(aggregates, lambda batch, _: table.replace(batch, key), table, folder)
+    """Mirror a streaming aggregation in a stored table, replacing the rows that have changed."""
+    table = KeyedTable.like(aggregates, f"{folder}/table", key)
+    return StreamingJob(aggregates, lambda batch, _: table.replace(batch), table, folder)
