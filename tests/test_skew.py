@@ -18,18 +18,26 @@ def rows(spark):
 def test_only_the_large_group_is_singled_out(rows, keys):
     large = skew.find_large_groups(rows, keys)
     assert (large.count, large.n_rows) == (1, 1000)
-    assert rows_of(rows.where(large.member).select("key").distinct()) == [(0,)]
+    assert rows_of(large.split(rows)[1].select("key").distinct()) == [(0,)]
 
 
 def test_an_even_table_has_no_large_groups(rows):
     assert skew.find_large_groups(rows.where("key > 0"), ["key"]) is None
 
 
-def test_beyond_the_limit_the_largest_groups_are_singled_out_and_no_row_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", 1)
-    rows = spark.range(1000).selectExpr("id", "id < 300 as key")
-    sized = skew.by_group_size(rows, ["key"], lambda part, short: part.withColumn("short", F.lit(short)))
-    assert rows_of(sized.groupBy("key", "short").count()) == [(False, False, 700), (True, True, 300)]
+def test_all_large_groups_are_singled_out_even_if_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
+    rows = spark.range(30_100).selectExpr("id", "id div 300 as key")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sized = skew.by_group_size(rows, ["key"], lambda part, short: part.withColumn("short", F.lit(short)))
+        assert "Broadcast" not in plan_of(sized)
+        assert rows_of(sized.groupBy("short").count()) == [(False, 30_000), (True, 100)]
+
+
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(rows.join(skew.broadcast_if_small(spark.range(10)), "id"))
 
 
 @pytest.mark.parametrize("null_key", [0, 5], ids=["large null group", "small null group"])

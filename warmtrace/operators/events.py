@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.functions.calendar import FIRST_MONTH, LAST_MONTH, month_index
+from warmtrace.operators.skew import broadcast_if_small
+from warmtrace.scratch import materialize
 
 
 def during_any(time: Column | str, starts: Sequence[date], n_months: int) -> Column:
@@ -32,10 +34,14 @@ def _event_months(events: DataFrame, with_run_up: bool = False) -> DataFrame:
     return unrolled.withColumn("_age", F.col("_month") - start)
 
 
+def with_event_summary(rows: DataFrame, events: DataFrame, time: str, name: str, summary: Column) -> DataFrame:
+    """Add an aggregate over the events that are active in each row's month, which is null if none is."""
+    monthly = _event_months(events).groupBy("_month").agg(summary.alias(name))
+    return rows.join(F.broadcast(monthly), month_index(time) == F.col("_month"), "left").drop("_month")
+
+
 def _with_monthly_total(rows: DataFrame, events: DataFrame, time: str, name: str, effect: Column) -> DataFrame:
-    totals = _event_months(events).groupBy("_month").agg(F.sum(effect).alias(name))
-    joined = rows.join(F.broadcast(totals), month_index(time) == F.col("_month"), "left")
-    return joined.withColumn(name, F.coalesce(name, F.lit(0))).drop("_month")
+    return with_event_summary(rows, events, time, name, F.sum(effect)).withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def count_active_events(rows: DataFrame, events: DataFrame, time: str, name: str = "n_active") -> DataFrame:
@@ -56,8 +62,9 @@ def event_response(rows: DataFrame, events: DataFrame, by: Sequence[str], time:
     A group and event appear only if the group has rows in both periods.
     """
     before, during = F.when(F.col("_age") < 0, F.col(value)), F.when(F.col("_age") >= 0, F.col(value))
+    months = broadcast_if_small(materialize(_event_months(events, with_run_up=True)))
     return (
-        rows.join(_event_months(events, with_run_up=True), month_index(time) == F.col("_month"))
+        rows.join(months, month_index(time) == F.col("_month"))
         .groupBy(*by, "event_name")
         .agg(
             F.count(before).alias("n_before"),

@@ -7,6 +7,7 @@ sorted values with the segmented window, and only the few values at the wanted r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
@@ -17,12 +18,16 @@ from warmtrace.functions.binning import BINS, bin_number, choose_edges, edge_pro
 from warmtrace.functions.numeric import denoise, double_array
 from warmtrace.operators.columns import named, once, other_columns, stack
 from warmtrace.operators.segments import Fold, Series, with_folds
-from warmtrace.operators.skew import by_group_size, join_broadcast
+from warmtrace.operators.skew import broadcast_if_small, by_group_size, join_lookup
 from warmtrace.scratch import materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 WHISKER_REACH = 1.5
 
+# In 99 of 100 cases, a KLL sketch of size k is off by less than 3 / k. This factor leaves a wide margin beyond that.
+_SKETCH_FACTOR = 10
+_SKETCH_SHARES = 256
+
 
 def _interpolated(probabilities: Sequence[Fraction], value_at: Callable[[Column], Column]) -> Column:
     """Quantile p of ``n`` sorted values lies at rank p * (n - 1), on the line between the two values around it."""
@@ -88,7 +93,7 @@ def with_group_quantiles(
     def attach(part: DataFrame, fits_in_task: bool) -> DataFrame:
         if not fits_in_task:
             per_group = exact_quantiles(part, by, value, probabilities).select(*by, *named(derived))
-            return join_broadcast(part, per_group, by)
+            return join_lookup(part, broadcast_if_small(materialize(per_group)), by)
         members = F.collect_list(other_columns(part, by)).alias("_members")
         groups = _quantiles_in_task(part, by, value, probabilities, members).withColumns(dict(derived))
         return groups.select(*by, F.inline("_members"), *derived)
@@ -100,23 +105,24 @@ def with_group_quantiles(
 def approx_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[Fraction], rank_error: float
 ) -> DataFrame:
-    """Like ``exact_quantiles``, from one small sketch per group.
+    """Like ``exact_quantiles``, from small sketches.
 
-    An estimate's rank is off by at most ``rank_error`` times ``n``. Probabilities 0 and 1 are exact.
+    An estimate's rank is off by at most ``rank_error`` times ``n``. Probabilities 0 and 1 are exact. A group's
+    sketches are merged in two steps, so that no single task receives one from every other.
     """
-    # Asking for half the error leaves room for what merging the sketches of many tasks adds.
-    estimates = F.percentile_approx(value, double_array(probabilities), round(2 / rank_error))
+    size = math.ceil(_SKETCH_FACTOR / rank_error)
+    sketch, merged = F.kll_sketch_agg_double(F.col(value).cast("double"), size), F.kll_merge_agg_double("_sketch", size)
+    shares = rows.where(F.col(value).isNotNull()).withColumn("_share", F.spark_partition_id() % _SKETCH_SHARES)
+    partial = {"n": F.count("*"), "_min": F.min(value), "_max": F.max(value), "_sketch": sketch}
+    total = {"n": F.sum("n"), "_min": F.min("_min"), "_max": F.max("_max"), "_sketch": merged}
+    groups = shares.groupBy(*by, "_share").agg(*named(partial)).groupBy(*by).agg(*named(total))
 
     def quantile(p: Column, estimate: Column) -> Column:
         return F.when(p == 0, F.col("_min")).when(p == 1, F.col("_max")).otherwise(estimate)
 
-    quantiles = F.zip_with(double_array(probabilities), "_estimates", quantile)
-    return (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(*named({"n": F.count("*"), "_min": F.min(value), "_max": F.max(value), "_estimates": estimates}))
-        .select(*by, "n", quantiles.alias("quantiles"))
-    )
+    estimates = F.kll_sketch_get_quantile_double("_sketch", double_array(probabilities))
+    quantiles = F.zip_with(double_array(probabilities), estimates, quantile)
+    return groups.select(*by, "n", once(quantiles).alias("quantiles"))
 
 
 def quantile_edges(rows: DataFrame, by: Sequence[str], value: str, bins: int = BINS, short: bool = False) -> DataFrame:

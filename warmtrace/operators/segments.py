@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from warmtrace.operators.columns import named, once
-from warmtrace.operators.skew import find_large_groups, group_rows, join_broadcast
+from warmtrace.operators.skew import IS_LARGE, broadcast_if_few, find_large_groups, group_rows, join_lookup
 from warmtrace.session import shuffle_partitions
 
-# However large a table is, it gets about this many cuts at most. That bounds all that is broadcast here.
+# However large a table is, it gets about this many cuts at most.
 SEGMENTS_PER_PARTITION = 4
 MAX_SEGMENTS = 20_000
 
@@ -96,10 +96,10 @@ class Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """How many cuts there are, and which rows belong to a series that may have some."""
+    """How many cuts there are, and how many series may have some."""
 
     count: int
-    is_long: Column
+    n_long: int
 
 
 def _with_zone(rows: DataFrame, position: Column, marks: Sequence[str]) -> DataFrame:
@@ -150,7 +150,7 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
     before, after = F.lag(position, reach).over(along), F.lead(position, reach).over(along)
     starts_segment = (F.row_number().over(along) % stride == 0) & after.isNotNull()
     sample = (
-        rows.where(long.member)
+        long.split(rows)[1]
         .select(*series.position)
         .sample(fraction=min(1.0, stride / segment_rows), seed=0)
         .groupBy(*series.position)
@@ -165,7 +165,7 @@ def _cut(rows: DataFrame, series: Series, reach: int) -> tuple[DataFrame, _Cuts
         rows = rows.dropDuplicates(series.position)
     if not marks:
         return rows, None
-    return _with_zone(rows, F.when(long.member, position), marks), _Cuts(len(marks) // 3, long.member)
+    return _with_zone(long.mark(rows), F.when(F.col(IS_LARGE), position), marks), _Cuts(len(marks) // 3, long.count)
 
 
 def _drop_copies(rows: DataFrame, series: Series, window: WindowSpec) -> DataFrame:
@@ -196,7 +196,7 @@ def with_neighbours(
     )
     spread = _by_segment(rows.withColumn("_segment", F.explode(segments)), series, cuts)
     computed = _drop_copies(spread, series, window).withColumns(dict(columns(window)))
-    return computed.where(F.col("_segment") == home).drop("_zone", "_segment")
+    return computed.where(F.col("_segment") == home).drop("_zone", "_segment", IS_LARGE)
 
 
 def with_folds(rows: DataFrame, series: Series, *steps: Mapping[str, Fold]) -> DataFrame:
@@ -220,15 +220,17 @@ def with_folds(rows: DataFrame, series: Series, *steps: Mapping[str, Fold]) -> D
         if has_copies:
             rows, has_copies = _drop_copies(rows, series, window), False
         if cuts is not None:
-            rows = totalled = _carry_in(rows, totalled.where(cuts.is_long), series, folds)
-    return rows.drop("_segment")
+            rows = totalled = _carry_in(rows, totalled.where(IS_LARGE), series, folds, cuts.count + cuts.n_long)
+    return rows.drop("_segment", IS_LARGE)
 
 
-def _carry_in(folded: DataFrame, long_rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
-    """Complete the folds of each segment with what the other segments add, which is one broadcast row for each."""
+def _carry_in(
+    folded: DataFrame, long_rows: DataFrame, series: Series, folds: Mapping[str, Fold], n_segments: int
+) -> DataFrame:
+    """Complete the folds of each segment with what the other segments add, which is one row for each."""
     segment, across = [*series.keys, "_segment"], Window.partitionBy(*series.keys).orderBy("_segment")
     totals = {f"_total_{name}": fold.of_group(series.order) for name, fold in folds.items()}
     carried = {name: fold.over(F.col(f"_total_{name}"), across, -1) for name, fold in folds.items()}
     carry = long_rows.groupBy(*segment).agg(*named(totals)).select(*segment, F.struct(*named(carried)).alias("_carry"))
     completed = {name: fold.combine(F.col("_carry")[name], F.col(name)) for name, fold in folds.items()}
-    return join_broadcast(folded, carry, segment).withColumns(completed).drop("_carry")
+    return join_lookup(folded, broadcast_if_few(carry, n_segments), segment).withColumns(completed).drop("_carry")

@@ -15,28 +15,46 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warmtrace.scratch import materialize
+
 # A group with more rows than this is large. A session can override it with the setting.
 GROUP_ROWS = 50_000
 GROUP_ROWS_SETTING = "spark.warmtrace.groupRows"
 
-# Only this many groups are singled out, which bounds what is collected and broadcast on their account. Any other
-# group is no larger than they are, and so holds at most 1/50,000 of the table.
-MAX_LARGE_GROUPS = 50_000
-
-# A table of keys or of a few numbers per key is broadcast up to this many rows.
+# A table is broadcast up to this many rows and, as it is stored, this many bytes.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 << 20
+
+IS_LARGE = "_is_large"
 
 _SAMPLES_PER_GROUP = 256
 
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """``count`` groups with about ``n_rows`` rows between them. ``member`` is true on those rows, else false."""
+    """``count`` groups with about ``n_rows`` rows between them. ``hashes`` stores a hash of each one's keys."""
 
-    member: Column
+    keys: Sequence[str]
+    hashes: DataFrame
     count: int
     n_rows: int
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``IS_LARGE``, which is true on the rows of these groups and false on all others."""
+        if not self.keys:
+            return rows.withColumn(IS_LARGE, F.lit(True))
+        joined = rows.join(broadcast_if_few(self.hashes, self.count), _identity(self.keys) == F.col("_large"), "left")
+        return joined.withColumn(IS_LARGE, F.col("_large").isNotNull()).drop("_large")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other groups, and the rows of these."""
+        marked = self.mark(rows)
+        return marked.where(~F.col(IS_LARGE)).drop(IS_LARGE), marked.where(IS_LARGE).drop(IS_LARGE)
+
+
+def _identity(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, F.lit(0))
+
 
 def group_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is spread over several tasks."""
@@ -47,15 +65,13 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     """Find the large groups, if there are any. This reads ``keys``, so ``rows`` should be cheap to compute."""
     limit = group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_GROUP / limit)
-    # A single key is matched by value, so that the filter reaches the scan.
-    identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys, F.lit(0))
-    hits = rows.select(identity.alias("key")).sample(fraction=fraction, seed=0).groupBy("key").count()
-    largest = hits.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS)
-    found = dict(largest.collect())
-    if not found:
+    hits = rows.select(_identity(keys).alias("_large")).sample(fraction=fraction, seed=0).groupBy("_large").count()
+    found = hits.where(F.col("count") > limit * fraction)
+    if found.isEmpty():
         return None
-    member = identity.isNull() | identity.isin([key for key in found if key is not None])
-    return LargeGroups(member, len(found), round(sum(found.values()) / fraction))
+    found = materialize(found)
+    count, n_hits = found.agg(F.count("*"), F.sum("count")).first()
+    return LargeGroups(keys, found.select("_large"), count, round(n_hits / fraction)) if count else None
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -64,9 +80,9 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataF
     The small groups come partitioned by ``keys``, so no aggregation or window within them shuffles again.
     """
     large = find_large_groups(rows, keys)
-    small = rows if large is None else rows.where(~large.member)
+    small, rest = (rows, None) if large is None else large.split(rows)
     result = compute(small.repartition(*keys) if keys else small, True)
-    return result if large is None else result.unionByName(compute(rows.where(large.member), False))
+    return result if large is None else result.unionByName(compute(rest, False))
 
 
 def distinct_within(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
@@ -77,12 +93,22 @@ def distinct_within(rows: DataFrame, keys: Sequence[str], identity: Sequence[str
     return by_group_size(rows, keys, lambda part, _: part.dropDuplicates([*keys, *identity]))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a table's size, which for a stored table comes from its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcasting if a known bound on its rows is small enough."""
+    return F.broadcast(narrow) if most_rows <= BROADCAST_ROWS else narrow
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a narrow table that is cheap to read, and mark it for broadcasting if it is small enough.
+    """Measure a table that is cheap to read, and mark it for broadcasting if it is small enough.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the partitions of large groups.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return broadcast_if_few(stored, stored.count()) if stored_bytes(stored) <= BROADCAST_BYTES else stored
 
 
 def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,12 +116,12 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -
     large = find_large_groups(rows, keys)
     if large is None:
         return rows.join(per_group, list(keys))
-    in_place = rows.where(large.member).join(F.broadcast(per_group.where(large.member)), list(keys))
-    return rows.where(~large.member).join(per_group, list(keys)).unionByName(in_place)
+    (small, rest), (_, of_rest) = large.split(rows), large.split(per_group)
+    in_place = rest.join(broadcast_if_small(materialize(of_rest)), list(keys))
+    return small.join(per_group, list(keys)).unionByName(in_place)
 
 
-def join_broadcast(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size the caller has bounded. A null key matches a null key, as it does in a window."""
+def join_lookup(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row for each group. A null key matches a null key, as it does in a window."""
     key = F.struct(*keys, F.lit(0).alias("_any"))
-    lookup = per_group.withColumn("_group", key).drop(*keys)
-    return rows.join(F.broadcast(lookup), key == F.col("_group"), "left").drop("_group")
+    return rows.join(per_group.withColumn("_group", key).drop(*keys), key == F.col("_group"), "left").drop("_group")

@@ -14,7 +14,7 @@ from warmtrace.operators.columns import named, stack
 from warmtrace.operators.quantiles import quantile_edges
 from warmtrace.operators.ranking import first_rows
 from warmtrace.operators.segments import Series
-from warmtrace.operators.skew import by_group_size, distinct_within
+from warmtrace.operators.skew import broadcast_if_small, by_group_size, distinct_within
 from warmtrace.plans.features import co2_x_solar, enso_proxy
 
 READINGS = Series([STATION], ["measured_at", "reading_id"], copies=True)
@@ -91,6 +91,6 @@ def monthly_features(readings: DataFrame, solar: DataFrame) -> DataFrame:
         .transform(windows.difference, months, {"co2_growth": "co2_ppm"})
         .transform(windows.rolling_mean, months, {"co2_ppm_ma12": "co2_ppm"}, 12)
     )
-    return enrich(gapless.withColumns(calendar_parts(DATE)), solar).select(
+    return enrich(gapless.withColumns(calendar_parts(DATE)), broadcast_if_small(solar)).select(
         STATION, DATE, *measured, "solar_w_m2", "co2_growth", "co2_ppm_ma12", co2_x_solar().alias("co2_x_solar")
     )

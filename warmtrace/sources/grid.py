@@ -10,6 +10,7 @@ from warmtrace.functions.calendar import month_start
 from warmtrace.functions.numeric import parse_integer
 from warmtrace.operators.columns import once
 from warmtrace.operators.ranking import last_rows
+from warmtrace.operators.skew import join_per_group
 from warmtrace.sources.landed import FETCH_ORDER, tokenized_lines
 
 # The grid format: cells are whole hundredths of a degree, and 999 or more either way marks a missing one.
@@ -47,9 +48,14 @@ def _preference() -> list[Column | str]:
     return [-F.col("mirror").cast("long"), *FETCH_ORDER]
 
 
+def preferred(fetches: DataFrame) -> DataFrame:
+    """Of rows that describe successful fetches, keep the best for each study and region."""
+    return last_rows(fetches, [STUDY, REGION], _preference())
+
+
 def best_files(files: DataFrame) -> DataFrame:
     """Keep, for each study and region, the newest successful fetch from its first working location."""
-    return last_rows(files.where(F.col("body").isNotNull()), [STUDY, REGION], _preference())
+    return preferred(files.where(F.col("body").isNotNull()))
 
 
 def file_choices(files: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def file_choices(files: DataFrame) -> DataFrame:
     is_skipped = F.col("file_id").isNull() & F.col("mirror").isNull() & (F.col("n_failed") > 0)
     studies = regions.groupBy(STUDY).agg(F.bool_and(is_skipped).alias("study_failed"))
     status = F.when(is_skipped, "skipped").when(F.col("mirror") == 0, "primary").otherwise("fallback")
-    return regions.join(studies, STUDY).select(
+    return join_per_group(regions, studies, [STUDY]).select(
         STUDY, REGION, "file_id", "mirror", status.alias("status"), "n_failed", "study_failed"
     )
 
