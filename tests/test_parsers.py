@@ -131,6 +131,18 @@ def test_a_folder_of_texts_reads_like_the_table(spark, odd_dir, tmp_path, name,
     assert_same_rows(query(spark, str(tmp_path)), query(spark, odd_dir))
 
 
+def test_an_empty_file_counts_as_a_fetch_that_worked(spark, tmp_path):
+    region = "A/B = 50%"
+    for mirror, body in enumerate(["", GRID_TEXT]):
+        folder = tmp_path / "grid_files" / "study_id=1" / f"region={quote(region, ' ')}" / f"mirror={mirror}"
+        folder.mkdir(parents=True)
+        (folder / "table.txt").write_text(body)
+    files = landed.read_landed(spark, str(tmp_path), "grid_files")
+    assert rows_of(files, "mirror", "body") == [(0, ""), (1, GRID_TEXT)]
+    assert rows_of(grid.file_choices(files), "study_id", "status") == [(1, "primary")]
+    assert grid.regional_temperatures(files).isEmpty()
+
+
 def test_each_source_is_read_from_its_first_existing_location(spark, tmp_path):
     (tmp_path / "old.txt").write_text(GRID_TEXT)
     old, gone = str(tmp_path / "old.txt"), str(tmp_path / "gone.txt")

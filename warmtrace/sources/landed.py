@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmtrace.functions import text
-from warmtrace.operators.columns import ensure_columns, once, union_tagged
+from warmtrace.operators.columns import ensure_columns, once, small_table, union_tagged
 from warmtrace.operators.ranking import last_rows
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.schemas import INPUT_TABLES
@@ -25,24 +26,47 @@ log = logging.getLogger(__name__)
 FETCH_ORDER = ("fetched_at", "file_id")
 
 
+def _location(path: Column | str) -> Column:
+    """Spark spells the same local path with one slash or with three."""
+    return F.regexp_replace(path, "^file:/+", "file:/").alias("_path")
+
+
+def _empty_files(spark: SparkSession, folder: str, labels: StructType) -> DataFrame:
+    """The files of zero bytes, which Spark lists but does not scan, with the labels in their paths."""
+    files = spark.read.format("binaryFile").load(folder)
+    listed = small_table(spark, [(path,) for path in files.inputFiles()], "path string").select(_location("path"))
+    rows = []
+    for (path,) in listed.subtract(files.select(_location("_metadata.file_path"))).toLocalIterator():
+        values = dict(step.split("=", 1) for step in unquote(path).split("/")[:-1] if "=" in step)
+        modified = SharedPath(spark, unquote(path)).modified_at()
+        rows.append((*(unquote(values[name]) for name in labels.names), path, modified))
+    schema = ", ".join([*(f"{name} string" for name in labels.names), "_path string, _modified long"])
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in labels}
+    empty = small_table(spark, rows, schema)
+    return empty.withColumns(typed | {"value": F.lit(""), "_modified": F.timestamp_millis("_modified")})
+
+
 def read_landed_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a folder of text files as a table of landed files with the given schema.
 
     Subfolders name the labels, as in ``study_id=7/gas=co2/monthly.txt``. Unless they say otherwise, ``file_id``
-    is a hash of the path, ``fetched_at`` the time of modification and ``mirror`` 0. Spark passes over files of
-    zero bytes.
+    is a hash of the path, ``fetched_at`` the time of modification and ``mirror`` 0. A file of zero bytes is a
+    successful fetch with an empty body.
     """
     if not SharedPath(spark, folder).exists():
         raise MissingTableError(f"no files have landed in {folder}")
-    labels = spark.read.text(folder).columns
-    typed = StructType([field for field in schema if field.name in labels]).add("value", "string")
+    in_paths = spark.read.text(folder).columns
+    labels = StructType([field for field in schema if field.name in in_paths])
+    texts = spark.read.schema(StructType(list(labels)).add("value", "string")).text(folder, wholetext=True)
+    modified = F.col("_metadata.file_modification_time").alias("_modified")
+    files = texts.select("*", _location("_metadata.file_path"), modified)
     defaults = {
         "body": F.col("value"),
-        "file_id": F.xxhash64("_metadata.file_path"),
-        "fetched_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        "file_id": F.xxhash64("_path"),
+        "fetched_at": F.col("_modified").cast("timestamp_ntz"),
         "mirror": F.lit(0),
     }
-    return ensure_columns(spark.read.schema(typed).text(folder, wholetext=True), defaults).select(*schema.names)
+    return ensure_columns(files.unionByName(_empty_files(spark, folder, labels)), defaults).select(*schema.names)
 
 
 def read_with_fallback(

@@ -14,11 +14,12 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from warmtrace.concurrency import run_together
-from warmtrace.operators.columns import named, nans_to_nulls
-from warmtrace.sources.schemas import INPUT_TABLES, declared_type
+from warmtrace.functions.numeric import parse_decimal
+from warmtrace.operators.columns import column, named, nans_to_nulls
+from warmtrace.sources.schemas import INPUT_TABLES, SCORE_COLUMNS, declared_type
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,9 @@ CSV_OPTIONS = {
 }
 STRICT_CSV_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
 
+# What other tools write, in any case, for a missing value.
+MISSING_WORDS = ("", "na", "n/a", "nan", "null")
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs has not been stored."""
@@ -74,18 +78,44 @@ def read_table(
     return rows.withColumns({name: F.to_date(name) for name in dates})
 
 
+def _present(name: str) -> Column:
+    """A CSV field without its padding, or null if it only says that the value is missing."""
+    text = F.trim(column(name))
+    return F.when((F.length(text) > max(map(len, MISSING_WORDS))) | ~F.lower(text).isin(*MISSING_WORDS), text)
+
+
+def _with_types(texts: DataFrame) -> DataFrame:
+    """Convert the columns of a CSV table. Finding out which unknown ones are numeric takes one scan."""
+    types = {name: declared_type(name) for name in texts.columns}
+    if unknown := [name for name, kind in types.items() if kind is None]:
+        words = (F.count_if(_present(name).isNotNull() & parse_decimal(_present(name)).isNull()) for name in unknown)
+        types |= {name: StringType() if n else DoubleType() for name, n in zip(unknown, texts.agg(*words).first())}
+
+    def convert(name: str) -> Column:
+        if types[name] == StringType():
+            return column(name)
+        if name in SCORE_COLUMNS:
+            return parse_decimal(_present(name))
+        unreadable = F.raise_error(F.concat(F.lit(f"the column {name} cannot hold "), column(name)))
+        return F.coalesce(column(name).try_cast(types[name]), F.when(_present(name).isNotNull(), unreadable))
+
+    return texts.select(*(convert(name).alias(name) for name in types))
+
+
 def read_declared(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Read a table that may have optional columns, giving each the type that is declared for its name.
 
-    Names are read in lower case. Columns that the library does not know keep their stored type, which in CSV is
-    text.
+    Names are read in lower case, and columns that the library does not know keep their stored type. In CSV, such a
+    column is numeric if all its present values are numbers. Outside text columns, ``MISSING_WORDS`` read as null. So
+    does an unreadable importance score, whereas an unreadable key or measure is an error.
     """
     stored = {field.name.lower(): field.dataType for field in _scan(spark, path).schema}
     lacking = sorted(set(required) - set(stored))
     if lacking:
         raise SchemaMismatchError(f"{path} lacks the columns {lacking}")
-    schema = StructType([StructField(name, declared_type(name) or kind) for name, kind in stored.items()])
-    return nans_to_nulls(_scan(spark, path, schema))
+    types = stored if is_csv(path) else {name: declared_type(name) or kind for name, kind in stored.items()}
+    rows = _scan(spark, path, StructType([StructField(name, kind) for name, kind in types.items()]))
+    return nans_to_nulls(_with_types(rows) if is_csv(path) else rows)
 
 
 def input_path(data_dir: str, name: str) -> str:
