@@ -26,10 +26,24 @@ def spark():
     return session
 
 
+def shared_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the shared data folders")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest of the shared data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return shared_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def flawed_dir() -> str:
+    """The shared data folder whose tables have nulls, repeated rows and repeated keys, if there is one."""
+    if not os.path.isdir(shared_data("odd")):
+        pytest.skip("the shared data has no folder of odd tables")
+    return shared_data("odd")
 
 
 @pytest.fixture(scope="session")

@@ -101,6 +101,39 @@ def test_the_backtest_learns_from_earlier_months_only(spark, odd_dir, rows):
         assert (result.r2, result.rmse) == approx(BruteForceFit(train, 1.0).accuracy(test), abs=1e-9)
 
 
+def test_ablation_refits_without_each_category_and_with_it_alone(spark, odd_dir, rows):
+    found = fits.category_ablation(spark, odd_dir).collect()
+    assert len(found) == 4 * 5
+    for result in found:
+        own = rows[rows["study_id"] == result.study_id]
+        dates = sorted(set(own["date"]))
+        is_test = own["date"] >= dates[-math.ceil(3 * len(dates) / 10)]
+        alone = [name for name in FEATURES if FEATURE_CATALOG[name] == result.category]
+        choices = FEATURES, [name for name in FEATURES if name not in alone], alone
+        errors = [BruteForceFit(own[~is_test], 1.0, used).accuracy(own[is_test])[1] for used in choices]
+        baseline = math.sqrt(((own[is_test][TARGET] - own[~is_test][TARGET].mean()) ** 2).mean())
+        sizes = len(alone), (~is_test).sum(), is_test.sum()
+        assert result[2:] == approx((*sizes, *errors, baseline, errors[1] - errors[0]), abs=1e-9)
+
+
+def test_the_penalty_with_the_least_error_over_all_folds_is_stored(spark, odd_features, rows, tmp_path):
+    found = linear_models.tune_ridge(odd_features, FEATURES, str(tmp_path / "model")).collect()
+    assert len(found) == 7 * 5
+    for result in found:
+        is_test = rows["year"] % 5 == result.fold
+        rmse = BruteForceFit(rows[~is_test], 10.0**result.alpha_exp).accuracy(rows[is_test])[1]
+        squares = sum(row.n_test * row.rmse**2 for row in found if row.alpha_exp == result.alpha_exp)
+        assert result[2:6] == approx(((~is_test).sum(), is_test.sum(), rmse, math.sqrt(squares / len(rows))), abs=1e-9)
+    best = min(found, key=lambda row: (round(row.cv_rmse, 6), -row.alpha_exp)).alpha_exp
+    assert {row.alpha_exp for row in found if row.chosen} == {best}
+    stored = linear_models.load_model(spark, str(tmp_path / "model"))
+    assert (stored.penalty, stored.terms()) == (10.0**best, approx(BruteForceFit(rows, 10.0**best).terms, abs=1e-8))
+
+
+def test_a_single_fold_allows_no_tuning(odd_features, tmp_path):
+    assert linear_models.tune_ridge(odd_features.where("year % 5 = 0"), FEATURES, str(tmp_path / "model")).isEmpty()
+
+
 def test_attributed_warming_adds_up_to_the_observed_trend(spark, odd_dir, rows):
     features = [name for name in FEATURES if name not in CALENDAR_FEATURES]
     is_gas = [FEATURE_CATALOG[name] == "GHG" for name in features]

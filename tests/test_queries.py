@@ -105,6 +105,11 @@ def test_on_the_shared_tables(spark, data_dir, query):
     assert_matches_its_sql(spark, query, data_dir)
 
 
+@each(STATEMENTS)
+def test_on_the_shared_tables_with_flaws(spark, flawed_dir, query):
+    assert_matches_its_sql(spark, query, flawed_dir)
+
+
 @each(OTHERS)
 def test_on_odd_rows(spark, odd_dir, query):
     assert_matches_its_sql(spark, query, odd_dir)

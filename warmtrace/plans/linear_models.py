@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,11 @@ from warmtrace.operators.splits import SPLIT, TEST, TRAIN, latest_periods_split
 from warmtrace.plans.features import row_key
 from warmtrace.sources.storage import read_table, write_table
 
-MODEL_SCHEMA = "term_no int, term string, coefficient double, mean double, factor double"
+MODEL_SCHEMA = "term_no int, term string, coefficient double, mean double, factor double, penalty double"
+
+# Cross-validation tries these powers of ten as penalties, on folds of every fifth year.
+PENALTY_EXPONENTS = range(-2, 5)
+FOLDS = 5
 
 
 def _summary(rows: DataFrame, features: Sequence[str]) -> Moments | None:
@@ -136,21 +142,83 @@ def chronological_backtest(rows: DataFrame, features: Sequence[str]) -> DataFram
     return tested.select(STUDY, "n_train", "n_test", "test_start", "r2", "rmse")
 
 
+def category_ablation(rows: DataFrame, catalog: Mapping[str, str]) -> DataFrame:
+    """Repeat ``chronological_backtest`` without each category's features, and with them alone.
+
+    Collinear features can stand in for each other, which hides them from coefficients. ``rmse_rise`` shows what a
+    category adds that no other can, and ``rmse_alone`` what it explains by itself, beside predicting the mean.
+    """
+    features, categories = list(catalog), np.array(list(catalog.values()))
+
+    def solve(parts: dict[tuple, Moments]) -> list[dict]:
+        if len(parts) < 2:
+            return []
+        train, test = parts[(TRAIN,)], parts[(TEST,)]
+        scaling = Scaling.fit(features, train)
+
+        def rmse(used: np.ndarray | bool) -> float:
+            return fit_ridge(train, scaling.only(used)).accuracy(test)["rmse"]
+
+        def ablate(own: np.ndarray) -> dict:
+            return {"n_features": own.sum(), "rmse_without": rmse(~own), "rmse_alone": rmse(own)}
+
+        study = {"n_train": train.n, "n_test": test.n, "rmse_full": rmse(True), "rmse_baseline": rmse(False)}
+        return [{"category": name, **study, **ablate(categories == name)} for name in set(categories.tolist())]
+
+    errors = ", ".join(f"rmse_{name} double" for name in ("full", "without", "alone", "baseline"))
+    schema = f"category string, n_features bigint, n_train bigint, n_test bigint, {errors}"
+    labelled = latest_periods_split(rows, [STUDY], DATE)
+    tested = apply_to_moments(labelled, [*features, TARGET], [STUDY], solve, schema, parts=[SPLIT])
+    return tested.withColumn("rmse_rise", F.col("rmse_without") - F.col("rmse_full"))
+
+
+def tune_ridge(rows: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
+    """Choose the penalty by cross-validation over whole years, store the refitted model, and return all errors.
+
+    One scan summarises each fold, and every fit is made from sums of those. Of equally good penalties the largest is
+    ``chosen``. Rows that all lie in one fold allow no choice: the result is then empty and nothing is stored.
+    """
+    summaries = collect_moments(rows.withColumn("_fold", F.pmod("year", FOLDS)), [*features, TARGET], by=["_fold"])
+    folds = {fold: summary for (fold,), summary in sorted(summaries.items())}
+
+    def fit(train: Moments, exponent: int) -> LinearModel:
+        return fit_ridge(train, Scaling.fit(features, train), 10.0**exponent)
+
+    results = []
+    if len(folds) > 1:
+        rest = {fold: reduce(add, (folds[other] for other in folds if other != fold)) for fold in folds}
+        errors = {
+            exponent: [fit(rest[fold], exponent).accuracy(test)["rmse"] for fold, test in folds.items()]
+            for exponent in PENALTY_EXPONENTS
+        }
+        sizes = [test.n for test in folds.values()]
+        pooled = {exponent: np.average(np.square(own), weights=sizes) ** 0.5 for exponent, own in errors.items()}
+        best = min(pooled, key=lambda exponent: (round(pooled[exponent], 6), -exponent))
+        save_model(rows.sparkSession, fit(reduce(add, folds.values()), best), model_path)
+        results = [
+            (exponent, fold, rest[fold].n, folds[fold].n, rmse, pooled[exponent], exponent == best)
+            for exponent, own in errors.items()
+            for fold, rmse in zip(folds, own)
+        ]
+    schema = "alpha_exp int, fold int, n_train bigint, n_test bigint, rmse double, cv_rmse double, chosen boolean"
+    return small_table(rows.sparkSession, results, schema)
+
+
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Store a linear model and its scaling as a table with one row per term."""
+    """Store a linear model, its scaling and its penalty as a table with one row per term."""
     scaling = model.scaling
     terms = [(INTERCEPT, model.intercept, None, None)]
     terms += zip(scaling.features, model.coefficients, scaling.center, scaling.factor)
-    numbered = [(number, *term) for number, term in enumerate(terms)]
+    numbered = [(number, *term, model.penalty) for number, term in enumerate(terms)]
     write_table(small_table(spark, numbered, MODEL_SCHEMA), path)
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
     """Read a model that ``save_model`` stored."""
     intercept, *terms = sorted(read_table(spark, path, StructType.fromDDL(MODEL_SCHEMA)).collect())
-    _, features, coefficients, mean, factor = zip(*terms)
+    _, features, coefficients, mean, factor, _ = zip(*terms)
     scaling = Scaling(features, np.array(mean), np.array(factor))
-    return LinearModel(scaling, np.array(coefficients), intercept.coefficient)
+    return LinearModel(scaling, np.array(coefficients), intercept.coefficient, intercept.penalty)
 
 
 def score_with_stored_model(rows: DataFrame, path: str) -> DataFrame:

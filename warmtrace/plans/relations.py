@@ -25,7 +25,7 @@ from warmtrace.operators.alignment import select_series
 from warmtrace.operators.columns import doubles_of, filter_slice, find_columns, named
 from warmtrace.operators.ranking import top_k_signed
 from warmtrace.operators.segments import Series
-from warmtrace.operators.skew import distinct_within, join_per_group
+from warmtrace.operators.skew import broadcast_if_small, distinct_within, join_per_group
 from warmtrace.operators.windows import rolling_mean
 from warmtrace.plans.scores import TOP_DRIVERS
 from warmtrace.scratch import materialize
@@ -59,17 +59,28 @@ def warming_trends(panel: DataFrame) -> DataFrame:
     return distinct_within(panel, [STUDY, REGION], [DATE]).groupBy(STUDY, REGION).agg(*named(trend))
 
 
-def top_driver_fits(features: DataFrame, scores: DataFrame, k: int = TOP_DRIVERS) -> DataFrame:
-    """Fit a straight line of temperature on each study's ``k`` most important features, over all its regions.
+def correlations_and_scores(features: DataFrame, scores: DataFrame) -> DataFrame:
+    """Set each study's correlation of temperature with every numeric column beside that column's permutation score."""
+    fits = associations.line_fits(features, [STUDY], candidate_features(features), TARGET, STEADY_LEVELS)
+    correlations = fits.select(STUDY, "feature", "n", F.col("r").alias("corr"))
+    return correlations.join(scores.select(STUDY, "feature", "permutation"), [STUDY, "feature"], "left")
 
-    Every feature that leads anywhere is fitted everywhere and the choice is made afterwards. That costs a few
-    more sums, and spares shuffling the feature rows to meet their study's choice.
-    """
-    leading = top_k_signed(scores, [STUDY], "permutation", "feature", k).select(STUDY, "feature", "rank")
+
+def top_driver_points(features: DataFrame, scores: DataFrame, k: int = TOP_DRIVERS) -> DataFrame:
+    """Give each stored feature row one row for each of its study's ``k`` most important features, with its ``x``."""
     numeric = find_columns(features, numeric=True)
-    named_anywhere = leading.where(F.col("feature").isin(numeric)).agg(F.collect_set("feature")).collect()[0][0]
-    fits = associations.line_fits(features, [STUDY], sorted(named_anywhere) or [TARGET], TARGET, STEADY_LEVELS)
-    return leading.join(fits, [STUDY, "feature"])
+    leading = top_k_signed(scores, [STUDY], "permutation", "feature", k).where(F.col("feature").isin(numeric))
+    choice = F.struct("feature", "rank", (level_number(F.col("feature"), numeric) - 1).alias("_column"))
+    chosen = materialize(leading.groupBy(STUDY).agg(F.collect_list(choice).alias("_chosen")))
+    points = join_per_group(features, broadcast_if_small(chosen), [STUDY]).select("*", F.inline("_chosen"))
+    return points.select(STUDY, "feature", "rank", F.get(doubles_of(numeric), F.col("_column")).alias("x"), TARGET)
+
+
+def top_driver_fits(features: DataFrame, scores: DataFrame, k: int = TOP_DRIVERS) -> DataFrame:
+    """Fit a straight line of temperature on each study's ``k`` most important features, over all its regions."""
+    levels = (F.when(F.col("feature") == name, level) for name, level in STEADY_LEVELS.items())
+    fit = line_fit(F.col("x"), F.col(TARGET), F.coalesce(*levels, F.lit(0.0)))
+    return top_driver_points(features, scores, k).groupBy(STUDY, "feature", "rank").agg(*named(fit))
 
 
 def line_points(fits: DataFrame, n_points: int = LINE_POINTS) -> DataFrame:

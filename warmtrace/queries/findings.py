@@ -44,7 +44,7 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_driver_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line of temperature on each of a study's three most important features."""
-    return relations.top_driver_fits(derived_features(spark, data_dir), _scores(spark, data_dir))
+    return relations.top_driver_fits(stored_features(spark, data_dir), _scores(spark, data_dir))
 
 
 def top_driver_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from warmtrace.models.dataset import Dataset
 from warmtrace.models.linear import RIDGE_PENALTY
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
-from warmtrace.plans import linear_models, modelling
+from warmtrace.plans import causality, linear_models, modelling
 from warmtrace.plans.analysis import Analysis
 from warmtrace.plans.features import panel_features
-from warmtrace.plans.per_study import run_modelling_per_study
 from warmtrace.queries.inputs import catalog, derived_features, scratch_output, stored_features
 from warmtrace.sources.storage import input_path, read_input
 
@@ -60,6 +58,22 @@ def chronological_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_models.chronological_backtest(stored_features(spark, data_dir), _names(spark, data_dir))
 
 
+def category_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's error on its later months without each category of features, and with that category alone."""
+    return linear_models.category_ablation(stored_features(spark, data_dir), catalog(spark, data_dir))
+
+
+def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate seven ridge penalties over whole years, and store the model refitted with the best."""
+    path = scratch_output(spark).path("ridge_model")
+    return linear_models.tune_ridge(derived_features(spark, data_dir), _names(spark, data_dir), path)
+
+
+def granger_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each driver's past changes help to predict temperature changes, in every regional series."""
+    return causality.granger_tests(read_input(spark, data_dir, "panel_rows"))
+
+
 def warming_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's warming per decade, divided among greenhouse gases, the sun and other natural factors."""
     return linear_models.warming_attribution(derived_features(spark, data_dir), catalog(spark, data_dir))
@@ -113,15 +127,7 @@ def rank_drivers(spark: SparkSession, data_dir: str, trees: TreeSettings = STAND
 
 def rank_drivers_single_series(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Run the modelling stage on the pooled single series, and return its ranking with the split's sizes."""
-    result = _modelling_stage(spark, data_dir, "single_series", trees)
-    sizes = result.metrics.select("n_train", "n_test").first().asDict()
-    return result.importance.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
-
-
-def rank_drivers_per_study(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
-    """Run the modelling stage for every study separately, and return each one's ranking."""
-    panel = read_input(spark, data_dir, "panel_rows")
-    return run_modelling_per_study(panel, catalog(spark, data_dir), scratch_output(spark), trees).importance
+    return _modelling_stage(spark, data_dir, "single_series", trees).importance_with_sizes()
 
 
 def full_analysis(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:

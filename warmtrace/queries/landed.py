@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.climate import REGION, REGIONAL_SERIES, STUDY, TARGET
-from warmtrace.plans import collection
+from warmtrace.plans import collection, editions
 from warmtrace.plans.collection import Sources
 from warmtrace.queries.inputs import scratch_output
 from warmtrace.sources import gas, grid, yearly
@@ -62,6 +62,11 @@ def skipped_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.quarantine_skipped_lines(*files, scratch_output(spark))
 
 
+def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly value that a new edition of a gas or temperature file added, removed or revised."""
+    return editions.source_changes(*(read_landed(spark, data_dir, name) for name in ("gas_files", "grid_files")))
+
+
 def collect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection stage and return the merged monthly panel that it stored."""
     return collection.run_collection(Sources.read(spark, data_dir), scratch_output(spark))
