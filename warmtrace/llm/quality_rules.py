@@ -7,6 +7,7 @@ good given all votes, so that one rule's mistake does not remove it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,113 +15,122 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warmtrace.functions.numeric import double_array
 from warmtrace.llm.corpus import text_hash, texts_of, without
 from warmtrace.llm.signals import text_signals
 from warmtrace.scratch import materialize
 
-GOOD, BAD = True, False
+# The fit gathers one count for each pattern of votes, and refuses rules that could make more patterns than this.
+MOST_PATTERNS = 1 << 20
 
-# The fit gathers one count for each pattern of votes, of which there are at most 2 to this power.
-MOST_RULES = 20
+_ABSTAIN, _FOR, _AGAINST = range(3)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes for ``verdict`` where ``condition``, SQL over the columns of ``signals.SIGNALS``, holds; else abstains."""
+    """Votes against a text where ``bad`` holds, else for it where ``good`` holds, and else abstains.
+
+    Both are SQL conditions on the columns of ``signals.SIGNALS``, and either may be left out.
+    """
 
     name: str
-    verdict: bool
-    condition: str
+    bad: str | None = None
+    good: str | None = None
+
+    def vote(self) -> Column:
+        """0 where the rule abstains, 1 where it votes for the text and 2 where it votes against it."""
+        bad, good = (F.expr(condition or "false") for condition in (self.bad, self.good))
+        return F.when(bad, _AGAINST).when(good, _FOR).otherwise(_ABSTAIN)
 
 
 RULES = (
-    Rule("many_symbols", BAD, "n_symbols > 0.25 * n_words"),
-    Rule("symbols_throughout", BAD, "n_symbol_words > 0.15 * n_words"),
-    Rule("few_plain_words", BAD, "n_plain_words < 0.65 * n_words"),
-    Rule("few_letters", BAD, "n_letter_words < 0.7 * n_words"),
-    Rule("many_digits", BAD, "n_digits > 0.4 * word_chars"),
-    Rule("shouting", BAD, "n_upper_words > 0.4 * n_words"),
-    Rule("exclaiming", BAD, "n_exclamations > 0.3 * n_words"),
-    Rule("stuttering", BAD, "n_doubled_words > 0.2 * n_words"),
-    Rule("one_word_dominates", BAD, "n_words >= 20 and n_top_word > 0.25 * n_words"),
-    Rule("narrow_vocabulary", BAD, "n_words >= 20 and n_distinct_words < 2 * sqrt(n_words)"),
-    Rule("repeated_phrases", BAD, "n_repeat_words > 0.5 * n_words"),
-    Rule("repeated_lines", BAD, "n_dup_lines > 0.5 * n_lines"),
-    Rule("no_stop_words", BAD, "n_words >= 20 and n_stop_words < 0.08 * n_words"),
-    Rule("no_sentences", BAD, "n_words >= 50 and n_sentence_ends < 0.01 * n_words"),
-    Rule("odd_word_length", BAD, "word_chars < 3 * n_words or word_chars > 12 * n_words"),
-    Rule("plain_words", GOOD, "n_plain_words > 0.8 * n_words"),
-    Rule("usual_stop_words", GOOD, "n_stop_words > 0.12 * n_words and n_stop_words < 0.6 * n_words"),
-    Rule("usual_sentences", GOOD, "n_sentence_ends > 0.02 * n_words and n_sentence_ends < 0.3 * n_words"),
-    Rule("varied_wording", GOOD, "n_top_word < 0.2 * n_words and n_repeat_words < 0.4 * n_words"),
+    Rule("symbols", bad="n_symbols > 0.25 * n_words"),
+    Rule("symbol_words", bad="n_symbol_words > 0.15 * n_words"),
+    Rule("letters", bad="n_letter_words < 0.7 * n_words"),
+    Rule("digits", bad="n_digits > 0.4 * word_chars"),
+    Rule("capitals", bad="n_upper_words > 0.4 * n_words"),
+    Rule("exclamations", bad="n_exclamations > 0.3 * n_words"),
+    Rule("word_length", bad="word_chars < 3 * n_words or word_chars > 12 * n_words"),
+    Rule("doubled_words", bad="n_doubled_words > 0.2 * n_words"),
+    Rule("top_word", bad="n_words >= 20 and n_top_word > 0.25 * n_words"),
+    Rule("vocabulary", bad="n_words >= 20 and n_distinct_words < 2 * sqrt(n_words)"),
+    Rule("repeated_lines", bad="n_dup_lines > 0.5 * n_lines"),
+    Rule("repeated_phrases", bad="n_repeat_words > 0.5 * n_words", good="n_repeat_words < 0.2 * n_words"),
+    Rule("plain_words", bad="n_plain_words < 0.65 * n_words", good="n_plain_words > 0.8 * n_words"),
+    Rule(
+        "stop_words",
+        bad="n_words >= 20 and n_stop_words < 0.08 * n_words",
+        good="n_stop_words > 0.12 * n_words and n_stop_words < 0.6 * n_words",
+    ),
+    Rule(
+        "sentences",
+        bad="n_words >= 50 and n_sentence_ends < 0.01 * n_words",
+        good="n_sentence_ends > 0.02 * n_words and n_sentence_ends < 0.3 * n_words",
+    ),
 )
 
 # Too little text, or too little that is not repeated, for the votes to mean anything.
 UNFIT = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
-# How often a rule is presumed to vote on good and on bad texts. The presumption weighs as much as a few documents
-# plus a small share of the corpus, so that a corpus without junk is not split in two all the same.
-_PRESUMED_RATES = {GOOD: (0.9, 0.3), BAD: (0.01, 0.3)}
-_PRESUMED_DOCUMENTS, _PRESUMED_SHARE = 10, 0.01
+# How often a rule is presumed to vote for and against a good text, and a bad one. The presumption weighs as much as
+# a few documents plus a small share of the corpus, so that a corpus without junk is not split in two all the same.
+_PRESUMED_RATES = np.array([[0.85, 0.02], [0.3, 0.3]])
+_PRESUMED_DOCUMENTS, _PRESUMED_SHARE = 10, 0.02
 
 _MOST_STEPS, _TOLERANCE = 500, 1e-9
 
 
-def _votes(rule: Rule) -> Column:
-    return F.expr(rule.condition).eqNullSafe(True)
-
-
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each rule votes on a good and on a bad one."""
+    """The ``shares`` of good and bad texts, and for each of the two the ``rates`` of every rule's three votes."""
 
     rules: Sequence[Rule]
-    good_share: float
-    on_good: np.ndarray
-    on_bad: np.ndarray
+    shares: np.ndarray
+    rates: np.ndarray
 
     def accuracies(self) -> dict[str, float]:
-        """How often each rule is right when it votes."""
-        good, bad = self.good_share * self.on_good, (1 - self.good_share) * self.on_bad
-        right = np.where([rule.verdict for rule in self.rules], good, bad) / (good + bad)
-        return {rule.name: float(value) for rule, value in zip(self.rules, right, strict=True)}
+        """How often each rule is right when it does not abstain."""
+        good, bad = self.shares[:, None, None] * self.rates
+        right = (good[:, _FOR] + bad[:, _AGAINST]) / (good + bad)[:, [_FOR, _AGAINST]].sum(axis=1)
+        return dict(zip((rule.name for rule in self.rules), right.tolist(), strict=True))
 
     def log_odds(self) -> tuple[float, np.ndarray]:
-        """The log-odds that a text is good when all rules abstain, and what each vote adds."""
-        abstaining = np.log1p(-self.on_good) - np.log1p(-self.on_bad)
-        prior = np.log(self.good_share) - np.log1p(-self.good_share)
-        return float(prior + abstaining.sum()), np.log(self.on_good / self.on_bad) - abstaining
+        """The log-odds that a text is good before any vote, and what each vote of each rule adds."""
+        good, bad = self.rates
+        ratios = np.divide(good, bad, out=np.ones_like(good), where=bad > 0)
+        return math.log(self.shares[0] / self.shares[1]), np.log(ratios)
 
     def probability(self) -> Column:
         """The posterior probability that a row of signals describes a good text."""
-        base, weights = self.log_odds()
-        terms = (_votes(rule).cast("int") * float(weight) for rule, weight in zip(self.rules, weights, strict=True))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(base))))
+        prior, weights = self.log_odds()
+        terms = (double_array(own)[rule.vote()] for rule, own in zip(self.rules, weights, strict=True))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(prior))))
+
+
+def _with_abstentions(rates: np.ndarray) -> np.ndarray:
+    return np.concatenate([1 - rates.sum(axis=-1, keepdims=True), rates], axis=-1)
 
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     """Estimate the rules' accuracies from all rows. One scan counts the patterns of votes, and EM runs on those."""
-    if not 0 < len(rules) <= MOST_RULES:
-        raise ValueError(f"there must be 1 to {MOST_RULES} rules")
-    pattern = sum(_votes(rule).cast("int") * (1 << bit) for bit, rule in enumerate(rules))
+    possible = np.array([(bool(rule.good), bool(rule.bad)) for rule in rules])
+    if not rules or not possible.any(axis=1).all() or np.prod(1.0 + possible.sum(axis=1)) > MOST_PATTERNS:
+        raise ValueError(f"every rule needs a condition, and together they may vote in {MOST_PATTERNS} ways at most")
+    pattern = sum(rule.vote().cast("long") * 3**place for place, rule in enumerate(rules))
     patterns = signals.groupBy(pattern.alias("pattern")).count().toArrow().sort_by("pattern")
-    voted = (patterns["pattern"].to_numpy()[:, None] >> np.arange(len(rules)) & 1).astype(float)
+    votes = np.array([patterns["pattern"].to_numpy() // 3**place % 3 for place in range(len(rules))])
     counts = patterns["count"].to_numpy()
 
-    verdicts = np.array([rule.verdict for rule in rules])
-    presumed = np.array([_PRESUMED_RATES[rule.verdict] for rule in rules]).T
+    presumed = _with_abstentions(_PRESUMED_RATES[:, None] * possible)
     strength = _PRESUMED_DOCUMENTS + _PRESUMED_SHARE * counts.sum()
-    model = LabelModel(rules, 0.5, *presumed)
+    model = LabelModel(rules, np.full(2, 0.5), presumed)
     for _ in range(_MOST_STEPS):
-        base, weights = model.log_odds()
-        good = counts / (1 + np.exp(-base - voted @ weights))
-        members = np.stack([good, counts - good])
-        sizes = members.sum(axis=1) + strength
-        rates = (members @ voted + strength * presumed) / sizes[:, None]
-        # A rule that does worse than chance counts for nothing; its vote is never turned into the opposite.
-        rates = np.where((rates[0] > rates[1]) == verdicts, rates, sizes @ rates / sizes.sum())
-        change = np.abs(rates - [model.on_good, model.on_bad]).max()
-        model = LabelModel(rules, float(sizes[0] / sizes.sum()), *rates)
+        prior, weights = model.log_odds()
+        good = counts / (1 + np.exp(-prior - np.take_along_axis(weights, votes, axis=1).sum(axis=0)))
+        tallies = [[np.bincount(cast, members, 3) for cast in votes] for members in (good, counts - good)]
+        sizes = np.array([good.sum(), counts.sum() - good.sum()]) + strength
+        rates = (tallies + strength * presumed) / sizes[:, None, None]
+        change, model = np.abs(rates - model.rates).max(), LabelModel(rules, sizes / sizes.sum(), rates)
         if change < _TOLERANCE:
             break
     return model
@@ -129,16 +139,16 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
 def judge_quality(
     documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, unfit: str = UNFIT
 ) -> DataFrame:
-    """Return each row's ``doc_id``, ``text_hash``, signals, ``votes``, ``probability``, ``unfit`` and ``kept``.
+    """Return each row's ``doc_id``, ``text_hash``, signals, ``objections``, ``probability``, ``unfit`` and ``kept``.
 
-    ``votes`` names the rules that voted. A row is kept if its probability of being good is at least ``threshold``
-    and the SQL condition ``unfit`` does not hold; by default it holds for null and empty texts. Null ids and
-    repeated rows are judged like any other, and an empty table gives an empty result.
+    ``objections`` names the rules that voted against it. A row is kept if its probability of being good is at least
+    ``threshold`` and the SQL condition ``unfit`` does not hold; by default it holds for null and empty texts. Null ids
+    and repeated rows are judged like any other, and an empty table gives an empty result.
     """
     signals = materialize(text_signals(texts_of(documents, text_hash())))
     judged = signals.withColumns(
         {
-            "votes": F.array_compact(F.array(*(F.when(_votes(rule), rule.name) for rule in rules))),
+            "objections": F.array_compact(F.array(*(F.when(rule.vote() == _AGAINST, rule.name) for rule in rules))),
             "probability": fit_label_model(signals, rules).probability(),
             "unfit": F.expr(unfit).eqNullSafe(True),
         }

@@ -28,6 +28,17 @@ PLAIN_LICENSE_NAMES = ("mit license", "apache license", "general public license"
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 
+# What reading the archived pages must give, in DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), referred AS (
+    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS first
+    FROM payloads
+)
+SELECT * EXCLUDE (first), if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to FROM referred
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read one table of the folder."""
@@ -69,11 +80,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the quality rules keep each document, with its main counts, its votes and its posterior."""
+    """Whether the quality rules keep each document, with its main counts, its posterior and the objections to it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(read(spark, data_dir)).select(
-        "doc_id", *counts, F.col("unfit").alias("base_failed"), "kept", "probability", _listed("votes").alias("votes")
-    )
+    verdict = F.col("unfit").alias("base_failed"), "kept", "probability", _listed("objections").alias("objections")
+    return judge_quality(read(spark, data_dir)).select("doc_id", *counts, *verdict)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
