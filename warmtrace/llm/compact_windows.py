@@ -103,16 +103,23 @@ def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     return shared / (len(one) + len(other) - shared)
 
 
+def _exact_runs(own: np.ndarray, source: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """The first and end shingle of each stretch in which every run of ``width`` shingles is one of the source's."""
+    ours, theirs = (run_hashes(hashes, width)[: max(len(hashes) - width + 1, 0)] for hashes in (own, source))
+    edges = np.flatnonzero(np.diff(np.isin(ours, theirs), prepend=False, append=False)).tolist()
+    return ((first, end + width - 1) for first, end in zip(edges[::2], edges[1::2], strict=True))
+
+
 def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, float]]:
     """Yield the first word, end word and similarity of each passage of ``own`` shingles that repeats the source's.
 
-    A passage begins and ends with a shingle of the source. If the source has all its shingles, the similarity is 1.
-    Otherwise it is compared with the stretch of the source that it lines up with, and if it has a long gap or is not
-    similar enough, it is divided at its longest gap and each part is tried.
+    A passage begins and ends with a shingle of the source, and is compared with the stretch there that most of it
+    lines up with. If it has a long gap or is not similar enough, it is divided at its longest gap and each part is
+    tried. Of a part that cannot be divided or lined up, as in repetitive text, just the exact runs count.
     """
     if not len(source):
         return
-    order = np.argsort(source, kind="stable")
+    order, tail = np.argsort(source, kind="stable"), passages.shingle_words - 1
     found = order[np.searchsorted(source[order], own).clip(max=len(source) - 1)]
     pending = [np.flatnonzero(source[found] == own)]
     while pending:
@@ -120,13 +127,14 @@ def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) ->
         if not len(shared) or shared[-1] + 1 - shared[0] < passages.width:
             continue
         first, end, gaps, similarity = int(shared[0]), int(shared[-1]) + 1, np.diff(shared), 0.0
-        if (longest := gaps.max()) == 1:
-            similarity = 1.0
-        elif longest <= 2 * passages.shingle_words:
-            shift = int(np.median(found[shared] - shared))
+        if (longest := gaps.max()) <= 2 * passages.shingle_words:
+            shift = np.sort(found[shared] - shared)[len(shared) // 2]
             similarity = _jaccard(own[first:end], source[max(first + shift, 0) : max(end + shift, 0)])
         if similarity >= passages.min_similarity:
-            yield first, end + passages.shingle_words - 1, similarity
-        else:
+            yield first, end + tail, similarity
+        elif longest > 1:
             cuts = np.flatnonzero(gaps == longest) + 1
             pending += np.split(shared, [cuts[len(cuts) // 2]])
+        else:
+            for start, stop in _exact_runs(own[first:end], source, passages.width):
+                yield first + start, first + stop + tail, 1.0
