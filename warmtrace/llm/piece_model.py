@@ -79,6 +79,6 @@ def read_piece_model(path: str) -> PieceModel:
             surfaces.append(trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()) if kind == _UNKNOWN else b"")
         else:
             raise ValueError(f"{path} has user-defined or unused pieces, which are not supported")
-    if any(" " in piece.lstrip(" ") or "\n" in piece or not ids.keys() >= set(piece) for piece in ids):
-        raise ValueError(f"{path} has pieces that span words or lines, or hold characters outside the vocabulary")
+    if not ids.keys() >= set("".join(ids)):
+        raise ValueError(f"{path} has pieces with characters that are not pieces themselves")
     return PieceModel(ids, scores, byte_ids, surfaces, bool(normalizer.get(_DUMMY_PREFIX, 1)))

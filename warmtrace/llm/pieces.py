@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warmtrace.llm.batches import bounds_of, bytes_of
+from warmtrace.llm.batches import bounds_of, bytes_of, slices, strings_of
 from warmtrace.llm.corpus import spread, tokenizer_file
 from warmtrace.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
 from warmtrace.session import ship_with_tasks
@@ -30,35 +32,39 @@ ship_with_tasks(__name__)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# No piece reaches from one of these words into the next, so each is encoded on its own, and remembered if it is short.
-_WORD = re.compile(r" *[^ \n]+| +|\n")
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 40
-_REMEMBERED_PAIRS = 200_000
-
+_ENCODED_BYTES = 2 << 20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES, _REMEMBERED_PAIRS = 500_000, 40, 200_000
 _ROWS_DECODED_AT_ONCE = 256
 
 
 class BacktrackingEncoder(dict):
-    """Encodes texts. As a dictionary, it maps a word to its ids, packed as 32-bit integers."""
+    """Encodes texts. As a dictionary, it maps the bytes of a word to its ids, packed as 32-bit integers.
+
+    A word ends wherever two characters meet that are neighbours in no piece, so words can be encoded one by one.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
         self.model = model
         self.compatible = lru_cache(_REMEMBERED_PAIRS)(lambda left, right: self.merge(left + right) == [left, right])
         # A piece that merging does not make from its own characters appears in no encoding.
-        reachable = [piece for piece in model.ids if self.merge(piece) == [piece]]
+        reachable = {piece for piece in model.ids if self.merge(piece) == [piece]}
+        self.longest_piece = max(map(len, reachable))
         self.automaton = ahocorasick.Automaton()
         for piece in reachable:
-            self.automaton.add_word(piece[::-1], piece)
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        known = set(reachable)
         self.shorter = {
-            piece: next((piece[:size] for size in range(len(piece) - 1, 0, -1) if piece[:size] in known), "")
+            piece: next((piece[:size] for size in range(len(piece) - 1, 0, -1) if piece[:size] in reachable), "")
             for piece in reachable
         }
-        self.alphabet = {piece for piece in reachable if len(piece) == 1}
-        self.foreign = re.compile(f"([^{re.escape(''.join(sorted(self.alphabet)))}]+)")
+
+        pairs = np.array([(ord(left), ord(right)) for piece in reachable for left, right in pairwise(piece)])
+        letters, numbers = np.unique(pairs, return_inverse=True)
+        self.letter_of = np.full(sys.maxunicode + 1, len(letters), np.int32)
+        self.letter_of[letters] = np.arange(len(letters))
+        self.neighbours = np.zeros((len(letters) + 1,) * 2, bool)
+        self.neighbours[numbers[:, 0], numbers[:, 1]] = True
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text: always the pair with the highest score, and of those the leftmost."""
@@ -74,14 +80,12 @@ class BacktrackingEncoder(dict):
                 scores[at] = score(parts[at] + parts[at + 1], -math.inf)
         return parts
 
-    def backtrack(self, text: str) -> list[str]:
-        """Divide a text of known characters into compatible pieces."""
-        size, shorter, compatible = len(text), self.shorter, self.compatible
-        # The automaton reads backwards, so it reports the pieces that begin at each position, the longest first.
-        longest = dict(reversed(list(self.automaton.iter(text[::-1]))))
-        failed = bytearray(size // 8 + 1)
-        pieces, position, piece = [], 0, longest.get(size - 1)
-        while position < size:
+    def backtrack(self, word: str) -> list[str]:
+        """Divide a word of known characters into compatible pieces."""
+        matches, shorter, compatible = self.automaton.iter_long, self.shorter, self.compatible
+        reach, failed = self.longest_piece, bytearray(len(word) // 8 + 1)
+        pieces, position, (_, piece) = [], 0, next(matches(word[:reach]))
+        while True:
             end = position + len(piece)
             if not piece:
                 failed[position >> 3] |= 1 << (position & 7)
@@ -89,33 +93,43 @@ class BacktrackingEncoder(dict):
                 piece = shorter[pieces.pop()]
             elif failed[end >> 3] >> (end & 7) & 1 or (pieces and not compatible(pieces[-1], piece)):
                 piece = shorter[piece]
+            elif end == len(word):
+                return [*pieces, piece]
             else:
                 pieces.append(piece)
-                position, piece = end, longest.get(size - 1 - end)
-        return pieces
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i")
-        for number, run in enumerate([word] if self.alphabet.issuperset(word) else self.foreign.split(word)):
-            if number % 2:
-                ids.extend(map(self.model.byte_ids.__getitem__, run.encode()))
-            else:
-                ids.extend(map(self.model.ids.__getitem__, self.backtrack(run)))
+                position, (_, piece) = end, next(matches(word[end : end + reach]))
+
+    def __missing__(self, raw: bytes) -> bytes:
+        word, ids = raw.decode(), self.model.ids
+        found = map(ids.get, self.backtrack(word)) if word[0] in ids else map(self.model.byte_ids.__getitem__, raw)
+        packed = array("i", found).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        packed = ids.tobytes()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = packed
+        if len(raw) <= _REMEMBERED_BYTES:
+            self[raw] = packed
         return packed
 
+    def _encode(self, raw_texts: pa.Array) -> pa.Array:
+        prefix = " " * self.model.dummy_prefix
+        texts = [prefix + raw.decode(errors="replace") if raw else "" for raw in raw_texts.to_pylist()]
+        joined, text_bounds = "".join(texts).replace(SPACE_MARK, " "), bounds_of([len(text) for text in texts])
+        letters = self.letter_of.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
+        is_bound = np.ones(len(letters) + 1, bool)
+        is_bound[1:-1] = ~self.neighbours.take(letters[:-1] * len(self.neighbours) + letters[1:])
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+
+        data = np.frombuffer(joined.encode() + b" ", np.uint8)
+        words = strings_of(data, np.flatnonzero(data & 0xC0 != 0x80)[word_bounds]).dictionary_encode()
+        encoded = [self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        packed, bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids = np.frombuffer(packed.tobytes(), np.int32)
+        return pa.ListArray.from_arrays(bounds[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize, ids)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        prefix, packed, bounds = " " * self.model.dummy_prefix, bytearray(), [0]
-        for raw in texts.cast(pa.large_binary()):
-            if text := (raw.as_py() or b"").decode(errors="replace"):
-                packed += b"".join(map(self.__getitem__, _WORD.findall(prefix + text.replace(SPACE_MARK, " "))))
-            bounds.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(packed, np.int32))
+        parts = slices([pa.record_batch({"text": texts.cast(pa.large_binary()).fill_null(b"")})], _ENCODED_BYTES)
+        return pa.chunked_array([self._encode(part["text"]) for part in parts], pa.list_(pa.int32())).combine_chunks()
 
 
 class Decoder:
