@@ -20,19 +20,20 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from warmtrace.llm.batches import bounds_of, bytes_of, slices, strings_of
-from warmtrace.llm.corpus import spread, tokenizer_file
+from warmtrace.llm.corpus import columns_of, spread, tokenizer_file
 from warmtrace.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
+from warmtrace.operators.columns import named
 from warmtrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_ENCODED_BYTES = 2 << 20
 _REMEMBERED_WORDS, _REMEMBERED_BYTES, _REMEMBERED_PAIRS = 500_000, 40, 200_000
 _ROWS_DECODED_AT_ONCE = 256
 
@@ -109,9 +110,10 @@ class BacktrackingEncoder(dict):
             self[raw] = packed
         return packed
 
-    def _encode(self, raw_texts: pa.Array) -> pa.Array:
-        prefix = " " * self.model.dummy_prefix
-        texts = [prefix + raw.decode(errors="replace") if raw else "" for raw in raw_texts.to_pylist()]
+    def encode(self, strings: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        prefix, raw_texts = " " * self.model.dummy_prefix, strings.cast(pa.large_binary()).to_pylist()
+        texts = [prefix + raw.decode(errors="replace") if raw else "" for raw in raw_texts]
         joined, text_bounds = "".join(texts).replace(SPACE_MARK, " "), bounds_of([len(text) for text in texts])
         letters = self.letter_of.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
         is_bound = np.ones(len(letters) + 1, bool)
@@ -126,11 +128,6 @@ class BacktrackingEncoder(dict):
         ids = np.frombuffer(packed.tobytes(), np.int32)
         return pa.ListArray.from_arrays(bounds[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize, ids)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        parts = slices([pa.record_batch({"text": texts.cast(pa.large_binary()).fill_null(b"")})], _ENCODED_BYTES)
-        return pa.chunked_array([self._encode(part["text"]) for part in parts], pa.list_(pa.int32())).combine_chunks()
-
 
 class Decoder:
     """Turns ids back into text."""
@@ -158,45 +155,39 @@ class Decoder:
         return pa.chunked_array([pa.array(self._decode(part)) for part in parts], pa.string()).combine_chunks()
 
 
-class PieceTokenizer:
-    """Column functions for one model file. Only the machine that builds the plan needs the file."""
-
-    def __init__(self, model_path: str | None = None) -> None:
-        self._model = read_piece_model(model_path or tokenizer_file(DEFAULT_MODEL))
-
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without begin or end ids. A null or empty text has none."""
-        model = self._model
-
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = None
-            for texts in batches:
-                encoder = BacktrackingEncoder(model) if encoder is None else encoder
-                yield encoder.encode(texts)
+def encode_documents(documents: DataFrame, model_path: str | None = None, decoded: str | None = None) -> DataFrame:
+    """Add to every row the ``ids`` of its whole text, without begin or end ids, and their number ``n_tokens``.
 
-        return encode_pieces(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids. Null and control ids give nothing, and each stray byte gives U+FFFD.
+    ``decoded`` names a further column for the text that the ids decode to. Columns of these names are replaced. A null
+    or empty text has no ids. Only the machine that builds the plan needs the model file.
+    """
+    model = read_piece_model(model_path or tokenizer_file(DEFAULT_MODEL))
 
-        An id outside the vocabulary is an error. The space mark U+2581 in an encoded text comes back as a space.
-        """
-        model = self._model
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = BacktrackingEncoder(model), Decoder(model)
+        for batch in slices(batches):
+            ids = encoder.encode(batch["text"])
+            texts = decoder.decode(ids) if decoded else pa.nulls(len(ids), pa.string())
+            yield pa.record_batch({"row": batch["row"], "ids": ids, "decoded": texts})
 
-        @F.arrow_udf("string")
-        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(Decoder(model).decode, batches)
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    rows = spread(documents.select(F.struct(*columns_of(documents)).alias("row"), text), documents)
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>, decoded string")])
+    added = {"ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
+    added |= {decoded: F.col("decoded")} if decoded else {}
+    carried = {name: F.col("row")[name] for name in documents.drop(*added).columns}
+    return rows.mapInArrow(encode, schema).select(*named(carried | added))
 
-        return decode_pieces(ids)
 
+def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Set ``text`` to what each row's ``ids`` spell. Null and control ids give nothing, and a stray byte gives U+FFFD.
 
-def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``ids`` and ``n_tokens`` to every row, replacing columns of those names. Nothing is gathered or joined."""
-    ids = PieceTokenizer(model_path).encode(F.col("text").cast("string"))
-    return spread(documents, documents).withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
+    An id outside the vocabulary is an error. The space mark U+2581 in an encoded text comes back as a space.
+    """
+    model = read_piece_model(model_path or tokenizer_file(DEFAULT_MODEL))
 
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Decoder(model).decode, batches)
 
-def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Set ``text`` to what each row's ``ids`` spell."""
-    return encoded.withColumn("text", PieceTokenizer(model_path).decode("ids"))
+    return encoded.withColumn("text", decode("ids"))

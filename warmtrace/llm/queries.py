@@ -14,7 +14,7 @@ from warmtrace.llm.corpus import in_fold, texts_of, with_findings
 from warmtrace.llm.decontamination import find_leaks
 from warmtrace.llm.language_model import encode_corpus, read_subwords, score_corpus, train_language_model
 from warmtrace.llm.licenses import scan_licenses
-from warmtrace.llm.pieces import decode_documents, encode_documents
+from warmtrace.llm.pieces import encode_documents
 from warmtrace.llm.quality_classifier import fit_quality_classifier, quality_features
 from warmtrace.llm.quality_rules import judge_quality
 from warmtrace.llm.sharding import assign_shards, shard_of
@@ -64,21 +64,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def round_trip_digests(documents: DataFrame, *keep: str) -> DataFrame:
-    """Encode and decode each text, and return the columns in ``keep``, its number of ids and digests of both."""
-    return decode_documents(encode_documents(documents.select("doc_id", "text")).drop("text")).select(
-        *keep,
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    return encode_documents(read(spark, data_dir).select("doc_id", "text"), decoded="decoded").select(
+        "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    return round_trip_digests(read(spark, data_dir), "doc_id")
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quality rules keep each document, with its main counts, its posterior and the objections to it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
