@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from warmtrace.llm.corpus import columns_of, unused_name
 from warmtrace.llm.decontamination import drop_contaminated
-from warmtrace.llm.pieces import PieceTokenizer, encode_documents
+from warmtrace.llm.pieces import encode_documents
 from warmtrace.llm.quality_rules import drop_low_quality
 from warmtrace.llm.queries import read
 from warmtrace.llm.simhash import drop_near_duplicates
@@ -53,8 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``doc_id``, ``ids`` and ``n_tokens``, and whether the ids decode to its text (null: empty)."""
-    restored = PieceTokenizer().decode("ids") == F.coalesce("text", F.lit(""))
-    encoded = encode_documents(docs.select("doc_id", "text"))
+    encoded = encode_documents(docs.select("doc_id", "text"), decoded="decoded")
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "ids", "n_tokens", restored.alias("round_trips"))
 
 
