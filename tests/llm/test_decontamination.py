@@ -25,7 +25,8 @@ def fingerprints_of(words, width):
     return [2 * bits[at : at + width].sum(axis=0) > width for at in range(len(hashes) - width + 1)]
 
 
-def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(table):
+@pytest.mark.parametrize("radius", [3, 9])
+def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(table, radius):
     item, width, stride = words_in(prose(1, 45)), 32, 8
     texts = [
         words_in(prose(n, n % 11)) + [f"x{at}" if (at * 7 + n) % (9 + n) == 0 else word for at, word in enumerate(item)]
@@ -37,11 +38,11 @@ def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(t
         for number, words in enumerate(texts)
         for start, window in list(enumerate(fingerprints_of(words, width)))[::stride]
         for offset, sought in enumerate(known)
-        if (window != sought).sum() <= 9
+        if (window != sought).sum() <= radius
     }
     documents = table("doc_id long, text string, text_hash long", [(n, " ".join(w), 0) for n, w in enumerate(texts)])
-    found = candidates(documents, table("item long, words array<string>", [(0, item)]), radius=9, index_rows=500)
-    assert set(rows_of(found, "doc_id", "first_word")) == expected and 5 < len(dict(expected)) < 40
+    found = candidates(documents, table("item long, words array<string>", [(0, item)]), radius, index_rows=500)
+    assert set(rows_of(found, "doc_id", "first_word")) == expected and 2 * radius // 3 <= len(dict(expected)) < 40
     assert "Python" not in plan_of(found) and "SortMergeJoin" not in plan_of(found)
 
 

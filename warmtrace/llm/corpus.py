@@ -1,6 +1,6 @@
 """What all corpus operators share: the columns that they read, and how their findings get back to the rows.
 
-A corpus is a table with ``doc_id`` and ``text``. Operators read only those two, so other columns may have any name.
+A corpus has an integer ``doc_id`` and a ``text``. Operators read only those two, so other columns may have any name.
 A null text counts as empty. Ids may be null or repeated: a document is told by its id and its text together.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.operators.columns import column
-from warmtrace.operators.skew import broadcast_if_small
+from warmtrace.operators.skew import broadcast_if_small, stored_bytes
 
 # Below this many stored bytes per core, a scan is likely to have fewer tasks than there are cores.
 _BYTES_PER_CORE = 4 << 20
@@ -22,8 +22,7 @@ _BYTES_PER_CORE = 4 << 20
 def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Share out ``rows`` if the table that they come from is too small to occupy every core. No job is run."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if stored_bytes(source) < cores * _BYTES_PER_CORE else rows
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:

@@ -4,8 +4,9 @@
    window of each shape at every stride, and the item at every word, so each copy of an item shares a window with it.
 2. A window's fingerprint has the bits that are set in over half of the hashes of its word pairs. The counts for all
    64 bits are kept as bit planes and added with bitwise operations: by doubling up to a stride, then along the window.
-3. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two within the radius differ by at most one bit in some block,
-   and the index lists each block of an item with all its one-bit changes, so no such pair is missed (Norouzi 2012).
+3. Fingerprints are cut into so many blocks that two within the radius differ by at most one bit in some block. The
+   index lists each block of an item with all its one-bit changes, so no such pair is missed (Norouzi et al. 2012).
+   Up to a radius of 3 some block is equal, which makes the index 17 times smaller and suits a large benchmark.
 4. A hit fixes where the item would begin. The passage of the item's length there is compared with it exactly.
 
 The corpus is never shuffled by window: the index is broadcast, in as many parts as keep each within a bound.
@@ -33,7 +34,7 @@ INDEX_ROWS = 2_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _FEWEST_STRIDES, _MOST_STRIDES, _TOP_LEVEL = 4, 6, 4
-_COUNT_PLANES = 7
+_COUNT_PLANES, _FEWEST_BLOCKS = 7, 4
 # A long text is worked through in overlapping segments, which bounds the size of a row.
 _SEGMENT_WORDS = 4096
 
@@ -110,9 +111,10 @@ def window_fingerprints(rows: DataFrame, shapes: Column, top_level: int, keep: S
     return _in_new_method(rows.selectExpr(*keep, start, "width", f"{total[-1]} as fingerprint"))
 
 
-def _block_keys(radius: int, flipped: bool) -> Column:
-    """A key for each block of ``fingerprint``, and if ``flipped`` also for each change of one bit in a block."""
-    n_blocks = max(radius // 2 + 1, 2)
+def _block_keys(radius: int, in_index: bool) -> Column:
+    """A key for each block of ``fingerprint``, and in the index for each change of one bit that the radius needs."""
+    n_blocks = max(radius // 2 + 1, _FEWEST_BLOCKS)
+    flipped = in_index and radius >= n_blocks
     edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
     keys = []
     for block, (low, high) in enumerate(pairwise(edges)):
