@@ -30,7 +30,12 @@ def context_windows(lengths: np.ndarray, context: int, stride: int) -> tuple[np.
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Each row's sum in all of its cells. For short rows a product is much faster than reducing and broadcasting."""
-    return values @ np.ones((values.shape[1],) * 2, values.dtype)
+    size = values.shape[-1]
+    return (values.reshape(-1, size) @ np.ones((size, size), values.dtype)).reshape(values.shape)
+
+
+def _clipped(logits: np.ndarray) -> np.ndarray:
+    return logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -41,55 +46,56 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 class Attention:
     """Predicts one of ``n_outputs`` classes at each position of a window, from the inputs up to that position.
 
-    All parameters are views of the one array ``weights``, so that they can be optimised and averaged as a whole.
+    With one head of full width, the query and key matrices only ever act as their product, and so do the value and
+    output matrices. The two products are learnt directly. All parameters are views of the one array ``weights``, so
+    that they can be optimised and averaged as a whole.
     """
 
     def __init__(self, n_inputs: int, n_outputs: int, width: int, context: int, weights: np.ndarray | None = None):
-        self.width, self.context = width, context
-        shapes = [(n_inputs, width), (3, width, width), (context, context), (width, n_outputs)]
+        shapes = [(n_inputs, width), (width, width), (context, context), (width, n_outputs), (width, n_outputs)]
         bounds = bounds_of([np.prod(shape) for shape in shapes])
         self.weights = np.empty(bounds[-1], np.float32) if weights is None else weights.copy()
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.weights, bounds[1:-1]), shapes, strict=True))
-        self.embedding, self.projections, self.position_bias, self.output = parts
+        self.embedding, self.query_key, self.position_bias, self.value_output, self.output = parts
         if weights is None:
             self.weights[:] = np.random.default_rng(0).normal(0, 0.5 / width**0.5, len(self.weights))
             self.position_bias[:] = 0.5 * np.minimum(np.arange(context) - np.arange(context)[:, None], 0)
         self._mask = np.triu(np.full((context, context), -np.inf, self.weights.dtype), 1)
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        embedded = self.embedding.take(inputs.ravel(), axis=0)
-        query, key, value = projected = (embedded @ self.projections).reshape(3, *inputs.shape, self.width)
-        scores = query @ key.mT
-        np.clip(scores, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=scores)
-        scores += self.position_bias.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT) + self._mask
-        attention = _softmax(scores.reshape(-1, self.context)).reshape(scores.shape)
-        hidden = (attention @ value).reshape(embedded.shape)
-        hidden += embedded
-        logits = hidden @ self.output
-        return embedded, projected, attention, hidden, _softmax(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, logits))
+        self._cells = np.arange(self.embedding.size).reshape(self.embedding.shape)
+
+    def _forward(self, inputs: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        embedded, own = self.embedding.take(inputs, axis=0), self.embedding.take(inputs[:, first:].ravel(), axis=0)
+        query = (own @ self.query_key).reshape(len(inputs), -1, own.shape[1])
+        scores = _clipped(query @ embedded.mT)
+        scores += (_clipped(self.position_bias.copy()) + self._mask)[first:]
+        attention = _softmax(scores)
+        attended = (attention @ embedded).reshape(own.shape)
+        logits = own @ self.output
+        logits += attended @ self.value_output
+        return embedded, own, query, attention, attended, _softmax(_clipped(logits))
 
     def probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The probability of each target, for a batch of windows."""
-        predicted = self._forward(inputs)[-1]
+        """The probability of each target, for a batch of windows. Targets may be given for the last positions only."""
+        predicted = self._forward(inputs, inputs.shape[1] - targets.shape[1])[-1]
         return predicted.take(np.arange(targets.size).reshape(targets.shape) * predicted.shape[1] + targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, laid out like ``weights``, of the mean cross-entropy at the ``counted`` positions."""
-        embedded, (query, key, value), attention, hidden, d_logits = self._forward(inputs)
+        embedded, own, query, attention, attended, d_logits = self._forward(inputs, 0)
         d_logits.ravel()[np.arange(targets.size) * d_logits.shape[1] + targets.ravel()] -= 1
         d_logits[np.flatnonzero(~counted)] = 0
-        d_embedded = d_logits @ self.output.T
-        d_attended = d_embedded.reshape(value.shape)
 
-        d_scores = d_attended @ value.mT
+        d_attended = (d_logits @ self.value_output.T).reshape(embedded.shape)
+        d_scores = d_attended @ embedded.mT
+        d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
-        d_scores -= attention * _row_sums(d_scores.reshape(-1, self.context)).reshape(attention.shape)
-        d_projected = [d_scores @ key, d_scores.mT @ query, attention.mT @ d_attended]
-        d_projections = [embedded.T @ part.reshape(embedded.shape) for part in d_projected]
-        for part, projection in zip(d_projected, self.projections, strict=True):
-            d_embedded += part.reshape(embedded.shape) @ projection.T
-
-        rows = inputs.ravel().astype(np.intp)
-        d_embedding = np.column_stack([np.bincount(rows, column, len(self.embedding)) for column in d_embedded.T])
-        parts = [d_embedding, *d_projections, d_scores.sum(axis=0), hidden.T @ d_logits]
-        return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype) / int(counted.sum())
+        d_query = (d_scores @ embedded).reshape(own.shape)
+
+        d_embedded = attention.mT @ d_attended
+        for part in (d_scores.mT @ query, d_query @ self.query_key.T, d_logits @ self.output.T):
+            d_embedded += part.reshape(embedded.shape)
+        d_embedding = np.zeros(self.embedding.size, self.weights.dtype)
+        np.add.at(d_embedding, self._cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
+
+        parts = [d_embedding, own.T @ d_query, d_scores.sum(axis=0), attended.T @ d_logits, own.T @ d_logits]
+        return np.concatenate([part.ravel() for part in parts]) / int(np.count_nonzero(counted))

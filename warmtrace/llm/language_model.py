@@ -36,7 +36,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Merging is quadratic in the length of a word, so a very long one is taken in parts.
 _WORD_PATTERN = r" ?[^ ]{1,200}"
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES, _WINDOWED_BYTES = 8 << 20, 1 << 18
 _UNSEEN_COUNT = 0.1
 
 # For each phase of training: the share of the documents dealt to it and to all before it, and its learning rate.
@@ -170,13 +170,15 @@ def _descend(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: floa
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    network, step = model.network(), model.size.batch_windows
-    for batch in slices(batches, by="ids"):
+    network, size = model.network(), model.size
+    for batch in slices(batches, _WINDOWED_BYTES, by="ids"):
         ids, lengths = _unpack(batch, len(model.rows))
-        inputs, targets, predicted = model.windows(ids, lengths, model.size.stride)
-        steps = (slice(at, at + step) for at in range(0, len(inputs), step))
-        parts = [network.probabilities(inputs[some], targets[some]) for some in steps]
-        logs = np.log10(np.concatenate(parts)[predicted]) + model.log_shares.take(ids)
+        inputs, targets, predicted = model.windows(ids, lengths, size.stride)
+        chances, opens_text = np.empty(inputs.shape, np.float32), predicted[:, 0]
+        for windows, first in ((np.flatnonzero(opens_text), 0), (np.flatnonzero(~opens_text), -size.stride)):
+            for some in (windows[at : at + size.batch_windows] for at in range(0, len(windows), size.batch_windows)):
+                chances[some, first:] = network.probabilities(inputs[some], targets[some, first:])
+        logs = np.log(chances[predicted]) / np.log(10) + model.log_shares.take(ids)
         scores = pa.array(sum_runs(logs, bounds_of(lengths), np.float64))
         yield batch.drop_columns("ids").append_column("n_subwords", pa.array(lengths)).append_column("score", scores)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.llm.batches import Words, bounds_of, slices, sum_runs
-from warmtrace.llm.corpus import text_hash, texts_of, with_findings
+from warmtrace.llm.corpus import text_hash, texts_of
 from warmtrace.scratch import materialize
 from warmtrace.session import ship_with_tasks
 
@@ -86,18 +86,13 @@ def unigram_scores(
     score = partial(_score_frequent, frequent=frequent, smoothing=smoothing)
     partly = materialize(texts_of(documents, text_hash()).mapInArrow(score, _PARTLY_SCORED))
     rare = partly.select("doc_id", "text_hash", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("doc_id", "text_hash").agg(
-        F.count("n").alias("n_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("logs")
-    )
-    once_each = partly.groupBy("doc_id", "text_hash").agg(
-        F.count("*").alias("copies"), *(F.max(name).alias(name) for name in ("n_words", "n_known", "logs"))
-    )
-    joined, rest = with_findings(once_each, materialize(rare))
-    known, logs = (F.col(name) + F.coalesce(rest[name] / F.col("copies"), F.lit(0)) for name in ("n_known", "logs"))
-    length, whole = F.col("n_words") + 1, math.log10(n_tokens + smoothing * (n_distinct + 1))
-    return joined.select(
-        "doc_id",
-        "text_hash",
+    rare = rare.selectExpr("doc_id", "text_hash", "n", f"log10(coalesce(n, 0) + {smoothing!r}d) as logs")
+    parts = partly.drop("rare").unionByName(rare, allowMissingColumns=True)
+    # A repeated row adds its parts once for each copy.
+    copies = F.count("n_words")
+    known, logs = (F.sum("n_known") + F.count("n")) / copies, F.sum("logs") / copies
+    length, whole = F.max("n_words") + 1, math.log10(n_tokens + smoothing * (n_distinct + 1))
+    return parts.groupBy("doc_id", "text_hash").agg(
         length.alias("n_tokens"),
         (known + int(n_ends > 0)).cast("long").alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
