@@ -19,6 +19,7 @@ from tests.llm.test_simhash import brute_force_fingerprint, brute_force_groups
 from tests.llm.test_substrings import runs_of
 from tests.llm.texts import lower
 from warmtrace.llm import queries
+from warmtrace.llm.__main__ import QUERIES, main
 from warmtrace.llm.corpus import tokenizer_file
 from warmtrace.llm.licenses import WORD
 from warmtrace.llm.pieces import DEFAULT_MODEL
@@ -71,8 +72,10 @@ def test_quality_scores(spark, data_dir, texts, labels):
     assert (unseen["predicted"] == unseen["quality"]).mean() > 0.95
 
 
-def test_shard_assignment(spark, data_dir, texts):
-    assigned = queries.shard_assignment(spark, data_dir)
+def test_shard_assignment_from_the_command_line(spark, data_dir, texts, tmp_path):
+    assert len(QUERIES) == 10
+    main(["shard_assignment", data_dir, str(tmp_path / "out")], spark)
+    assigned = spark.read.parquet(str(tmp_path / "out"))
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
     assert rows_of(assigned, "doc_id", "size", "text_crc32") == expected
     assert all(0 <= shard < 24 and grown in (shard, 24) for shard, grown in rows_of(assigned, "shard", "grown_shard"))

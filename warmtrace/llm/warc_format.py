@@ -150,7 +150,8 @@ def salvage(file: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
     """Yield, in file order, every sound record of a seekable file and the gaps between them.
 
     A record is sound if its gzip checksum, version line, header, length and block digest are. After a failed check,
-    each later gzip signature or version line is tried until one passes. One record or member is in memory at a time.
+    each later gzip signature or version line is tried until one passes. One record or member is in memory at a time,
+    and a member that fails its checksum is lost whole, however many records it holds.
     """
     size, position, gap = file.seek(0, io.SEEK_END), 0, None
     while position < size:
