@@ -18,10 +18,19 @@ from warmtrace.operators.skew import broadcast_if_small, stored_bytes
 # Below this many stored bytes per core, a scan is likely to have fewer tasks than there are cores.
 _BYTES_PER_CORE = 4 << 20
 
+# On its way to Python a batch is held several times outside the heap, which is too much at Spark's usual 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Share out ``rows`` if the table that they come from is too small to occupy every core. No job is run."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Size the work on ``rows``: share them out if their ``source`` is too small to occupy every core.
+
+    This also bounds the session's Arrow batches, unless it has a bound of its own. No job is run.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if stored_bytes(source) < cores * _BYTES_PER_CORE else rows
 
 

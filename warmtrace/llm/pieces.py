@@ -165,13 +165,13 @@ def encode_documents(documents: DataFrame, model_path: str | None = None, decode
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = BacktrackingEncoder(model), Decoder(model)
-        for batch in slices(batches):
+        for batch in slices(each.append_column("text", each["row"].field("text").fill_null("")) for each in batches):
             ids = encoder.encode(batch["text"])
             texts = decoder.decode(ids) if decoded else pa.nulls(len(ids), pa.string())
             yield pa.record_batch({"row": batch["row"], "ids": ids, "decoded": texts})
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    rows = spread(documents.select(F.struct(*columns_of(documents)).alias("row"), text), documents)
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    rows = spread(documents.select(F.struct(*columns_of(documents)).alias("row")), documents)
     schema = StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>, decoded string")])
     added = {"ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
     added |= {decoded: F.col("decoded")} if decoded else {}
