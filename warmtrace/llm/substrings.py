@@ -54,7 +54,7 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
     windows = texts.select("doc", "text").mapInArrow(partial(_windows, passages=passages), _WINDOWS)
     holders = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre")).alias("at"), F.max("doc").alias("doc"))
     shared = materialize(holders.where("doc > at.doc").drop("doc"))
-    linked = windows.join(broadcast_if_small(shared), "signature").where("struct(doc, centre) != at")
+    linked = windows.join(shared, "signature").where("struct(doc, centre) != at")
     return materialize(linked.selectExpr("doc", "at.doc as source", "first", "last", "at.centre - centre as shift"))
 
 
