@@ -41,9 +41,12 @@ def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(t
         if (window != sought).sum() <= radius
     }
     documents = table("doc_id long, text string, text_hash long", [(n, " ".join(w), 0) for n, w in enumerate(texts)])
-    found = candidates(documents, table("item long, words array<string>", [(0, item)]), radius, index_rows=500)
-    assert set(rows_of(found, "doc_id", "first_word")) == expected and 2 * radius // 3 <= len(dict(expected)) < 40
-    assert "Python" not in plan_of(found) and "SortMergeJoin" not in plan_of(found)
+    parts = list(candidates(documents, table("item long, words array<string>", [(0, item)]), radius, index_rows=500))
+    found = {row for part in parts for row in rows_of(part, "doc_id", "first_word")}
+    assert found == expected and 2 * radius // 3 <= len(dict(expected)) < 40
+    assert len(parts) == {3: 1, 9: 2}[radius]
+    for plan in map(plan_of, parts):
+        assert "Python" not in plan and "SortMergeJoin" not in plan and plan.count("BroadcastExchange") == 1
 
 
 def test_a_copy_of_any_length_is_found_at_any_place(corpus, table):
@@ -67,7 +70,7 @@ def test_similarity_is_exact_and_a_shared_template_counts_little(corpus, table):
     own, found = shingles(items[0]), shingles(edited)
     expected = sum(1 / holders[s] for s in own & found) / (sum(1 / holders[s] for s in own) + len(found - own))
     documents = corpus([(1, " ".join(edited)), (2, " ".join(other_question))])
-    leaks = find_leaks(documents, table(BENCHMARK, list(enumerate(map(" ".join, items)))))
+    leaks = find_leaks(documents, table(BENCHMARK, list(enumerate(map(" ".join, items)))), index_rows=8000)
     assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(1, 0, approx(expected))]
 
 

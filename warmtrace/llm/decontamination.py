@@ -9,13 +9,13 @@
    Up to a radius of 3 some block is equal, which makes the index 17 times smaller and suits a large benchmark.
 4. A hit fixes where the item would begin. The passage of the item's length there is compared with it exactly.
 
-The corpus is never shuffled by window: the index is broadcast, in as many parts as keep each within a bound.
+The corpus is never shuffled by window: the index is broadcast, one part of bounded size after the other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise, zip_longest
 
@@ -124,10 +124,13 @@ def _block_keys(radius: int, in_index: bool) -> Column:
     return F.expr(f"explode(array({', '.join(keys)}))")
 
 
-def candidates(texts: DataFrame, items: DataFrame, radius: int = RADIUS, index_rows: int = INDEX_ROWS) -> DataFrame:
+def candidates(
+    texts: DataFrame, items: DataFrame, radius: int = RADIUS, index_rows: int = INDEX_ROWS
+) -> Iterator[DataFrame]:
     """``doc_id``, ``text_hash``, ``item`` and ``first_word`` wherever a window is within ``radius`` bits of an item's.
 
-    ``items`` is a stored table of distinct ``item`` keys and their ``words``.
+    ``items`` is a stored table of distinct ``item`` keys and their ``words``. One table is yielded for each part of the
+    index. Compute them in turn: a plan that held them all would broadcast the whole index at once.
     """
     shaped = items.withColumn("shape", _shape(F.size("words") - 1))
     shapes = shaped.select("shape.*").distinct().collect()
@@ -145,10 +148,10 @@ def candidates(texts: DataFrame, items: DataFrame, radius: int = RADIUS, index_r
     probes = windows.withColumn("key", _block_keys(radius, False))
 
     n_parts = max(math.ceil(index.count() / index_rows), 1)
-    parts = (index.where(F.pmod(F.xxhash64("item", "offset"), n_parts) == part) for part in range(n_parts))
-    hits = reduce(DataFrame.union, (probes.join(F.broadcast(part), "key") for part in parts))
-    near = hits.where(f"bit_count(fingerprint ^ sought) <= {radius}")
-    return near.selectExpr("doc_id", "text_hash", "item", "greatest(start - offset, 0) as first_word")
+    for number in range(n_parts):
+        part = index.where(F.pmod(F.xxhash64("item", "offset"), n_parts) == number)
+        near = probes.join(F.broadcast(part), "key").where(f"bit_count(fingerprint ^ sought) <= {radius}")
+        yield near.selectExpr("doc_id", "text_hash", "item", "greatest(start - offset, 0) as first_word")
 
 
 def _weighed(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -193,7 +196,7 @@ def find_leaks(
     items = materialize(named.select("item", "words").distinct())
     texts = texts_of(documents, text_hash())
 
-    hits = materialize(candidates(texts, items, radius, index_rows))
+    hits = reduce(DataFrame.union, map(materialize, candidates(texts, items, radius, index_rows)))
     places = F.collect_set(F.struct("item", "first_word")).alias("places")
     suspects, finding = with_findings(texts, materialize(hits.groupBy("doc_id", "text_hash").agg(places)))
     suspects = suspects.where(finding.isNotNull()).withColumn("words", _words()).select("*", F.inline(finding.places))
