@@ -5,6 +5,7 @@ from pytest import approx
 from tests.compare import largest_partition, plan_of, rows_of
 from tests.llm.texts import ODD_ROWS
 from warmtrace.llm.sharding import assign_shards, moves, write_shards
+from warmtrace.operators.skew import GROUP_ROWS_SETTING
 from warmtrace.session import default_settings
 
 
@@ -45,6 +46,14 @@ def test_a_frequent_key_stays_in_one_shard_but_not_in_one_task(spark):
         assert assigned.select("shard").distinct().count() == 1 and largest_partition(assigned) < 1400
 
 
+def test_the_copies_of_a_much_repeated_row_are_numbered_by_many_tasks_with_the_same_result(spark):
+    records = spark.range(6000, numPartitions=3).selectExpr("if(id % 6 = 0, id, if(id % 6 = 1, null, -1)) as place")
+    expected = rows_of(assign_shards(records, "place", [1, 1]))
+    with default_settings(spark, {GROUP_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(records, "place", [1, 1])
+        assert rows_of(assigned) == expected and largest_partition(assigned) < 2500
+
+
 def test_odd_rows_all_come_back_and_an_empty_table_stays_empty(corpus):
     assigned = assign_shards(corpus(ODD_ROWS).selectExpr("*", "'old' as shard"), "doc_id", [1, 1, 1])
     assert rows_of(assigned.drop("shard", "slot")) == rows_of(corpus(ODD_ROWS))

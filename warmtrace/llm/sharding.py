@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from warmtrace.llm.corpus import columns_of, unused_name
 from warmtrace.operators.columns import column
-from warmtrace.operators.skew import broadcast_if_small
+from warmtrace.operators.skew import broadcast_if_small, find_large_groups, group_rows
 from warmtrace.scratch import materialize
 
 # A shard is numbered in this many runs, each of which one task sorts.
@@ -37,31 +37,62 @@ def shard_of(key: Column, weights: Sequence[float], seed: int = 0) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid)).shard
 
 
+def _run_offsets(placed: DataFrame) -> DataFrame:
+    """The ``first_slot`` of each run of each shard."""
+    runs = placed.groupBy("shard", "run").count()
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("run"))
+    return broadcast_if_small(materialize(runs.select("shard", "run", (so_far - F.col("count")).alias("first_slot"))))
+
+
+def _with_slots(entries: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Give each entry, which stands for ``count`` records, the first of its slots."""
+    along = Window.partitionBy("shard", "run").orderBy("place", "lot", "key").rowsBetween(Window.unboundedPreceding, 0)
+    slot = F.col("first_slot") + F.sum("count").over(along) - F.col("count")
+    return entries.join(offsets, ["shard", "run"]).withColumn("slot", slot)
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``shard`` and ``slot``.
+
+    No hash can part the copies of one record. Where they are too many for a task, they are stored in lots of bounded
+    size. A lot takes its slots in the run as one entry, and hands them out by itself.
+    """
+    offsets, large = _run_offsets(placed), find_large_groups(placed, ["place"])
+    as_entry = {"lot": F.lit(-1).cast("long"), "count": F.lit(1).cast("long")}
+    if large is None:
+        return _with_slots(placed.withColumns(as_entry), offsets)
+    single, copies = large.split(placed)
+    lot, of_lot = f"monotonically_increasing_id() div {group_rows(placed.sparkSession)}", ["shard", "place", "lot"]
+    copies = materialize(copies.withColumn("lot", F.expr(lot)))
+    lots = copies.groupBy(*of_lot, "run").count()
+    entries = _with_slots(single.withColumns(as_entry).unionByName(lots, allowMissingColumns=True), offsets)
+    starts = broadcast_if_small(materialize(entries.where("lot >= 0").select(*of_lot, "slot")))
+    slot = F.col("slot") + F.row_number().over(Window.partitionBy(*of_lot).orderBy("key")) - 1
+    handed_out = copies.join(starts, of_lot).select("record", "shard", slot)
+    return entries.where("lot < 0").select("record", "shard", "slot").union(handed_out)
+
+
 def assign_shards(
     records: DataFrame, key: str, weights: Sequence[float], seed: int = 0, tie_break: Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0 without gaps.
 
     Slots follow a hash of the key and of the ``tie_break`` columns (by default all), so a shard is well mixed and its
-    order does not depend on how the table is stored. No task holds a whole shard, or all records of a frequent key.
+    order does not depend on how the table is stored. No task holds a whole shard, all records of a frequent key, or
+    all copies of a much repeated row.
 
     Every row comes back. Repeated rows get consecutive slots, and columns named ``shard`` or ``slot`` are replaced.
     ``records`` is read twice and must give the same rows each time.
     """
     records = records.drop("shard", "slot")
-    place, run, first_slot = (unused_name(records, name) for name in ("place", "run", "first_slot"))
     ties = columns_of(records) if tie_break is None else [column(name) for name in tie_break]
-    mixed = F.xxhash64(*(value.cast("string") for value in (column(key), *ties)), F.lit(seed))
-    placed = records.withColumns({"shard": shard_of(column(key), weights, seed), place: mixed})
-    placed = placed.withColumn(run, F.pmod(place, RUNS_PER_SHARD))
-
-    runs = placed.groupBy("shard", run).count()
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(run))
-    offsets = materialize(runs.select("shard", run, (so_far - F.col("count")).alias(first_slot)))
-
-    within_run = F.row_number().over(Window.partitionBy("shard", run).orderBy(place, column(key))) - 1
-    numbered = placed.join(broadcast_if_small(offsets), ["shard", run])
-    return numbered.select(*columns_of(records), "shard", (F.col(first_slot) + within_run).alias("slot"))
+    placed = records.select(
+        F.struct(*columns_of(records)).alias("record"),
+        column(key).alias("key"),
+        shard_of(column(key), weights, seed).alias("shard"),
+        F.xxhash64(*(value.cast("string") for value in (column(key), *ties)), F.lit(seed)).alias("place"),
+    )
+    return _numbered(placed.withColumn("run", F.pmod("place", RUNS_PER_SHARD))).select("record.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
