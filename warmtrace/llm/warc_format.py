@@ -7,8 +7,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 from typing import BinaryIO
 
 from warmtrace.session import ship_with_tasks
@@ -27,6 +28,7 @@ _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 
 _READ_BYTES = 1 << 13
 _HEADER_BYTES = 1 << 22
+_PAGE_BYTES, _HELD_PAGES = 1 << 22, 3
 
 
 class Damage(Exception):
@@ -110,31 +112,68 @@ def _read_record(file: BinaryIO, start: int, size: int) -> Record:
     return Record(start, end, fields, block)
 
 
-def _inflate(file: BinaryIO, start: int) -> tuple[BinaryIO, int]:
-    """The content of the gzip member at ``start``, and where the member ends."""
-    file.seek(start)
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (data := file.read(_READ_BYTES)):
-            raise Damage("truncated gzip member")
-        try:
-            content.write(inflater.decompress(data))
-        except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-    return content, file.tell() - len(inflater.unused_data)
+class _Member:
+    """The content of one gzip member, as a file to seek in and read. ``end`` is where the member ends in the archive.
 
+    A member can hold a whole archive, so only a few pages of it are kept. The pass that tests its checksum saves the
+    inflater's state at the start of every page, from which that page can be inflated again.
+    """
 
-def _read_unit(file: BinaryIO, start: int, size: int, members: bool) -> tuple[list[Record | Gap], int]:
+    def __init__(self, file: BinaryIO, start: int) -> None:
+        self._file, self._marks, self._position = file, [], 0
+        inflater, self.size, self.end = zlib.decompressobj(wbits=31), 0, start
+        while not inflater.eof:
+            self._marks.append((inflater.copy(), self.end))
+            page, self.end = self._inflate_page(inflater, self.end)
+            self.size += len(page)
+        self._pages = {len(self._marks) - 1: page}
+
+    def _inflate_page(self, inflater: zlib._Decompress, start: int) -> tuple[bytes, int]:
+        self._file.seek(start)
+        page = io.BytesIO()
+        while not inflater.eof and page.tell() < _PAGE_BYTES:
+            if not (data := self._file.read(_READ_BYTES)):
+                raise Damage("truncated gzip member")
+            try:
+                page.write(inflater.decompress(data, _PAGE_BYTES - page.tell()))
+            except zlib.error as error:
+                raise Damage("corrupt gzip member") from error
+        unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        return page.getvalue(), self._file.tell() - len(unread)
+
+    def _page(self, number: int) -> bytes:
+        if number not in self._pages:
+            if len(self._pages) == _HELD_PAGES:
+                del self._pages[next(iter(self._pages))]
+            inflater, start = self._marks[number]
+            self._pages[number], _ = self._inflate_page(inflater.copy(), start)
+        return self._pages[number]
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (self.size if whence == io.SEEK_END else 0)
+        return self._position
+
+    def read(self, length: int) -> bytes:
+        parts, end = [], min(self._position + length, self.size)
+        while self._position < end:
+            number, offset = divmod(self._position, _PAGE_BYTES)
+            parts.append(self._page(number)[offset : offset + end - self._position])
+            self._position += len(parts[-1])
+        return b"".join(parts)
+
+
+def _read_unit(file: BinaryIO, start: int, size: int, members: bool) -> tuple[Iterable[Record | Gap], int]:
     """What the plain record or gzip member at ``start`` holds, and where it ends."""
     file.seek(start)
     if not members or file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         record = _read_record(file, start, size)
         return [record], record.end
-    content, end = _inflate(file, start)
-    found = list(salvage(content, members=False))
-    if found and not any(isinstance(item, Record) for item in found):
-        raise Damage(found[0].reason)
-    return [replace(item, start=start, end=end) for item in found], end
+    member = _Member(file, start)
+    found = salvage(member, members=False)
+    first = list(islice(found, 1))
+    if first and isinstance(first[0], Gap) and first[0].end == member.size:
+        raise Damage(first[0].reason)
+    return (replace(item, start=start, end=member.end) for item in chain(first, found)), member.end
 
 
 def _next_start(file: BinaryIO, position: int, size: int) -> int:
@@ -150,8 +189,8 @@ def salvage(file: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
     """Yield, in file order, every sound record of a seekable file and the gaps between them.
 
     A record is sound if its gzip checksum, version line, header, length and block digest are. After a failed check,
-    each later gzip signature or version line is tried until one passes. One record or member is in memory at a time,
-    and a member that fails its checksum is lost whole, however many records it holds.
+    each later gzip signature or version line is tried until one passes. Records are read one at a time, also from an
+    archive that was compressed as a whole. A member that fails its checksum is lost with all the records in it.
     """
     size, position, gap = file.seek(0, io.SEEK_END), 0, None
     while position < size:
