@@ -117,9 +117,10 @@ def compare_splits(features: DataFrame, catalog: Catalog, seed: int = SEED) -> D
 def fit_models(data: Dataset, settings: TreeSettings = STANDARD_TREES) -> dict[str, Model]:
     """Fit the four models on the same train rows.
 
-    Boosting is a long chain of short jobs that leaves cores idle, so the forest is fitted beside it.
+    Boosting is a long chain of short jobs that leaves cores idle, so the forest is fitted beside it. Each is laid out
+    for half of the cores, or else every short job would wait for one of the forest's long ones.
     """
-    fits = [partial(fit, data, settings) for fit in (fit_forest, fit_boosting)]
+    fits = [partial(fit, data, settings, core_share=0.5) for fit in (fit_forest, fit_boosting)]
     forest, boosted = run_together(data.rows.sparkSession, fits)
     linear, ridge = fit_least_squares(data.train, data.scaling), fit_ridge(data.train, data.scaling)
     return dict(zip(MODELS, (linear, ridge, forest, boosted)))
