@@ -67,6 +67,36 @@ def test_no_long_run_stays_in_two_documents_even_where_the_first_holder_has_only
     assert all(cleaned[doc_id].endswith(f"a{doc_id - 100}  z{doc_id - 100}") for doc_id, _ in holders[25:])
 
 
+def changed(words, *places, to="changed"):
+    return [to if at in places else word for at, word in enumerate(words)]
+
+
+def test_edited_copies_are_cut_where_earlier_documents_hold_parts_or_looser_variants(corpus):
+    # The quotes and the edits are made up for the test. No copy has 50 words in a row from its source.
+    rows, expected = [], []
+    for n in range(20):
+        words, base = prose(500 + n, 80).split(), 100 * n
+        quotes = [[*part, *(f"q{n}.{at}" for at in range(10))] for part in (words[:42], words[38:])]
+        variants = [changed(words, 20, 40, 60, to=f"v{k}") for k in range(12 * (n % 2))]
+        texts = [*quotes, *variants, words, *(changed(words, 40, to=f"c{k}") for k in range(2))]
+        rows += [(base + at, " ".join(text)) for at, text in enumerate(texts)]
+        source = base + len(texts) - 3
+        expected += [(source + k, 0, 80, approx(71 / 81), [source]) for k in (1, 2)]
+    found = rows_of(repeated_passages(corpus(rows)), "doc_id", "first_word", "end_word", "similarity", "source_ids")
+    assert found == expected
+
+
+def test_a_source_counts_even_if_it_is_cut_itself_and_an_earlier_quote_does_not_shorten_a_cut(corpus):
+    # The edits are made up for the test.
+    rows, expected = [], []
+    for base in range(0, 100, 10):
+        drifting, quoted = prose(600 + base, 80).split(), prose(601 + base, 80).split()
+        texts = [drifting, changed(drifting, 30), changed(drifting, 30, 49), quoted[:60], quoted, changed(quoted, 40)]
+        rows += [(base + at, " ".join(text)) for at, text in enumerate(texts)]
+        expected += [(base + 1, 0, 80), (base + 2, 0, 80), (base + 4, 0, 60), (base + 5, 0, 80)]
+    assert rows_of(repeated_passages(corpus(rows)), "doc_id", "first_word", "end_word") == expected
+
+
 def test_odd_rows_stay_as_they_are_and_their_copies_are_cut(corpus):
     long_copy, stutter = ODD_ROWS[-1][1], "la " * 5000
     copies = [(11, f"é {long_copy} ü"), (None, prose(80, 70)), (12, stutter), (13, stutter), (13, stutter)]
@@ -74,6 +104,17 @@ def test_odd_rows_stay_as_they_are_and_their_copies_are_cut(corpus):
     assert rows_of(remove_repeats(corpus(ODD_ROWS + copies))) == rows_of(corpus(ODD_ROWS + expected))
 
 
+def test_a_source_that_says_parts_of_a_passage_twice_is_found_behind_earlier_quotes(corpus):
+    rows = []
+    for base in range(0, 100, 10):
+        words = prose(800 + base, 50).split()
+        quotes = [[*words[:46], *"abcd"], [*"efgh", *words[4:]]]
+        texts = [*quotes, [*words[:35], *"ijk", *words], words]
+        rows += [(base + at, " ".join(text)) for at, text in enumerate(texts)]
+    found = rows_of(repeated_passages(corpus(rows)).where("doc_id % 10 = 3"), "doc_id", "first_word", "end_word")
+    assert found == [(base + 3, 0, 50) for base in range(0, 100, 10)]
+
+
 def test_an_empty_table(corpus):
     assert remove_repeats(corpus([]), report="cuts").collect() == []
 

@@ -1,0 +1,142 @@
+"""Finding the sources of a stretch that the first holders of its min-hashes hide.
+
+The stretches whose min-hashes occur in other documents are indexed by shingle. One that is not yet verified throughout
+is compared with the earlier holders of its rarest shingles, more of them in each pass, until no passage that would cut
+a further word can be made of the shingles that have holders left. So a line or a short passage that many documents
+share pairs none of them, and a large group of near copies is settled by its first members.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from warmtrace.llm.compact_windows import Passages, similar_passages
+from warmtrace.operators.skew import broadcast_if_small
+from warmtrace.scratch import materialize
+from warmtrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A row of kind "repeat" is a verified passage. A "held" stretch may be a source, and has its ``shingles``. An "open"
+# one may have a source. It also has the bytes of its words, which of them are ``cut``, how many holders each shingle
+# has unless all were tried, and the shingles whose holders are to be tried next.
+FINDINGS = """
+    kind string, doc_id long, text_hash long, doc long, first_word int, end_word int, start_byte int, end_byte int,
+    source long, similarity double, shingles array<long>, starts array<int>, ends array<int>, cut array<boolean>,
+    n_holders array<long>, probes array<long>
+"""
+_STRETCH = ["doc_id", "text_hash", "doc", "first_word"]
+_KEY = _STRETCH[1:]
+_STATE = ["shingles", "starts", "ends", "cut"]
+_GROWTH = 8
+
+
+def _may_repeat(known: np.ndarray, single: np.ndarray, cut: np.ndarray, passages: Passages) -> bool:
+    """Whether a source with all the ``known`` shingles could verify a word that is not cut yet.
+
+    A passage begins and ends with known shingles, and their share in it bounds its Jaccard index. Only the ``single``
+    shingles, which occur once, count against that share, as the index is one of sets.
+    """
+    gains = np.where(known, 1 - passages.min_similarity, -passages.min_similarity * single)
+    totals, firsts = np.cumsum(gains), np.flatnonzero(known)
+    best = np.append(np.maximum.accumulate(np.where(known, totals, -np.inf)[::-1])[::-1], -np.inf)
+    left = np.append(np.flatnonzero(~cut), len(cut))
+    lasts = np.maximum(firsts + passages.width - 1, left[np.searchsorted(left, firsts)] - passages.shingle_words + 1)
+    return bool((best[lasts.clip(max=len(known))] - (totals - gains)[firsts] > -1e-6).any())
+
+
+def _probes(shingles: np.ndarray, n_holders: np.ndarray, cut: np.ndarray, passages: Passages) -> np.ndarray:
+    """The rarest shingles, so many that any source that could verify a further word has one of them."""
+    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    single = counts[numbers] == 1
+
+    def suffices(most: int) -> bool:
+        return not _may_repeat(n_holders > most, single, cut, passages)
+
+    if suffices(0):
+        return shingles[:0]
+    levels = np.unique(n_holders)
+    return np.unique(shingles[(n_holders > 0) & (n_holders <= levels[bisect_left(levels, True, key=suffices)])])
+
+
+def _advance(batches: Iterator[pa.RecordBatch], passages: Passages, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Compare open stretches with their ``excerpts``, if they have any, and keep those open that may find more."""
+    for batch in batches:
+        rows = []
+        for row, stretch in enumerate(batch.select(_STRETCH).to_pylist()):
+            state = {name: np.array(batch[name][row].values) for name in _STATE}
+            shingles, starts, ends, cut = state.values()
+            if "known" in batch.schema.names:
+                known, n_holders = batch["known"][row].values, np.zeros(len(shingles), np.int64)
+                n_holders[known.field("at").to_numpy()] = known.field("count").to_numpy()
+            else:
+                spent = np.isin(shingles, batch["spent"][row].values.to_numpy())
+                n_holders = np.where(spent, 0, batch["n_holders"][row].values.to_numpy())
+                for excerpt in batch["excerpts"][row]:
+                    theirs, source = excerpt["shingles"].values.to_numpy().view(np.uint64), excerpt["source"].as_py()
+                    for first, end, similarity in similar_passages(shingles.view(np.uint64), theirs, passages):
+                        if not cut[first:end].all():
+                            cut[first:end], offset = True, stretch["first_word"]
+                            words = {"first_word": offset + first, "end_word": offset + end}
+                            place = {**words, "start_byte": starts[first], "end_byte": ends[end - 1]}
+                            rows.append(dict(stretch, **place, kind="repeat", source=source, similarity=similarity))
+            if len(probes := _probes(shingles, n_holders, cut, passages)):
+                rows.append(dict(stretch, **state, kind="open", n_holders=n_holders, probes=probes))
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _with_next_sources(pending: DataFrame, held: DataFrame, holders: DataFrame, limit: int) -> DataFrame:
+    """Add the ``excerpts`` of the first ``limit`` holders of each probe, and the probes that are ``spent`` by that."""
+    probes = pending.select(*_KEY, F.explode("probes").alias("shingle"))
+    sought = holders.join(broadcast_if_small(materialize(probes.select("shingle").distinct())), "shingle", "semi")
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("source", "stretch"))
+    leading = materialize(sought.withColumn("rank", rank).where(F.col("rank") <= limit))
+    links = probes.join(broadcast_if_small(leading), "shingle").where("doc > source").groupBy(*_KEY)
+    links = links.agg(
+        F.collect_set(F.struct("source", "stretch")).alias("sources"),
+        F.collect_set(F.when(F.col("rank") == limit, F.col("shingle"))).alias("unspent"),
+    )
+    links = materialize(links)
+    pairs = links.select(*_KEY, F.inline("sources"))
+    sources = materialize(held.join(pairs.select("stretch").distinct(), "stretch", "semi").drop("source"))
+    excerpts = pairs.join(broadcast_if_small(sources), "stretch").groupBy(*_KEY)
+    excerpts = excerpts.agg(F.sort_array(F.collect_list(F.struct("source", "shingles"))).alias("excerpts"))
+    linked = pending.join(links.drop("sources"), _KEY).join(excerpts, _KEY)
+    spent = F.array_except("probes", "unspent").alias("spent")
+    return linked.select(*_STRETCH, *_STATE, "n_holders", "excerpts", spent)
+
+
+def hidden_repeats(found: DataFrame, passages: Passages) -> Iterator[DataFrame]:
+    """Yield tables of the repeats that the open stretches of a stored table of ``FINDINGS`` have of its held ones."""
+    schema = StructType.fromDDL(FINDINGS)
+    advance = partial(_advance, passages=passages, schema=to_arrow_schema(schema))
+    pending = found.where("kind = 'open'")
+    own = pending.select(*_KEY, F.posexplode("shingles").alias("at", "shingle"))
+
+    held = found.where("kind = 'held'").groupBy("shingles").agg(F.min("doc").alias("source"))
+    held = materialize(held.withColumn("stretch", F.xxhash64("shingles")))
+    holders = held.select("source", "stretch", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    uses = holders.drop("stretch").unionByName(own.select("doc", "shingle"), allowMissingColumns=True)
+    counts = uses.groupBy("shingle").agg(
+        F.count("source").alias("count"), F.min("source").alias("source"), F.max("doc").alias("doc")
+    )
+    counts = materialize(counts.where("doc > source").drop("doc"))
+    known = own.join(broadcast_if_small(counts), "shingle").where("doc > source").groupBy(*_KEY)
+    known = known.agg(F.collect_list(F.struct("at", "count")).alias("known"))
+    pending = materialize(pending.select(*_STRETCH, *_STATE).join(known, _KEY).mapInArrow(advance, schema))
+
+    limit = _GROWTH
+    while not pending.isEmpty():
+        found = materialize(_with_next_sources(pending, held, holders, limit).mapInArrow(advance, schema))
+        yield found.where("kind = 'repeat'")
+        pending, limit = found.where("kind = 'open'"), limit * _GROWTH

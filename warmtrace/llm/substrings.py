@@ -5,14 +5,14 @@
 2. The links of two documents are intervals of start positions. A sweep joins them across the hash functions, and a
    stretch in which enough of them overlap is a candidate.
 3. Candidates are verified against the words of the earlier document, of which only the needed chunks are fetched.
-4. The first holder of a min-hash may have too little of a passage to pass. So wherever most min-hashes are known from
-   elsewhere and nothing was verified, all runs of words are matched exactly. That finds the copies that it hides.
+4. The first holder of a min-hash may have too little of a passage to pass. So wherever enough min-hashes are known
+   from earlier documents and a word is not verified, the further holders are tried (see ``relinking``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from warmtrace.llm.batches import bounds_of, slices
-from warmtrace.llm.compact_windows import Passages, Shingles, compact_windows, run_hashes, similar_passages
+from warmtrace.llm.compact_windows import Passages, Shingles, compact_windows, similar_passages
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, with_findings
+from warmtrace.llm.relinking import FINDINGS, hidden_repeats
 from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.scratch import materialize
 from warmtrace.session import ship_with_tasks
@@ -35,10 +36,6 @@ STANDARD_PASSAGES = Passages()
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOWS = "doc long, signature long, centre int, first int, last int"
-_FINDINGS = """
-    doc_id long, text_hash long, doc long, first_word int, end_word int, start_byte int, end_byte int,
-    source long, similarity double, digest long
-"""
 
 
 def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -50,11 +47,11 @@ def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
 
 
 def _links(texts: DataFrame, passages: Passages) -> DataFrame:
-    """Every window but the first of its min-hash, with that one's document, ``source``, and how far it is shifted."""
+    """Every window whose min-hash is in several documents, with the first of them, ``source``, and its shift there."""
     windows = texts.select("doc", "text").mapInArrow(partial(_windows, passages=passages), _WINDOWS)
     holders = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre")).alias("at"), F.max("doc").alias("doc"))
     shared = materialize(holders.where("doc > at.doc").drop("doc"))
-    linked = windows.join(shared, "signature").where("struct(doc, centre) != at")
+    linked = windows.join(shared, "signature")
     return materialize(linked.selectExpr("doc", "at.doc as source", "first", "last", "at.centre - centre as shift"))
 
 
@@ -98,40 +95,42 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, passages: Passages)
 
 
 def _check_text(
-    own: np.ndarray, stretches: Sequence[tuple[int | None, int, int, np.ndarray]], passages: Passages
-) -> Iterator[tuple]:
-    """Yield first word, end word, source, similarity and digest of each verified passage and each doubtful run."""
-    length = passages.min_words
-    verified = np.zeros(len(own) + passages.shingle_words, bool)
-    for source, first, end, excerpt in stretches:
+    own: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretches: Sequence[tuple], passages: Passages
+) -> Iterator[dict]:
+    """Yield the ``FINDINGS`` of a text that has these shingles, and whose words start and end at these bytes."""
+    length, tail = passages.min_words, passages.shingle_words - 1
+    cut = np.zeros(len(starts), bool)
+    for _, source, first, end, excerpt in stretches:
         margin = max(first - length, 0)
         for start, stop, similarity in similar_passages(own[margin : end + 2 * length], excerpt, passages):
-            verified[margin + start : margin + stop] = True
-            yield margin + start, margin + stop, source, similarity, None
-    before = bounds_of(verified)
-    for source, first, end, _ in stretches:
-        starts = np.arange(first, min(end, len(own) - passages.width + 1) if source is None else first)
-        if len(starts := starts[before[starts + length] == before[starts]]):
-            digests = run_hashes(own[first : end + passages.width], passages.width).view(np.int64)[starts - first]
-            for start, digest in zip(starts.tolist(), digests.tolist(), strict=True):
-                yield start, start + length, None, 1.0, digest
+            start, stop = margin + start, margin + stop
+            cut[start:stop] = True
+            place = {"first_word": start, "end_word": stop, "start_byte": starts[start], "end_byte": ends[stop - 1]}
+            yield dict(place, kind="repeat", source=source, similarity=similarity)
+    for kind, _, first, end, _ in stretches:
+        shingles = own[first : end + passages.width - 1].view(np.int64)
+        words = slice(first, first + len(shingles) + tail)
+        stretch = {"kind": kind, "first_word": first, "shingles": shingles}
+        if kind == "held":
+            yield stretch
+        elif kind == "open" and not cut[words].all():
+            yield dict(stretch, starts=starts[words], ends=ends[words], cut=cut[words])
 
 
 def _check(batches: Iterator[pa.RecordBatch], passages: Passages, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         listed = batch["stretches"].flatten()
         own, sources = (Shingles(texts, passages.shingle_words) for texts in (batch["text"], listed.field("excerpt")))
-        fields = [listed.field(name).to_pylist() for name in ("source", "first", "end")]
+        fields = [listed.field(name).to_pylist() for name in ("kind", "source", "first", "end")]
         stretches = list(zip(*fields, map(sources.of, range(len(listed))), strict=True))
         bounds, words, rows = bounds_of(pc.list_value_length(batch["stretches"]).to_numpy()), own.words, []
         for text, identity in enumerate(batch.select(["doc_id", "text_hash", "doc"]).to_pylist()):
-            word, byte = words.bounds[text], words.text_bounds[text]
-            checked = _check_text(own.of(text), stretches[bounds[text] : bounds[text + 1]], passages)
-            for first, end, *evidence in checked:
-                place = (first, end, words.starts[word + first] - byte, words.ends[word + end - 1] - byte)
-                rows.append((*identity.values(), *place, *evidence))
+            span, byte = slice(*words.bounds[text : text + 2]), words.text_bounds[text]
+            starts, ends = ((edges[span] - byte).astype(np.int32) for edges in (words.starts, words.ends))
+            checked = _check_text(own.of(text), starts, ends, stretches[bounds[text] : bounds[text + 1]], passages)
+            rows += (identity | finding for finding in checked)
         if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema)
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def repeated_passages(documents: DataFrame, passages: Passages = STANDARD_PASSAGES) -> DataFrame:
@@ -146,22 +145,21 @@ def repeated_passages(documents: DataFrame, passages: Passages = STANDARD_PASSAG
     stand_in = F.shiftrightunsigned(text_hash(), 2).bitwiseOR(1 << 62)
     texts = texts_of(documents, text_hash(), F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc"))
     links = _links(texts, passages)
-
-    candidates = materialize(_stretches(links.where("doc > source"), ["doc", "source"], passages.min_votes, passages))
-    doubtful = _stretches(links, ["doc"], passages.n_hashes - passages.min_votes + 1, passages)
-    doubtful = materialize(doubtful.drop("chunks")).withColumn("excerpt", F.lit(""))
-    stretches = _with_excerpts(candidates, texts, passages).unionByName(doubtful, allowMissingColumns=True)
-    listed = stretches.groupBy("doc").agg(F.expr("collect_list(struct(source, first, end, excerpt)) as stretches"))
-    involved = materialize(candidates.select("doc").union(doubtful.select("doc")).distinct())
-    schema = StructType.fromDDL(_FINDINGS)
+    later = links.where("doc > source")
+
+    candidates = materialize(_stretches(later, ["doc", "source"], passages.min_votes, passages))
+    held = _stretches(links, ["doc"], passages.min_votes, passages).withColumn("kind", F.lit("held"))
+    doubtful = _stretches(later, ["doc"], passages.min_votes, passages).withColumn("kind", F.lit("open"))
+    shared = materialize(held.union(doubtful).drop("chunks")).withColumn("excerpt", F.lit(""))
+    stretches = _with_excerpts(candidates, texts, passages).unionByName(shared, allowMissingColumns=True)
+    stretch = F.struct("kind", "source", "first", "end", "excerpt")
+    listed = stretches.groupBy("doc").agg(F.collect_list(stretch).alias("stretches"))
+    involved = materialize(shared.select("doc").distinct())
+    schema = StructType.fromDDL(FINDINGS)
     check = partial(_check, passages=passages, schema=to_arrow_schema(schema))
     suspects = texts.join(broadcast_if_small(involved), "doc", "semi")
     found = materialize(suspects.join(listed, "doc").mapInArrow(check, schema))
-
-    runs = found.where("source is null").drop("source")
-    holders = runs.groupBy("digest").agg(F.min("doc").alias("source"), F.max("doc").alias("doc"))
-    hidden = runs.join(broadcast_if_small(materialize(holders.where("doc > source").drop("doc"))), "digest")
-    repeats = found.unionByName(hidden).where("doc > source").distinct()
+    repeats = reduce(DataFrame.union, hidden_repeats(found, passages), found.where("kind = 'repeat'"))
 
     along = Window.partitionBy("doc_id", "text_hash").orderBy("first_word")
     reached = F.max("end_word").over(along.rangeBetween(Window.unboundedPreceding, -1))
