@@ -97,6 +97,19 @@ def test_a_source_counts_even_if_it_is_cut_itself_and_an_earlier_quote_does_not_
     assert rows_of(repeated_passages(corpus(rows)), "doc_id", "first_word", "end_word") == expected
 
 
+def test_an_inserted_or_deleted_phrase_counts_by_its_similarity(corpus):
+    # The edits are made up for the test. Each leaves fewer than 50 words on both sides.
+    def text(seed, n_inserted):
+        words = prose(seed, 90).split()
+        return " ".join([*words[:45], *(f"extra{at}" for at in range(n_inserted)), *words[45:]])
+
+    edits = [(0, 6), (6, 0), (0, 12), (12, 0), (0, 13), (13, 0), (455, 0)]
+    rows = [(2 * n + side, text(700 + n, edit[side])) for n, edit in enumerate(edits) for side in (0, 1)]
+    found = rows_of(repeated_passages(corpus(rows)), "doc_id", "first_word", "end_word", "similarity")
+    six, twelve = approx(82 / 96), approx(82 / 102)
+    assert found == [(1, 0, 96, six), (3, 0, 90, six), (5, 0, 102, twelve), (7, 0, 90, twelve)]
+
+
 def test_odd_rows_stay_as_they_are_and_their_copies_are_cut(corpus):
     long_copy, stutter = ODD_ROWS[-1][1], "la " * 5000
     copies = [(11, f"é {long_copy} ü"), (None, prose(80, 70)), (12, stutter), (13, stutter), (13, stutter)]

@@ -103,6 +103,17 @@ def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     return shared / (len(one) + len(other) - shared)
 
 
+def _similarity(passage: np.ndarray, source: np.ndarray, places: np.ndarray, start: int, least: float) -> float:
+    """The best Jaccard index with the source's stretch of equal length from ``start``, or that between the ``places``.
+
+    The latter must have the ``least`` share of the passage's length, or a stutter would repeat a single shingle.
+    """
+    between = (places[0], places[-1] + 1), (places.min(), places.max() + 1)
+    spans = {(first, end) for first, end in between if (end - first) / len(passage) >= least}
+    spans.add((max(start, 0), max(start + len(passage), 0)))
+    return max(_jaccard(passage, source[first:end]) for first, end in spans)
+
+
 def _exact_runs(own: np.ndarray, source: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
     """The first and end shingle of each stretch in which every run of ``width`` shingles is one of the source's."""
     ours, theirs = (run_hashes(hashes, width)[: max(len(hashes) - width + 1, 0)] for hashes in (own, source))
@@ -113,9 +124,10 @@ def _exact_runs(own: np.ndarray, source: np.ndarray, width: int) -> Iterator[tup
 def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, float]]:
     """Yield the first word, end word and similarity of each passage of ``own`` shingles that repeats the source's.
 
-    A passage begins and ends with a shingle of the source, and is compared with the stretch there that most of it
-    lines up with. If it has a long gap or is not similar enough, it is divided at its longest gap and each part is
-    tried. Of a part that cannot be divided or lined up, as in repetitive text, just the exact runs count.
+    A passage begins and ends with a shingle of the source. It is compared with the stretch there from its first to its
+    last shingle, which allows for inserted and deleted words, and with the stretch that most of it lines up with. Only
+    if it is not similar enough is it divided at its longest gap, and each part is tried. Of a part that cannot be
+    divided or lined up, as in repetitive text, just the exact runs count.
     """
     if not len(source):
         return
@@ -126,13 +138,12 @@ def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) ->
         shared = pending.pop()
         if not len(shared) or shared[-1] + 1 - shared[0] < passages.width:
             continue
-        first, end, gaps, similarity = int(shared[0]), int(shared[-1]) + 1, np.diff(shared), 0.0
-        if (longest := gaps.max()) <= 2 * passages.shingle_words:
-            shift = np.sort(found[shared] - shared)[len(shared) // 2]
-            similarity = _jaccard(own[first:end], source[max(first + shift, 0) : max(end + shift, 0)])
+        first, end, gaps = int(shared[0]), int(shared[-1]) + 1, np.diff(shared)
+        shift = np.sort(found[shared] - shared)[len(shared) // 2]
+        similarity = _similarity(own[first:end], source, found[shared], first + shift, passages.min_similarity)
         if similarity >= passages.min_similarity:
             yield first, end + tail, similarity
-        elif longest > 1:
+        elif (longest := gaps.max()) > 1:
             cuts = np.flatnonzero(gaps == longest) + 1
             pending += np.split(shared, [cuts[len(cuts) // 2]])
         else:

@@ -56,12 +56,18 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _stretches(links: DataFrame, by: Sequence[str], votes: int, passages: Passages) -> DataFrame:
-    """Chains of links in which ``votes`` of them overlap somewhere: ``first``, ``end`` and the source's ``chunks``."""
+    """Chains of links in which ``votes`` of them overlap somewhere: ``first``, ``end`` and the source's ``chunks``.
+
+    The chunks have a margin for inserted and deleted words. They leave nothing out, as the words between two matches
+    count against the similarity.
+    """
 
     def edge(position: str, step: int, in_source: str) -> str:
-        return f"struct({position} as position, {step} as step, ({in_source}) div {_chunk_words(passages)} as chunk)"
+        chunk = f"greatest({in_source}, 0) div {_chunk_words(passages)}"
+        return f"struct({position} as position, {step} as step, {chunk} as chunk)"
 
-    opening, closing = edge("first", 1, "first + shift"), edge("last + 1", -1, f"last + shift + {passages.min_words}")
+    opening = edge("first", 1, f"first + shift - {passages.min_words}")
+    closing = edge("last + 1", -1, f"last + shift + {2 * passages.min_words}")
     along = Window.partitionBy(*by).orderBy("position")
     closed = F.count_if(F.col("votes") == 0).over(along.rangeBetween(Window.unboundedPreceding, -1))
     edges = links.selectExpr(*by, f"inline(array({opening}, {closing}))")
@@ -69,14 +75,14 @@ def _stretches(links: DataFrame, by: Sequence[str], votes: int, passages: Passag
     summary = chains.agg(
         F.min("position").alias("first"),
         F.max("position").alias("end"),
-        F.collect_set("chunk").alias("chunks"),
+        F.sequence(F.min("chunk"), F.max("chunk")).alias("chunks"),
         F.max("votes").alias("votes"),
     )
     return summary.where(F.col("votes") >= votes).select(*by, "first", "end", "chunks")
 
 
 def _chunk_words(passages: Passages) -> int:
-    """So many that the passages of a link lie in the chunks of its two ends."""
+    """A source's words are fetched in chunks of so many."""
     return 2 * passages.min_words
 
 
