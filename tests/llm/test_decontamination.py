@@ -74,6 +74,25 @@ def test_similarity_is_exact_and_a_shared_template_counts_little(corpus, table):
     assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(1, 0, approx(expected))]
 
 
+def test_the_words_beside_a_shortened_or_lengthened_copy_do_not_count(corpus, table):
+    # The edits are made up for the test.
+    item, before, after = words_in(prose(1, 59)), [f"b{at}" for at in range(16)], [f"a{at}" for at in range(30)]
+    texts = [
+        [*before, *item[:50]],
+        [*before, *item[:50], *after],
+        [*before, *item[9:], *after],
+        [*item[9:], *after],
+        [*before, *item[:52], "two", "more", *item[52:], *after],
+        [*before, *item[:50], "stray", *item[:5], *after],
+        [*before, *item[:46], "two", "more", *item[46:], *after],
+        [*before, *item[:47], *after],
+    ]
+    leaks = find_leaks(corpus(list(enumerate(map(" ".join, texts)))), table(BENCHMARK, [(0, " ".join(item))]))
+    shortened = [(number, 0 if number == 3 else 16, 50, approx(46 / 55)) for number in (0, 1, 2, 3, 5)]
+    expected = sorted([*shortened, (4, 16, 52, approx(48 / 55)), (6, 16, 61, approx(51 / 61))])
+    assert rows_of(leaks, "doc_id", "first_word", "n_words", "similarity") == expected
+
+
 def test_only_the_rows_with_a_leak_go_whatever_their_ids(corpus, table):
     item = prose(500, 30)
     benchmark = table(BENCHMARK, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "two words")])

@@ -7,7 +7,8 @@
 3. Fingerprints are cut into so many blocks that two within the radius differ by at most one bit in some block. The
    index lists each block of an item with all its one-bit changes, so no such pair is missed (Norouzi et al. 2012).
    Up to a radius of 3 some block is equal, which makes the index 17 times smaller and suits a large benchmark.
-4. A hit fixes where the item would begin. The passage of the item's length there is compared with it exactly.
+4. A hit fixes about where the item would begin. Around there, each passage that begins and ends with shingles of the
+   item is compared with it exactly, so the words beside a shortened or lengthened copy do not count.
 
 The corpus is never shuffled by window: the index is broadcast, one part of bounded size after the other.
 """
@@ -45,8 +46,7 @@ def _words() -> Column:
 
 def _shingles(words: str, size: int) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    shingles = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(size))))
-    return F.array_distinct(shingles)
+    return F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(size))))
 
 
 def _shape(n_pairs: Column) -> Column:
@@ -156,7 +156,7 @@ def candidates(
 
 def _weighed(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's ``shingles``, and in ``discounts`` how much less than 1 those weigh that other items have too."""
-    shingled = items.select("item", once(_shingles("words", shingle_words)).alias("shingles"))
+    shingled = items.select("item", once(F.array_distinct(_shingles("words", shingle_words))).alias("shingles"))
     each = shingled.select("item", F.explode("shingles").alias("shingle"))
     common = materialize(each.groupBy("shingle").count().where("count > 1"))
     listed = F.sort_array(F.collect_list(F.struct("shingle", (1 - 1 / F.col("count")).alias("amount"))))
@@ -173,6 +173,28 @@ def _similarity() -> Column:
     return shared / (F.size("shingles") + F.size("found") - n_shared - total(F.col("discounts")))
 
 
+def _trimmed(passages: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Expand each ``passage`` into its parts from the start of a run of the item's ``shingles`` to the end of one.
+
+    No other part can be more similar. Each has its own ``first_word`` and ``n_words``, and the shingles ``found``.
+    """
+    rows = passages.withColumn("in_order", once(_shingles("passage", shingle_words)))
+    # No part is more similar than the shared shingles alone.
+    rows = rows.withColumn("found", once(F.array_intersect("in_order", "shingles")))
+    rows = rows.where((F.size("found") > 0) & (_similarity() >= min_similarity))
+    rows = rows.withColumn("shared", once(F.expr("transform(in_order, shingle -> array_contains(found, shingle))")))
+
+    def edges(step: int) -> Column:
+        at_edge = f"shared[i] and get(shared, i + {step}) is not true"
+        return once(F.expr(f"filter(sequence(0, size(shared) - 1), i -> {at_edge})"))
+
+    rows = rows.withColumn("lasts", edges(1)).withColumn("firsts", edges(-1)).withColumn("first", F.explode("firsts"))
+    rows = rows.withColumn("last", F.explode("lasts")).where("last >= first")
+    n_shingles = F.col("last") - F.col("first") + 1
+    rows = rows.withColumn("found", once(F.array_distinct(F.slice("in_order", F.col("first") + 1, n_shingles))))
+    return rows.withColumns({"first_word": F.expr("first_word + first"), "n_words": n_shingles + shingle_words - 1})
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -200,20 +222,25 @@ def find_leaks(
     places = F.collect_set(F.struct("item", "first_word")).alias("places")
     suspects, finding = with_findings(texts, materialize(hits.groupBy("doc_id", "text_hash").agg(places)))
     suspects = suspects.where(finding.isNotNull()).withColumn("words", _words()).select("*", F.inline(finding.places))
-    passage = F.slice("words", F.col("first_word") + 1, F.col("item.n_words")).alias("passage")
-    passages = suspects.select("doc_id", "text_hash", "item", "first_word", passage)
+    # A copy with more than this margin of words added is not similar enough.
+    length = F.col("item.n_words")
+    margin = F.least(F.ceil(F.try_divide(length, F.lit(min_similarity))) - length, F.size("words")).cast("int")
+    start = F.greatest(F.col("first_word") - margin, F.lit(0))
+    passage = F.slice("words", start + 1, F.col("first_word") + length + margin - start).alias("passage")
+    passages = suspects.select("doc_id", "text_hash", "item", start.alias("first_word"), passage)
 
     compared = materialize(passages).join(broadcast_if_small(_weighed(items, shingle_words)), "item")
-    compared = compared.withColumn("found", once(_shingles("passage", shingle_words)))
+    compared = _trimmed(compared, shingle_words, min_similarity)
     verified = compared.withColumn("similarity", once(_similarity())).where(F.col("similarity") >= min_similarity)
-    closest = materialize(verified.select(*hits.columns, "similarity")).groupBy("doc_id", "text_hash", "item")
-    closest = closest.agg(
-        F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"),
+    verified = materialize(verified.select(*hits.columns, "n_words", "similarity"))
+    place = F.struct("first_word", "n_words")
+    closest = verified.groupBy("doc_id", "text_hash", "item").agg(
+        F.min_by(place, F.struct(-F.col("similarity"), place)).alias("place"),
         F.max("similarity").alias("similarity"),
     )
     ids = materialize(named.select("item", "item_id").distinct())
     leaks = closest.join(broadcast_if_small(ids), "item")
-    return leaks.select("doc_id", "text_hash", "item_id", "first_word", "item.n_words", "similarity")
+    return leaks.select("doc_id", "text_hash", "item_id", "place.*", "similarity")
 
 
 def drop_contaminated(
