@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warmtrace.scratch import shared_folder
+from warmtrace.sources.filesystem import SharedPath
+
 
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over views of all tables in a data folder."""
@@ -46,10 +50,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.equals(theirs), f"{name} differs"
 
 
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows in ascending order with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a small table as tuples, in ascending order with nulls first."""
-    rows = [tuple(row) for row in table.select(*columns or ["*"]).collect()]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted_rows(map(tuple, table.select(*columns or ["*"]).collect()))
 
 
 def values_of(table: DataFrame, column: str, order: str) -> list:
@@ -68,3 +76,8 @@ def largest_partition(table: DataFrame) -> int:
     """The number of rows in the table's fullest partition."""
     partitions = table.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
     return int(np.bincount(partitions.to_numpy()).max())
+
+
+def scratch_names(spark: SparkSession) -> set[str]:
+    """The folders that lie in the session's working space."""
+    return set(SharedPath(spark, shared_folder(spark)).names())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ _JOBS_AT_ONCE = 4
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Return the jobs' results in order. They join the caller's job group, and a failure is passed on."""
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        return list(pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs]))
+    """Return the jobs' results in order, or pass a failure on. They join the caller's job group and scratch scope."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        return [each.result() for each in started]

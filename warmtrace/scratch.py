@@ -6,6 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from warmtrace.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir`` and make sure that checkpoints are switched on.
@@ -34,23 +39,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    """Make a new, empty folder on shared storage. It lasts until its ``scratch_scope`` or the application ends."""
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, path).make_temporary_folder()
+    folder = SharedPath(spark, path)
+    folder.make_temporary_folder()
+    _made_in_scope.get([]).append(folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside. No plan that reads them can run afterwards."""
+    made: list[SharedPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, for a result that several jobs read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune its columns, and joins know its true size."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and then remove the tables that it stored on its way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _store(compute(), folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

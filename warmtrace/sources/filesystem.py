@@ -30,6 +30,7 @@ class SharedPath:
     def remove(self) -> None:
         """Remove a folder that the caller itself has made."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from warmtrace.operators.columns import nans_to_nulls
-from warmtrace.scratch import scratch_folder
+from warmtrace.scratch import scratch_folder, scratch_scope
 from warmtrace.session import default_settings
 from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.schemas import INPUT_TABLES
@@ -38,9 +38,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 class StreamingJob:
     """A stream of ``changes``, and the function that applies one batch of them to the stored ``table``.
 
-    After a stop, Spark delivers the unfinished batch again, so ``apply`` must be safe to repeat. No job has a
-    watermark: revisions and readings may be years late, and none may be dropped. State therefore grows with the
-    data, and is kept on disk unless the session chooses another store.
+    After a stop, Spark delivers the unfinished batch again, so ``apply`` must be safe to repeat. The scratch tables
+    that it makes go when it returns. No job has a watermark: revisions and readings may be years late, and none may
+    be dropped. State therefore grows with the data, and is kept on disk unless the session chooses another store.
     """
 
     changes: DataFrame
@@ -51,13 +51,14 @@ class StreamingJob:
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job with the arguments of ``DataStreamWriter.trigger``."""
         spark = self.changes.sparkSession
-        staged = f"{scratch_folder(spark, 'stream')}/batch"
 
         def apply_stored(batch: DataFrame, batch_id: int) -> None:
             # A batch is read several times. Once stored, it is not computed again, and joins know its size. It is
             # read back in the caller's session, because that of a stateful stream has adaptive execution off.
-            batch.write.mode("overwrite").parquet(staged)
-            self.apply(spark.read.schema(batch.schema).parquet(staged), batch_id)
+            with scratch_scope():
+                staged = f"{scratch_folder(spark, 'batch')}/rows"
+                batch.write.parquet(staged)
+                self.apply(spark.read.schema(batch.schema).parquet(staged), batch_id)
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply_stored)
         with default_settings(spark, STATE_SETTINGS):
