@@ -9,6 +9,7 @@ The sample chooses between two plans that give the same result. Every row goes t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -61,9 +62,12 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-    """Find the large groups, if there are any. This reads ``keys``, so ``rows`` should be cheap to compute."""
-    limit = group_rows(rows.sparkSession)
+def find_large_groups(rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> LargeGroups | None:
+    """Find the large groups, if there are any. This reads ``keys``, so ``rows`` should be cheap to compute.
+
+    ``most_rows`` lowers the session's limit, for rows that are wide or much work.
+    """
+    limit = min(group_rows(rows.sparkSession), most_rows)
     fraction = min(1.0, _SAMPLES_PER_GROUP / limit)
     hits = rows.select(_identity(keys).alias("_large")).sample(fraction=fraction, seed=0).groupBy("_large").count()
     found = hits.where(F.col("count") > limit * fraction)
@@ -74,12 +78,14 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     return LargeGroups(keys, found.select("_large"), count, round(n_hits / fraction)) if count else None
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame], most_rows: float = math.inf
+) -> DataFrame:
     """Stack the results of ``compute(small groups, True)`` and ``compute(large groups, False)``.
 
     The small groups come partitioned by ``keys``, so no aggregation or window within them shuffles again.
     """
-    large = find_large_groups(rows, keys)
+    large = find_large_groups(rows, keys, most_rows)
     small, rest = (rows, None) if large is None else large.split(rows)
     result = compute(small.repartition(*keys) if keys else small, True)
     return result if large is None else result.unionByName(compute(rest, False))
@@ -111,9 +117,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, stored.count()) if stored_bytes(stored) <= BROADCAST_BYTES else stored
 
 
-def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_per_group(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], most_rows: float = math.inf
+) -> DataFrame:
     """Inner-join a table that has a few rows for each group, without gathering a large group in one task."""
-    large = find_large_groups(rows, keys)
+    large = find_large_groups(rows, keys, most_rows)
     if large is None:
         return rows.join(per_group, list(keys))
     (small, rest), (_, of_rest) = large.split(rows), large.split(per_group)
