@@ -73,7 +73,7 @@ def test_quality_scores(spark, data_dir, texts, labels):
 
 
 def test_shard_assignment_from_the_command_line(spark, data_dir, texts, tmp_path):
-    assert len(QUERIES) == 10
+    assert len(QUERIES) == 11
     main(["shard_assignment", data_dir, str(tmp_path / "out")], spark)
     assigned = spark.read.parquet(str(tmp_path / "out"))
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()]

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from random import Random
 
+from tests.compare import sorted_rows
+
 DOCUMENTS = "doc_id long, text string"
+LOG = "conv_id long, turn long, role string, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -33,6 +36,14 @@ def lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def in_turn_order(log: list[tuple]) -> dict[int | None, list[tuple]]:
+    """The turn, role and text of each conversation's rows, by turn with nulls first and then by what they say."""
+    conversations = {}
+    for conv_id, turn, role, text in log:
+        conversations.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {conv_id: sorted_rows(rows) for conv_id, rows in conversations.items()}
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmtrace.llm import warc
+from warmtrace.llm.chat import format_conversations, read_back
 from warmtrace.llm.corpus import in_fold, texts_of, with_findings
 from warmtrace.llm.decontamination import find_leaks
+from warmtrace.llm.fill_in_middle import fill_in_middle, restored_text
 from warmtrace.llm.language_model import encode_corpus, read_subwords, score_corpus, train_language_model
 from warmtrace.llm.licenses import scan_licenses
 from warmtrace.llm.pieces import encode_documents
@@ -155,3 +157,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (base[name].alias(name) for name in ("n_tokens", "n_known", "train_tokens"))
     scores = base.score.alias("base_score"), "score", "n_subwords"
     return scored.select("doc_id", held_out.alias("held_out"), *counts, *scores)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of its example and of the text restored from it."""
+    return fill_in_middle(read(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def chat_digests(log: DataFrame) -> DataFrame:
+    """Format every conversation of a log, and digest the turns and the learnt text that are read back from it."""
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    learnt = F.array_join("learnt_texts", "")
+    return read_back(format_conversations(log)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
