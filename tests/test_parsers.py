@@ -1,5 +1,6 @@
 """The readers of landed texts. All texts here, the corrupted ones too, are made up for the tests."""
 
+import os
 from datetime import datetime
 from urllib.parse import quote
 
@@ -7,9 +8,11 @@ import pytest
 from pytest import approx
 
 from tests import samples
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, largest_partition, rows_of
 from warmtrace.queries import landed as queries
-from warmtrace.sources import gas, grid, landed, yearly
+from warmtrace.session import default_settings
+from warmtrace.sources import folders, gas, grid, landed, yearly
+from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import MissingTableError
 
@@ -49,6 +52,30 @@ def files(table):
     return lambda *bodies: table(schema, [(n, 1, "co2", datetime(2024, 1, 1), body) for n, body in enumerate(bodies)])
 
 
+@pytest.fixture
+def large_files(spark):
+    """Count a file of over 500 bytes as large, and read it in splits of 2,000."""
+    with default_settings(spark, {folders.WHOLE_FILE_SETTING: "500", "spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
+def land(root, body, seconds=0, **labels):
+    """Put a file where its labels say, as modified so many seconds after 1970."""
+    escaped = ("".join(quote(c, "") if c.isascii() else c for c in str(value)) for value in labels.values())
+    path = root.joinpath(*(f"{label}={value}" for label, value in zip(labels, escaped)), "download.txt")
+    path.parent.mkdir(parents=True)
+    path.write_bytes(body.encode())
+    os.utime(path, (seconds, seconds))
+
+
+def land_samples(root, *names):
+    for name in names:
+        labels = [label for label in INPUT_TABLES[name].names if label not in ("body", "fetched_at")]
+        for fetch in samples.odd_tables()[name]:
+            if fetch["body"] is not None:
+                land(root / name, fetch["body"], fetch["fetched_at"].timestamp(), **{key: fetch[key] for key in labels})
+
+
 def test_gas_lines_parse_or_are_skipped_with_a_reason(files):
     parsed = rows_of(gas.parse(files(GAS_TEXT, "", None)), "line_no", "year", "month", "value")
     assert parsed == [(3, 2000, 1, 10.5), (4, 2000, 2, 11.0), (8, 2000, 6, -99.99), (11, 2000, 8, None)]
@@ -122,15 +149,68 @@ def test_column_types_are_judged_on_all_records(files):
     ],
 )
 def test_a_folder_of_texts_reads_like_the_table(spark, odd_dir, tmp_path, name, query):
-    labels = [label for label in INPUT_TABLES[name].names if label not in ("body", "fetched_at")]
-    for fetch in samples.odd_tables()[name]:
-        if fetch["body"] is not None:
-            folder = tmp_path.joinpath(name, *(f"{label}={quote(str(fetch[label]))}" for label in labels))
-            folder.mkdir(parents=True)
-            (folder / "download.txt").write_bytes(fetch["body"].encode())
+    land_samples(tmp_path, name)
+    assert_same_rows(query(spark, str(tmp_path)), query(spark, odd_dir))
+
+
+@pytest.mark.usefixtures("large_files")
+@pytest.mark.parametrize("query", [queries.collect_sources, queries.skipped_source_lines, queries.source_changes])
+def test_files_read_in_splits_give_what_the_tables_do(spark, odd_dir, tmp_path, query):
+    land_samples(tmp_path, "gas_files", "grid_files", "yearly_files")
+    samples.write_input(samples.odd_tables()["solar_months"], "solar_months", tmp_path / "solar_months.parquet")
+    for name in ("gas_files", "grid_files"):
+        assert folders.FIRST_LINE in landed.read_landed(spark, str(tmp_path), name).columns
     assert_same_rows(query(spark, str(tmp_path)), query(spark, odd_dir))
 
 
+def test_a_large_gas_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    def line(number):
+        data = f"2000 1 {'é' * (number % 50)} {number}"
+        return {0: "", 1: "# a lone \r ends no line"}.get(number % 10, data) + ("\r\n" if number % 3 else "\n")
+
+    body = "\ufeff2000 2 first 1\n" + "".join(map(line, range(2, 160_000))) + "2000 3 last 160000"
+    assert len(body.encode()) > folders.WHOLE_FILE_BYTES
+    land(tmp_path / "gas_files", body, study_id=1, gas="co2")
+    parsed = queries.parse_gas_files(spark, str(tmp_path))
+    numbers = parsed.toArrow().sort_by("line_no").to_pydict()
+    assert numbers["line_no"] == numbers["value"] == [1, *(n for n in range(160_000) if n % 10 > 1), 160_000]
+    assert largest_partition(parsed) < 0.6 * len(numbers["value"])
+
+
+@pytest.mark.usefixtures("large_files", "large_groups")
+def test_the_earliest_line_of_a_repeated_month_wins_across_splits(spark, tmp_path):
+    def grid_text(n_lines):
+        return "".join(f"2000 {n if n > 700 else '*'} {n if n > 70 else 999} {n}{' *' * 10}\n" for n in range(n_lines))
+
+    land(tmp_path / "grid_files", grid_text(900), 200, study_id=1, region="Global", file_id=1)
+    land(tmp_path / "grid_files", grid_text(80), 100, study_id=1, region="Global", file_id=2)
+    land(tmp_path / "grid_files", grid_text(2), 100, study_id=1, region="NH", file_id=3)
+    chosen = grid.best_files(landed.read_landed(spark, str(tmp_path), "grid_files"))
+    assert largest_partition(chosen) < 100
+    assert rows_of(grid.temperatures_in(chosen), "file_id", "month", "temp_anomaly_c") == [
+        (1, 1, approx(7.01)),
+        (1, 2, approx(0.71)),
+        (1, 3, 0),
+        (3, 3, 0),
+    ]
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_empty_files_are_dated_and_labelled_like_any_other(spark, tmp_path, monkeypatch, scheme):
+    region, folder = "Côte + A/B = 50%", str(tmp_path / "all data")
+    for study, seconds in enumerate([300, 100]):
+        land(tmp_path / "all data" / "grid_files", "", seconds, study_id=study, region=region, file_id=study)
+        land(tmp_path / "all data" / "grid_files", GRID_TEXT, 200, study_id=study, region=region, file_id=study + 10)
+    if scheme == "file":
+        for owner, method in [(SharedPath, "modified_at"), (type(spark.range(0)), "inputFiles")]:
+            monkeypatch.setattr(owner, method, None)
+    else:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landed.link./mount", tmp_path.as_uri())
+        folder = "viewfs://landed/mount/all data"
+    choices = queries.choose_grid_files(spark, folder)
+    assert rows_of(choices, "study_id", "region", "file_id") == [(0, region, 0), (1, region, 11)]
+
+
 def test_an_empty_file_counts_as_a_fetch_that_worked(spark, tmp_path):
     region = "A/B = 50%"
     for mirror, body in enumerate(["", GRID_TEXT]):

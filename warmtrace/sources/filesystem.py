@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -15,6 +15,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, and with special characters escaped."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """List the names of the folder's direct children."""
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]
@@ -52,3 +56,13 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, empty ones too. None passes through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    # Unlike ``Arrays.asList``, this takes an array of strings as Py4J passes it.
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+    strings = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("path")

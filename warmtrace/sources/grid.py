@@ -11,7 +11,7 @@ from warmtrace.functions.numeric import parse_integer
 from warmtrace.operators.columns import once
 from warmtrace.operators.ranking import last_rows
 from warmtrace.operators.skew import join_per_group
-from warmtrace.sources.landed import FETCH_ORDER, tokenized_lines
+from warmtrace.sources.landed import FETCH_ORDER, choose_files, tokenized_lines
 
 # The grid format: cells are whole hundredths of a degree, and 999 or more either way marks a missing one.
 HEADER_WORD = "Year"
@@ -55,7 +55,7 @@ def preferred(fetches: DataFrame) -> DataFrame:
 
 def best_files(files: DataFrame) -> DataFrame:
     """Keep, for each study and region, the newest successful fetch from its first working location."""
-    return preferred(files.where(F.col("body").isNotNull()))
+    return choose_files(files, [STUDY, REGION], _preference())
 
 
 def file_choices(files: DataFrame) -> DataFrame:

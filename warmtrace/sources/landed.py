@@ -1,23 +1,24 @@
 """Landed files: one row per fetch, with the whole text in ``body``, or null if the fetch failed.
 
 The parsers take such a table. It can come from a store of fetches, from a folder of files, or from a list of
-locations to try.
+locations to try. A large file of a folder takes several rows, whose place in it is told by ``FIRST_LINE``.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from warmtrace.functions import text
-from warmtrace.operators.columns import ensure_columns, once, small_table, union_tagged
+from warmtrace.operators.columns import ensure_columns, find_columns, once, union_tagged
 from warmtrace.operators.ranking import last_rows
+from warmtrace.operators.skew import join_per_group
+from warmtrace.scratch import materialize
 from warmtrace.sources.filesystem import SharedPath
+from warmtrace.sources.folders import FIRST_LINE, read_landed_folder
 from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import MissingTableError, read_input
 
@@ -25,48 +26,8 @@ log = logging.getLogger(__name__)
 
 FETCH_ORDER = ("fetched_at", "file_id")
 
-
-def _location(path: Column | str) -> Column:
-    """Spark spells the same local path with one slash or with three."""
-    return F.regexp_replace(path, "^file:/+", "file:/").alias("_path")
-
-
-def _empty_files(spark: SparkSession, folder: str, labels: StructType) -> DataFrame:
-    """The files of zero bytes, which Spark lists but does not scan, with the labels in their paths."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = small_table(spark, [(path,) for path in files.inputFiles()], "path string").select(_location("path"))
-    rows = []
-    for (path,) in listed.subtract(files.select(_location("_metadata.file_path"))).toLocalIterator():
-        values = dict(step.split("=", 1) for step in unquote(path).split("/")[:-1] if "=" in step)
-        modified = SharedPath(spark, unquote(path)).modified_at()
-        rows.append((*(unquote(values[name]) for name in labels.names), path, modified))
-    schema = ", ".join([*(f"{name} string" for name in labels.names), "_path string, _modified long"])
-    typed = {field.name: F.col(field.name).cast(field.dataType) for field in labels}
-    empty = small_table(spark, rows, schema)
-    return empty.withColumns(typed | {"value": F.lit(""), "_modified": F.timestamp_millis("_modified")})
-
-
-def read_landed_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder of text files as a table of landed files with the given schema.
-
-    Subfolders name the labels, as in ``study_id=7/gas=co2/monthly.txt``. Unless they say otherwise, ``file_id``
-    is a hash of the path, ``fetched_at`` the time of modification and ``mirror`` 0. A file of zero bytes is a
-    successful fetch with an empty body.
-    """
-    if not SharedPath(spark, folder).exists():
-        raise MissingTableError(f"no files have landed in {folder}")
-    in_paths = spark.read.text(folder).columns
-    labels = StructType([field for field in schema if field.name in in_paths])
-    texts = spark.read.schema(StructType(list(labels)).add("value", "string")).text(folder, wholetext=True)
-    modified = F.col("_metadata.file_modification_time").alias("_modified")
-    files = texts.select("*", _location("_metadata.file_path"), modified)
-    defaults = {
-        "body": F.col("value"),
-        "file_id": F.xxhash64("_path"),
-        "fetched_at": F.col("_modified").cast("timestamp_ntz"),
-        "mirror": F.lit(0),
-    }
-    return ensure_columns(files.unionByName(_empty_files(spark, folder, labels)), defaults).select(*schema.names)
+# The lines of these files can be parsed by themselves. Those of a yearly file need its header.
+_DIVISIBLE = ("gas_files", "grid_files")
 
 
 def read_with_fallback(
@@ -98,25 +59,36 @@ def read_landed(spark: SparkSession, data_dir: str, name: str, together: Sequenc
     """
     folder = f"{data_dir}/{name}"
     if SharedPath(spark, folder).exists():
-        return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name]), together)
+        return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name], name in _DIVISIBLE), together)
     return spread_over_cores(read_input(spark, data_dir, name), together)
 
 
 def spread_over_cores(files: DataFrame, together: Sequence[str] = ("file_id",)) -> DataFrame:
     """Share out a scan that is too small to occupy every core, since few bytes of text are much work to parse.
 
-    Files that agree in ``together`` go to one task, so that choosing among them needs no further shuffle.
+    Whole files that agree in ``together`` go to one task, so that choosing among them needs no further shuffle.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, *together)
+    cores, keys = files.sparkSession.sparkContext.defaultParallelism, find_columns(files, [*together, FIRST_LINE])
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, *keys)
+
+
+def choose_files(files: DataFrame, source: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep all rows of the successful fetch of each source that comes last in ``order``."""
+    fetched = files.where(F.col("body").isNotNull())
+    if FIRST_LINE not in files.columns:
+        return last_rows(fetched, source, order)
+    chosen = last_rows(fetched.where(F.col(FIRST_LINE) == 1).drop("body"), source, order)
+    return join_per_group(fetched, materialize(chosen.select("file_id")), ["file_id"])
 
 
 def newest_files(files: DataFrame, source: Sequence[str]) -> DataFrame:
     """Keep the latest successful fetch of each source."""
-    return last_rows(files.where(F.col("body").isNotNull()), source, FETCH_ORDER)
+    return choose_files(files, source, FETCH_ORDER)
 
 
 def tokenized_lines(files: DataFrame) -> DataFrame:
-    """Replace each body by its lines: ``line_no`` from 1, the ``line`` itself and its ``tokens``."""
-    lines = files.select("*", F.posexplode(text.lines("body")).alias("line_no", "line")).drop("body")
-    return lines.withColumn("tokens", once(text.tokens("line"))).withColumn("line_no", F.col("line_no") + 1)
+    """Replace each body by its lines: ``line_no`` in its file from 1, the ``line`` itself and its ``tokens``."""
+    placed = ensure_columns(files, {FIRST_LINE: F.lit(1)})
+    lines = placed.select("*", F.posexplode(text.lines("body")).alias("line_no", "line"))
+    numbered = lines.withColumn("line_no", F.col("line_no") + F.col(FIRST_LINE)).drop("body", FIRST_LINE)
+    return numbered.withColumn("tokens", once(text.tokens("line")))
