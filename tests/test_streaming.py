@@ -1,7 +1,7 @@
 """Every stream must end where a batch job over the same rows does, although it is stopped and crashes on the way."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, duckdb_result, rows_of
+from tests.compare import assert_same_rows, duckdb_result, rows_of, scratch_names
 from warmtrace import cli
 from warmtrace.climate import PANEL_DRIVERS, STEADY_LEVELS, TARGET
 from warmtrace.operators.associations import line_fits
@@ -17,6 +17,7 @@ from warmtrace.plans import residuals, revisions
 from warmtrace.plans.collection import Sources
 from warmtrace.queries import landed_sql, panels_sql, readings_sql
 from warmtrace.sources.keyed import KeyedTable
+from warmtrace.sources.schemas import INPUT_TABLES
 from warmtrace.sources.storage import read_input
 from warmtrace.streaming import files, panels, readings
 from warmtrace.streaming.runner import read_stream
@@ -66,6 +67,45 @@ def test_primary_files_replace_their_fallbacks_in_the_panel(spark, odd_dir, repl
     assert_same_rows(replay("grid_files", job), duckdb_result(landed_sql.MERGED_PANEL_SQL, odd_dir))
 
 
+def test_a_late_primary_file_takes_its_fallback_s_months_away_and_changes_what_is_carried(table, replay):
+    # The texts are made up. The fallback and the northern file land first.
+    def fetch(file_id, region, mirror, year, cells):
+        labels = {"file_id": file_id, "study_id": 1, "region": region, "mirror": mirror, "fetched_at": samples.START}
+        return labels | {"body": f"{year} {cells}{' *' * 11}"}
+
+    def job(grid_files, folder):
+        gases = [(1, 1, "co2", samples.START, "1999 1 0 367\n2000 1 0 369\n2001 1 0 371\n2001 2 0 372")]
+        emissions = [(2, 1, samples.START, "year,co2\n1999,24\n2000,25")]
+        others = {"gas_files": gases, "yearly_files": emissions, "solar_months": [(2001, 1, 1361.5)]}
+        stored = {name: table(INPUT_TABLES[name], rows) for name, rows in others.items()}
+        return files.current_panel(Sources(grid_files=grid_files, **stored), folder)
+
+    fetches = [
+        fetch(10, "Global", 0, 2000, "40 41"),
+        fetch(11, "Global", 1, 1999, "30 31"),
+        fetch(12, "NH", 1, 2001, "90 91"),
+        fetch(13, "NH", 0, 2001, "50 999"),
+    ]
+    shown = "region", "date", TARGET, "co2_ppm", "solar_w_m2", "co2_emissions_gt"
+    assert rows_of(replay("grid_files", job, fetches), *shown) == [
+        ("Global", date(2000, 1, 1), 0.4, 369, None, 25),
+        ("NH", date(2001, 1, 1), 0.5, 371, 1361.5, 25),
+    ]
+
+
+def test_revisions_worked_by_hand(spark, tmp_path, replay):
+    def revision(revision_id, month, day, target):
+        key = {"study_id": 1, "region": "NH", "date": date(2000, month, 1), "year": 2000, "month": month}
+        return key | {"revision_id": revision_id, "revised_at": samples.START + timedelta(day), TARGET: target}
+
+    # Every second one lands first: the newest of January, one of two that tie in February, and an invalid one.
+    listed = [(9, 1, 1, 0.1), (2, 1, 5, 0.2), (2, 1, 5, 0.2), (3, 2, 1, 0.3), (4, 2, 1, 0.4), (5, 3, 1, None)]
+    rows = [revision(*each) | {"co2_ppm": 370.0} for each in [*listed, (6, 1, 9, None)]]
+    stored = replay("panel_revisions", panels.latest_revisions, rows)
+    assert rows_of(stored, "month", "revision_id", TARGET, "n_revisions") == [(1, 2, 0.2, 2), (2, 4, 0.4, 2)]
+    assert rows_of(KeyedTable(spark, str(tmp_path / revisions.QUARANTINE_STORE)).read(), "revision_id") == [(5,), (6,)]
+
+
 def test_the_newest_revisions_are_kept_and_invalid_ones_quarantined(spark, odd_dir, tmp_path, replay):
     stored = replay("panel_revisions", panels.latest_revisions)
     assert_same_rows(stored, duckdb_result(panels_sql.LATEST_REVISIONS_SQL, odd_dir))
@@ -97,8 +137,10 @@ def test_late_readings_take_their_place_in_the_station_features(spark, odd_dir,
         (F.sum("aerosol_aod").over(along) / 100).alias("cum_aerosol"),
         F.lead("reading_id").over(along).isNull().alias("is_last"),
     )
+    before = scratch_names(spark)
     stored = replay("station_readings", readings.station_features).drop(*readings.BOOKKEEPING)
     assert_same_rows(stored, features.where("is_last").drop("is_last"))
+    assert scratch_names(spark) == before
 
 
 def test_monthly_means_from_the_command_line(spark, odd_dir, tmp_path):
