@@ -11,7 +11,9 @@ from pytest import approx
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.samples import FEW_TREES
 from warmtrace.climate import FEATURE_CATALOG, IMPORTANCE_METHODS, MODELS, PANEL_KEY, TARGET
+from warmtrace.concurrency import POOL_PROPERTY
 from warmtrace.functions.labels import model_column
+from warmtrace.models.trees import fit_boosting, fit_forest
 from warmtrace.plans import modelling
 from warmtrace.queries import fits
 from warmtrace.queries.inputs import stored_features
@@ -61,6 +63,25 @@ def test_the_forest_alone_ranks_the_planted_driver_first(spark, odd_dir):
     assert ranking["importance"].is_monotonic_decreasing and ranking["importance"].sum() == approx(1)
 
 
+def test_the_forest_alone_gives_the_scores_that_it_has_in_the_ranking(spark, odd_dir):
+    alone = fits.forest_importance(spark, odd_dir, FEW_TREES)
+    together = fits.rank_drivers(spark, odd_dir, FEW_TREES)
+    assert rows_of(alone, "feature", "importance") == rows_of(together, "feature", "random_forest")
+
+
+def test_models_fitted_side_by_side_in_their_pools_equal_those_fitted_alone(spark, odd_features):
+    data, pools = modelling.split_dataset(odd_features, FEATURE_CATALOG), {}
+
+    def note_pool(name, _):
+        pools[name] = spark.sparkContext.getLocalProperty(POOL_PROPERTY)
+
+    together = modelling.fit_models(data, FEW_TREES, on_fitted=note_pool)
+    alone = {"Random Forest": fit_forest(data, FEW_TREES), "Gradient Boosting": fit_boosting(data, FEW_TREES)}
+    assert pools == dict(zip(MODELS, MODELS)) and spark.sparkContext.getLocalProperty(POOL_PROPERTY) is None
+    ours, theirs = (rows_of(modelling.prediction_table(data, models)) for models in (together, together | alone))
+    assert ours == theirs
+
+
 def test_every_boosted_tree_lowers_the_training_error(spark, odd_dir):
     curve = fits.boosting_rounds(spark, odd_dir, FEW_TREES)
     train, test = (values_of(curve, column, "round_no") for column in ("train_rmse", "test_rmse"))

@@ -12,6 +12,8 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+POOL_PROPERTY = "spark.scheduler.pool"
+
 _JOBS_AT_ONCE = 4
 
 
@@ -20,3 +22,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
         started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [each.result() for each in started]
+
+
+def in_pool(spark: SparkSession, pool: str, job: Callable[[], T]) -> T:
+    """Run a job in a scheduler pool of its own, so that under fair scheduling it never queues behind a longer one."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(POOL_PROPERTY)
+    context.setLocalProperty(POOL_PROPERTY, pool)
+    try:
+        return job()
+    finally:
+        context.setLocalProperty(POOL_PROPERTY, before)

@@ -37,18 +37,9 @@ class Scaling:
     @classmethod
     def fit(cls, features: Sequence[str], moments: Moments) -> Scaling:
         """Z-scores, by the population deviation."""
-        return cls._of(features, moments, moments.mean, np.sqrt(np.diag(moments.scatter) / moments.n))
-
-    @classmethod
-    def to_unit_range(cls, features: Sequence[str], moments: Moments) -> Scaling:
-        """From 1 at a feature's least value to 2 at its greatest, a range in which floats are evenly spaced."""
-        span = moments.high - moments.low
-        return cls._of(features, moments, moments.low - span, span)
-
-    @classmethod
-    def _of(cls, features: Sequence[str], moments: Moments, center: np.ndarray, unit: np.ndarray) -> Scaling:
-        factor = np.divide(1.0, unit, out=np.zeros(len(unit)), where=moments.varies)
-        return cls(tuple(features), center[: len(features)], factor[: len(features)])
+        deviation = np.sqrt(np.diag(moments.scatter) / moments.n)
+        factor = np.divide(1.0, deviation, out=np.zeros(len(deviation)), where=moments.varies)
+        return cls(tuple(features), moments.mean[: len(features)], factor[: len(features)])
 
     def only(self, used: np.ndarray | bool) -> Scaling:
         """The same scaling with all but the ``used`` features turned into 0, so that a fit leaves them out."""

@@ -5,29 +5,34 @@ All studies are pooled.
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warmtrace import __version__
 from warmtrace.climate import DATE, GASES, MODELS, STUDY, TARGET
-from warmtrace.concurrency import run_together
+from warmtrace.concurrency import in_pool, run_together
 from warmtrace.functions.labels import model_column
+from warmtrace.models.bins import Bins
 from warmtrace.models.dataset import Dataset, Model
 from warmtrace.models.linear import Scaling, fit_least_squares, fit_ridge
 from warmtrace.models.permutation import permutation_importance
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.models.trees import fit_boosting, fit_forest
 from warmtrace.operators.accuracy import predictions_long, regression_metrics
-from warmtrace.operators.columns import filter_slice, find_columns, small_table
+from warmtrace.operators.columns import column, filter_slice, find_columns, nans_to_nulls, small_table
 from warmtrace.operators.ranking import order_by_levels
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.operators.splits import SEED, SPLIT, TEST, latest_periods_split, random_split
 from warmtrace.plans.features import SERIES_IDS, panel_features, row_key
-from warmtrace.scratch import materialize
-from warmtrace.sources.storage import OutputFolder, read_declared
+from warmtrace.plans.model_store import SPLITS, ModelStore
+from warmtrace.scratch import materialize, scratch_scope
+from warmtrace.sources.storage import OutputFolder, SchemaMismatchError, read_declared
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +40,10 @@ FEATURE_TABLE = "features"
 IMPORTANCE_TABLE = "importance"
 PREDICTION_TABLE = "predictions"
 METRICS_TABLE = "model_metrics"
+MODEL_FOLDER = "models"
+
+# The split of a scored row that the models have never met.
+NEW = "new"
 
 SPLIT_MODES = ("random", "by-date", "chronological")
 
@@ -114,24 +123,80 @@ def compare_splits(features: DataFrame, catalog: Catalog, seed: int = SEED) -> D
     )
 
 
-def fit_models(data: Dataset, settings: TreeSettings = STANDARD_TREES) -> dict[str, Model]:
-    """Fit the four models on the same train rows.
+def fit_models(
+    data: Dataset,
+    settings: TreeSettings = STANDARD_TREES,
+    names: Sequence[str] = MODELS,
+    on_fitted: Callable[[str, Model], None] = lambda name, model: None,
+) -> dict[str, Model]:
+    """Fit all or some of the four models on the same train rows, and pass each to ``on_fitted`` as it is finished.
 
-    Boosting is a long chain of short jobs that leaves cores idle, so the forest is fitted beside it. Each is laid out
-    for half of the cores, or else every short job would wait for one of the forest's long ones.
+    Boosting is a long chain of short jobs that leaves cores idle, so the models are fitted side by side, each in a
+    scheduler pool of its own. None depends on which others are fitted with it.
     """
-    fits = [partial(fit, data, settings, core_share=0.5) for fit in (fit_forest, fit_boosting)]
-    forest, boosted = run_together(data.rows.sparkSession, fits)
-    linear, ridge = fit_least_squares(data.train, data.scaling), fit_ridge(data.train, data.scaling)
-    return dict(zip(MODELS, (linear, ridge, forest, boosted)))
+    spark = data.rows.sparkSession
+    bins = Bins.fit(data, settings.max_bins) if set(names) & set(MODELS[2:]) else None
+    linear = (partial(fit, data.train, data.scaling) for fit in (fit_least_squares, fit_ridge))
+    ensembles = (partial(fit, data, settings, bins) for fit in (fit_forest, fit_boosting))
+    fits = dict(zip(MODELS, (*linear, *ensembles)))
+
+    def fit(name: str) -> Model:
+        model = fits[name]()
+        on_fitted(name, model)
+        return model
+
+    return dict(zip(names, run_together(spark, [partial(in_pool, spark, name, partial(fit, name)) for name in names])))
+
+
+def fit_and_store(data: Dataset, store: ModelStore, settings: TreeSettings = STANDARD_TREES) -> dict[str, Model]:
+    """Make the four models the store's current ones, together with the split of every row.
+
+    Each is stored as soon as it is fitted. One that the store already has, from equal rows and settings, is read
+    instead, so a run that failed is taken up where it stopped.
+    """
+    inputs = __version__, settings, list(data.key), list(data.features), data.train.n, data.checksum()
+    origin = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    models = {name: store.read_model(part) for name in MODELS if (part := store.find(name, origin))}
+    if models:
+        log.info("%s are already stored in %s", list(models), store.folder)
+    lacking = [name for name in MODELS if name not in models]
+    models |= fit_models(data, settings, lacking, lambda name, model: store.add_model(name, origin, model))
+    if not store.find(SPLITS, origin):
+        store.add_splits(origin, data.rows.select(*data.key, SPLIT))
+    store.publish(origin, MODELS, data.features)
+    return {name: models[name] for name in MODELS}
+
+
+def _with_predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    for name, model in models.items():
+        rows = model.predict(rows, model_column(name))
+    return rows
 
 
 def prediction_table(data: Dataset, models: Mapping[str, Model]) -> DataFrame:
     """Score every row, train and test alike, with every model."""
-    scored = data.rows
-    for name, model in models.items():
-        scored = model.predict(scored, model_column(name))
-    return scored.select(*data.key, *CONTEXT_COLUMNS, SPLIT, *map(model_column, models))
+    return _with_predictions(data.rows, models).select(*data.key, *CONTEXT_COLUMNS, SPLIT, *map(model_column, models))
+
+
+def run_scoring(features: DataFrame, store: ModelStore, output: OutputFolder) -> DataFrame:
+    """Overwrite the prediction table with what the store's current models say of a feature table. Nothing is fitted.
+
+    Features are matched by name, and it is an error if the table or one of its rows lacks any. A row that the fit had
+    keeps its split, whatever its values are now, and any other row is ``new``.
+    """
+    stored, key = store.read(), row_key(features)
+    if lacking := sorted(set(stored.features) - set(find_columns(features, numeric=True))):
+        raise SchemaMismatchError(f"the stored models need the numeric features {lacking}")
+    present = {name: F.coalesce(column(name), F.raise_error(f"a row has no {name}")) for name in stored.features}
+    scored = _with_predictions(nans_to_nulls(features).withColumns(present), stored.models)
+
+    context, predicted = find_columns(features, CONTEXT_COLUMNS), list(map(model_column, stored.models))
+    scored, split = scored.select(*key, *context, *predicted), F.lit(NEW)
+    if stored.splits.columns == [*key, SPLIT]:
+        scored, split = scored.join(broadcast_if_small(stored.splits), key, "left"), F.coalesce(SPLIT, split)
+    labelled = scored.select(*key, *context, split.alias(SPLIT), *predicted)
+    counts = {"rows": F.count("*"), NEW: F.count_if(F.col(SPLIT) == NEW)}
+    return output.write(PREDICTION_TABLE, labelled, report=counts)
 
 
 def held_out_metrics(data: Dataset, predictions: DataFrame) -> DataFrame:
@@ -152,8 +217,10 @@ def importance_table(data: Dataset, models: Mapping[str, Model], catalog: Catalo
     If the test rows have a constant target there is no accuracy to lose, and that importance is 0.
     """
     linear, _, forest, boosted = (models[name] for name in MODELS)
-    shuffled = permutation_importance(boosted, data.test_rows, data.test, data.key, data.features, TARGET, seed=seed)
-    falls = {feature: (mean or 0.0, spread or 0.0) for feature, (mean, spread) in shuffled.items()}
+    # Shuffling a feature's bins is the same as shuffling its values, and saves finding them again for every trial.
+    binned, columns = boosted.bins.number(data.test_rows), boosted.bins.columns
+    shuffled = permutation_importance(boosted.binned, binned, data.test, data.key, columns, TARGET, seed=seed)
+    falls = {feature: (mean or 0.0, spread or 0.0) for feature, (mean, spread) in zip(data.features, shuffled.values())}
     ranks = _ranked({feature: falls[feature][0] for feature in catalog})
     scores = zip(catalog, linear.importance, forest.importance, boosted.importance)
     return small_table(
@@ -174,10 +241,12 @@ def run_modelling(
     """Overwrite the feature, prediction, metrics and importance tables, and log each model's test accuracy.
 
     The catalog may name derived features and any numeric columns of the panel. Only rows that lack one are dropped.
+    The models are kept in the output's folder ``models``, as ``fit_and_store`` describes.
     """
-    features = output.write(FEATURE_TABLE, panel_features(panel, required=list(catalog)))
+    with scratch_scope():
+        features = output.write(FEATURE_TABLE, panel_features(panel, required=list(catalog)))
     data = split_dataset(features, catalog, split, settings.seed)
-    models = fit_models(data, settings)
+    models = fit_and_store(data, ModelStore(panel.sparkSession, f"{output.root}/{MODEL_FOLDER}"), settings)
     predictions = output.write(PREDICTION_TABLE, prediction_table(data, models))
     metrics = output.write(METRICS_TABLE, held_out_metrics(data, predictions))
     for row in order_by_levels(metrics, "model", MODELS).collect():

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One study can dwarf the others, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The two tree models are fitted at the same time, each in a pool of its own.
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more classes than the usual hundred, and a stream needs the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
