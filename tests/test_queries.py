@@ -51,6 +51,7 @@ OTHERS = {
     landed.infer_csv_types: landed_sql.COLUMN_TYPES_SQL,
     landed.skipped_source_lines: landed_sql.SKIPPED_LINES_SQL,
     landed.collect_sources: landed_sql.MERGED_PANEL_SQL,
+    landed.screen_merged_panel: landed_sql.SCREENED_PANEL_SQL,
     landed.source_coverage: landed_sql.SOURCE_COVERAGE_SQL,
     panels.single_series_features: panels_sql.SINGLE_SERIES_FEATURES_SQL,
     panels.month_calendar: panels_sql.MONTH_CALENDAR_SQL,

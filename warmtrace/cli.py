@@ -7,16 +7,20 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.climate import FEATURE_CATALOG
 from warmtrace.models.linear import RIDGE_PENALTY
 from warmtrace.models.settings import TreeSettings
-from warmtrace.plans import collection, linear_models, modelling, reports, revisions
+from warmtrace.plans import collection, linear_models, modelling, reports, revisions, screening
 from warmtrace.plans.analysis import STAGES, Analysis, StageError
 from warmtrace.plans.features import panel_features
+from warmtrace.plans.model_store import ModelStore
+from warmtrace.plans.screening import SpikeRule
 from warmtrace.queries import findings, fits, landed, panels, readings
+from warmtrace.scratch import materialize
 from warmtrace.session import build_session
 from warmtrace.sources.keyed import KeyedTable
 from warmtrace.sources.schemas import INPUT_TABLES, PANEL
@@ -29,6 +33,7 @@ from warmtrace.streaming.runner import FILES_PER_BATCH, read_stream
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
+Settings = TypeVar("Settings", TreeSettings, SpikeRule)
 
 # Each streaming job, and the input table whose rows it expects in its landing folder.
 STREAMS = {
@@ -56,8 +61,12 @@ def _output(args: Namespace) -> OutputFolder:
     return OutputFolder(args.output, args.format)
 
 
-def _tree_settings(args: Namespace) -> TreeSettings:
-    return TreeSettings(**{field.name: getattr(args, field.name) for field in fields(TreeSettings)})
+def _settings(kind: type[Settings], args: Namespace) -> Settings:
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> modelling.Catalog:
+    return modelling.read_catalog(spark, args.catalog) if args.catalog else FEATURE_CATALOG
 
 
 def _features(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,7 +83,7 @@ def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analysis(spark: SparkSession, args: Namespace) -> None:
     """Collect, model and report in one run, or restart such a run at one of its stages."""
-    stages = Analysis(spark, args.data, _output(args), _tree_settings(args), args.split)
+    stages = Analysis(spark, args.data, _output(args), _settings(TreeSettings, args), args.split, args.screen)
     stages.run(args.first, args.last)
 
 
@@ -85,11 +94,29 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     collection.quarantine_skipped_lines(sources.gas_files, sources.grid_files, _output(args))
 
 
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Put a panel's sentinels and isolated spikes in quarantine, and write the panel without them."""
+    screening.run_screening(modelling.read_panel(spark, args.panel), _output(args), _settings(SpikeRule, args))
+
+
 def model(spark: SparkSession, args: Namespace) -> None:
     """Derive the features of a panel, with or without regions, fit the four models and rank the drivers."""
     panel = modelling.read_panel(spark, args.panel)
-    catalog = modelling.read_catalog(spark, args.catalog) if args.catalog else FEATURE_CATALOG
-    modelling.run_modelling(panel, catalog, _output(args), _tree_settings(args), args.split)
+    modelling.run_modelling(panel, _catalog(spark, args), _output(args), _settings(TreeSettings, args), args.split)
+
+
+def fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit the four models on 70 percent of a panel's rows, and store them for later predictions."""
+    catalog, settings = _catalog(spark, args), _settings(TreeSettings, args)
+    features = materialize(panel_features(modelling.read_panel(spark, args.panel), required=list(catalog)))
+    data = modelling.split_dataset(features, catalog, args.split, settings.seed)
+    modelling.fit_and_store(data, ModelStore(spark, args.models), settings)
+
+
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Score a feature table with the four stored models, without fitting anything."""
+    features = read_declared(spark, args.features, required=())
+    modelling.run_scoring(features, ModelStore(spark, args.models), _output(args))
 
 
 def fit_linear(spark: SparkSession, args: Namespace) -> None:
@@ -178,13 +205,17 @@ def _add_output(parser: ArgumentParser, *inputs: str) -> None:
         parser.add_argument(f"--{table}", help=f"the stored {table}, if they are not in the output folder")
 
 
-def _add_model_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--split", choices=modelling.SPLIT_MODES, default="random", help="how to hold out 30%%")
-    for field in fields(TreeSettings):
+def _add_settings(parser: ArgumentParser, kind: type[Settings]) -> None:
+    for field in fields(kind):
         option = "--" + field.name.replace("_", "-")
         parser.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
 
 
+def _add_model_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--split", choices=modelling.SPLIT_MODES, default="random", help="how to hold out 30%%")
+    _add_settings(parser, TreeSettings)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. Each takes its description from the function that runs it."""
     parser = ArgumentParser(prog="warmtrace", description="Find what drives temperature across climate studies.")
@@ -204,14 +235,21 @@ def build_parser() -> ArgumentParser:
     _add_model_options(options)
     options.add_argument("--first", choices=STAGES, default="collect", help="the stage to start with")
     options.add_argument("--last", choices=STAGES, default="report", help="the stage to stop after")
+    options.add_argument("--screen", action="store_true", help="take sentinels and spikes out before modelling")
 
     _add_output(add(collect, data=data))
 
     panel = "the stored panel, as Parquet or as a path ending in .csv"
-    options = add(model, panel=panel)
+    options = add(screen, panel=panel)
     _add_output(options)
-    _add_model_options(options)
-    options.add_argument("--catalog", help="a stored table of the features to use, which may name the panel's own")
+    _add_settings(options, SpikeRule)
+
+    ranking, fitting = add(model, panel=panel), add(fit, panel=panel, models="the folder in which to store the models")
+    _add_output(ranking)
+    for options in (ranking, fitting):
+        _add_model_options(options)
+        options.add_argument("--catalog", help="a stored table of the features to use, which may name the panel's own")
+    _add_output(add(predict, features="the stored feature table", models="the folder of stored models"))
 
     options = add(fit_linear, panel=panel, model="the table in which to store the model")
     options.add_argument("--penalty", type=float, default=RIDGE_PENALTY, help="0 for least squares; default: 1")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from warmtrace.climate import FEATURE_CATALOG
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
 from warmtrace.operators.columns import named
-from warmtrace.plans import collection, modelling, reports
+from warmtrace.plans import collection, modelling, reports, screening
+from warmtrace.scratch import scratch_scope
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.storage import OutputFolder, input_path, read_declared, read_table
 
@@ -32,13 +33,17 @@ class StageError(RuntimeError):
 
 @dataclass(frozen=True)
 class Analysis:
-    """An analysis of the landed files and solar series in ``data_dir``, with its feature catalog if it has one."""
+    """An analysis of the landed files and solar series in ``data_dir``, with its feature catalog if it has one.
+
+    With ``screen``, the model stage first takes sentinels and spikes out of the panel.
+    """
 
     spark: SparkSession
     data_dir: str
     output: OutputFolder
     settings: TreeSettings = STANDARD_TREES
     split: str = "random"
+    screen: bool = False
 
     def collect(self) -> None:
         """Merge the landed files into the panel."""
@@ -47,6 +52,9 @@ class Analysis:
     def model(self) -> None:
         """Turn the stored panel into features, predictions and importance scores."""
         panel = modelling.read_panel(self.spark, self.output.path(collection.PANEL_TABLE))
+        if self.screen:
+            screening.run_screening(panel, self.output)
+            panel = modelling.read_panel(self.spark, self.output.path(screening.SCREENED_TABLE))
         listed = input_path(self.data_dir, "feature_catalog")
         has_catalog = SharedPath(self.spark, listed).exists()
         catalog = modelling.read_catalog(self.spark, listed) if has_catalog else FEATURE_CATALOG
@@ -72,7 +80,8 @@ class Analysis:
         for stage in stages[start : end + 1]:
             log.info("starting the %s stage", stage)
             try:
-                getattr(self, stage)()
+                with scratch_scope():
+                    getattr(self, stage)()
             except Exception as error:
                 log.error("the %s stage failed: %s", stage, error)
                 raise StageError(stage, statuses | {stage: "failed"}) from error

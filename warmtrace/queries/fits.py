@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmtrace.climate import MODELS, PANEL_KEY, TARGET
+from warmtrace.functions.labels import model_column
 from warmtrace.models.dataset import Dataset
 from warmtrace.models.linear import RIDGE_PENALTY
 from warmtrace.models.settings import STANDARD_TREES, TreeSettings
-from warmtrace.plans import causality, linear_models, modelling
+from warmtrace.operators.splits import SPLIT
+from warmtrace.plans import causality, linear_models, modelling, stability
 from warmtrace.plans.analysis import Analysis
 from warmtrace.plans.features import panel_features
+from warmtrace.plans.model_store import ModelStore
 from warmtrace.queries.inputs import catalog, derived_features, scratch_output, stored_features
+from warmtrace.queries.panels import refresh_panel_features
+from warmtrace.scratch import scratch_folder
 from warmtrace.sources.storage import input_path, read_input
 
 
@@ -53,6 +59,11 @@ def ridge_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_models.ridge_per_study(derived_features(spark, data_dir), _names(spark, data_dir))
 
 
+def driver_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's ridge coefficients, with their standard errors and ranges of ranks when a year is left out."""
+    return stability.rank_stability(derived_features(spark, data_dir), _names(spark, data_dir))
+
+
 def chronological_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a ridge model of each study's earlier months predicts its later ones."""
     return linear_models.chronological_backtest(stored_features(spark, data_dir), _names(spark, data_dir))
@@ -104,6 +115,14 @@ def model_predictions(spark: SparkSession, data_dir: str, trees: TreeSettings =
     return scratch_output(spark).write(modelling.PREDICTION_TABLE, predictions)
 
 
+def score_with_stored_models(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
+    """Fit and store the four models, and predict the revised and extended panel from the stored copies alone."""
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    modelling.fit_and_store(_dataset(spark, data_dir, trees), store, trees)
+    scored = modelling.run_scoring(refresh_panel_features(spark, data_dir), store, scratch_output(spark))
+    return scored.select(*PANEL_KEY, TARGET, SPLIT, *map(model_column, MODELS))
+
+
 def compare_models(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The accuracy of the four models on the same held-out rows."""
     data = _dataset(spark, data_dir, trees)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.climate import REGION, REGIONAL_SERIES, STUDY, TARGET
-from warmtrace.plans import collection, editions
+from warmtrace.plans import collection, editions, screening
 from warmtrace.plans.collection import Sources
 from warmtrace.queries.inputs import scratch_output
 from warmtrace.sources import gas, grid, yearly
@@ -72,6 +72,11 @@ def collect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.run_collection(Sources.read(spark, data_dir), scratch_output(spark))
 
 
+def screen_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged panel without its sentinels and isolated spikes, which are counted and put in quarantine."""
+    return screening.run_screening(collect_sources(spark, data_dir), scratch_output(spark))
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each source gave each study, and whether its merged panel is large enough."""
     return collection.source_coverage(Sources.read(spark, data_dir))

@@ -209,6 +209,33 @@ FROM carried JOIN gases USING (study_id, year, month)
 LEFT JOIN ({without_nan("solar_months", "solar_w_m2")}) USING (year, month)
 WHERE co2_ppm IS NOT NULL"""
 
+SCREENED_PANEL_SQL = f"""
+WITH panel AS MATERIALIZED ({MERGED_PANEL_SQL}),
+cells AS (
+    SELECT study_id, region, date, year * 12 + month AS month_no, measure, value,
+        if(value > 0 OR measure = 'temp_anomaly_c', value, NULL) AS possible
+    FROM (UNPIVOT panel ON temp_anomaly_c, co2_ppm, ch4_ppb, n2o_ppb, solar_w_m2 INTO NAME measure VALUE value)
+), judged AS (
+    SELECT *, count(possible) OVER w >= 7 AND mad(possible) OVER w > 1e-9
+        AND abs(possible - median(possible) OVER w) > 10 * mad(possible) OVER w + 1e-9 AS spike
+    FROM cells
+    WINDOW w AS (PARTITION BY study_id, region, measure ORDER BY month_no RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+), screened AS (
+    SELECT study_id, region, date,
+        max(possible) FILTER (NOT spike AND measure = 'temp_anomaly_c') AS temp_anomaly_c,
+        max(possible) FILTER (NOT spike AND measure = 'co2_ppm') AS co2_ppm,
+        max(possible) FILTER (NOT spike AND measure = 'ch4_ppb') AS ch4_ppb,
+        max(possible) FILTER (NOT spike AND measure = 'n2o_ppb') AS n2o_ppb,
+        max(possible) FILTER (NOT spike AND measure = 'solar_w_m2') AS solar_w_m2,
+        CAST(count(*) FILTER (possible IS NULL) AS INTEGER) AS n_impossible,
+        CAST(count(*) FILTER (spike) AS INTEGER) AS n_spikes
+    FROM judged
+    GROUP BY ALL
+)
+SELECT study_id, region, date, year, month, s.temp_anomaly_c, s.co2_ppm, s.ch4_ppb, s.n2o_ppb, s.solar_w_m2,
+    co2_emissions_gt, land_use_gt, n_impossible, n_spikes, s.temp_anomaly_c + s.co2_ppm IS NOT NULL AS kept
+FROM panel JOIN screened s USING (study_id, region, date)"""
+
 SOURCE_COVERAGE_SQL = f"""
 SELECT study_id,
     coalesce(n_gas, 0) AS n_gas, coalesce(n_temperature, 0) AS n_temperature, coalesce(n_yearly, 0) AS n_yearly,
