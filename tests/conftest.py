@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests import samples
+from warmtrace import scratch
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.skew import GROUP_ROWS_SETTING
 from warmtrace.plans.features import panel_features
@@ -78,3 +79,12 @@ def large_groups(spark):
     """Count any group of over 200 rows as large, so that small tables take the plans meant for huge ones."""
     with default_settings(spark, {GROUP_ROWS_SETTING: "200"}):
         yield
+
+
+@pytest.fixture
+def n_scratch_tables(spark, tmp_path_factory, monkeypatch):
+    """Give the test a working space of its own, and count the folders in it."""
+    folder = tmp_path_factory.mktemp("scratch")
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    return lambda: len(list(folder.iterdir()))

@@ -1,24 +1,21 @@
 import pytest
 
-from tests.compare import rows_of, scratch_names
+from tests.compare import rows_of
 from warmtrace.scratch import materialize, materialize_all, materialize_result, scratch_scope
 
 
-def test_a_scope_removes_what_it_and_its_threads_made_and_nothing_else(spark):
+def test_a_scope_removes_what_it_and_its_threads_made_and_nothing_else(spark, n_scratch_tables):
     earlier = materialize(spark.range(2))
-    before = scratch_names(spark)
     with pytest.raises(OSError, match="disk full"), scratch_scope():
         outer = materialize(earlier)
         with scratch_scope():
             materialize_all(outer, outer)
-            assert len(scratch_names(spark) - before) == 3
-        assert len(scratch_names(spark) - before) == 1 and outer.count() == 2
+            assert n_scratch_tables() == 4
+        assert n_scratch_tables() == outer.count() == 2
         raise OSError("disk full")
-    assert scratch_names(spark) == before and earlier.count() == 2
+    assert n_scratch_tables() == 1 and earlier.count() == 2
 
 
-def test_a_result_outlives_the_tables_on_its_way(spark):
-    before = scratch_names(spark)
+def test_a_result_outlives_the_tables_on_its_way(spark, n_scratch_tables):
     doubled = materialize_result(spark, lambda: materialize(materialize(spark.range(2))).selectExpr("2 * id as id"))
-    assert len(scratch_names(spark) - before) == 1
-    assert rows_of(doubled) == [(0,), (2,)]
+    assert n_scratch_tables() == 1 and rows_of(doubled) == [(0,), (2,)]

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, duckdb_result, rows_of, scratch_names
+from tests.compare import assert_same_rows, duckdb_result, rows_of
 from warmtrace import cli
 from warmtrace.climate import PANEL_DRIVERS, STEADY_LEVELS, TARGET
 from warmtrace.operators.associations import line_fits
@@ -124,7 +124,7 @@ def test_model_drift(spark, odd_dir, replay):
     assert_same_rows(replay("past_predictions", panels.model_drift), expected)
 
 
-def test_late_readings_take_their_place_in_the_station_features(spark, odd_dir, replay):
+def test_late_readings_take_their_place_in_the_station_features(spark, odd_dir, replay, n_scratch_tables):
     along = Window.partitionBy("station_id").orderBy("measured_at", "reading_id")
     features = read_input(spark, odd_dir, "station_readings").distinct().select(
         "station_id",
@@ -137,10 +137,9 @@ def test_late_readings_take_their_place_in_the_station_features(spark, odd_dir,
         (F.sum("aerosol_aod").over(along) / 100).alias("cum_aerosol"),
         F.lead("reading_id").over(along).isNull().alias("is_last"),
     )
-    before = scratch_names(spark)
     stored = replay("station_readings", readings.station_features).drop(*readings.BOOKKEEPING)
     assert_same_rows(stored, features.where("is_last").drop("is_last"))
-    assert scratch_names(spark) == before
+    assert n_scratch_tables() == 0
 
 
 def test_monthly_means_from_the_command_line(spark, odd_dir, tmp_path):

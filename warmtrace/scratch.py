@@ -14,10 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrace.concurrency import run_together
+from warmtrace.session import default_settings
 from warmtrace.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
 
 
@@ -77,9 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and then remove the tables that it stored on its way."""
+    """Materialize what ``compute`` returns, and then remove the tables that it stored on its way.
+
+    Unless the session says otherwise, each step's shuffle files go as soon as it ends, and not at some later garbage
+    collection.
+    """
     folder = scratch_folder(spark, "table")
-    with scratch_scope():
+    with scratch_scope(), default_settings(spark, _FREE_SHUFFLES):
         return _store(compute(), folder)
 
 
