@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from warmtrace.functions.numeric import double_array
 from warmtrace.llm.corpus import text_hash, texts_of, without
 from warmtrace.llm.signals import text_signals
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize, materialize_result
 
 # The fit gathers one count for each pattern of votes, and refuses rules that could make more patterns than this.
 MOST_PATTERNS = 1 << 20
@@ -160,5 +160,9 @@ def drop_low_quality(
     documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, unfit: str = UNFIT
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(documents, rules, threshold, unfit).where("not kept")
-    return without(documents, materialize(rejected.select("doc_id", "text_hash").distinct()))
+
+    def rejected() -> DataFrame:
+        judged = judge_quality(documents, rules, threshold, unfit)
+        return judged.where("not kept").select("doc_id", "text_hash").distinct()
+
+    return without(documents, materialize_result(documents.sparkSession, rejected))

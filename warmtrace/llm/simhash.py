@@ -29,7 +29,7 @@ from warmtrace.llm.components import connected_components
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, unused_name, with_findings
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.skew import broadcast_if_small
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize, materialize_result
 from warmtrace.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -147,9 +147,12 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each component of ``near_duplicates``: its first document, once even if it is repeated."""
-    grouped = near_duplicates(documents, shingle_words, max_distance).where("component_size > 1")
-    surplus = grouped.groupBy("doc_id", "text_hash", "is_first").count().where("not is_first or count > 1")
-    surplus = materialize(surplus)
+
+    def copies() -> DataFrame:
+        grouped = near_duplicates(documents, shingle_words, max_distance).where("component_size > 1")
+        return grouped.groupBy("doc_id", "text_hash", "is_first").count().where("not is_first or count > 1")
+
+    surplus = materialize_result(documents.sparkSession, copies)
     joined, finding = with_findings(documents, surplus)
     kept = joined.where(finding.isNull()).select(*columns_of(documents))
     if surplus.where("is_first").isEmpty():
