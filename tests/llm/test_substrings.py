@@ -10,6 +10,7 @@ from pytest import approx
 
 from tests.compare import rows_of
 from tests.llm.texts import ODD_ROWS, lower, prose, words_of
+from warmtrace.llm import substrings
 from warmtrace.llm.batches import mix
 from warmtrace.llm.compact_windows import Passages, Shingles, compact_windows, similar_passages
 from warmtrace.llm.substrings import remove_repeats, repeated_passages
@@ -128,6 +129,78 @@ def test_a_source_that_says_parts_of_a_passage_twice_is_found_behind_earlier_quo
     assert found == [(base + 3, 0, 50) for base in range(0, 100, 10)]
 
 
+def brute_force_cut(words, earlier):
+    """The words in any passage that is similar enough to any stretch of one of the earlier texts.
+
+    No text says a shingle twice. The best stretch then begins and ends with shingles of the passage.
+    """
+    own, cut = list(zip(*(words[at:] for at in range(5)))), np.zeros(len(words), bool)
+    for other in earlier:
+        theirs = {shingle: at for at, shingle in enumerate(zip(*(other[at:] for at in range(5))))}
+        matches = [(at, theirs[shingle]) for at, shingle in enumerate(own) if shingle in theirs]
+        here, there = np.reshape(matches, (-1, 2)).T
+        for one, last in zip(*np.nonzero(here - here[:, None] >= 45)):
+            n_shared = last - one + 1
+            if n_shared / (here[last] - here[one] + there[last] - there[one] + 2 - n_shared) >= 0.8:
+                cut[here[one] : here[last] + 5] = True
+    return cut
+
+
+def edited(random, words, n_edits):
+    """Replace, insert or delete single words."""
+    words = list(words)
+    for _ in range(n_edits):
+        at = random.randrange(len(words))
+        n_old, n_new = random.choice([(1, 1), (1, 1), (0, 1), (1, 0)])
+        words[at : at + n_old] = [f"e{random.random()}"] * n_new
+    return words
+
+
+def trial(random):
+    """Up to six quotes and looser variants of a passage, the passage and an edited copy, each amid other words."""
+
+    def fresh(n_words):
+        return [f"w{random.random()}" for _ in range(n_words)]
+
+    words, decoys = fresh(random.randrange(55, 140)), []
+    for _ in range(random.randrange(7)):
+        at = random.randrange(len(words) - 30)
+        quote, variant = words[at : at + random.randrange(30, 50)], edited(random, words, len(words) // 18)
+        decoys.append(random.choice([quote, variant]))
+    copy = edited(random, words, random.randint(1, len(words) // 45))
+    return [fresh(random.randrange(40)) + text + fresh(random.randrange(40)) for text in [*decoys, words, copy]]
+
+
+def test_recall_and_precision_against_all_pairs_of_passages_behind_decoys(corpus, record_property):
+    # The passages, quotes and edits are made up for the test.
+    random = Random(0)
+    trials = [trial(random) for _ in range(300)]
+    texts = [words for texts in trials for words in texts]
+    truth = [brute_force_cut(words, texts[:at]) for texts in trials for at, words in enumerate(texts)]
+    cut = [np.zeros(len(words), bool) for words in texts]
+    found = repeated_passages(corpus(list(enumerate(map(" ".join, texts)))))
+    for doc_id, first, end in rows_of(found, "doc_id", "first_word", "end_word"):
+        cut[doc_id][first:end] = True
+
+    ours, theirs = np.concatenate(cut), np.concatenate(truth)
+    recall = np.mean([own.any() for own, true in zip(cut, truth) if true.any()]), ours[theirs].mean()
+    record_property("recall of documents and of words", recall)
+    assert min(recall) >= 0.9 and not (ours & ~theirs).any()
+
+
+@pytest.mark.usefixtures("large_groups")
+def test_twice_the_variants_of_a_template_take_twice_the_comparisons(corpus, monkeypatch, n_scratch_tables):
+    # The edits are made up for the test.
+    random, template, counts, verified = Random(1), prose(1, 100).split(), [], substrings._verified
+    rows = [(n, " ".join(edited(random, template, 4))) for n in range(1600)]
+    monkeypatch.setattr(substrings, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+    for size in (800, 1600):
+        cleaned = rows_of(remove_repeats(corpus(rows[:size])), "text")
+        assert max(Counter(run for (text,) in cleaned for run in runs_of(text)).values()) == 1
+    assert sum(counts[2:]) / sum(counts[:2]) == approx(2, abs=0.2)
+    assert n_scratch_tables() == 2
+
+
 def test_an_empty_table(corpus):
     assert remove_repeats(corpus([]), report="cuts").collect() == []
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from warmtrace.llm.batches import Words, mix
+from warmtrace.llm.batches import Words, mix, ranges
 from warmtrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,13 +26,19 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SCRAMBLE, _UNSCRAMBLE = np.uint64(0x9E3779B9), np.uint64(pow(0x9E3779B9, -1, 1 << 32))
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
+# The shingles of a band's key must reach over this share of a passage, or any shared sentence would make candidates.
+_LEAST_SPREAD = 2 / 3
+
+Keys = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Passages:
     """What counts as a repeat: ``min_words`` words or more whose shingles have this Jaccard index with another passage.
 
     Two passages are compared if ``min_votes`` of their ``n_hashes`` min-hashes agree. With the defaults, 97 in 100 of
-    the shortest and least similar repeats are compared, and more of any others.
+    the shortest and least similar repeats are compared, and more of any others. The second search has ``n_bands``
+    bands of ``band_hashes`` further min-hashes.
     """
 
     min_words: int = 50
@@ -39,10 +46,14 @@ class Passages:
     min_similarity: float = 0.8
     n_hashes: int = 4
     min_votes: int = 2
+    band_hashes: int = 2
+    n_bands: int = 48
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words < self.min_words and 0 < self.min_votes <= self.n_hashes):
             raise ValueError("a passage must be longer than a shingle, and there must be a hash for each vote")
+        if self.band_hashes < 2:
+            raise ValueError("a band needs two hashes or more")
 
     @property
     def width(self) -> int:
@@ -67,40 +78,82 @@ class Shingles:
         self.starts = self.words.bounds[:-1]
         self.ends = np.maximum(self.words.bounds[1:] - shingle_words + 1, self.starts)
 
+    @cached_property
+    def tie_breaks(self) -> np.ndarray:
+        """Each shingle's scrambled position in its text."""
+        positions = np.arange(len(self.hashes)) - np.repeat(self.words.bounds[:-1], self.words.counts)
+        return positions.astype(np.uint64) * _SCRAMBLE & _LOW_HALF
+
+    def narrow(self, firsts: np.ndarray, ends: np.ndarray) -> None:
+        """Leave each text only the shingles that are numbered from its first to before its end."""
+        self.starts, self.ends = (np.clip(self.starts + edge, self.starts, self.ends) for edge in (firsts, ends))
+
     def of(self, text: int) -> np.ndarray:
         """The hashes of one text's shingles."""
         return self.hashes[self.starts[text] : self.ends[text]]
 
 
-def compact_windows(shingles: Shingles, seed: int, width: int) -> dict[str, np.ndarray]:
+def compact_windows(shingles: Shingles, seed: int, width: int) -> Keys:
     """Grow the Cartesian trees of all texts level by level, as far as their ranges are ``width`` wide.
 
-    For each node this returns its ``text``, its min-hash ``signature``, its position ``centre`` in the text, and the
-    ``first`` and ``last`` position at which a passage of ``width`` shingles in its window can start.
+    For each node, from left to right, this returns its ``text``, its min-hash ``signature``, its position ``centre``
+    in the text, and the ``first`` and ``last`` position at which a passage of ``width`` shingles in it can start.
     """
-    values = mix(shingles.hashes + np.uint64(seed))
-    positions = (np.arange(len(values)) - np.repeat(shingles.starts, shingles.words.counts)).astype(np.uint64)
-    keys = np.append(values & ~_LOW_HALF | positions * _SCRAMBLE & _LOW_HALF, _LOW_HALF)
+    values, origins = mix(shingles.hashes + np.uint64(seed)), shingles.words.bounds[:-1]
+    keys = np.append(values & ~_LOW_HALF | shingles.tie_breaks, _LOW_HALF)
 
     nodes = [np.empty((4, 0), np.int64)]
-    texts, spans = np.arange(len(shingles.starts)), np.column_stack([shingles.starts, shingles.ends])
+    texts, spans = np.arange(len(origins)), np.column_stack([shingles.starts, shingles.ends])
     while (wide := spans[:, 1] - spans[:, 0] >= width).any():
         texts, spans = texts[wide], spans[wide]
         least = np.minimum.reduceat(keys, spans.ravel())[::2]
-        roots = shingles.starts[texts] + (least * _UNSCRAMBLE & _LOW_HALF).astype(np.int64)
+        roots = origins[texts] + (least * _UNSCRAMBLE & _LOW_HALF).astype(np.int64)
         nodes.append(np.vstack([texts, roots, *spans.T]))
         texts, spans = np.repeat(texts, 2), np.column_stack([spans[:, 0], roots, roots + 1, spans[:, 1]]).reshape(-1, 2)
 
-    texts, roots, lefts, rights = np.hstack(nodes)
-    places = {"centre": roots, "first": np.maximum(lefts, roots - width + 1), "last": np.minimum(roots, rights - width)}
-    within = {name: (place - shingles.starts[texts]).astype(np.int32) for name, place in places.items()}
-    return {"text": texts, "signature": values[roots].view(np.int64), **within}
+    nodes = np.hstack(nodes)
+    texts, roots, lefts, rights = nodes[:, np.argsort(nodes[1])]
+    firsts, lasts = np.maximum(lefts, roots - width + 1), np.minimum(roots, rights - width)
+    return _as_keys(shingles, texts, values[roots], centre=roots, first=firsts, last=lasts)
 
 
-def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    one, other = set(one.tolist()), set(other.tolist())
-    shared = len(one & other)
-    return shared / (len(one) + len(other) - shared)
+def _as_keys(shingles: Shingles, texts: np.ndarray, signatures: np.ndarray, **places: np.ndarray) -> Keys:
+    """Count the places, which run through all texts, from the start of their own."""
+    within = {name: (place - shingles.words.bounds[texts]).astype(np.int32) for name, place in places.items()}
+    return {"text": texts, "signature": signatures.view(np.int64), **within}
+
+
+def band_keys(shingles: Shingles, band: int, passages: Passages) -> Keys:
+    """Join the windows of a band's hash functions by their intervals, and make one key of the min-hashes that meet.
+
+    Keys are laid out like windows. Every passage that starts from ``first`` to ``last`` has all shingles of its key.
+    """
+    width, first_seed = passages.width, passages.n_hashes + band * passages.band_hashes
+    windows = [compact_windows(shingles, first_seed + number, width) for number in range(passages.band_hashes)]
+    origins = [shingles.words.bounds[own["text"]] for own in windows]
+    starts = np.unique(np.concatenate([own["first"] + origin for own, origin in zip(windows, origins)]))
+    signatures, centres = np.zeros(len(starts), np.uint64), []
+    for own, origin in zip(windows, origins):
+        covering = np.searchsorted(own["first"] + origin, starts, "right") - 1
+        signatures = mix(signatures ^ own["signature"][covering].view(np.uint64))
+        centres.append((own["centre"] + origin)[covering])
+    low, high = np.min(centres, axis=0), np.max(centres, axis=0)
+    wide = high - low >= width * _LEAST_SPREAD
+    texts, low, high = own["text"][covering][wide], low[wide], high[wide]
+    return _as_keys(shingles, texts, signatures[wide], centre=low, first=high - width + 1, last=low)
+
+
+def exact_keys(shingles: Shingles, width: int) -> Keys:
+    """Like ``band_keys``, for a band so large that it stands for every shingle of a passage."""
+    counts = np.maximum(shingles.ends - shingles.starts - width + 1, 0)
+    texts, starts = np.repeat(np.arange(len(counts)), counts), ranges(shingles.starts, counts)
+    signatures = run_hashes(shingles.hashes, width)[starts]
+    return _as_keys(shingles, texts, signatures, centre=starts, first=starts, last=starts)
+
+
+def _n_distinct(values: np.ndarray) -> int:
+    in_order = np.sort(values)
+    return len(in_order) - np.count_nonzero(in_order[1:] == in_order[:-1])
 
 
 def _similarity(passage: np.ndarray, source: np.ndarray, places: np.ndarray, start: int, least: float) -> float:
@@ -108,10 +161,14 @@ def _similarity(passage: np.ndarray, source: np.ndarray, places: np.ndarray, sta
 
     The latter must have the ``least`` share of the passage's length, or a stutter would repeat a single shingle.
     """
+    if np.array_equal(passage, source[max(start, 0) : max(start + len(passage), 0)]):
+        return 1.0
     between = (places[0], places[-1] + 1), (places.min(), places.max() + 1)
     spans = {(first, end) for first, end in between if (end - first) / len(passage) >= least}
     spans.add((max(start, 0), max(start + len(passage), 0)))
-    return max(_jaccard(passage, source[first:end]) for first, end in spans)
+    n_own, stretches = _n_distinct(passage), [source[first:end] for first, end in spans]
+    n_either = (_n_distinct(np.concatenate([passage, stretch])) for stretch in stretches)
+    return max((n_own + _n_distinct(stretch) - n) / n for stretch, n in zip(stretches, n_either))
 
 
 def _exact_runs(own: np.ndarray, source: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
@@ -132,20 +189,23 @@ def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) ->
     if not len(source):
         return
     order, tail = np.argsort(source, kind="stable"), passages.shingle_words - 1
-    found = order[np.searchsorted(source[order], own).clip(max=len(source) - 1)]
-    pending = [np.flatnonzero(source[found] == own)]
+    found = order.take(np.searchsorted(source[order], own), mode="clip")
+    known, least = source[found] == own, passages.min_similarity
+    pending = [np.flatnonzero(known)]
     while pending:
         shared = pending.pop()
         if not len(shared) or shared[-1] + 1 - shared[0] < passages.width:
             continue
-        first, end, gaps = int(shared[0]), int(shared[-1]) + 1, np.diff(shared)
-        shift = np.sort(found[shared] - shared)[len(shared) // 2]
-        similarity = _similarity(own[first:end], source, found[shared], first + shift, passages.min_similarity)
-        if similarity >= passages.min_similarity:
+        first, end, similarity = int(shared[0]), int(shared[-1]) + 1, 0.0
+        # The shingles that the source lacks bound the similarity, which settles most parts before any alignment.
+        if len(shared) / (len(shared) + _n_distinct(own[first:end][~known[first:end]])) >= least:
+            shift = np.sort(found[shared] - shared)[len(shared) // 2]
+            similarity = _similarity(own[first:end], source, found[shared], first + shift, least)
+        if similarity >= least:
             yield first, end + tail, similarity
-        elif (longest := gaps.max()) > 1:
+        elif (longest := (gaps := np.diff(shared)).max()) > 1:
             cuts = np.flatnonzero(gaps == longest) + 1
-            pending += np.split(shared, [cuts[len(cuts) // 2]])
+            pending += shared[: cuts[len(cuts) // 2]], shared[cuts[len(cuts) // 2] :]
         else:
             for start, stop in _exact_runs(own[first:end], source, passages.width):
                 yield first + start, first + stop + tail, 1.0

@@ -4,38 +4,44 @@
    for each window, so a passage in a third of all documents makes no more rows than any other.
 2. The links of two documents are intervals of start positions. A sweep joins them across the hash functions, and a
    stretch in which enough of them overlap is a candidate.
-3. Candidates are verified against the words of the earlier document, of which only the needed chunks are fetched.
-4. The first holder of a min-hash may have too little of a passage to pass. So wherever enough min-hashes are known
-   from earlier documents and a word is not verified, the further holders are tried (see ``relinking``).
+3. Candidates are verified against the words of the earlier document (see ``excerpts``).
+4. The first holder of a min-hash may have too little of a passage to pass. So the windows that still have an uncut
+   word, and all that share their min-hashes, get further hash functions. Their windows are joined in bands, and the
+   three steps are repeated with the min-hashes of a whole band as the key. A quote or a loose variant of a passage
+   seldom has them all. The last band is the passage itself, so no word-for-word repeat is left standing.
+
+Every key has one partner, so the work grows in proportion to the corpus, however many variants of a text it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from warmtrace.llm.batches import bounds_of, slices
-from warmtrace.llm.compact_windows import Passages, Shingles, compact_windows, similar_passages
+from warmtrace.llm.batches import slices
+from warmtrace.llm.compact_windows import Passages, Shingles, band_keys, compact_windows, exact_keys, similar_passages
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, with_findings
-from warmtrace.llm.relinking import FINDINGS, hidden_repeats
-from warmtrace.operators.skew import broadcast_if_small
-from warmtrace.scratch import materialize
+from warmtrace.llm.excerpts import CROWD, TEXT, Excerpts, Part
+from warmtrace.operators.skew import broadcast_if_small, by_group_size, join_per_group
+from warmtrace.scratch import materialize, materialize_result
 from warmtrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 STANDARD_PASSAGES = Passages()
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_WINDOWS = "doc long, signature long, centre int, first int, last int"
+_KEYS = "doc long, text_hash long, signature long, centre int, first int, last int"
+_SOURCE = ["source", "source_hash"]
+_REPEATS = """
+    doc long, text_hash long, source long,
+    first_word int, end_word int, start_byte int, end_byte int, similarity double
+"""
+_BLOCK_BITS = 10
 
 
 def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -43,149 +49,176 @@ def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
         shingles = Shingles(batch["text"], passages.shingle_words)
         for seed in range(passages.n_hashes):
             windows = compact_windows(shingles, seed, passages.width)
-            yield pa.record_batch({"doc": batch["doc"].take(windows.pop("text")), **windows})
-
-
-def _links(texts: DataFrame, passages: Passages) -> DataFrame:
-    """Every window whose min-hash is in several documents, with the first of them, ``source``, and its shift there."""
-    windows = texts.select("doc", "text").mapInArrow(partial(_windows, passages=passages), _WINDOWS)
-    holders = windows.groupBy("signature").agg(F.min(F.struct("doc", "centre")).alias("at"), F.max("doc").alias("doc"))
-    shared = materialize(holders.where("doc > at.doc").drop("doc"))
-    linked = windows.join(shared, "signature")
-    return materialize(linked.selectExpr("doc", "at.doc as source", "first", "last", "at.centre - centre as shift"))
+            owners = windows.pop("text")
+            yield pa.record_batch({name: batch[name].take(owners) for name in TEXT} | windows)
 
 
-def _stretches(links: DataFrame, by: Sequence[str], votes: int, passages: Passages) -> DataFrame:
-    """Chains of links in which ``votes`` of them overlap somewhere: ``first``, ``end`` and the source's ``chunks``.
-
-    The chunks have a margin for inserted and deleted words. They leave nothing out, as the words between two matches
-    count against the similarity.
+def _bands(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
+    """The keys of the passages in each excerpt that start from ``voted_first`` to before ``voted_end``."""
+    for batch in slices(batches):
+        shingles, offsets = Shingles(batch["text"], passages.shingle_words), batch["first_word"].to_numpy()
+        firsts, ends = (batch[name].to_numpy() - offsets for name in ("voted_first", "voted_end"))
+        shingles.narrow(firsts, ends + passages.width - 1)
+        banded = [band_keys(shingles, band, passages) for band in range(passages.n_bands)]
+        banded.append(exact_keys(shingles, passages.width))
+        keys = {name: np.concatenate([own[name] for own in banded]) for name in banded[0]}
+        owners = keys.pop("text")
+        placed = {name: keys[name] + offsets[owners] for name in ("centre", "first", "last")}
+        yield pa.record_batch({name: batch[name].take(owners) for name in TEXT} | keys | placed)
+
+
+def _compare(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
+    """The ``_REPEATS`` of each ``excerpt`` that its ``text`` has."""
+    for batch in slices(slices(batches), by="excerpt"):
+        own, theirs = (Shingles(batch[name], passages.shingle_words) for name in ("text", "excerpt"))
+        pairs = range(batch.num_rows)
+        if found := [(at, *each) for at in pairs for each in similar_passages(own.of(at), theirs.of(at), passages)]:
+            rows, firsts, ends, similarities = map(np.array, zip(*found, strict=True))
+            words, word = own.words, batch["first_word"].to_numpy()[rows]
+            byte = batch["start_byte"].to_numpy()[rows] - words.text_bounds[rows]
+            places = {
+                "first_word": word + firsts,
+                "end_word": word + ends,
+                "start_byte": byte + words.starts[words.bounds[rows] + firsts],
+                "end_byte": byte + words.ends[words.bounds[rows] + ends - 1],
+            }
+            names = {name: batch[name].take(rows) for name in [*TEXT, "source"]}
+            places = {name: place.astype(np.int32) for name, place in places.items()}
+            yield pa.record_batch(names | places | {"similarity": similarities})
+
+
+def _links(keys: DataFrame) -> DataFrame:
+    """Store every key that several documents have, with the first of them, ``source``, and its centre there."""
+    first, last = F.expr("min((doc as source, text_hash as source_hash, centre as at))"), F.max("doc")
+
+    def link(part: DataFrame, fits_in_task: bool) -> DataFrame:
+        if fits_in_task:
+            holders = Window.partitionBy("signature")
+            return part.withColumns({"origin": first.over(holders), "latest": last.over(holders)})
+        ends = materialize(part.groupBy("signature").agg(first.alias("origin"), last.alias("latest")))
+        return part.distinct().join(broadcast_if_small(ends), "signature")
+
+    def shared() -> DataFrame:
+        linked = by_group_size(materialize(keys), ["signature"], link, CROWD).where("latest > origin.source")
+        return linked.select(*TEXT, "centre", "first", "last", "origin.*")
+
+    return materialize_result(keys.sparkSession, shared)
+
+
+def _stretches(links: DataFrame, by: Sequence[str], votes: int) -> DataFrame:
+    """Chains of links in which ``votes`` of them overlap somewhere.
+
+    A chain has the start positions from ``first`` to before ``end``, and those with enough votes lie between
+    ``voted_first`` and ``voted_end``. In the sources, they lie between ``source_first`` and ``source_end``.
     """
+    both = "array((first as position, 1 as step), (last + 1 as position, -1 as step))"
+    edges = links.selectExpr(*by, "at - centre as shift", f"inline({both})")
+    along = Window.partitionBy(*by).orderBy("position", "step")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    # An edge counts the links that are open beside it, its own included. Links that only touch do not overlap.
+    beside = {"votes": F.sum("step").over(so_far) + F.expr("int(step < 0)"), "before": F.lag("position").over(along)}
+    opens_chain = F.expr("votes = 1 and step > 0 and position > before")
+    chained = edges.withColumns(beside).withColumn("chain", F.count_if(opens_chain).over(so_far))
+    ranges = {"": "position", "voted_": f"if(votes >= {votes}, position, null)", "source_": "position + shift"}
+    ends = (end for kind, sql in ranges.items() for end in (f"min({sql}) as {kind}first", f"max({sql}) as {kind}end"))
+    return chained.groupBy(*by, "chain").agg(*map(F.expr, ends)).where("voted_first is not null").drop("chain")
+
+
+def _words(names: Sequence[str], kind: str, margin: int, passages: Passages) -> Part:
+    """The words of the passages that start in one of a stretch's ranges, and a margin for insertions and deletions."""
+    return Part(*names, F.col(f"{kind}first") - margin, F.col(f"{kind}end") - 1 + passages.min_words + margin)
+
+
+def _verified(candidates: DataFrame, excerpts: Excerpts, margin: int, passages: Passages) -> DataFrame:
+    """Compare the two sides of each stored candidate."""
+    sides = {"own": _words(TEXT, "", margin, passages), "theirs": _words(_SOURCE, "source_", margin, passages)}
+    fetched = excerpts.fetch(candidates.drop("voted_first", "voted_end"), sides)
+    pairs = fetched.selectExpr(*TEXT, "source", "own.*", "theirs.text as excerpt")
+    return materialize(pairs.mapInArrow(partial(_compare, passages=passages), _REPEATS))
+
+
+def _uncut(links: DataFrame, repeats: DataFrame, first: Column, end: Column) -> DataFrame:
+    """The links for which no repeat holds all the words from ``first`` to before ``end``."""
+    blocks = F.sequence(F.shiftright("first_word", _BLOCK_BITS), F.shiftright("end_word", _BLOCK_BITS))
+    cuts = repeats.select(F.struct(*TEXT, "first_word", "end_word").alias("cut"), F.explode(blocks).alias("block"))
+    cut = F.col("cut")
+    same_place = [*(F.col(name) == cut[name] for name in TEXT), F.shiftright(first, _BLOCK_BITS) == F.col("block")]
+    return links.join(cuts, [*same_place, cut.first_word <= first, end <= cut.end_word], "anti")
+
+
+def _relinked(links: DataFrame, repeats: DataFrame, excerpts: Excerpts, passages: Passages) -> DataFrame:
+    """Link by bands wherever an uncut word is within reach of a window.
+
+    What repeats an earlier text exactly is the first holder of no key, and a key whose shingles are all cut is of no
+    more use.
+    """
+    first, last, origin = F.col("first"), F.col("last"), [*_SOURCE, "at"]
+    reach = first, last + passages.min_words
+    doubtful = materialize(_uncut(links.where("doc > source"), repeats, *reach).select(*origin).distinct())
+    involved = _uncut(join_per_group(links, doubtful, origin, CROWD), repeats.where("similarity = 1"), *reach)
+    stretches = materialize(_stretches(involved, TEXT, passages.min_votes).select(*TEXT, "voted_first", "voted_end"))
+    fetched = excerpts.fetch(stretches, {"own": _words(TEXT, "voted_", 0, passages)})
+    keys = fetched.select(*stretches.columns, "own.*").mapInArrow(partial(_bands, passages=passages), _KEYS)
+    return _uncut(_links(keys).where("doc > source"), repeats, last, first + passages.min_words)
+
+
+def _search(texts: DataFrame, passages: Passages) -> DataFrame:
+    links = _links(texts.select(*TEXT, "text").mapInArrow(partial(_windows, passages=passages), _KEYS))
+    shared, margin = _stretches(links, TEXT, passages.min_votes), passages.min_words // 2
+    excerpts = Excerpts.store(texts, shared, _words(TEXT, "", margin, passages), passages.min_words)
+    candidates = materialize(_stretches(links.where("doc > source"), TEXT + _SOURCE, passages.min_votes))
+    repeats = _verified(candidates, excerpts, margin, passages)
+    # A source is the first holder of only some keys of a passage, so these candidates get a wider margin.
+    further = materialize(_stretches(_relinked(links, repeats, excerpts, passages), TEXT + _SOURCE, votes=1))
+    return repeats.union(_verified(further, excerpts, 4 * margin, passages))
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """A repeat that lies within another adds nothing. Of equal ones, that of the earliest source counts."""
+    along = Window.partitionBy(*TEXT).orderBy("first_word", F.desc("end_word"), "source", F.desc("similarity"))
+    reached = F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    adding = repeats.withColumn("reached", F.coalesce(reached, F.lit(-1))).where("end_word > reached")
+    passage = F.count_if(F.expr("first_word > reached")).over(along)
+    merged = adding.withColumn("passage", passage).groupBy(*TEXT, "passage")
+    return merged.agg(
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
+        F.min("start_byte").alias("start_byte"),
+        F.max("end_byte").alias("end_byte"),
+        F.min("similarity").alias("similarity"),
+        F.sort_array(F.collect_set("source")).alias("source_ids"),
+    ).drop("passage")
 
-    def edge(position: str, step: int, in_source: str) -> str:
-        chunk = f"greatest({in_source}, 0) div {_chunk_words(passages)}"
-        return f"struct({position} as position, {step} as step, {chunk} as chunk)"
-
-    opening = edge("first", 1, f"first + shift - {passages.min_words}")
-    closing = edge("last + 1", -1, f"last + shift + {2 * passages.min_words}")
-    along = Window.partitionBy(*by).orderBy("position")
-    closed = F.count_if(F.col("votes") == 0).over(along.rangeBetween(Window.unboundedPreceding, -1))
-    edges = links.selectExpr(*by, f"inline(array({opening}, {closing}))")
-    chains = edges.withColumn("votes", F.sum("step").over(along)).withColumn("chain", closed).groupBy(*by, "chain")
-    summary = chains.agg(
-        F.min("position").alias("first"),
-        F.max("position").alias("end"),
-        F.sequence(F.min("chunk"), F.max("chunk")).alias("chunks"),
-        F.max("votes").alias("votes"),
-    )
-    return summary.where(F.col("votes") >= votes).select(*by, "first", "end", "chunks")
-
-
-def _chunk_words(passages: Passages) -> int:
-    """A source's words are fetched in chunks of so many."""
-    return 2 * passages.min_words
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """Replace each candidate's ``chunks`` by their words. A source is split once, however many documents copy it."""
-    requests, size = candidates.withColumn("chunk", F.explode("chunks")).drop("chunks"), _chunk_words(passages)
-    wanted = materialize(requests.groupBy(F.col("source").alias("doc")).agg(F.collect_set("chunk").alias("chunks")))
-    sources = texts.join(broadcast_if_small(wanted), "doc")
-    sources = sources.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
-    words = F.array_join(F.slice("words", (F.col("chunk") * size + 1).cast("int"), size), " ").alias("words")
-    chunks = sources.withColumn("chunk", F.explode("chunks"))
-    chunks = materialize(chunks.select(F.col("doc").alias("source"), "chunk", "text_hash", words).distinct())
-    excerpt = F.array_join(F.sort_array(F.collect_list(F.struct("text_hash", "chunk", "words"))).words, " ")
-    fetched = requests.join(chunks, ["source", "chunk"])
-    return fetched.groupBy("doc", "source", "first", "end").agg(excerpt.alias("excerpt"))
-
-
-def _check_text(
-    own: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretches: Sequence[tuple], passages: Passages
-) -> Iterator[dict]:
-    """Yield the ``FINDINGS`` of a text that has these shingles, and whose words start and end at these bytes."""
-    length, tail = passages.min_words, passages.shingle_words - 1
-    cut = np.zeros(len(starts), bool)
-    for _, source, first, end, excerpt in stretches:
-        margin = max(first - length, 0)
-        for start, stop, similarity in similar_passages(own[margin : end + 2 * length], excerpt, passages):
-            start, stop = margin + start, margin + stop
-            cut[start:stop] = True
-            place = {"first_word": start, "end_word": stop, "start_byte": starts[start], "end_byte": ends[stop - 1]}
-            yield dict(place, kind="repeat", source=source, similarity=similarity)
-    for kind, _, first, end, _ in stretches:
-        shingles = own[first : end + passages.width - 1].view(np.int64)
-        words = slice(first, first + len(shingles) + tail)
-        stretch = {"kind": kind, "first_word": first, "shingles": shingles}
-        if kind == "held":
-            yield stretch
-        elif kind == "open" and not cut[words].all():
-            yield dict(stretch, starts=starts[words], ends=ends[words], cut=cut[words])
-
-
-def _check(batches: Iterator[pa.RecordBatch], passages: Passages, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        listed = batch["stretches"].flatten()
-        own, sources = (Shingles(texts, passages.shingle_words) for texts in (batch["text"], listed.field("excerpt")))
-        fields = [listed.field(name).to_pylist() for name in ("kind", "source", "first", "end")]
-        stretches = list(zip(*fields, map(sources.of, range(len(listed))), strict=True))
-        bounds, words, rows = bounds_of(pc.list_value_length(batch["stretches"]).to_numpy()), own.words, []
-        for text, identity in enumerate(batch.select(["doc_id", "text_hash", "doc"]).to_pylist()):
-            span, byte = slice(*words.bounds[text : text + 2]), words.text_bounds[text]
-            starts, ends = ((edges[span] - byte).astype(np.int32) for edges in (words.starts, words.ends))
-            checked = _check_text(own.of(text), starts, ends, stretches[bounds[text] : bounds[text + 1]], passages)
-            rows += (identity | finding for finding in checked)
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+
+def _stand_in(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 2).bitwiseOR(1 << 62)
 
 
 def repeated_passages(documents: DataFrame, passages: Passages = STANDARD_PASSAGES) -> DataFrame:
-    """Find the passages that repeat a document with a smaller id. Overlapping ones are merged.
+    """Store the passages that repeat a document with a smaller id. Overlapping ones are merged.
 
     Returns ``doc_id``, ``text_hash``, ``first_word``, ``end_word``, ``start_byte``, ``end_byte`` (from 0, ends
     excluded), the least ``similarity`` of what was merged, and the ``source_ids`` of the earlier documents.
 
     Rows that share an id count as one document, and repeats within a document are left alone. A row without an id goes
-    by a number above 2**62 made from its text, and so comes last. Null and short texts have no passages.
+    by a number above 2**62 made from its text, and so comes last. Null and short texts have no passages, and neither
+    has an empty table. A very long text is held whole by one task, at about twenty times its size.
     """
-    stand_in = F.shiftrightunsigned(text_hash(), 2).bitwiseOR(1 << 62)
-    texts = texts_of(documents, text_hash(), F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc"))
-    links = _links(texts, passages)
-    later = links.where("doc > source")
-
-    candidates = materialize(_stretches(later, ["doc", "source"], passages.min_votes, passages))
-    held = _stretches(links, ["doc"], passages.min_votes, passages).withColumn("kind", F.lit("held"))
-    doubtful = _stretches(later, ["doc"], passages.min_votes, passages).withColumn("kind", F.lit("open"))
-    shared = materialize(held.union(doubtful).drop("chunks")).withColumn("excerpt", F.lit(""))
-    stretches = _with_excerpts(candidates, texts, passages).unionByName(shared, allowMissingColumns=True)
-    stretch = F.struct("kind", "source", "first", "end", "excerpt")
-    listed = stretches.groupBy("doc").agg(F.collect_list(stretch).alias("stretches"))
-    involved = materialize(shared.select("doc").distinct())
-    schema = StructType.fromDDL(FINDINGS)
-    check = partial(_check, passages=passages, schema=to_arrow_schema(schema))
-    suspects = texts.join(broadcast_if_small(involved), "doc", "semi")
-    found = materialize(suspects.join(listed, "doc").mapInArrow(check, schema))
-    repeats = reduce(DataFrame.union, hidden_repeats(found, passages), found.where("kind = 'repeat'"))
-
-    along = Window.partitionBy("doc_id", "text_hash").orderBy("first_word")
-    reached = F.max("end_word").over(along.rangeBetween(Window.unboundedPreceding, -1))
-    repeats = repeats.withColumn("apart", F.col("first_word") > reached)
-    merged = repeats.withColumn("passage", F.count_if("apart").over(along)).groupBy("doc_id", "text_hash", "passage")
-    return merged.agg(
-        F.min("first_word").alias("first_word"),
-        F.max("end_word").alias("end_word"),
-        F.min("start_byte").alias("start_byte"),
-        F.max("end_byte").alias("end_byte"),
-        F.min("similarity").alias("similarity"),
-        F.sort_array(F.collect_set("source")).alias("source_ids"),
-    ).drop("passage")
+    doc = F.coalesce(F.col("doc_id").cast("long"), _stand_in(text_hash())).alias("doc")
+    texts = texts_of(documents, text_hash(), doc)
+    found = materialize_result(documents.sparkSession, lambda: _merged(_search(texts, passages)))
+    return found.select(F.nullif("doc", _stand_in(F.col("text_hash"))).alias("doc_id"), *found.columns[1:])
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), spans.end_byte)
-    ends = F.concat(spans.start_byte, F.array(F.length(text)))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
-    return F.array_join(kept, "")
+    ends = F.concat(spans.start_byte, F.array(F.octet_length(text)))
+
+    def kept(raw: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(raw, start + 1, end - start).cast("string"))
+
+    # As the element of an array, the text is turned into bytes once and not for each span.
+    return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), kept)), "")
 
 
 def remove_repeats(
@@ -195,9 +228,13 @@ def remove_repeats(
 
     A copy of a whole document is left blank. ``report`` names a column in which to list each row's cuts.
     """
-    found = repeated_passages(documents, passages)
-    cuts = F.sort_array(F.collect_list(F.struct(*found.columns[2:]))).alias("cuts")
-    joined, finding = with_findings(documents, materialize(found.groupBy("doc_id", "text_hash").agg(cuts)))
-    text = F.when(finding.isNull(), F.col("text")).otherwise(_without_spans(F.col("text").cast("binary"), finding.cuts))
+
+    def cuts() -> DataFrame:
+        found = repeated_passages(documents, passages)
+        listed = F.sort_array(F.collect_list(F.struct(*found.columns[2:])))
+        return found.groupBy("doc_id", "text_hash").agg(listed.alias("cuts"))
+
+    joined, finding = with_findings(documents, materialize_result(documents.sparkSession, cuts))
+    text = F.when(finding.isNull(), F.col("text")).otherwise(_without_spans(F.col("text"), finding.cuts))
     reported = {report: F.coalesce(finding.cuts, F.array())} if report else {}
     return joined.withColumns({"text": text, **reported}).select(*columns_of(documents.drop(*reported)), *reported)
