@@ -47,10 +47,13 @@ class LargeGroups:
         joined = rows.join(broadcast_if_few(self.hashes, self.count), _identity(self.keys) == F.col("_large"), "left")
         return joined.withColumn(IS_LARGE, F.col("_large").isNotNull()).drop("_large")
 
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        """The rows of these groups."""
+        return rows.join(broadcast_if_few(self.hashes, self.count), _identity(self.keys) == F.col("_large"), "semi")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of all other groups, and the rows of these."""
-        marked = self.mark(rows)
-        return marked.where(~F.col(IS_LARGE)).drop(IS_LARGE), marked.where(IS_LARGE).drop(IS_LARGE)
+        return self.mark(rows).where(~F.col(IS_LARGE)).drop(IS_LARGE), self.rows_in(rows)
 
 
 def _identity(keys: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
@@ -19,8 +19,6 @@ from warmtrace.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 _made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
 
 
@@ -79,14 +77,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and then remove the tables that it stored on its way.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless the session says otherwise, remove a query's shuffle files as it ends, not at a garbage collection."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
-    Unless the session says otherwise, each step's shuffle files go as soon as it ends, and not at some later garbage
-    collection.
-    """
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and leave none of the tables and shuffle files that it made on its way."""
     folder = scratch_folder(spark, "table")
-    with scratch_scope(), default_settings(spark, _FREE_SHUFFLES):
+    with scratch_scope(), freeing_shuffles(spark):
         return _store(compute(), folder)
 
 
