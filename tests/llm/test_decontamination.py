@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pytest import approx
 from xxhash import xxh64_intdigest
 
 from tests.compare import plan_of, rows_of
-from tests.llm.texts import ODD_ROWS, prose
+from tests.llm.texts import ODD_ROWS, edited, prose
 from warmtrace.llm.decontamination import candidates, drop_contaminated, find_leaks
 
 BENCHMARK = "item_id long, text string"
@@ -47,6 +48,7 @@ def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(t
     assert len(parts) == {3: 1, 9: 2}[radius]
     for plan in map(plan_of, parts):
         assert "Python" not in plan and "SortMergeJoin" not in plan and plan.count("BroadcastExchange") == 1
+        assert len(parts) == 1 or "regexp_extract_all" not in plan
 
 
 def test_a_copy_of_any_length_is_found_at_any_place(corpus, table):
@@ -95,9 +97,38 @@ def test_the_words_beside_a_shortened_or_lengthened_copy_do_not_count(corpus, ta
 
 def test_only_the_rows_with_a_leak_go_whatever_their_ids(corpus, table):
     item = prose(500, 30)
-    benchmark = table(BENCHMARK, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "two words")])
+    benchmark = table(BENCHMARK, [(None, item), (1, item), (1, item), (2, None), (3, "?"), (4, "two words")])
     kept = drop_contaminated(corpus([*ODD_ROWS, (7, item), (None, item)]), benchmark.withColumn("words", F.lit(0)))
-    assert rows_of(kept) == rows_of(corpus(ODD_ROWS))
+    assert rows_of(kept) == rows_of(corpus([row for row in ODD_ROWS if row != (5, "two  WORDS\n")]))
+
+
+def test_short_items_and_those_without_spaces_are_found(corpus, table):
+    # The questions are made up for the test.
+    items = ["Xylophagous", "red herring", "name three moons", "Who wrote Moby Dick?", "世界上最高的山峰是哪一座？", "水は何度"]
+    texts = ["xylophagous", "A red, herring!", "x y name three moons", "so who wrote moby dick then", "问：世界上最高的山峰是哪一座呢"]
+    near_misses = ["xylophagousness red x herring", "name three, who wrote Moby", "世界上最长的河流是哪一条", "水は何色"]
+    documents = corpus(list(enumerate([*texts, "Q7水は何度で", *near_misses])))
+    leaks = find_leaks(documents, table(BENCHMARK, list(enumerate(items))))
+    places = [(0, 1), (1, 2), (2, 3), (1, 4), (1, 12), (1, 4)]
+    assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words") == [(n, n, *at) for n, at in enumerate(places)]
+
+
+def test_recall_on_edited_copies_against_all_passages(corpus, table, record_property):
+    # The edits are made up for the test.
+    random, items = Random(0), [words_in(prose(n, 30 + n)) for n in range(100)]
+    texts = [[*"abcdefgh"[: n % 9], *edited(random, items[n % 100], 1 + n % 3), *"uvwxyz"] for n in range(600)]
+
+    def best_similarity(words, item):
+        own, theirs = list(zip(*(words[at:] for at in range(5)))), set(zip(*(item[at:] for at in range(5))))
+        ends = range(len(own) - len(item) // 5 - 20, len(own) + 1)
+        passages = (set(own[first:end]) for first in range(len(item) // 5 + 20) for end in ends)
+        return max(len(passage & theirs) / len(passage | theirs) for passage in passages)
+
+    truth = {n: best for n, words in enumerate(texts) if (best := best_similarity(words, items[n % 100])) >= 0.8}
+    documents, benchmark = ([(n, " ".join(words)) for n, words in enumerate(rows)] for rows in (texts, items))
+    found = dict(rows_of(find_leaks(corpus(documents), table(BENCHMARK, benchmark)), "doc_id", "similarity"))
+    record_property("found and true leaks", (len(found), len(truth)))
+    assert found == approx({n: truth[n] for n in found}) and len(found) >= 0.9 * len(truth) > 0
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1, 9))]), ([(1, prose(1, 9))], [])])

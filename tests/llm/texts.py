@@ -36,6 +36,16 @@ def lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
+    """Replace, insert or delete single words."""
+    words = list(words)
+    for _ in range(n_edits):
+        at = random.randrange(len(words))
+        n_old, n_new = random.choice([(1, 1), (1, 1), (0, 1), (1, 0)])
+        words[at : at + n_old] = [f"e{random.getrandbits(48)}"] * n_new
+    return words
+
+
 def in_turn_order(log: list[tuple]) -> dict[int | None, list[tuple]]:
     """The turn, role and text of each conversation's rows, by turn with nulls first and then by what they say."""
     conversations = {}

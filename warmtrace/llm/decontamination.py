@@ -10,7 +10,10 @@
 4. A hit fixes about where the item would begin. Around there, each passage that begins and ends with shingles of the
    item is compared with it exactly, so the words beside a shortened or lengthened copy do not count.
 
-The corpus is never shuffled by window: the index is broadcast, one part of bounded size after the other.
+An item that is shorter than a shingle has one window and one shingle, both of its own length.
+
+The corpus is fingerprinted once and never shuffled by window: the index is broadcast, one part of bounded size after
+the other.
 """
 
 from __future__ import annotations
@@ -26,15 +29,19 @@ from pyspark.sql import functions as F
 from warmtrace.llm.corpus import text_hash, texts_of, with_findings, without
 from warmtrace.operators.columns import once
 from warmtrace.operators.skew import broadcast_if_small
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize, materialize_result
 
 RADIUS, SHINGLE_WORDS, MIN_SIMILARITY = 9, 5, 0.8
 
 # Rows of the index that are broadcast together, at about 50 bytes each.
 INDEX_ROWS = 2_000_000
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words, so each of their letters counts as one.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[[a-z][{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 _FEWEST_STRIDES, _MOST_STRIDES, _TOP_LEVEL = 4, 6, 4
+_ONE_WORD = (0, 0)
 _COUNT_PLANES, _FEWEST_BLOCKS = 7, 4
 # A long text is worked through in overlapping segments, which bounds the size of a row.
 _SEGMENT_WORDS = 4096
@@ -44,9 +51,17 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.upper("text")), F.lit(_WORD), 0)
 
 
-def _shingles(words: str, size: int) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    return F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(size))))
+def _shingle_size(shingle_words: int) -> Column:
+    return F.least("item.n_words", F.lit(shingle_words))
+
+
+def _shingles(words: str, shingle_words: int) -> Column:
+    size = _shingle_size(shingle_words)
+
+    def shingle(at: Column) -> Column:
+        return F.concat_ws(" ", *(F.when(step < size, F.get(words, at + step)) for step in range(shingle_words)))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0))), shingle)
 
 
 def _shape(n_pairs: Column) -> Column:
@@ -111,6 +126,12 @@ def window_fingerprints(rows: DataFrame, shapes: Column, top_level: int, keep: S
     return _in_new_method(rows.selectExpr(*keep, start, "width", f"{total[-1]} as fingerprint"))
 
 
+def _word_fingerprints(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A window of one word has no pairs, and goes by that word's hash."""
+    words = rows.select(*keep, F.posexplode("words"))
+    return words.selectExpr(*keep, "pos as start", "0 as width", "xxhash64(col) as fingerprint")
+
+
 def _block_keys(radius: int, in_index: bool) -> Column:
     """A key for each block of ``fingerprint``, and in the index for each change of one bit that the radius needs."""
     n_blocks = max(radius // 2 + 1, _FEWEST_BLOCKS)
@@ -133,25 +154,30 @@ def candidates(
     index. Compute them in turn: a plan that held them all would broadcast the whole index at once.
     """
     shaped = items.withColumn("shape", _shape(F.size("words") - 1))
-    shapes = shaped.select("shape.*").distinct().collect()
+    all_shapes = set(map(tuple, shaped.select("shape.*").distinct().collect()))
+    shapes = sorted(all_shapes - {_ONE_WORD})
     top_level = max((level for level, _ in shapes), default=0)
 
     phases = shaped.withColumn("phase", F.expr("explode(sequence(0, shiftleft(1, shape.level) - 1))"))
     phases = phases.withColumn("words", F.expr("slice(words, phase + 1, size(words))"))
     known = window_fingerprints(phases, F.array("shape"), top_level, ["item", "phase"])
+    listed = F.expr(f"cast(array({', '.join(map(str, shapes))}) as array<struct<level: int, strides: int>>)")
+    documents, document = texts.withColumn("words", _words()), ["doc_id", "text_hash"]
+    windows = window_fingerprints(documents, listed, top_level, document)
+    if _ONE_WORD in all_shapes:
+        known = known.union(_word_fingerprints(phases.where("shape.strides = 0"), ["item", "phase"]))
+        windows = windows.union(_word_fingerprints(documents, document))
     known = materialize(known.selectExpr("item", "phase + start as offset", "width", "fingerprint"))
     index = known.select("item", "offset", F.col("fingerprint").alias("sought"), _block_keys(radius, True).alias("key"))
 
-    listed = ", ".join(f"({level}, {strides})" for level, strides in sorted(shapes))
-    all_shapes = F.expr(f"cast(array({listed}) as array<struct<level: int, strides: int>>)")
-    windows = window_fingerprints(texts.withColumn("words", _words()), all_shapes, top_level, ["doc_id", "text_hash"])
-    probes = windows.withColumn("key", _block_keys(radius, False))
-
     n_parts = max(math.ceil(index.count() / index_rows), 1)
+    probes = (materialize(windows) if n_parts > 1 else windows).withColumn("key", _block_keys(radius, False))
+    # No edited copy of an item of very few words is similar enough, and its fingerprint is near too many by chance.
+    is_near = f"bit_count(fingerprint ^ sought) <= if(width < {_FEWEST_STRIDES}, 0, {radius})"
     for number in range(n_parts):
         part = index.where(F.pmod(F.xxhash64("item", "offset"), n_parts) == number)
-        near = probes.join(F.broadcast(part), "key").where(f"bit_count(fingerprint ^ sought) <= {radius}")
-        yield near.selectExpr("doc_id", "text_hash", "item", "greatest(start - offset, 0) as first_word")
+        near = probes.join(F.broadcast(part), "key").where(is_near)
+        yield near.selectExpr(*document, "item", "greatest(start - offset, 0) as first_word")
 
 
 def _weighed(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -192,7 +218,8 @@ def _trimmed(passages: DataFrame, shingle_words: int, min_similarity: float) ->
     rows = rows.withColumn("last", F.explode("lasts")).where("last >= first")
     n_shingles = F.col("last") - F.col("first") + 1
     rows = rows.withColumn("found", once(F.array_distinct(F.slice("in_order", F.col("first") + 1, n_shingles))))
-    return rows.withColumns({"first_word": F.expr("first_word + first"), "n_words": n_shingles + shingle_words - 1})
+    n_words = n_shingles + _shingle_size(shingle_words) - 1
+    return rows.withColumns({"first_word": F.expr("first_word + first"), "n_words": n_words})
 
 
 def find_leaks(
@@ -210,10 +237,11 @@ def find_leaks(
     items share, such as a question's template, weighs ``1 / n`` in each of them, and any other weighs 1.
 
     A word-for-word copy is always found, and an edited one if a window's fingerprint stays within ``radius`` bits.
-    Null texts, and items too short for one shingle, match nothing. Repeated rows of either table count once, and ids
-    may be null. An empty table gives an empty result.
+    Every item with a word is looked for, however common a very short one may be; null texts have none. Repeated rows
+    of either table count once, and ids may be null. An empty table gives an empty result. The words of a very long
+    text are held whole by one task, at about twenty times its size.
     """
-    named = benchmark.select("item_id", once(_words()).alias("words")).where(F.size("words") >= max(shingle_words, 2))
+    named = benchmark.select("item_id", once(_words()).alias("words")).where(F.size("words") > 0)
     named = materialize(named.withColumn("item", F.struct(F.xxhash64("words"), F.size("words").alias("n_words"))))
     items = materialize(named.select("item", "words").distinct())
     texts = texts_of(documents, text_hash())
@@ -247,5 +275,9 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds no item, with all their columns."""
-    leaks = find_leaks(documents, benchmark, radius, min_similarity=min_similarity)
-    return without(documents, materialize(leaks.select("doc_id", "text_hash").distinct()))
+
+    def leaking() -> DataFrame:
+        leaks = find_leaks(documents, benchmark, radius, min_similarity=min_similarity)
+        return leaks.select("doc_id", "text_hash").distinct()
+
+    return without(documents, materialize_result(documents.sparkSession, leaking))
