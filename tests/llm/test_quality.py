@@ -84,6 +84,17 @@ def features(corpus):
     return classifier.quality_features(corpus(crawl(1500)))
 
 
+def terms_of(features):
+    return np.array(features.select(*classifier._terms()).collect())
+
+
+def brute_force_risk(weights, good, mixed, prior):
+    def loss(rows, label):
+        return np.mean(1 / (1 + np.exp(label * rows @ weights)))
+
+    return prior * loss(good, 1) + max(loss(mixed, -1) - prior * loss(good, -1), 0)
+
+
 class TestClassifier:
     def test_it_learns_the_prior_and_the_bad_texts_from_good_examples_alone(self, features):
         seen, unseen = features.where("doc_id < 1200"), features.where("doc_id >= 1200")
@@ -101,11 +112,27 @@ class TestClassifier:
     def test_the_risk_is_unbiased_and_its_negative_part_is_cut_off(self):
         good, bad, weights = np.full((80, 1), 2.0), np.full((20, 1), -1.0), np.ones(1)
         on_good, on_bad = 1 / (1 + np.exp(2)), 1 / (1 + np.exp(1))
-        mixed = np.vstack([good, bad])
-        assert classifier.non_negative_risk(weights, good, mixed, 0.8)[0] == approx(0.8 * on_good + 0.2 * on_bad)
-        risk, gradient = classifier.non_negative_risk(weights, good, mixed, 0.99)
+        trusted, mixed = (classifier.mean_score(rows, weights) for rows in (good, np.vstack([good, bad])))
+        assert classifier.non_negative_risk(trusted, mixed, 0.8)[0] == approx(0.8 * on_good + 0.2 * on_bad)
+        risk, gradient = classifier.non_negative_risk(trusted, mixed, 0.99)
         assert risk == approx(0.99 * on_good) and gradient[0] > 0
 
+    def test_the_risk_and_its_gradient_cover_every_unlabelled_row(self, features):
+        trusted, prior, weights = features.where("doc_id % 5 = 1"), 0.3, np.random.default_rng(0).normal(size=49)
+        good, mixed = terms_of(trusted), terms_of(features)
+        sums = (classifier.mean_score_of_table(rows, weights) for rows in (trusted, features))
+        risk, gradient = classifier.non_negative_risk(*sums, prior)
+        assert risk == approx(brute_force_risk(weights, good, mixed, prior))
+        rises = [brute_force_risk(weights + step, good, mixed, prior) for step in [0, *np.eye(49) * 1e-6]]
+        assert gradient == approx((rises[1:] - rises[0]) / 1e-6, abs=1e-6)
+
+    def test_a_misleading_pilot_is_corrected_by_the_whole_crawl(self, features):
+        trusted = features.where("doc_id % 5 = 1")
+        good, mixed = terms_of(trusted), terms_of(features)
+        few, whole = (classifier.fit_quality_classifier(trusted, features, 0.8, pilot_rows=n) for n in (30, 1500))
+        risks = [brute_force_risk(fitted.weights, good, mixed, 0.8) for fitted in (few, whole)]
+        assert risks[0] == approx(risks[1], abs=0.01)
+
     def test_odd_rows_all_get_a_score_and_nothing_to_learn_from_is_no_error(self, corpus):
         odd, none = classifier.quality_features(corpus(ODD_ROWS)), classifier.quality_features(corpus([]))
         scores = odd.select(F.col("n_words") > 0, classifier.fit_quality_classifier(none, odd).score()).collect()

@@ -3,25 +3,36 @@
 The crawl is a mixture of good and bad texts. Its share of good ones, the class prior, is estimated by the best-bin
 method (Garg et al. 2021). The loss on bad texts is then the loss on the crawl less the good texts' part of it, which
 is unbiased; it is kept from going negative, where a model would only be overfitting (Kiryo et al. 2017).
+
+The risk and its gradient are summed over the whole crawl, in a few passes. Between two passes, many small steps follow
+those sums, and a pilot sample of the crawl only foretells how they change (Johnson and Zhang 2013). The next pass keeps
+the result just if the risk on the whole crawl has fallen.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.llm.adam import Adam
 from warmtrace.llm.corpus import text_hash, texts_of
 from warmtrace.llm.signals import SIGNALS, share, text_signals
+from warmtrace.llm.sums import on_grid, summed
 from warmtrace.scratch import materialize
+from warmtrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# The weights are fitted on at most this many trusted and this many unlabelled rows. The prior covers all rows.
+# The weights are fitted on at most this many trusted rows. The prior covers them all.
 SAMPLE_ROWS = 20_000
+PILOT_ROWS = 10_000
 
 # Each feature is the ratio of two signals, and enters the model as a line that may bend at the knots.
 _WHOLES = {"n_digits": "word_chars", "n_words": "word_chars", "n_dup_lines": "n_lines"}
@@ -29,6 +40,7 @@ _RATIOS = [(name, _WHOLES.get(name, "n_words")) for name in SIGNALS if name != "
 _KNOTS = (0.0, 0.3, 0.6)
 
 _STEPS, _LEARNING_RATE, _PENALTY = 400, 0.05, 1e-4
+_PASSES, _PASS_STEPS = 4, 100
 _SCORE_BINS, _PRIOR_RISK = 1000, 0.1
 _HASH_RANGE = 1 << 52
 
@@ -51,24 +63,31 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), *(F.greatest(ratio - knot, F.lit(0.0)) for ratio in ratios for knot in _KNOTS)]
 
 
+def _with_terms(features: DataFrame) -> DataFrame:
+    return features.select(F.array(*_terms()).alias("terms"))
+
+
+def _matrix(terms: pa.Array) -> np.ndarray:
+    return terms.flatten().to_numpy().reshape(-1, 1 + len(_RATIOS) * len(_KNOTS))
+
+
 def _sample(features: DataFrame, most_rows: int) -> np.ndarray:
     """The model terms of the rows with the smallest hashes, however the table is stored."""
     draw = F.pmod(F.xxhash64("doc_id", "text_hash"), _HASH_RANGE)
     drawn = features.where(draw < _HASH_RANGE * 1.2 * most_rows / max(features.count(), 1))
-    terms = _terms()
-    rows = drawn.orderBy(draw).limit(most_rows).select(F.array(*terms).alias("terms")).toArrow()
-    return rows["terms"].combine_chunks().flatten().to_numpy().reshape(-1, len(terms))
+    return _matrix(_with_terms(drawn.orderBy(draw).limit(most_rows)).toArrow()["terms"].combine_chunks())
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+def _descend(
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int = _STEPS, rate: float = _LEARNING_RATE
+) -> np.ndarray:
     optimizer = Adam(start.copy())
-    for step in range(_STEPS):
-        rate = _LEARNING_RATE * (1 - step / _STEPS)
-        optimizer.step(gradient(optimizer.weights) + _PENALTY * optimizer.weights, rate)
+    for step in range(steps):
+        optimizer.step(gradient(optimizer.weights) + _PENALTY * optimizer.weights, rate * (1 - step / steps))
     return optimizer.weights
 
 
@@ -99,40 +118,79 @@ def estimate_prior(trusted: DataFrame, unlabelled: DataFrame, score: Column) ->
     return float(min(mixed[best] / good[best], 1.0))
 
 
-def non_negative_risk(
-    weights: np.ndarray, trusted: np.ndarray, crawl: np.ndarray, prior: float
-) -> tuple[float, np.ndarray]:
-    """The risk under the sigmoid loss, and the gradient to descend.
+def mean_score(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean score of some rows, followed by its gradient."""
+    scores = _sigmoid(terms @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ terms) / len(terms)
 
-    Where the estimated loss on bad texts is negative, it counts as 0 and the step serves only to raise it again.
-    """
 
-    def mean_score(terms: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(terms @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ terms / len(terms)
+def _score_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[np.ndarray]:
+    for terms in (_matrix(batch["terms"]) for batch in batches):
+        # Unlike a matrix product, this rounds a row alike wherever it stands in its batch.
+        scores = _sigmoid((terms * weights).sum(axis=1, keepdims=True))
+        yield on_grid(np.hstack([np.ones_like(scores), scores, scores * (1 - scores) * terms])).sum(axis=0)
 
-    (good, good_slope), (mixed, mixed_slope) = mean_score(trusted), mean_score(crawl)
-    bad_risk, bad_slope = mixed - prior * good, mixed_slope - prior * good_slope
-    return prior * (1 - good) + max(bad_risk, 0.0), -bad_slope if bad_risk < 0 else bad_slope - prior * good_slope
+
+def mean_score_of_table(features: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The ``mean_score`` of all rows of a table of ``quality_features``, in one scan."""
+    sums = summed(_with_terms(features), partial(_score_sums, weights=weights), len(weights) + 2)
+    return sums[1:] / sums[0]
+
+
+def non_negative_risk(trusted: np.ndarray, crawl: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """From the ``mean_score`` of both kinds of rows, the risk under the sigmoid loss and the gradient to descend.
+
+    Where the estimated loss on bad texts is negative, it counts as 0 and the step serves only to raise it again.
+    """
+    on_bad = crawl - prior * trusted
+    gradient = -on_bad if on_bad[0] < 0 else on_bad - prior * trusted
+    return prior * (1 - trusted[0]) + max(on_bad[0], 0.0), gradient[1:]
+
+
+def _minimize_risk(
+    good: np.ndarray, pilot: np.ndarray, unlabelled: DataFrame, prior: float, weights: np.ndarray
+) -> np.ndarray:
+    def gradient(at: np.ndarray) -> np.ndarray:
+        foretold = mean_score(pilot, at) + error
+        foretold[0] += error[1:] @ (at - weights)
+        return non_negative_risk(mean_score(good, at), foretold, prior)[1]
+
+    error, least, rate = np.zeros(len(weights) + 1), math.inf, _LEARNING_RATE
+    for steps in (_STEPS, *[_PASS_STEPS] * _PASSES):
+        proposed = _descend(gradient, weights, steps, rate)
+        exact = mean_score_of_table(unlabelled, proposed)
+        risk = non_negative_risk(mean_score(good, proposed), exact, prior)[0] + _PENALTY / 2 * proposed @ proposed
+        if risk < least:
+            weights, least, error = proposed, risk, exact - mean_score(pilot, proposed)
+        else:
+            rate /= 4
+    return weights
 
 
 def quality_features(documents: DataFrame) -> DataFrame:
-    """Store each row's ``doc_id``, ``text_hash`` and signals. Null ids and repeated rows are kept as they are."""
+    """Store each row's ``doc_id``, ``text_hash`` and signals. Null ids and repeated rows are kept as they are.
+
+    A very long text is held whole by one task, at about twenty times its size.
+    """
     return materialize(text_signals(texts_of(documents, text_hash())))
 
 
 def fit_quality_classifier(
-    trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, sample_rows: int = SAMPLE_ROWS
+    trusted: DataFrame,
+    unlabelled: DataFrame,
+    prior: float | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    pilot_rows: int = PILOT_ROWS,
 ) -> QualityClassifier:
     """Fit to two tables of ``quality_features``. The class prior is estimated unless it is given.
 
-    ``sample_rows`` bounds the rows of each table on which the weights are fitted. If either table is empty there is
-    nothing to learn, and every text with words scores 0.5.
+    ``sample_rows`` bounds the trusted rows on which the weights are fitted; all unlabelled rows count. If either table
+    is empty there is nothing to learn, and every text with words scores 0.5.
     """
-    good, crawl = _sample(trusted, sample_rows), _sample(unlabelled, sample_rows)
-    if not len(good) or not len(crawl):
+    good, pilot = _sample(trusted, sample_rows), _sample(unlabelled, pilot_rows)
+    if not len(good) or not len(pilot):
         return QualityClassifier(np.zeros(good.shape[1]), 0.5 if prior is None else prior)
-    ranking = _tell_apart(good, crawl)
+    ranking = _tell_apart(good, pilot)
     if prior is None:
         prior = estimate_prior(trusted, unlabelled, QualityClassifier(ranking, 0.5).score())
-    return QualityClassifier(_descend(lambda at: non_negative_risk(at, good, crawl, prior)[1], ranking), prior)
+    return QualityClassifier(_minimize_risk(good, pilot, unlabelled, prior, ranking), prior)
