@@ -13,6 +13,7 @@ from tests.llm.texts import ODD_ROWS, lower, prose, words_of
 from warmtrace.llm.attention import Attention, context_windows
 from warmtrace.llm.language_model import ModelSize, encode_corpus, read_subwords, score_corpus, train_language_model
 from warmtrace.llm.unigram import unigram_scores
+from warmtrace.session import default_settings
 
 SENTENCES = ["the cat sat on a mat", "we walk to school every day", "rain falls from clouds", "she reads old books"]
 
@@ -77,6 +78,14 @@ def test_word_order_is_learnt(corpus, subwords, model):
     np.testing.assert_allclose(np.bincount(model.classes, 10**model.log_shares), 1)
 
 
+def test_the_weights_depend_on_the_documents_alone(spark, corpus, subwords):
+    encoded = encode_corpus(corpus([*ODD_ROWS, *((n, prose(n, 200)) for n in range(100))]), subwords)
+    one = train_language_model(encoded, subwords, group_tokens=20_000)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        other = train_language_model(encoded.repartition(7), subwords, group_tokens=20_000)
+    assert one.weights.tolist() == other.weights.tolist()
+
+
 def test_scores_of_odd_rows_equal_those_of_one_token_at_a_time(corpus, subwords, model):
     encoded, network = encode_corpus(corpus(ODD_ROWS), subwords), model.network()
     spelling = {rank: token for token, rank in subwords.ranks.items()}
@@ -86,7 +95,7 @@ def test_scores_of_odd_rows_equal_those_of_one_token_at_a_time(corpus, subwords,
     )
 
     def score(ids):
-        inputs, total = model.rows[[subwords.end, *ids]], 0.0
+        inputs, total = model.classes[[subwords.end, *ids]], 0.0
         for at, token in enumerate(ids):
             start = max(at - 4, 0) // 12 * 12
             window = np.resize(inputs[start : at + 1], (1, 16))

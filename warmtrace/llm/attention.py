@@ -1,7 +1,10 @@
-"""A small causal self-attention network in NumPy: one layer, one head, and a learnt bias for each pair of positions."""
+"""A small causal self-attention network in NumPy: one layer, one head, and a softmax of two levels."""
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 import numpy as np
 
 from warmtrace.llm.batches import bounds_of, ranges
@@ -29,9 +32,9 @@ def context_windows(lengths: np.ndarray, context: int, stride: int) -> tuple[np.
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Each row's sum in all of its cells. For short rows a product is much faster than reducing and broadcasting."""
+    """Each row's sum as a column. For short rows a product is much faster than a reduction."""
     size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones((size, size), values.dtype)).reshape(values.shape)
+    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 def _clipped(logits: np.ndarray) -> np.ndarray:
@@ -44,58 +47,88 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 class Attention:
-    """Predicts one of ``n_outputs`` classes at each position of a window, from the inputs up to that position.
+    """Predicts one of ``n_outputs`` outputs at each position of a window, from the inputs up to that position.
+
+    The outputs form groups of about the root of their number. One softmax picks the group and another, with the
+    group's own matrix, the output in it, so only those two are ever computed (Goodman 2001).
 
     With one head of full width, the query and key matrices only ever act as their product, and so do the value and
-    output matrices. The two products are learnt directly. All parameters are views of the one array ``weights``, so
-    that they can be optimised and averaged as a whole.
+    output matrices. The products are learnt directly, as is a bias for each pair of positions. All parameters are views
+    of the one array ``weights``, so that they can be optimised and averaged as a whole.
     """
 
     def __init__(self, n_inputs: int, n_outputs: int, width: int, context: int, weights: np.ndarray | None = None):
-        shapes = [(n_inputs, width), (width, width), (context, context), (width, n_outputs), (width, n_outputs)]
+        self._group_size = math.isqrt(n_outputs)
+        n_groups = -(-n_outputs // self._group_size)
+        outputs = (2 * width, n_groups), (n_groups, 2 * width, self._group_size)
+        shapes = [(n_inputs, width), (width, width), (context, context), *outputs]
         bounds = bounds_of([np.prod(shape) for shape in shapes])
         self.weights = np.empty(bounds[-1], np.float32) if weights is None else weights.copy()
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.weights, bounds[1:-1]), shapes, strict=True))
-        self.embedding, self.query_key, self.position_bias, self.value_output, self.output = parts
+        self.embedding, self.query_key, self.position_bias, self.to_group, self.to_member = parts
         if weights is None:
             self.weights[:] = np.random.default_rng(0).normal(0, 0.5 / width**0.5, len(self.weights))
             self.position_bias[:] = 0.5 * np.minimum(np.arange(context) - np.arange(context)[:, None], 0)
         self._mask = np.triu(np.full((context, context), -np.inf, self.weights.dtype), 1)
         self._cells = np.arange(self.embedding.size).reshape(self.embedding.shape)
 
-    def _forward(self, inputs: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    def _attend(self, inputs: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        """The last result is the state of each position from ``first``: its own embedding and what it attends to."""
         embedded, own = self.embedding.take(inputs, axis=0), self.embedding.take(inputs[:, first:].ravel(), axis=0)
         query = (own @ self.query_key).reshape(len(inputs), -1, own.shape[1])
         scores = _clipped(query @ embedded.mT)
         scores += (_clipped(self.position_bias.copy()) + self._mask)[first:]
         attention = _softmax(scores)
-        attended = (attention @ embedded).reshape(own.shape)
-        logits = own @ self.output
-        logits += attended @ self.value_output
-        return embedded, own, query, attention, attended, _softmax(_clipped(logits))
+        return embedded, own, query, attention, np.hstack([own, (attention @ embedded).reshape(own.shape)])
+
+    def _by_group(self, targets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """Sort places by the group of their targets, and give the rows that each group then has."""
+        groups = (targets.take(places) // self._group_size).astype(np.uint16)
+        bounds = bounds_of(np.bincount(groups, minlength=len(self.to_member))).tolist()
+        return places[np.argsort(groups, kind="stable")], [slice(*ends) for ends in pairwise(bounds)]
+
+    def _predict(self, states: np.ndarray, groups: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of the groups, and of the members of each row's group."""
+        logits = np.empty((len(states), self._group_size), states.dtype)
+        for matrix, rows in zip(self.to_member, groups, strict=True):
+            np.matmul(states[rows], matrix, out=logits[rows])
+        return _softmax(_clipped(states @ self.to_group)), _softmax(_clipped(logits))
 
     def probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The probability of each target, for a batch of windows. Targets may be given for the last positions only."""
-        predicted = self._forward(inputs, inputs.shape[1] - targets.shape[1])[-1]
-        return predicted.take(np.arange(targets.size).reshape(targets.shape) * predicted.shape[1] + targets)
+        rows, states = np.arange(targets.size), self._attend(inputs, inputs.shape[1] - targets.shape[1])[-1]
+        order, groups = self._by_group(targets, rows)
+        of_groups, of_members = self._predict(states.take(order, axis=0), groups)
+        (group, member), found = np.divmod(targets.take(order), self._group_size), np.empty(targets.size)
+        found[order] = of_groups[rows, group].astype(float) * of_members[rows, member]
+        return found.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, laid out like ``weights``, of the mean cross-entropy at the ``counted`` positions."""
-        embedded, own, query, attention, attended, d_logits = self._forward(inputs, 0)
-        d_logits.ravel()[np.arange(targets.size) * d_logits.shape[1] + targets.ravel()] -= 1
-        d_logits[np.flatnonzero(~counted)] = 0
-
-        d_attended = (d_logits @ self.value_output.T).reshape(embedded.shape)
+        embedded, own, query, attention, all_states = self._attend(inputs, 0)
+        order, groups = self._by_group(targets, np.flatnonzero(counted))
+        states = all_states.take(order, axis=0)
+        d_groups, d_members = errors = self._predict(states, groups)
+        for error, right in zip(errors, np.divmod(targets.take(order), self._group_size), strict=True):
+            error[np.arange(len(order)), right] -= 1
+        d_sorted, d_to_member = np.empty_like(states), np.empty_like(self.to_member)
+        for matrix, d_matrix, rows in zip(self.to_member, d_to_member, groups, strict=True):
+            np.matmul(d_members[rows], matrix.T, out=d_sorted[rows])
+            np.matmul(states[rows].T, d_members[rows], out=d_matrix)
+        d_states = np.zeros_like(all_states)
+        d_states[order] = d_sorted + d_groups @ self.to_group.T
+
+        d_own, d_attended = (part.reshape(embedded.shape) for part in np.hsplit(d_states, 2))
         d_scores = d_attended @ embedded.mT
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_query = (d_scores @ embedded).reshape(own.shape)
 
         d_embedded = attention.mT @ d_attended
-        for part in (d_scores.mT @ query, d_query @ self.query_key.T, d_logits @ self.output.T):
+        for part in (d_scores.mT @ query, d_query @ self.query_key.T, d_own):
             d_embedded += part.reshape(embedded.shape)
         d_embedding = np.zeros(self.embedding.size, self.weights.dtype)
         np.add.at(d_embedding, self._cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
 
-        parts = [d_embedding, own.T @ d_query, d_scores.sum(axis=0), attended.T @ d_logits, own.T @ d_logits]
-        return np.concatenate([part.ravel() for part in parts]) / int(np.count_nonzero(counted))
+        parts = [d_embedding, own.T @ d_query, d_scores.sum(axis=0), states.T @ d_groups, d_to_member]
+        return np.concatenate([part.ravel() for part in parts]) / len(order)

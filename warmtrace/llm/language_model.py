@@ -1,34 +1,39 @@
 """Scoring texts with a causal self-attention model that is trained here, on subword ids.
 
-A softmax over 50,000 subwords would cost far more than the rest of the model. So the network predicts a subword's
-class, and the subword's share of its class comes from counts (Goodman 2001). The product is a proper distribution.
+The network reads and predicts the most frequent subwords themselves, through a softmax of two levels. All rarer ones
+share the classes of one last group, within which their shares come from counts. The product is a proper distribution.
 
-Training makes one pass over every training token. The documents are dealt to a few phases of growing size. In each,
-all tasks start from the same weights and descend on their own documents, and Spark averages the results (McMahan et
-al. 2017). The weights therefore depend a little on how the table is split; a given model's scores do not.
+Training makes one pass over every training token. A hash deals the documents to groups of about equal size and puts
+each group in order. The groups of a round start from the same weights and descend side by side, and Spark averages
+their results (McMahan et al. 2017). Each round takes as many groups as all before it. So the documents alone decide the
+weights, however they are stored and however many cores there are.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate, groupby, pairwise, tee
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.llm.adam import Adam
 from warmtrace.llm.attention import Attention, context_windows
-from warmtrace.llm.batches import Words, bounds_of, bytes_of, ranges, slices, strings_of, sum_runs
+from warmtrace.llm.batches import SLICE_BYTES, Words, bounds_of, bytes_of, ranges, slices, strings_of, sum_runs
 from warmtrace.llm.corpus import text_hash, texts_of, tokenizer_file
-from warmtrace.scratch import materialize
-from warmtrace.session import ship_with_tasks
+from warmtrace.llm.sums import on_grid, summed
+from warmtrace.scratch import freeing_shuffles, materialize
+from warmtrace.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -39,14 +44,17 @@ _WORD_PATTERN = r" ?[^ ]{1,200}"
 _ENCODED_BYTES, _WINDOWED_BYTES = 8 << 20, 1 << 18
 _UNSEEN_COUNT = 0.1
 
-# For each phase of training: the share of the documents dealt to it and to all before it, and its learning rate.
-_PHASES = ((0.02, 0.02), (0.15, 0.01), (1.0, 0.004))
-_DEALS = 10_000
+# A group has about this many tokens. A small corpus is learnt in smaller steps, so as to have enough of them.
+GROUP_TOKENS = 2 << 20
+_FEWEST_STEPS = 500
+
+# The learning rate falls from this to nearly 0 over the whole pass. In each round it is eased in over the first steps.
+_LEARNING_RATE, _WARM_UP_STEPS = 0.06, 10
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``n_inputs`` frequent subwords have their own embeddings, and the others share that of their class.
+    """Of the ``n_classes`` that the network tells apart, all but about their root are single subwords.
 
     Training windows do not overlap; scoring windows advance by ``stride``. A step takes ``batch_windows`` windows.
     """
@@ -54,9 +62,8 @@ class ModelSize:
     width: int = 16
     context: int = 16
     stride: int = 12
-    n_classes: int = 16
-    n_inputs: int = 1024
-    batch_windows: int = 128
+    n_classes: int = 1024
+    batch_windows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context or self.n_classes < 2:
@@ -104,30 +111,15 @@ def _unpack(batch: pa.RecordBatch, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.diff(bounds) // ids.itemsize
 
 
-def _as_rows(vector: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(vector)
-    return pa.record_batch({"place": places, "value": vector[places].astype(np.float64)})
-
-
-def _summed(rows: DataFrame, vectors: partial, size: int) -> np.ndarray:
-    """Add up the vector that each task makes. They meet in a shuffle, and only the sum is collected."""
-    parts = rows.select("ids").mapInArrow(vectors, "place long, value double")
-    sums, total = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(size)
-    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return total
-
-
-def _count(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
-    counts = (np.bincount(_unpack(batch, n_ids)[0], minlength=n_ids) for batch in slices(batches, by="ids"))
-    yield _as_rows(sum(counts, np.zeros(n_ids)))
+def _count(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[np.ndarray]:
+    return (np.bincount(_unpack(batch, n_ids)[0], minlength=n_ids) for batch in slices(batches, by="ids"))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each subword: its embedding's row, its class and the log10 of its share of that class; and the weights."""
+    """For each subword its class and the log10 of its share of that class, and the network's weights."""
 
     size: ModelSize
-    rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
     weights: np.ndarray | None = None
@@ -135,46 +127,59 @@ class LanguageModel:
     def network(self) -> Attention:
         """A network with a copy of the weights, or with random ones if there are none yet."""
         size = self.size
-        return Attention(size.n_inputs + size.n_classes, size.n_classes, size.width, size.context, self.weights)
+        return Attention(size.n_classes, size.n_classes, size.width, size.context, self.weights)
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> tuple[np.ndarray, ...]:
         """Inputs, targets and the mask of predicted tokens. A text's first input is the end of another."""
-        indexes, predicted = context_windows(lengths, self.size.context, stride)
-        return self.rows.take(np.roll(ids, 1)).take(indexes), self.classes.take(ids).take(indexes), predicted
+        (indexes, predicted), classes = context_windows(lengths, self.size.context, stride), self.classes.take(ids)
+        return np.roll(classes, 1).take(indexes), classes.take(indexes), predicted
 
 
 def _untrained(counts: np.ndarray, subwords: Subwords, size: ModelSize) -> LanguageModel:
-    """Make classes of equal mass, by frequency among word beginnings and among the rest. The end has the last class."""
-    mass = counts + _UNSEEN_COUNT
-    order = np.lexsort((-mass[:-1], subwords.begins_word[:-1]))
-    classes = np.full(len(mass), size.n_classes - 1, np.int32)
-    classes[order] = (np.cumsum(mass[order]) - mass[order]) / mass[order].sum() * (size.n_classes - 1)
-    rows = size.n_inputs + classes
-    frequent = np.argsort(-mass, kind="stable")[: size.n_inputs]
-    rows[frequent] = np.arange(len(frequent))
-    return LanguageModel(size, rows, classes, np.log10(mass / np.bincount(classes, mass)[classes]))
-
-
-def _descend(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float) -> Iterator[pa.RecordBatch]:
-    """Train on one task's documents. Yields the weights times the number of tokens seen, followed by that number."""
-    network, random, n_tokens = model.network(), np.random.default_rng(0), 0
-    optimizer = Adam(network.weights)
-    for batch in slices(batches, by="ids"):
-        ids, lengths = _unpack(batch, len(model.rows))
-        windows = model.windows(ids, lengths, model.size.context)
+    """Number the frequent subwords, word beginnings last, and divide the rare ones into classes of equal mass."""
+    mass, n_shared = counts + _UNSEEN_COUNT, math.isqrt(size.n_classes)
+    by_frequency = np.split(np.argsort(-np.append(mass[:-1], np.inf), kind="stable"), [size.n_classes - n_shared])
+    frequent, rare = (ids[np.argsort(subwords.begins_word[ids], kind="stable")] for ids in by_frequency)
+    classes = np.empty(len(mass), np.int32)
+    classes[frequent] = np.arange(len(frequent))
+    classes[rare] = len(frequent) + (np.cumsum(mass[rare]) - mass[rare]) / mass[rare].sum() * n_shared
+    return LanguageModel(size, classes, np.log10(mass / np.bincount(classes, mass)[classes]))
+
+
+def _steps(texts: Iterable[bytes], model: LanguageModel, n_windows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of the windows of packed texts, shuffled within runs whose ends depend on the texts alone."""
+    random, (sizes, texts) = np.random.default_rng(0), tee(texts)
+    runs = (before // SLICE_BYTES for before in accumulate(map(len, sizes), initial=0))
+    for _, run in groupby(zip(runs, texts, strict=False), itemgetter(0)):
+        packed = pa.record_batch({"ids": [ids for _, ids in run]})
+        windows = model.windows(*_unpack(packed, len(model.classes)), model.size.context)
         order = random.permutation(len(windows[0]))
-        for chosen in np.array_split(order, -(-len(order) // model.size.batch_windows)):
-            optimizer.step(network.gradient(*(part.take(chosen, axis=0) for part in windows)), rate)
-        n_tokens += len(ids)
-    yield _as_rows(np.append(network.weights.astype(np.float64), 1) * n_tokens)
+        for chosen in np.array_split(order, -(-len(order) // n_windows)):
+            yield tuple(part.take(chosen, axis=0) for part in windows)
+
+
+def _descend(
+    batches: Iterator[pa.RecordBatch], model: LanguageModel, rates: Sequence[float], group_tokens: float
+) -> Iterator[np.ndarray]:
+    """Train on each group, as the rate falls between the two. Yields its weights and a 1, times its relative size."""
+    rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), batch["ids"].to_pylist(), strict=True))
+    n_windows = min(model.size.batch_windows, math.ceil(group_tokens / model.size.context / _FEWEST_STEPS))
+    for _, own in groupby(rows, itemgetter(0)):
+        network, done = model.network(), 0.0
+        optimizer = Adam(network.weights)
+        for inputs, targets, counted in _steps((ids for _, ids in own), model, n_windows):
+            rate = float(np.interp(done, (0, 1), rates)) * min((optimizer.steps + 1) / _WARM_UP_STEPS, 1)
+            optimizer.step(network.gradient(inputs, targets, counted), rate)
+            done += np.count_nonzero(counted) / group_tokens
+        yield on_grid(np.append(network.weights, 1) * done)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     network, size = model.network(), model.size
     for batch in slices(batches, _WINDOWED_BYTES, by="ids"):
-        ids, lengths = _unpack(batch, len(model.rows))
+        ids, lengths = _unpack(batch, len(model.classes))
         inputs, targets, predicted = model.windows(ids, lengths, size.stride)
-        chances, opens_text = np.empty(inputs.shape, np.float32), predicted[:, 0]
+        chances, opens_text = np.empty(inputs.shape), predicted[:, 0]
         for windows, first in ((np.flatnonzero(opens_text), 0), (np.flatnonzero(~opens_text), -size.stride)):
             for some in (windows[at : at + size.batch_windows] for at in range(0, len(windows), size.batch_windows)):
                 chances[some, first:] = network.probabilities(inputs[some], targets[some, first:])
@@ -189,27 +194,32 @@ def encode_corpus(documents: DataFrame, subwords: Subwords) -> DataFrame:
     return materialize(texts.mapInArrow(subwords.encode, "doc_id long, text_hash long, ids binary"))
 
 
-def train_language_model(encoded: DataFrame, subwords: Subwords, size: ModelSize = STANDARD_SIZE) -> LanguageModel:
+def train_language_model(
+    encoded: DataFrame, subwords: Subwords, size: ModelSize = STANDARD_SIZE, group_tokens: int = GROUP_TOKENS
+) -> LanguageModel:
     """Learn from every token of some rows of ``encode_corpus``. Without rows, the model stays as it is initialised."""
-    n_ids = subwords.end + 1
-    model = _untrained(_summed(encoded, partial(_count, n_ids=n_ids), n_ids), subwords, size)
-    n_weights, dealt = len(model.network().weights), 0.0
-    for share, rate in _PHASES:
-        phase = encoded.where((_deal() >= dealt) & (_deal() < share))
-        sums, dealt = _summed(phase, partial(_descend, model=model, rate=rate), n_weights + 1), share
+    spark, n_ids = encoded.sparkSession, subwords.end + 1
+    counts = summed(encoded.select("ids"), partial(_count, n_ids=n_ids), n_ids)
+    model, n_groups = _untrained(counts, subwords, size), math.ceil(counts.sum() / group_tokens)
+    bounds = sorted({0, *(math.ceil(n_groups / 2**halvings) for halvings in range(n_groups.bit_length() + 1))})
+    rates = np.linspace(_LEARNING_RATE, _LEARNING_RATE / 50, len(bounds))
+    dealt = encoded.selectExpr("xxhash64(doc_id, text_hash) as draw", f"int(pmod(draw, {n_groups})) as group", "ids")
+    for (first, end), falling in zip(pairwise(bounds), pairwise(rates), strict=True):
+        groups = dealt.where(F.col("group").between(first, end - 1))
+        placed = groups.repartitionById(min(end - first, shuffle_partitions(spark)), "group")
+        descend = partial(_descend, model=model, rates=falling, group_tokens=counts.sum() / n_groups)
+        with freeing_shuffles(spark):
+            sums = summed(placed.sortWithinPartitions("group", "draw"), descend, len(model.network().weights) + 1)
         if sums[-1]:
             model = replace(model, weights=(sums[:-1] / sums[-1]).astype(np.float32))
     return model
 
 
-def _deal() -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text_hash"), _DEALS) / _DEALS
-
-
 def score_corpus(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``ids`` by ``n_subwords`` and ``score``, the log10 probability of the whole text and its end.
 
-    Every row of ``encode_corpus`` comes back, also one with a null id or a repeated one.
+    Every row of ``encode_corpus`` comes back, also one with a null id or a repeated one, and an empty table gives an
+    empty one. A very long text is held whole by one task, at about thirty times its size.
     """
     columns = "doc_id long, text_hash long, n_subwords long, score double"
     return encoded.mapInArrow(partial(_score, model=model), columns)

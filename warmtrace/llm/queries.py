@@ -23,7 +23,7 @@ from warmtrace.llm.sharding import assign_shards, shard_of
 from warmtrace.llm.simhash import near_duplicates
 from warmtrace.llm.substrings import remove_repeats
 from warmtrace.llm.unigram import unigram_scores
-from warmtrace.scratch import materialize, scratch_folder
+from warmtrace.scratch import materialize, materialize_result, scratch_folder
 from warmtrace.sources.storage import input_path
 
 PLAIN_LICENSE_NAMES = ("mit license", "apache license", "general public license")
@@ -152,7 +152,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out, subwords = read(spark, data_dir), in_fold(10, 0), read_subwords()
     encoded = encode_corpus(documents, subwords)
     model = train_language_model(encoded.where(~held_out), subwords)
-    yardstick = materialize(unigram_scores(documents, documents.where(~held_out)))
+    yardstick = materialize_result(spark, lambda: unigram_scores(documents, documents.where(~held_out)))
     scored, base = with_findings(score_corpus(encoded, model), yardstick)
     counts = (base[name].alias(name) for name in ("n_tokens", "n_known", "train_tokens"))
     scores = base.score.alias("base_score"), "score", "n_subwords"
