@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from tests.compare import rows_of
-from tests.llm.texts import ODD_ROWS, lower, prose, words_of
+from tests.llm.texts import ODD_ROWS, edited, lower, prose, words_of
 from warmtrace.llm import substrings
 from warmtrace.llm.batches import mix
 from warmtrace.llm.compact_windows import Passages, Shingles, compact_windows, similar_passages
@@ -44,11 +44,11 @@ def test_a_passage_that_is_edited_too_much_is_divided_until_its_parts_pass():
 
 def test_exact_and_near_repeats_are_found_to_the_word_and_shorter_ones_left(corpus):
     exact, near, short = prose(1, 50), prose(2, 120), prose(3, 49)
-    edited = " ".join("changed" if at == 60 else word for at, word in enumerate(near.split()))
+    altered = " ".join("changed" if at == 60 else word for at, word in enumerate(near.split()))
     rows = [
         (1, f"{exact} {prose(11, 70)} {near} {prose(12, 70)} {short}"),
         (2, f"zwölf {exact.upper()} end"),
-        (3, f"{prose(13, 300)} begin {edited} end"),
+        (3, f"{prose(13, 300)} begin {altered} end"),
         (4, f"begin {short} end {prose(14, 60)} {prose(14, 60)}"),
     ]
     found = rows_of(repeated_passages(corpus(rows)), "doc_id", "first_word", "end_word", "similarity", "source_ids")
@@ -146,16 +146,6 @@ def brute_force_cut(words, earlier):
     return cut
 
 
-def edited(random, words, n_edits):
-    """Replace, insert or delete single words."""
-    words = list(words)
-    for _ in range(n_edits):
-        at = random.randrange(len(words))
-        n_old, n_new = random.choice([(1, 1), (1, 1), (0, 1), (1, 0)])
-        words[at : at + n_old] = [f"e{random.random()}"] * n_new
-    return words
-
-
 def trial(random):
     """Up to six quotes and looser variants of a passage, the passage and an edited copy, each amid other words."""
 

@@ -47,7 +47,7 @@ class Passages:
     n_hashes: int = 4
     min_votes: int = 2
     band_hashes: int = 2
-    n_bands: int = 48
+    n_bands: int = 40
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words < self.min_words and 0 < self.min_votes <= self.n_hashes):
@@ -60,6 +60,11 @@ class Passages:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The words beside a candidate that are compared too."""
+        return self.min_words // 2
+
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """At each position, a hash of the ``length`` values from there on. Runs past the end are padded."""
@@ -93,54 +98,53 @@ class Shingles:
         return self.hashes[self.starts[text] : self.ends[text]]
 
 
-def compact_windows(shingles: Shingles, seed: int, width: int) -> Keys:
+def _nodes(shingles: Shingles, values: np.ndarray, width: int) -> np.ndarray:
     """Grow the Cartesian trees of all texts level by level, as far as their ranges are ``width`` wide.
 
-    For each node, from left to right, this returns its ``text``, its min-hash ``signature``, its position ``centre``
-    in the text, and the ``first`` and ``last`` position at which a passage of ``width`` shingles in it can start.
+    For each node from left to right, this returns its text, its position, and the first and the last position at which
+    a passage of ``width`` shingles in its window can start. Positions run through all the texts.
     """
-    values, origins = mix(shingles.hashes + np.uint64(seed)), shingles.words.bounds[:-1]
-    keys = np.append(values & ~_LOW_HALF | shingles.tie_breaks, _LOW_HALF)
-
+    keys, origins = np.append(values & ~_LOW_HALF | shingles.tie_breaks, _LOW_HALF), shingles.words.bounds
     nodes = [np.empty((4, 0), np.int64)]
-    texts, spans = np.arange(len(origins)), np.column_stack([shingles.starts, shingles.ends])
+    texts, spans = np.arange(len(shingles.starts)), np.column_stack([shingles.starts, shingles.ends])
     while (wide := spans[:, 1] - spans[:, 0] >= width).any():
         texts, spans = texts[wide], spans[wide]
-        least = np.minimum.reduceat(keys, spans.ravel())[::2]
+        least, (lefts, rights) = np.minimum.reduceat(keys, spans.ravel())[::2], spans.T
         roots = origins[texts] + (least * _UNSCRAMBLE & _LOW_HALF).astype(np.int64)
-        nodes.append(np.vstack([texts, roots, *spans.T]))
-        texts, spans = np.repeat(texts, 2), np.column_stack([spans[:, 0], roots, roots + 1, spans[:, 1]]).reshape(-1, 2)
-
+        nodes.append(np.array([texts, roots, np.maximum(lefts, roots - width + 1), np.minimum(roots, rights - width)]))
+        texts, spans = np.repeat(texts, 2), np.column_stack([lefts, roots, roots + 1, rights]).reshape(-1, 2)
     nodes = np.hstack(nodes)
-    texts, roots, lefts, rights = nodes[:, np.argsort(nodes[1])]
-    firsts, lasts = np.maximum(lefts, roots - width + 1), np.minimum(roots, rights - width)
-    return _as_keys(shingles, texts, values[roots], centre=roots, first=firsts, last=lasts)
+    return nodes.take(np.argsort(nodes[1]), axis=1)
 
 
 def _as_keys(shingles: Shingles, texts: np.ndarray, signatures: np.ndarray, **places: np.ndarray) -> Keys:
-    """Count the places, which run through all texts, from the start of their own."""
+    """Count the places from the start of their own texts."""
     within = {name: (place - shingles.words.bounds[texts]).astype(np.int32) for name, place in places.items()}
     return {"text": texts, "signature": signatures.view(np.int64), **within}
 
 
+def compact_windows(shingles: Shingles, seed: int, width: int) -> Keys:
+    """Each window's ``text``, min-hash ``signature`` and ``centre``, and the ``first`` and ``last`` start in it."""
+    values = mix(shingles.hashes + np.uint64(seed))
+    texts, roots, firsts, lasts = _nodes(shingles, values, width)
+    return _as_keys(shingles, texts, values[roots], centre=roots, first=firsts, last=lasts)
+
+
 def band_keys(shingles: Shingles, band: int, passages: Passages) -> Keys:
-    """Join the windows of a band's hash functions by their intervals, and make one key of the min-hashes that meet.
+    """Join the windows of a band's hash functions by their intervals, and make one key of the shingles that meet.
 
     Keys are laid out like windows. Every passage that starts from ``first`` to ``last`` has all shingles of its key.
     """
-    width, first_seed = passages.width, passages.n_hashes + band * passages.band_hashes
-    windows = [compact_windows(shingles, first_seed + number, width) for number in range(passages.band_hashes)]
-    origins = [shingles.words.bounds[own["text"]] for own in windows]
-    starts = np.unique(np.concatenate([own["first"] + origin for own, origin in zip(windows, origins)]))
-    signatures, centres = np.zeros(len(starts), np.uint64), []
-    for own, origin in zip(windows, origins):
-        covering = np.searchsorted(own["first"] + origin, starts, "right") - 1
-        signatures = mix(signatures ^ own["signature"][covering].view(np.uint64))
-        centres.append((own["centre"] + origin)[covering])
-    low, high = np.min(centres, axis=0), np.max(centres, axis=0)
-    wide = high - low >= width * _LEAST_SPREAD
-    texts, low, high = own["text"][covering][wide], low[wide], high[wide]
-    return _as_keys(shingles, texts, signatures[wide], centre=low, first=high - width + 1, last=low)
+    # The shingles' hashes are well mixed already, so an odd factor is enough to put them in a new order.
+    factors = mix(np.arange(passages.band_hashes, dtype=np.uint64) + np.uint64(band * passages.band_hashes + 1)) | 1
+    trees = [_nodes(shingles, shingles.hashes * factor, passages.width) for factor in factors]
+    starts = np.sort(np.concatenate([firsts for _, _, firsts, _ in trees]))
+    starts = starts[np.diff(starts, prepend=-1) > 0]
+    centres = np.array([roots[np.searchsorted(firsts, starts, "right") - 1] for _, roots, firsts, _ in trees])
+    centres = centres[:, np.ptp(centres, axis=0) >= passages.width * _LEAST_SPREAD]
+    low, high, signatures = centres.min(axis=0), centres.max(axis=0), shingles.hashes[centres].sum(axis=0)
+    texts = np.searchsorted(shingles.words.bounds, low, "right") - 1
+    return _as_keys(shingles, texts, signatures, centre=low, first=high - passages.width + 1, last=low)
 
 
 def exact_keys(shingles: Shingles, width: int) -> Keys:
@@ -186,9 +190,13 @@ def similar_passages(own: np.ndarray, source: np.ndarray, passages: Passages) ->
     if it is not similar enough is it divided at its longest gap, and each part is tried. Of a part that cannot be
     divided or lined up, as in repetitive text, just the exact runs count.
     """
-    if not len(source):
+    tail = passages.shingle_words - 1
+    if len(own) < passages.width or not len(source):
+        return
+    if np.array_equal(own, source):
+        yield 0, len(own) + tail, 1.0
         return
-    order, tail = np.argsort(source, kind="stable"), passages.shingle_words - 1
+    order = np.argsort(source, kind="stable")
     found = order.take(np.searchsorted(source[order], own), mode="clip")
     known, least = source[found] == own, passages.min_similarity
     pending = [np.flatnonzero(known)]

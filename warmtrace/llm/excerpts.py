@@ -16,18 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.llm.batches import Words, slices
+from warmtrace.llm.crowds import join_by_lots
 from warmtrace.operators.columns import named, once
-from warmtrace.operators.skew import broadcast_if_small, join_per_group
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.scratch import materialize
 from warmtrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TEXT = ["doc", "text_hash"]
-
-# A key with more rows than this is not gathered in one task.
-CROWD = 2000
-
 _CHUNK = [*TEXT, "chunk"]
 
 
@@ -73,7 +70,10 @@ class Excerpts:
         wanted = materialize(each.groupBy(*TEXT).agg(F.sort_array(F.collect_set("chunk")).alias("chunks")))
         holders = texts.select(*TEXT, "text").join(broadcast_if_small(wanted), TEXT)
         schema = "doc long, text_hash long, chunk int, start_byte long, text string"
-        return cls(materialize(holders.mapInArrow(partial(_cut, size=size), schema)), size)
+        chunks = materialize(holders.mapInArrow(partial(_cut, size=size), schema))
+        # Only repeated rows give a chunk twice. Looking for them is cheaper than shuffling the words.
+        repeated = chunks.groupBy(*_CHUNK).count().where("count > 1")
+        return cls(chunks if repeated.isEmpty() else materialize(chunks.distinct()), size)
 
     def fetch(self, rows: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
         """Add each part to the distinct rows of a stored table, as its ``first_word``, ``start_byte`` and ``text``.
@@ -85,7 +85,7 @@ class Excerpts:
         kind = "struct<name: string, doc: long, text_hash: long, chunks: array<int>>"
         requests = rows.select(F.struct("*").alias("row"), F.inline(F.array(*(each.cast(kind) for each in asked))))
         requests = requests.withColumn("chunk", F.explode("chunks")).drop("chunks")
-        fetched = join_per_group(requests, self.chunks.dropDuplicates(_CHUNK), _CHUNK, CROWD)
+        fetched = join_by_lots(requests, self.chunks, _CHUNK)
 
         def gathered(name: str) -> Column:
             own = F.when(F.col("name") == name, F.struct("chunk", "start_byte", "text"))

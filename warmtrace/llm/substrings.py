@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from warmtrace.llm.batches import slices
 from warmtrace.llm.compact_windows import Passages, Shingles, band_keys, compact_windows, exact_keys, similar_passages
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, with_findings
-from warmtrace.llm.excerpts import CROWD, TEXT, Excerpts, Part
-from warmtrace.operators.skew import broadcast_if_small, by_group_size, join_per_group
+from warmtrace.llm.crowds import join_by_lots, with_totals
+from warmtrace.llm.excerpts import TEXT, Excerpts, Part
 from warmtrace.scratch import materialize, materialize_result
 from warmtrace.session import ship_with_tasks
 
@@ -54,11 +54,11 @@ def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
 
 
 def _bands(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
-    """The keys of the passages in each excerpt that start from ``voted_first`` to before ``voted_end``."""
+    """The keys of the passages in each excerpt that start from ``voted_first`` to ``voted_last``."""
     for batch in slices(batches):
         shingles, offsets = Shingles(batch["text"], passages.shingle_words), batch["first_word"].to_numpy()
-        firsts, ends = (batch[name].to_numpy() - offsets for name in ("voted_first", "voted_end"))
-        shingles.narrow(firsts, ends + passages.width - 1)
+        firsts, lasts = (batch[name].to_numpy() - offsets for name in ("voted_first", "voted_last"))
+        shingles.narrow(firsts, lasts + passages.width)
         banded = [band_keys(shingles, band, passages) for band in range(passages.n_bands)]
         banded.append(exact_keys(shingles, passages.width))
         keys = {name: np.concatenate([own[name] for own in banded]) for name in banded[0]}
@@ -88,89 +88,97 @@ def _compare(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
 
 
 def _links(keys: DataFrame) -> DataFrame:
-    """Store every key that several documents have, with the first of them, ``source``, and its centre there."""
-    first, last = F.expr("min((doc as source, text_hash as source_hash, centre as at))"), F.max("doc")
-
-    def link(part: DataFrame, fits_in_task: bool) -> DataFrame:
-        if fits_in_task:
-            holders = Window.partitionBy("signature")
-            return part.withColumns({"origin": first.over(holders), "latest": last.over(holders)})
-        ends = materialize(part.groupBy("signature").agg(first.alias("origin"), last.alias("latest")))
-        return part.distinct().join(broadcast_if_small(ends), "signature")
+    """Store every key that several documents have, with the first of them, ``source``, and its centre ``at`` there."""
+    origin = F.expr("min((doc as source, text_hash as source_hash, centre as at))")
+    totals = {"origin": origin, "latest": F.max("doc"), "n_holders": F.count("*")}
 
     def shared() -> DataFrame:
-        linked = by_group_size(materialize(keys), ["signature"], link, CROWD).where("latest > origin.source")
-        return linked.select(*TEXT, "centre", "first", "last", "origin.*")
+        linked = with_totals(materialize(keys), "signature", totals).where("latest > origin.source")
+        return linked.selectExpr(*TEXT, "centre", "first", "last", "origin.*", "n_holders > 2 as has_others")
 
     return materialize_result(keys.sparkSession, shared)
 
 
-def _stretches(links: DataFrame, by: Sequence[str], votes: int) -> DataFrame:
-    """Chains of links in which ``votes`` of them overlap somewhere.
+def _stretches(links: DataFrame, by: Sequence[str], votes: int, *more: Column) -> DataFrame:
+    """Chains of links in which ``votes`` of them overlap somewhere, with any further aggregates of their links.
 
-    A chain has the start positions from ``first`` to before ``end``, and those with enough votes lie between
-    ``voted_first`` and ``voted_end``. In the sources, they lie between ``source_first`` and ``source_end``.
+    A chain has the start positions from ``first`` to ``last``, and those with enough votes lie from ``voted_first`` to
+    ``voted_last``. In the sources, the positions lie from ``source_first`` to ``source_last``.
     """
-    both = "array((first as position, 1 as step), (last + 1 as position, -1 as step))"
-    edges = links.selectExpr(*by, "at - centre as shift", f"inline({both})")
-    along = Window.partitionBy(*by).orderBy("position", "step")
-    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
-    # An edge counts the links that are open beside it, its own included. Links that only touch do not overlap.
-    beside = {"votes": F.sum("step").over(so_far) + F.expr("int(step < 0)"), "before": F.lag("position").over(along)}
-    opens_chain = F.expr("votes = 1 and step > 0 and position > before")
-    chained = edges.withColumns(beside).withColumn("chain", F.count_if(opens_chain).over(so_far))
-    ranges = {"": "position", "voted_": f"if(votes >= {votes}, position, null)", "source_": "position + shift"}
-    ends = (end for kind, sql in ranges.items() for end in (f"min({sql}) as {kind}first", f"max({sql}) as {kind}end"))
-    return chained.groupBy(*by, "chain").agg(*map(F.expr, ends)).where("voted_first is not null").drop("chain")
+    along = Window.partitionBy(*by).orderBy("first", "last")
+    earlier, so_far = (along.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    swept = links.withColumns({"reach": F.max("last").over(earlier), "voted": F.col("last")})
+    # Cutting each interval down to its overlap with the earlier ones takes one vote from every position.
+    for vote in range(1, votes):
+        reach = F.col("reach") if vote == 1 else F.max("voted").over(earlier)
+        swept = swept.withColumn("voted", F.least("voted", F.coalesce(reach, F.col("first") - 1)))
+    chained = swept.withColumn("chain", F.count_if(F.expr("first > reach + 1")).over(so_far))
+    ranges = {
+        "": ("first", "last"),
+        "voted_": ("if(first <= voted, first, null)", "if(first <= voted, voted, null)"),
+        "source_": ("first + at - centre", "last + at - centre"),
+    }
+    firsts = (F.expr(f"min({first}) as {kind}first") for kind, (first, _) in ranges.items())
+    lasts = (F.expr(f"max({last}) as {kind}last") for kind, (_, last) in ranges.items())
+    return chained.groupBy(*by, "chain").agg(*firsts, *lasts, *more).where("voted_first is not null").drop("chain")
 
 
 def _words(names: Sequence[str], kind: str, margin: int, passages: Passages) -> Part:
     """The words of the passages that start in one of a stretch's ranges, and a margin for insertions and deletions."""
-    return Part(*names, F.col(f"{kind}first") - margin, F.col(f"{kind}end") - 1 + passages.min_words + margin)
+    return Part(*names, F.col(f"{kind}first") - margin, F.col(f"{kind}last") + passages.min_words + margin)
 
 
-def _verified(candidates: DataFrame, excerpts: Excerpts, margin: int, passages: Passages) -> DataFrame:
+def _verified(candidates: DataFrame, excerpts: Excerpts, passages: Passages) -> DataFrame:
     """Compare the two sides of each stored candidate."""
+    margin = passages.margin
     sides = {"own": _words(TEXT, "", margin, passages), "theirs": _words(_SOURCE, "source_", margin, passages)}
-    fetched = excerpts.fetch(candidates.drop("voted_first", "voted_end"), sides)
+    fetched = excerpts.fetch(candidates.drop("voted_first", "voted_last"), sides)
     pairs = fetched.selectExpr(*TEXT, "source", "own.*", "theirs.text as excerpt")
     return materialize(pairs.mapInArrow(partial(_compare, passages=passages), _REPEATS))
 
 
-def _uncut(links: DataFrame, repeats: DataFrame, first: Column, end: Column) -> DataFrame:
-    """The links for which no repeat holds all the words from ``first`` to before ``end``."""
-    blocks = F.sequence(F.shiftright("first_word", _BLOCK_BITS), F.shiftright("end_word", _BLOCK_BITS))
-    cuts = repeats.select(F.struct(*TEXT, "first_word", "end_word").alias("cut"), F.explode(blocks).alias("block"))
-    cut = F.col("cut")
-    same_place = [*(F.col(name) == cut[name] for name in TEXT), F.shiftright(first, _BLOCK_BITS) == F.col("block")]
-    return links.join(cuts, [*same_place, cut.first_word <= first, end <= cut.end_word], "anti")
-
+def _outside(links: DataFrame, first: Column, last: Column, spans: DataFrame) -> DataFrame:
+    """The links whose positions lie in no span. A span has keys that links have too, and then its two ends."""
+    *keys, low, high = spans.columns
+    blocks, span = F.sequence(F.shiftright(low, _BLOCK_BITS), F.shiftright(high, _BLOCK_BITS)), F.col("span")
+    in_blocks = spans.select(F.struct("*").alias("span"), F.explode(blocks).alias("block"))
+    same_place = [*(F.col(name) == span[name] for name in keys), F.shiftright(first, _BLOCK_BITS) == F.col("block")]
+    return links.join(in_blocks, [*same_place, span[low] <= first, last <= span[high]], "anti")
 
-def _relinked(links: DataFrame, repeats: DataFrame, excerpts: Excerpts, passages: Passages) -> DataFrame:
-    """Link by bands wherever an uncut word is within reach of a window.
 
-    What repeats an earlier text exactly is the first holder of no key, and a key whose shingles are all cut is of no
-    more use.
-    """
-    first, last, origin = F.col("first"), F.col("last"), [*_SOURCE, "at"]
-    reach = first, last + passages.min_words
-    doubtful = materialize(_uncut(links.where("doc > source"), repeats, *reach).select(*origin).distinct())
-    involved = _uncut(join_per_group(links, doubtful, origin, CROWD), repeats.where("similarity = 1"), *reach)
-    stretches = materialize(_stretches(involved, TEXT, passages.min_votes).select(*TEXT, "voted_first", "voted_end"))
+def _further_candidates(
+    links: DataFrame, candidates: DataFrame, repeats: DataFrame, excerpts: Excerpts, passages: Passages
+) -> DataFrame:
+    """Link by bands wherever enough windows reach a shingle that is wholly uncut, and have holders not yet compared."""
+    first, last, origin, tail = F.col("first"), F.col("last"), [*_SOURCE, "at"], passages.shingle_words - 1
+    cuts = materialize(_merged(repeats).select(*TEXT, "first_word", "end_word"))
+    compared = candidates.select(*TEXT, *_SOURCE, "first", "last")
+    unsettled = _outside(links.where("doc > source"), first + tail, last + passages.width, cuts)
+    unsettled = _outside(unsettled, first, F.when(~F.col("has_others"), last), compared)
+    listed = _stretches(unsettled, TEXT, passages.min_votes, F.collect_list(F.struct(*origin)).alias("origins"))
+
+    # What repeats an earlier text exactly is the first holder of no key.
+    exact = repeats.where("similarity = 1").select(*cuts.columns)
+    involved = join_by_lots(links, materialize(listed.select(F.inline("origins")).distinct()), origin)
+    stretches = _stretches(_outside(involved, first, last + passages.min_words, exact), TEXT, passages.min_votes)
+    stretches = materialize(stretches.select(*TEXT, "voted_first", "voted_last"))
     fetched = excerpts.fetch(stretches, {"own": _words(TEXT, "voted_", 0, passages)})
-    keys = fetched.select(*stretches.columns, "own.*").mapInArrow(partial(_bands, passages=passages), _KEYS)
-    return _uncut(_links(keys).where("doc > source"), repeats, last, first + passages.min_words)
+    banded = _links(fetched.select(*stretches.columns, "own.*").mapInArrow(partial(_bands, passages=passages), _KEYS))
+
+    useful = _outside(banded.where("doc > source"), last + tail, first + passages.width, cuts)
+    # A source is the first holder of only some keys of a passage, so their intervals are widened to join up.
+    widened = {"first": first - passages.min_words, "last": last + passages.min_words}
+    return materialize(_stretches(_outside(useful, last, first, compared).withColumns(widened), TEXT + _SOURCE, 1))
 
 
 def _search(texts: DataFrame, passages: Passages) -> DataFrame:
     links = _links(texts.select(*TEXT, "text").mapInArrow(partial(_windows, passages=passages), _KEYS))
-    shared, margin = _stretches(links, TEXT, passages.min_votes), passages.min_words // 2
-    excerpts = Excerpts.store(texts, shared, _words(TEXT, "", margin, passages), passages.min_words)
+    shared = _stretches(links, TEXT, passages.min_votes)
+    excerpts = Excerpts.store(texts, shared, _words(TEXT, "", passages.margin, passages), passages.min_words)
     candidates = materialize(_stretches(links.where("doc > source"), TEXT + _SOURCE, passages.min_votes))
-    repeats = _verified(candidates, excerpts, margin, passages)
-    # A source is the first holder of only some keys of a passage, so these candidates get a wider margin.
-    further = materialize(_stretches(_relinked(links, repeats, excerpts, passages), TEXT + _SOURCE, votes=1))
-    return repeats.union(_verified(further, excerpts, 4 * margin, passages))
+    repeats = _verified(candidates, excerpts, passages)
+    further = _further_candidates(links, candidates, repeats, excerpts, passages)
+    return repeats.union(_verified(further, excerpts, passages))
 
 
 def _merged(repeats: DataFrame) -> DataFrame:
