@@ -1,48 +1,68 @@
 """Keys that very many rows share. Their rows are dealt into lots, so that no task gets them all.
 
-A sample of the keys finds the crowded ones. It decides only where rows go, and never what comes of them.
+A key is crowded if it alone has a quarter of a task's share of the rows. So however large a table is, it has only a few
+such keys for each task. A sample finds them; it decides only where rows go, and never what comes of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warmtrace.operators.columns import named
-from warmtrace.operators.skew import IS_LARGE, broadcast_if_small, find_large_groups
-from warmtrace.scratch import materialize
+from warmtrace.operators.skew import group_rows
 from warmtrace.session import shuffle_partitions
 
-# A key with more rows than this is crowded. It gets no more lots than that, so they never outnumber its rows.
-CROWD = 2000
+_KEYS_PER_TASK, _SAMPLES_PER_KEY = 4, 64
+_SMALLEST_CROWD = 1000
 
 
-def _n_lots(rows: DataFrame) -> int:
-    return min(shuffle_partitions(rows.sparkSession), CROWD)
+@dataclass(frozen=True)
+class _Crowds:
+    """A test for the rows of crowded keys, and their number of lots, which is no more than a key has rows."""
 
+    holds: Column
+    n_lots: int
 
-def _lot(rows: DataFrame, is_crowded: Column) -> Column:
-    return F.when(is_crowded, F.pmod(F.hash(*rows.columns), _n_lots(rows))).otherwise(0)
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one ``_lot`` of its key."""
+        return rows.withColumn("_lot", F.when(self.holds, F.pmod(F.hash(*rows.columns), self.n_lots)).otherwise(0))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row in every ``_lot`` of its key."""
+        last = F.when(self.holds, self.n_lots - 1).otherwise(0)
+        return rows.withColumn("_lot", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _find_crowds(rows: DataFrame, keys: Sequence[str]) -> _Crowds | None:
+    spark, hashed = rows.sparkSession, f"xxhash64({', '.join(keys)})"
+    n_lots = shuffle_partitions(spark) * _KEYS_PER_TASK
+    limit = max(rows.count() // n_lots, min(_SMALLEST_CROWD, group_rows(spark)))
+    fraction = min(1.0, _SAMPLES_PER_KEY / limit)
+    hits = rows.selectExpr(f"{hashed} as key").sample(fraction=fraction, seed=0).groupBy("key").count()
+    listed = ", ".join(f"{key}L" for key, _ in hits.where(F.col("count") > limit * fraction).collect())
+    return _Crowds(F.expr(f"{hashed} in ({listed})"), min(n_lots, limit)) if listed else None
 
 
 def join_by_lots(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a table with one row for each key. Each lot gets a copy of its key's."""
-    crowded = find_large_groups(rows, keys, CROWD)
-    if crowded is None:
-        return rows.join(per_key, list(keys))
-    dealt = crowded.mark(rows).withColumn("_lot", _lot(rows, F.col(IS_LARGE))).drop(IS_LARGE)
-    lots = F.expr(f"explode(sequence(0, if({IS_LARGE}, {_n_lots(rows) - 1}, 0)))")
-    return dealt.join(crowded.mark(per_key).withColumn("_lot", lots), [*keys, "_lot"]).drop("_lot", IS_LARGE)
-
-
-def with_totals(stored: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
-    """Add aggregates over all rows with the same key. Those of crowded keys are taken beforehand, task by task."""
-    crowded = find_large_groups(stored, [key], CROWD)
-    if crowded is None:
-        return stored.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
-    known = materialize(crowded.rows_in(stored).groupBy(key).agg(F.struct(*named(totals)).alias("_known")))
-    lot = Window.partitionBy(key, _lot(stored, F.col("_known").isNotNull()))
-    whole = {name: F.coalesce(F.col("_known")[name], total.over(lot)) for name, total in totals.items()}
-    return stored.join(broadcast_if_small(known), key, "left").withColumns(whole).drop("_known")
+    """Inner-join a table with one row for each key. ``rows`` is read a few times, and should be cheap to compute."""
+    if crowds := _find_crowds(rows, keys):
+        return crowds.deal(rows).join(crowds.copy(per_key), [*keys, "_lot"]).drop("_lot")
+    return rows.join(per_key, list(keys))
+
+
+def with_extremes(stored: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over the rows with the same key.
+
+    Each must be told by the key's least row, its greatest and any one more, since a lot gets copies of just those two.
+    """
+    rows, lot = stored, Window.partitionBy(key)
+    if crowds := _find_crowds(stored, [key]):
+        row = F.struct(*stored.columns)
+        ends = stored.where(crowds.holds).groupBy(key).agg(F.array(F.min(row), F.max(row)).alias("ends"))
+        copies = crowds.copy(ends.select(F.inline("ends"))).withColumn("_is_copy", F.lit(True))
+        rows, lot = crowds.deal(stored).unionByName(copies, allowMissingColumns=True), Window.partitionBy(key, "_lot")
+    rows = rows.withColumns({name: aggregate.over(lot) for name, aggregate in aggregates.items()})
+    return rows.where("_is_copy is null").drop("_lot", "_is_copy") if crowds else rows

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from warmtrace.llm.batches import slices
 from warmtrace.llm.compact_windows import Passages, Shingles, band_keys, compact_windows, exact_keys, similar_passages
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, with_findings
-from warmtrace.llm.crowds import join_by_lots, with_totals
+from warmtrace.llm.crowds import join_by_lots, with_extremes
 from warmtrace.llm.excerpts import TEXT, Excerpts, Part
 from warmtrace.scratch import materialize, materialize_result
 from warmtrace.session import ship_with_tasks
@@ -93,7 +93,7 @@ def _links(keys: DataFrame) -> DataFrame:
     totals = {"origin": origin, "latest": F.max("doc"), "n_holders": F.count("*")}
 
     def shared() -> DataFrame:
-        linked = with_totals(materialize(keys), "signature", totals).where("latest > origin.source")
+        linked = with_extremes(materialize(keys), "signature", totals).where("latest > origin.source")
         return linked.selectExpr(*TEXT, "centre", "first", "last", "origin.*", "n_holders > 2 as has_others")
 
     return materialize_result(keys.sparkSession, shared)
