@@ -3,6 +3,7 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result is stored as
 Parquet and read back as the next stage's ``docs``. All stages but the last return the columns that they were given.
 Any column may hold nulls, rows may be repeated, further columns may have any name, and no rows in give no rows out.
+A very long text is processed whole by one task, at up to about thirty times its size.
 
     spark-submit corpus_pipeline.py DATA OUT
 """
@@ -21,7 +22,7 @@ from warmtrace.llm.quality_rules import drop_low_quality
 from warmtrace.llm.queries import read
 from warmtrace.llm.simhash import drop_near_duplicates
 from warmtrace.llm.substrings import remove_repeats
-from warmtrace.scratch import materialize
+from warmtrace.scratch import materialize_result
 from warmtrace.session import build_session
 
 
@@ -68,11 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. A stage's tables go as soon as the next stage's result is stored."""
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
