@@ -18,7 +18,7 @@ def folder(table, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_removes_what_is_its_own_and_nothing_else(spark, corpus, folder):
+def test_each_stage_removes_what_is_its_own_and_nothing_else(spark, corpus, folder, n_scratch_tables):
     planted = [
         (100, " ".join(f"{word}###" for word in prose(100, 90).split())),
         (101, f"{prose(101, 90)} {PASSAGE}"),
@@ -32,6 +32,7 @@ def test_each_stage_removes_what_is_its_own_and_nothing_else(spark, corpus, fold
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         ids.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
+        assert n_scratch_tables() == 2 * len(ids)
     assert ids == [
         [None, None, 7, 7, 8, 8, 10, 101, 102, 103, 104, 105],
         [None, None, 7, 8, 8, 10, 101, 103, 104, 105],
@@ -47,6 +48,7 @@ def test_each_stage_removes_what_is_its_own_and_nothing_else(spark, corpus, fold
     assert all(row.round_trips for row in encoded)
 
 
-def test_no_documents_give_no_rows(spark, corpus, folder):
+def test_no_documents_give_no_rows_and_only_the_last_table_is_left(spark, corpus, folder, n_scratch_tables):
     corpus([]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+    assert n_scratch_tables() == 1

@@ -54,6 +54,13 @@ class TestRules:
         assert model.accuracies() == approx(actual | {"b": np.mean(votes["b"] == good)}, abs=0.03)
         assert model.shares[0] == approx(0.7, abs=0.02) and np.abs(model.log_odds()[1][-1]).max() < 0.1
 
+    def test_the_verdicts_follow_from_bayes_rule_row_by_row(self, corpus):
+        judged = judge_quality(corpus([*crawl(100), *ODD_ROWS]))
+        model = fit_label_model(judged)
+        for row in judged.select("*", F.array(*(rule.vote() for rule in model.rules)).alias("votes")).collect():
+            good, bad = model.shares * model.rates[:, range(len(row.votes)), row.votes].prod(axis=1)
+            assert row.probability == approx(good / (good + bad)) and row.kept == (good >= bad and not row.unfit)
+
     @pytest.mark.parametrize("rules", [[], [Rule("mute")], [Rule(str(n), bad="true") for n in range(21)]])
     def test_rules_that_cannot_be_fitted_are_refused(self, spark, rules):
         with pytest.raises(ValueError, match="condition"):

@@ -6,18 +6,21 @@ import zlib
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pytest import approx
 
 from tests.compare import assert_same_rows, duckdb_result, rows_of
 from tests.llm.test_decontamination import words_in
+from tests.llm.test_fill_in_middle import brute_force_example
 from tests.llm.test_language_model import brute_force_unigram
 from tests.llm.test_quality import COUNTS, brute_force_counts
-from tests.llm.test_sharding import assert_gapless
+from tests.llm.test_sharding import assert_gapless, brute_force_shard
 from tests.llm.test_simhash import brute_force_fingerprint, brute_force_groups
 from tests.llm.test_substrings import runs_of
-from tests.llm.texts import lower
+from tests.llm.texts import lower, prose
 from warmtrace.llm import queries
 from warmtrace.llm.__main__ import QUERIES, main
 from warmtrace.llm.corpus import tokenizer_file
@@ -79,6 +82,8 @@ def test_shard_assignment_from_the_command_line(spark, data_dir, texts, tmp_path
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
     assert rows_of(assigned, "doc_id", "size", "text_crc32") == expected
     assert all(0 <= shard < 24 and grown in (shard, 24) for shard, grown in rows_of(assigned, "shard", "grown_shard"))
+    shards = [(doc_id, *(brute_force_shard(doc_id, [1] * n) for n in (24, 25))) for doc_id in texts]
+    assert rows_of(assigned, "doc_id", "shard", "grown_shard") == shards
     assert_gapless(assigned)
 
 
@@ -118,3 +123,44 @@ def test_language_model_scores(spark, data_dir, texts):
     assert [row[:2] for row in rows] == [(doc_id, doc_id not in training) for doc_id in texts]
     assert [row[2:6] for row in rows] == [approx(row) for row in brute_force_unigram(texts.values(), training.values())]
     assert all(-4 < row.score / row.n_subwords < 0 for row in rows if row.held_out)
+
+
+def test_infilling_examples(spark, data_dir, texts):
+    def expected(doc_id, text):
+        *cuts, example = brute_force_example(doc_id, text)
+        return doc_id, *cuts, *(hashlib.sha256(each.encode()).hexdigest() for each in (example, text))
+
+    assert rows_of(queries.infilling_examples(spark, data_dir)) == [expected(*row) for row in texts.items()]
+
+
+def test_equal_pages_revisit_the_first_of_them(spark, tmp_path):
+    bodies = ["é" * 50, "x" * 99, None, prose(1, 40), "é" * 50, "x" * 99, "", "é" * 50, prose(1, 40)]
+    pq.write_table(pa.table({"page_id": range(9), "url": ["u"] * 9, "html": bodies}), tmp_path / "pages.parquet")
+
+    def expected(page_id, body):
+        payload, first = (body or "").encode(), bodies.index(body)
+        kind = ("revisit", first) if len(payload) >= 100 and first < page_id else ("response", None)
+        return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
+
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == [expected(*page) for page in enumerate(bodies)]
+
+
+@pytest.fixture(scope="module")
+def hard_folders(flawed_dir, tmp_path_factory):
+    """The flawed tables with one more text of 20 MB, and the same tables without rows."""
+    hard, empty, text = tmp_path_factory.mktemp("hard"), tmp_path_factory.mktemp("empty"), prose(0, 3_000_000)
+    added = {"documents": [{"doc_id": -1, "text": text}], "pages": [{"page_id": -1, "html": text}]}
+    for name in ("documents", "pages", "labels", "benchmark"):
+        rows = pq.read_table(f"{flawed_dir}/{name}.parquet")
+        more = pa.Table.from_pylist(added.get(name, []), rows.schema)
+        pq.write_table(pa.concat_tables([rows, more]), hard / f"{name}.parquet")
+        pq.write_table(rows[:0], empty / f"{name}.parquet")
+    return hard, empty
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_row_of_flawed_very_long_and_empty_tables_comes_back_once(spark, hard_folders, name):
+    table, key = ("pages", "page_id") if name == "warc_round_trip" else ("documents", "doc_id")
+    for folder in hard_folders:
+        found, given = QUERIES[name](spark, str(folder)).toArrow(), pq.read_table(folder / f"{table}.parquet")
+        assert sorted(found[key].to_pylist()) == sorted(given[key].to_pylist())

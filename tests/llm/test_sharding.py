@@ -1,6 +1,9 @@
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
+from xxhash import xxh64_intdigest
 
 from tests.compare import largest_partition, plan_of, rows_of
 from tests.llm.texts import ODD_ROWS
@@ -9,6 +12,14 @@ from warmtrace.operators.skew import GROUP_ROWS_SETTING
 from warmtrace.session import default_settings
 
 
+def brute_force_shard(key, weights):
+    """The shard with the highest bid. The hash takes the seed 0, the key as text and the shard's number in turn."""
+    of_key = xxh64_intdigest(str(key).encode(), xxh64_intdigest(bytes(4), 42))
+    draws = (xxh64_intdigest(shard.to_bytes(4, "little"), of_key) >> 12 for shard in range(len(weights)))
+    bids = [weight / -math.log((draw + 0.5) / 2**52) for weight, draw in zip(weights, draws)]
+    return bids.index(max(bids))
+
+
 def assert_gapless(assigned):
     for _, slots in assigned.select("shard", "slot").toPandas().groupby("shard")["slot"]:
         assert sorted(slots) == list(range(len(slots)))

@@ -70,7 +70,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     detections, distinct and sorted, and ``score`` is their highest confidence.
 
     A text without matches, such as a null or empty one, has empty lists and scores 0. Null ids and repeated rows are
-    scanned like any other.
+    scanned like any other, and an empty table gives an empty one. A very long text is held whole by one task, at a few
+    times its size.
     """
     keywords = sorted({word for signature in signatures for word in signature.keywords()})
     gated = F.filter(_rules(signatures), lambda rule: F.forall(rule.keywords, lambda w: F.array_contains("present", w)))

@@ -159,7 +159,8 @@ def encode_documents(documents: DataFrame, model_path: str | None = None, decode
     """Add to every row the ``ids`` of its whole text, without begin or end ids, and their number ``n_tokens``.
 
     ``decoded`` names a further column for the text that the ids decode to. Columns of these names are replaced. A null
-    or empty text has no ids. Only the machine that builds the plan needs the model file.
+    or empty text has no ids. Only the machine that builds the plan needs the model file. An empty table gives an
+    empty one. A very long text is held whole by one task, at about thirty times its size.
     """
     model = read_piece_model(model_path or tokenizer_file(DEFAULT_MODEL))
 

@@ -143,7 +143,8 @@ def judge_quality(
 
     ``objections`` names the rules that voted against it. A row is kept if its probability of being good is at least
     ``threshold`` and the SQL condition ``unfit`` does not hold; by default it holds for null and empty texts. Null ids
-    and repeated rows are judged like any other, and an empty table gives an empty result.
+    and repeated rows are judged like any other, and an empty table gives an empty result. A very long text is held
+    whole by one task, at about twenty times its size.
     """
     signals = materialize(text_signals(texts_of(documents, text_hash())))
     judged = signals.withColumns(

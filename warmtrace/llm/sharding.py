@@ -82,6 +82,7 @@ def assign_shards(
     all copies of a much repeated row.
 
     Every row comes back. Repeated rows get consecutive slots, and columns named ``shard`` or ``slot`` are replaced.
+    An empty table gives an empty one, and a very long row costs only its own size.
     ``records`` is read twice and must give the same rows each time.
     """
     records = records.drop("shard", "slot")

@@ -120,7 +120,8 @@ def near_duplicates(
     A component holds the rows that chains of links connect, and is named after its smallest id; that document is its
     first. Null ids come last, and ties go by the hash of the text. Null and blank texts share the fingerprint 0.
     Equal fingerprints are merged before the search, so any number of copies costs as much as one document.
-    ``code_order`` changes the cost and never the result; by default it follows the number of fingerprints.
+    ``code_order`` changes the cost and never the result; by default it follows the number of fingerprints. An empty
+    table gives an empty one. A very long text is held whole by one task, at about thirty times its size.
     """
     prints = materialize(fingerprints(documents, shingle_words))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")

@@ -115,6 +115,8 @@ def write_warc(
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder; return ``path``, ``n_records``.
 
+    An empty table gives no records. A very long page is held whole by one task, at a few times its size.
+
     Of the pages with one payload of at least ``revisit_bytes``, that with the smallest id is the response and the
     others are revisits of it. Null ids come last, and ties go by record id. A null html is an empty payload and a null
     url is ``about:blank``. A repeated row is written again, as the same record. ``date`` is by default the present.
