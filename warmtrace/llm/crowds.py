@@ -46,11 +46,14 @@ def _find_crowds(rows: DataFrame, keys: Sequence[str]) -> _Crowds | None:
     return _Crowds(F.expr(f"{hashed} in ({listed})"), min(n_lots, limit)) if listed else None
 
 
-def join_by_lots(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a table with one row for each key. ``rows`` is read a few times, and should be cheap to compute."""
+def join_by_lots(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], shuffled: bool = False) -> DataFrame:
+    """Inner-join a table with one row for each key. ``rows`` is read a few times, and should be cheap to compute.
+
+    ``shuffled`` rules out a broadcast, for exploded rows: Spark sizes those as if each array had one element.
+    """
     if crowds := _find_crowds(rows, keys):
-        return crowds.deal(rows).join(crowds.copy(per_key), [*keys, "_lot"]).drop("_lot")
-    return rows.join(per_key, list(keys))
+        rows, per_key, keys = crowds.deal(rows), crowds.copy(per_key), [*keys, "_lot"]
+    return (rows.hint("merge") if shuffled else rows).join(per_key, list(keys)).drop("_lot")
 
 
 def with_extremes(stored: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:

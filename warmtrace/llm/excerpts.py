@@ -85,7 +85,7 @@ class Excerpts:
         kind = "struct<name: string, doc: long, text_hash: long, chunks: array<int>>"
         requests = rows.select(F.struct("*").alias("row"), F.inline(F.array(*(each.cast(kind) for each in asked))))
         requests = requests.withColumn("chunk", F.explode("chunks")).drop("chunks")
-        fetched = join_by_lots(requests, self.chunks, _CHUNK)
+        fetched = join_by_lots(requests, self.chunks, _CHUNK, shuffled=True)
 
         def gathered(name: str) -> Column:
             own = F.when(F.col("name") == name, F.struct("chunk", "start_byte", "text"))

@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warmtrace.llm.batches import slices
-from warmtrace.llm.compact_windows import Passages, Shingles, band_keys, compact_windows, exact_keys, similar_passages
+from warmtrace.llm.compact_windows import (
+    Keys,
+    Passages,
+    Shingles,
+    band_keys,
+    compact_windows,
+    exact_keys,
+    similar_passages,
+)
 from warmtrace.llm.corpus import columns_of, text_hash, texts_of, with_findings
 from warmtrace.llm.crowds import join_by_lots, with_extremes
 from warmtrace.llm.excerpts import TEXT, Excerpts, Part
@@ -35,7 +43,7 @@ ship_with_tasks(__name__)
 
 STANDARD_PASSAGES = Passages()
 
-_KEYS = "doc long, text_hash long, signature long, centre int, first int, last int"
+_KEYS = "doc long, text_hash long, signature long, place long"
 _SOURCE = ["source", "source_hash"]
 _REPEATS = """
     doc long, text_hash long, source long,
@@ -44,13 +52,19 @@ _REPEATS = """
 _BLOCK_BITS = 10
 
 
+def _packed(batch: pa.RecordBatch, keys: Keys, width: int, offsets: np.ndarray | int = 0) -> pa.RecordBatch:
+    """Keys are by far the largest table, so a key's centre and its distances from there travel as one number."""
+    centres = keys["centre"].astype(np.int64)
+    place = ((centres + offsets) * width + centres - keys["first"]) * width + centres - keys["last"]
+    names = {name: batch[name].take(keys["text"]) for name in TEXT}
+    return pa.record_batch(names | {"signature": keys["signature"], "place": place})
+
+
 def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles = Shingles(batch["text"], passages.shingle_words)
         for seed in range(passages.n_hashes):
-            windows = compact_windows(shingles, seed, passages.width)
-            owners = windows.pop("text")
-            yield pa.record_batch({name: batch[name].take(owners) for name in TEXT} | windows)
+            yield _packed(batch, compact_windows(shingles, seed, passages.width), passages.width)
 
 
 def _bands(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -62,9 +76,7 @@ def _bands(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa
         banded = [band_keys(shingles, band, passages) for band in range(passages.n_bands)]
         banded.append(exact_keys(shingles, passages.width))
         keys = {name: np.concatenate([own[name] for own in banded]) for name in banded[0]}
-        owners = keys.pop("text")
-        placed = {name: keys[name] + offsets[owners] for name in ("centre", "first", "last")}
-        yield pa.record_batch({name: batch[name].take(owners) for name in TEXT} | keys | placed)
+        yield _packed(batch, keys, passages.width, offsets[keys["text"]])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -87,14 +99,22 @@ def _compare(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
             yield pa.record_batch(names | places | {"similarity": similarities})
 
 
-def _links(keys: DataFrame) -> DataFrame:
+def _links(keys: DataFrame, width: int) -> DataFrame:
     """Store every key that several documents have, with the first of them, ``source``, and its centre ``at`` there."""
-    origin = F.expr("min((doc as source, text_hash as source_hash, centre as at))")
-    totals = {"origin": origin, "latest": F.max("doc"), "n_holders": F.count("*")}
+    holders = {"origin": F.min(F.struct(*TEXT, "place")), "latest": F.max("doc"), "n_holders": F.count("*")}
 
     def shared() -> DataFrame:
-        linked = with_extremes(materialize(keys), "signature", totals).where("latest > origin.source")
-        return linked.selectExpr(*TEXT, "centre", "first", "last", "origin.*", "n_holders > 2 as has_others")
+        linked = with_extremes(materialize(keys), "signature", holders).where("latest > origin.doc")
+        return linked.selectExpr(
+            *TEXT,
+            f"int(place div {width * width}) as centre",
+            f"int(centre - place div {width} % {width}) as first",
+            f"int(centre - place % {width}) as last",
+            "origin.doc as source",
+            "origin.text_hash as source_hash",
+            f"int(origin.place div {width * width}) as at",
+            "n_holders > 2 as has_others",
+        )
 
     return materialize_result(keys.sparkSession, shared)
 
@@ -163,16 +183,16 @@ def _further_candidates(
     stretches = _stretches(_outside(involved, first, last + passages.min_words, exact), TEXT, passages.min_votes)
     stretches = materialize(stretches.select(*TEXT, "voted_first", "voted_last"))
     fetched = excerpts.fetch(stretches, {"own": _words(TEXT, "voted_", 0, passages)})
-    banded = _links(fetched.select(*stretches.columns, "own.*").mapInArrow(partial(_bands, passages=passages), _KEYS))
+    keys = fetched.select(*stretches.columns, "own.*").mapInArrow(partial(_bands, passages=passages), _KEYS)
 
-    useful = _outside(banded.where("doc > source"), last + tail, first + passages.width, cuts)
+    useful = _outside(_links(keys, passages.width).where("doc > source"), last + tail, first + passages.width, cuts)
     # A source is the first holder of only some keys of a passage, so their intervals are widened to join up.
     widened = {"first": first - passages.min_words, "last": last + passages.min_words}
     return materialize(_stretches(_outside(useful, last, first, compared).withColumns(widened), TEXT + _SOURCE, 1))
 
 
 def _search(texts: DataFrame, passages: Passages) -> DataFrame:
-    links = _links(texts.select(*TEXT, "text").mapInArrow(partial(_windows, passages=passages), _KEYS))
+    links = _links(texts.select(*TEXT, "text").mapInArrow(partial(_windows, passages=passages), _KEYS), passages.width)
     shared = _stretches(links, TEXT, passages.min_votes)
     excerpts = Excerpts.store(texts, shared, _words(TEXT, "", passages.margin, passages), passages.min_words)
     candidates = materialize(_stretches(links.where("doc > source"), TEXT + _SOURCE, passages.min_votes))
