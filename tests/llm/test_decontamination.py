@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.compare import plan_of, rows_of
 from tests.llm.texts import ODD_ROWS, edited, prose
-from warmtrace.llm.decontamination import candidates, drop_contaminated, find_leaks
+from warmtrace.llm.decontamination import candidates, drop_contaminated, find_leaks, window_fingerprints
 
 BENCHMARK = "item_id long, text string"
 
@@ -26,6 +26,19 @@ def fingerprints_of(words, width):
     return [2 * bits[at : at + width].sum(axis=0) > width for at in range(len(hashes) - width + 1)]
 
 
+@pytest.mark.parametrize("strides", [{1: 1, 2: 1, 3: 1, 6: 1, 12: 2, 24: 4, 64: 16, 96: 16}, {16: 4, 48: 8}])
+def test_windows_of_many_widths_have_their_own_fingerprints_also_across_segments(table, strides):
+    texts = [words_in(prose(n, n)) for n in (0, 1, 2, 17, 97, 4200)]
+    expected = [
+        (number, start, width, int(np.packbits(bits, bitorder="little").view("<i8")[0]))
+        for number, words in enumerate(texts)
+        for width, stride in strides.items()
+        for start, bits in list(enumerate(fingerprints_of(words, width)))[::stride]
+    ]
+    windows = window_fingerprints(table("id long, words array<string>", list(enumerate(texts))), strides, ["id"])
+    assert rows_of(windows, "id", "start", "width", "fingerprint") == sorted(expected)
+
+
 @pytest.mark.parametrize("radius", [3, 9])
 def test_the_blocks_find_every_window_within_the_radius_in_any_number_of_parts(table, radius):
     item, width, stride = words_in(prose(1, 45)), 32, 8

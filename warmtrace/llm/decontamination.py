@@ -3,7 +3,7 @@
 1. An item's length is rounded down to a *shape*: four or six strides of 1, 2, 4, 8 or 16 words. Documents get a
    window of each shape at every stride, and the item at every word, so each copy of an item shares a window with it.
 2. A window's fingerprint has the bits that are set in over half of the hashes of its word pairs. The counts for all
-   64 bits are kept as bit planes and added with bitwise operations: by doubling up to a stride, then along the window.
+   64 bits are kept as bit planes and added with bitwise operations. Windows that begin together share one running sum.
 3. Fingerprints are cut into so many blocks that two within the radius differ by at most one bit in some block. The
    index lists each block of an item with all its one-bit changes, so no such pair is missed (Norouzi et al. 2012).
    Up to a radius of 3 some block is equal, which makes the index 17 times smaller and suits a large benchmark.
@@ -19,7 +19,7 @@ the other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise, zip_longest
 
@@ -41,8 +41,9 @@ _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\
 _LETTER = r"\p{L}\p{M}\p{N}"
 _WORD = f"[[a-z][{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 _FEWEST_STRIDES, _MOST_STRIDES, _TOP_LEVEL = 4, 6, 4
-_ONE_WORD = (0, 0)
-_COUNT_PLANES, _FEWEST_BLOCKS = 7, 4
+_FEWEST_BLOCKS = 4
+# So many hashes join the running sum at a time, and so many fit in one generated method.
+_ADDED_HASHES, _METHOD_HASHES = 8, 16
 # A long text is worked through in overlapping segments, which bounds the size of a row.
 _SEGMENT_WORDS = 4096
 
@@ -65,11 +66,12 @@ def _shingles(words: str, shingle_words: int) -> Column:
 
 
 def _shape(n_pairs: Column) -> Column:
-    """The widest window that fits in an item wherever the strides fall. A stride has ``2**level`` word pairs."""
+    """The ``width`` and ``stride``, in word pairs, of the widest window that fits in an item wherever strides fall."""
     level = sum((n_pairs + 1 >= (_FEWEST_STRIDES + 1) << up).cast("int") for up in range(1, _TOP_LEVEL + 1))
-    fitting = (F.floor((n_pairs + 1) / F.pow(2, level)) - 1).cast("int")
+    stride = F.pow(2, level).cast("int")
+    fitting = (F.floor((n_pairs + 1) / stride) - 1).cast("int")
     strides = F.when(fitting >= _MOST_STRIDES, _MOST_STRIDES).otherwise(F.least(fitting, F.lit(_FEWEST_STRIDES)))
-    return F.struct(level.alias("level"), strides.alias("strides"))
+    return F.struct((strides * stride).alias("width"), stride.alias("stride"))
 
 
 def _add(left: Sequence[str], right: Sequence[str]) -> list[str]:
@@ -81,55 +83,76 @@ def _add(left: Sequence[str], right: Sequence[str]) -> list[str]:
     return [*planes, carry]
 
 
+def _count(values: Sequence[str]) -> list[str]:
+    """SQL for the bit planes that tell, for each of the 64 bits, how many of these longs have it."""
+    if len(values) == 1:
+        return list(values)
+    half = (len(values) + 1) // 2
+    return [f"({plane})" for plane in _add(_count(values[:half]), _count(values[half:]))[: len(values).bit_length()]]
+
+
+def _above(planes: Sequence[str], limit: int) -> str:
+    """SQL for the bits whose count is over the limit. The highest plane in which the two differ decides."""
+    found = "0L"
+    for place, plane in enumerate(planes):
+        found = f"({plane} {'&' if limit >> place & 1 else '|'} {found})"
+    return found
+
+
 def _in_new_method(rows: DataFrame) -> DataFrame:
     """Have Spark generate the code of what follows as a method of its own. The JVM does not compile very long ones."""
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def window_fingerprints(rows: DataFrame, shapes: Column, top_level: int, keep: Sequence[str]) -> DataFrame:
-    """Expand the ``words`` of each row into ``start``, ``width`` and ``fingerprint`` of its windows of these shapes."""
+def _window_starts(rows: DataFrame, stride: int, widest: int, keep: Sequence[str]) -> DataFrame:
+    """A row for every ``stride``-th word pair: its ``segment``, that one's ``hashes``, and its place ``at`` there."""
     segments = f"explode(case when size(words) > 1 then sequence(0, size(words) - 2, {_SEGMENT_WORDS}) end)"
-    n_pairs = f"least(size(words) - segment - 1, {_SEGMENT_WORDS + (_MOST_STRIDES << _TOP_LEVEL)})"
+    n_pairs = f"least(size(words) - segment - 1, {_SEGMENT_WORDS + widest})"
     pairs = f"struct(slice(words, segment + 1, {n_pairs}) as firsts, slice(words, segment + 2, {n_pairs}) as seconds)"
     rows = rows.withColumn("segment", F.expr(segments)).selectExpr("*", f"inline(array({pairs}))")
-    rows = rows.withColumn("counts_0", F.expr("zip_with(firsts, seconds, (a, b) -> array(xxhash64(a, b)))"))
-    for level in range(top_level):
-        halves = ", ".join(f"filter(counts_{level}, (count, i) -> i & 1 = {side})" for side in (0, 1))
-        planes = ", ".join(_add(*([f"{half}[{plane}]" for plane in range(level + 1)] for half in "ab")))
-        rows = rows.withColumn(f"counts_{level + 1}", F.expr(f"zip_with({halves}, (a, b) -> array({planes}))"))
-
-    of_level = " ".join(f"when {level} then counts_{level}" for level in range(top_level + 1))
-    n_windows = f"least(shiftright(size(counts_0), level) - strides + 1, shiftright({_SEGMENT_WORDS}, level))"
-    rows = rows.select("*", F.inline(shapes)).selectExpr(
-        *keep,
-        "segment",
-        "level",
-        "strides",
-        "shiftleft(strides, level) as width",
-        f"case level {of_level} end as counts",
-        f"explode(case when {n_windows} > 0 then sequence(0, {n_windows} - 1) end) as step",
-    )
-
-    # Counting starts so far below 64 that the top plane is reached by just the bits that over half of the pairs have.
-    total = [f"plane_{plane}" for plane in range(_COUNT_PLANES)]
-    head_start = f"{(1 << _COUNT_PLANES - 1) - 1}L - shiftright(width, 1)"
-    rows = _in_new_method(rows).withColumn("head_start", F.expr(f"coalesce({head_start}, 0L)"))
-    rows = rows.withColumns(
-        {name: F.shiftright(F.shiftleft("head_start", 63 - plane), 63) for plane, name in enumerate(total)}
-    )
-    added = [f"added_{plane}" for plane in range(top_level + 1)]
-    for stride in range(_MOST_STRIDES):
-        rows = rows.withColumn("count", F.expr(f"if({stride} < strides, get(counts, step + {stride}), null)"))
-        rows = rows.withColumns({name: F.expr(f"coalesce(get(count, {at}), 0L)") for at, name in enumerate(added)})
-        rows = rows.withColumns({name: F.expr(plane) for name, plane in zip(total, _add(total, added), strict=False)})
-    start = "segment + shiftleft(step, level) as start"
-    return _in_new_method(rows.selectExpr(*keep, start, "width", f"{total[-1]} as fingerprint"))
-
-
-def _word_fingerprints(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A window of one word has no pairs, and goes by that word's hash."""
+    rows = rows.selectExpr(*keep, "segment", "zip_with(firsts, seconds, (a, b) -> xxhash64(a, b)) as hashes")
+    return rows.selectExpr("*", f"explode(sequence(0, least(size(hashes), {_SEGMENT_WORDS}) - 1, {stride})) as at")
+
+
+def _pair_fingerprints(rows: DataFrame, strides: Mapping[int, int], keep: Sequence[str]) -> DataFrame:
+    """Add up the hashes from each start on, and take a fingerprint off the sum as it passes each width."""
+    widths = sorted(strides)
+    rows = _window_starts(rows, math.gcd(*strides.values()), widths[-1], keep)
+    held, total = rows.columns, []
+    for low, high in pairwise(sorted({*range(0, widths[-1], _ADDED_HASHES), *widths})):
+        if low % _METHOD_HASHES == 0:
+            rows = _in_new_method(rows)
+        hashes = {f"hash_{step}": f"coalesce(get(hashes, at + {step}), 0L)" for step in range(low, high)}
+        added = {f"added_{place}": plane for place, plane in enumerate(_count(list(hashes)))}
+        planes = _add(*sorted([total, list(added)], key=len, reverse=True)) if total else list(added)
+        summed = {f"plane_{place}": plane for place, plane in enumerate(planes[: high.bit_length()])}
+        for carried, new in ((total, hashes), (total, added), ([], summed)):
+            rows = rows.selectExpr(*held, *carried, *(f"{sql} as {name}" for name, sql in new.items()))
+        total = list(summed)
+        if high in strides:
+            rows, held = rows.selectExpr("*", f"{_above(total, high // 2)} as of_{high}"), [*held, f"of_{high}"]
+
+    def of_shape(values: Sequence[int]) -> str:
+        return f"array({', '.join(map(str, values))})[shape]"
+
+    each = f"posexplode(array({', '.join(f'of_{width}' for width in widths)})) as (shape, fingerprint)"
+    windows = rows.selectExpr(*keep, "segment + at as start", "size(hashes) - at as room", each)
+    windows = windows.selectExpr("*", f"{of_shape(widths)} as width")
+    wanted = f"start & {of_shape([strides[width] - 1 for width in widths])} = 0 and width <= room"
+    return _in_new_method(windows.where(wanted).select(*keep, "start", "width", "fingerprint"))
+
+
+def window_fingerprints(rows: DataFrame, strides: Mapping[int, int], keep: Sequence[str]) -> DataFrame:
+    """Expand the ``words`` of each row into ``start``, ``width`` and ``fingerprint`` of its windows.
+
+    ``strides`` maps each width, in word pairs, to the power of two at whose multiples such windows start. A window of
+    width 0 is a single word, and goes by that word's hash.
+    """
     words = rows.select(*keep, F.posexplode("words"))
-    return words.selectExpr(*keep, "pos as start", "0 as width", "xxhash64(col) as fingerprint")
+    single = words.selectExpr(*keep, "pos as start", "0 as width", "xxhash64(col) as fingerprint")
+    wider = {width: stride for width, stride in strides.items() if width}
+    windows = _pair_fingerprints(rows, wider, keep) if wider else single.limit(0)
+    return windows.union(single) if 0 in strides else windows
 
 
 def _block_keys(radius: int, in_index: bool) -> Column:
@@ -153,21 +176,11 @@ def candidates(
     ``items`` is a stored table of distinct ``item`` keys and their ``words``. One table is yielded for each part of the
     index. Compute them in turn: a plan that held them all would broadcast the whole index at once.
     """
-    shaped = items.withColumn("shape", _shape(F.size("words") - 1))
-    all_shapes = set(map(tuple, shaped.select("shape.*").distinct().collect()))
-    shapes = sorted(all_shapes - {_ONE_WORD})
-    top_level = max((level for level, _ in shapes), default=0)
-
-    phases = shaped.withColumn("phase", F.expr("explode(sequence(0, shiftleft(1, shape.level) - 1))"))
-    phases = phases.withColumn("words", F.expr("slice(words, phase + 1, size(words))"))
-    known = window_fingerprints(phases, F.array("shape"), top_level, ["item", "phase"])
-    listed = F.expr(f"cast(array({', '.join(map(str, shapes))}) as array<struct<level: int, strides: int>>)")
-    documents, document = texts.withColumn("words", _words()), ["doc_id", "text_hash"]
-    windows = window_fingerprints(documents, listed, top_level, document)
-    if _ONE_WORD in all_shapes:
-        known = known.union(_word_fingerprints(phases.where("shape.strides = 0"), ["item", "phase"]))
-        windows = windows.union(_word_fingerprints(documents, document))
-    known = materialize(known.selectExpr("item", "phase + start as offset", "width", "fingerprint"))
+    shaped = items.select("item", "words", _shape(F.size("words") - 1).alias("own"))
+    strides, document = dict(shaped.select("own.*").distinct().collect()), ["doc_id", "text_hash"]
+    windows = window_fingerprints(texts.withColumn("words", _words()), strides, document)
+    known = window_fingerprints(shaped, dict.fromkeys(strides, 1), ["item", "own"]).where("width = own.width")
+    known = materialize(known.selectExpr("item", "start as offset", "width", "fingerprint"))
     index = known.select("item", "offset", F.col("fingerprint").alias("sought"), _block_keys(radius, True).alias("key"))
 
     n_parts = max(math.ceil(index.count() / index_rows), 1)
