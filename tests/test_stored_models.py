@@ -19,6 +19,7 @@ from warmtrace.climate import FEATURE_CATALOG, MODELS, PANEL_KEY, TARGET
 from warmtrace.plans import modelling
 from warmtrace.plans.model_store import MissingModelError, ModelStore
 from warmtrace.queries import fits, panels
+from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.storage import OutputFolder, SchemaMismatchError, read_input, read_table
 
 TINY_TREES = replace(FEW_TREES, forest_trees=2, boosting_rounds=2)
@@ -105,6 +106,42 @@ def test_a_failed_run_keeps_the_earlier_models_and_its_repeat_fits_only_what_is_
         modelling.fit_and_store(replace(data, rows=one_changed), store, TINY_TREES)
 
 
+def add_ridge_alone(store, data, models):
+    """Store a second set of models, and return how to publish it."""
+    store.add_model(MODELS[1], "second", models[MODELS[1]])
+    store.add_splits("second", data.rows.select(*data.key, "split"))
+    return lambda: store.publish("second", [MODELS[1]], data.features)
+
+
+def test_an_earlier_release_gives_its_scores_again(spark, data, fitted, store, tmp_path, output):
+    publish = add_ridge_alone(store, data, fitted[1])
+    publish()
+    publish()
+    assert list(store.read().models) == list(store.read(2).models) == [MODELS[1]]
+    with pytest.raises(MissingModelError, match="release 3"):
+        store.read(3)
+
+    data.rows.drop("split").write.parquet(str(tmp_path / "features"))
+    assert cli.main(["predict", str(tmp_path / "features"), store.folder, output.root, "--release=1"], spark) == 0
+    predictions = read_table(spark, output.path(modelling.PREDICTION_TABLE))
+    assert_same_rows(predictions, modelling.prediction_table(data, fitted[1]))
+
+
+@pytest.mark.parametrize(("torn", "in_use"), [("2.json", MODELS), ("current.json", MODELS[1:2])])
+def test_dying_in_the_middle_of_a_write_leaves_a_whole_set_in_use(data, fitted, store, monkeypatch, torn, in_use):
+    publish, write_text = add_ridge_alone(store, data, fitted[1]), SharedPath.write_text
+
+    def tearing(path, text):
+        return failing(write_text(path, text[:40])) if path.uri().endswith(torn) else write_text(path, text)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(SharedPath, "write_text", tearing)
+        publish()
+    assert list(store.read().models) == list(in_use)
+    publish()
+    assert list(store.read().models) == [MODELS[1]]
+
+
 def test_a_ranking_that_failed_after_the_fit_is_finished_without_fitting(spark, odd_dir, output, monkeypatch):
     panel, importance_table, rankings = read_input(spark, odd_dir, "panel_rows"), modelling.importance_table, []
     with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):

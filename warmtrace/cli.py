@@ -116,7 +116,7 @@ def fit(spark: SparkSession, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score a feature table with the four stored models, without fitting anything."""
     features = read_declared(spark, args.features, required=())
-    modelling.run_scoring(features, ModelStore(spark, args.models), _output(args))
+    modelling.run_scoring(features, ModelStore(spark, args.models), _output(args), args.release)
 
 
 def fit_linear(spark: SparkSession, args: Namespace) -> None:
@@ -249,7 +249,9 @@ def build_parser() -> ArgumentParser:
     for options in (ranking, fitting):
         _add_model_options(options)
         options.add_argument("--catalog", help="a stored table of the features to use, which may name the panel's own")
-    _add_output(add(predict, features="the stored feature table", models="the folder of stored models"))
+    options = add(predict, features="the stored feature table", models="the folder of stored models")
+    _add_output(options)
+    options.add_argument("--release", type=int, help="the number of an earlier set of models to score with")
 
     options = add(fit_linear, panel=panel, model="the table in which to store the model")
     options.add_argument("--penalty", type=float, default=RIDGE_PENALTY, help="0 for least squares; default: 1")

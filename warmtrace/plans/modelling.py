@@ -178,13 +178,13 @@ def prediction_table(data: Dataset, models: Mapping[str, Model]) -> DataFrame:
     return _with_predictions(data.rows, models).select(*data.key, *CONTEXT_COLUMNS, SPLIT, *map(model_column, models))
 
 
-def run_scoring(features: DataFrame, store: ModelStore, output: OutputFolder) -> DataFrame:
-    """Overwrite the prediction table with what the store's current models say of a feature table. Nothing is fitted.
+def run_scoring(features: DataFrame, store: ModelStore, output: OutputFolder, release: int | None = None) -> DataFrame:
+    """Overwrite the prediction table with what the current models, or a ``release``, say of a feature table.
 
     Features are matched by name, and it is an error if the table or one of its rows lacks any. A row that the fit had
-    keeps its split, whatever its values are now, and any other row is ``new``.
+    keeps its split, whatever its values are now, and any other row is ``new``. Nothing is fitted.
     """
-    stored, key = store.read(), row_key(features)
+    stored, key = store.read(release), row_key(features)
     if lacking := sorted(set(stored.features) - set(find_columns(features, numeric=True))):
         raise SchemaMismatchError(f"the stored models need the numeric features {lacking}")
     present = {name: F.coalesce(column(name), F.raise_error(f"a row has no {name}")) for name in stored.features}
