@@ -10,6 +10,7 @@ from pytest import approx
 
 from tests.compare import rows_of
 from tests.llm.texts import ODD_ROWS, lower, prose, words_of
+from warmtrace.llm.adam import Adam
 from warmtrace.llm.attention import Attention, context_windows
 from warmtrace.llm.language_model import ModelSize, encode_corpus, read_subwords, score_corpus, train_language_model
 from warmtrace.llm.unigram import unigram_scores
@@ -57,6 +58,26 @@ class TestNetwork:
         np.testing.assert_allclose(self.network.gradient(self.inputs, self.targets, counted), expected, atol=1e-7)
 
 
+def test_the_optimiser_takes_the_textbook_steps_times_their_shares():
+    shares, expected, mean, square = np.array([1, 0.25, 0]), np.zeros(3), 0, 0
+    optimizer = Adam(np.zeros(3), shares)
+    for n, gradient in enumerate(np.random.default_rng(0).normal(size=(30, 3)), start=1):
+        optimizer.step(gradient, 0.1)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.1 * shares * mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+    np.testing.assert_allclose(optimizer.weights, expected)
+
+
+@pytest.mark.parametrize("width", [7, 8])
+def test_an_output_that_only_two_inputs_together_decide_is_learnt(width):
+    inputs, network = np.random.default_rng(0).integers(4, size=(64, 4)), Attention(256, 4, width, 4)
+    targets, counted = (inputs + np.roll(inputs, 1, axis=1)) % 4, np.tile(np.arange(4) > 0, (64, 1))
+    optimizer = Adam(network.weights, network.step_sizes())
+    for _ in range(100):
+        optimizer.step(network.gradient(inputs, targets, counted), 0.06)
+    assert network.probabilities(inputs, targets)[counted].min() > 0.9
+
+
 @pytest.fixture(scope="module")
 def subwords():
     return read_subwords()

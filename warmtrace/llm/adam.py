@@ -12,18 +12,26 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
 
 class Adam:
-    """Updates one array of weights in place."""
+    """Updates one array of weights in place. ``shares`` scales the learning rate, for all weights or for each."""
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.weights, self.steps = weights, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+    def __init__(self, weights: np.ndarray, shares: np.ndarray | float = 1.0) -> None:
+        self.weights, self.shares, self.steps = weights, shares, 0
+        self.total, self.squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
-        """Move each weight against its gradient, by about ``rate`` at most."""
+        """Move each weight against its gradient, by about its share of ``rate`` at most."""
         self.steps += 1
         # The offset keeps the moments of unused weights from decaying into subnormal numbers, which are very slow.
-        gradient = gradient + _EPSILON**2
-        self.mean += (1 - _MEAN_DECAY) * (gradient - self.mean)
-        self.square += (1 - _SQUARE_DECAY) * (gradient * gradient - self.square)
-        unbiased = (1 - _SQUARE_DECAY**self.steps) ** 0.5 / (1 - _MEAN_DECAY**self.steps)
-        self.weights -= rate * unbiased * self.mean / (np.sqrt(self.square) + _EPSILON)
+        work = gradient + _EPSILON**2
+        self.total *= _MEAN_DECAY
+        self.total += work
+        self.squares *= _SQUARE_DECAY
+        self.squares += np.square(work, out=work)
+        # The moments are kept as decaying sums. These counts turn them into means without another pass over them.
+        n_total, n_squares = ((1 - decay**self.steps) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        np.sqrt(self.squares, out=work)
+        work += _EPSILON * n_squares**0.5
+        np.divide(self.total, work, out=work)
+        work *= self.shares
+        work *= rate * n_squares**0.5 / n_total
+        self.weights -= work

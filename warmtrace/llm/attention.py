@@ -15,6 +15,9 @@ ship_with_tasks(__name__)
 # Logits are clipped to this, which keeps a softmax finite for less than subtracting each row's maximum costs.
 _LARGEST_LOGIT = 30
 
+# Pairs of inputs are hashed to this many rows for each input, with Knuth's multiplier.
+_PAIR_ROWS, _PAIR_MULTIPLIER = 2, 2654435761
+
 
 def context_windows(lengths: np.ndarray, context: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Cover texts that lie back to back with windows that advance by ``stride`` tokens.
@@ -46,12 +49,23 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return np.divide(odds, _row_sums(odds), out=odds)
 
 
+def _add_rows(table: np.ndarray, indexes: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to those of a table. Taking two neighbours as one complex number halves the cells to be found."""
+    if table.shape[1] % 2 == 0:
+        table, rows = (each.view(np.result_type(each, np.complex64)) for each in (table, rows))
+    cells = np.arange(table.size).reshape(table.shape).take(indexes, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel())
+
+
 class Attention:
     """Predicts one of ``n_outputs`` outputs at each position of a window, from the inputs up to that position.
 
     The outputs form groups of about the root of their number. One softmax picks the group and another, with the
     group's own matrix, the output in it, so only those two are ever computed (Goodman 2001).
 
+    A position's own embedding includes a hashed one of its input and the one before (Huang et al. 2025). One layer of
+    attention only adds inputs up, and so could not tell a word from the subwords that spell it.
+
     With one head of full width, the query and key matrices only ever act as their product, and so do the value and
     output matrices. The products are learnt directly, as is a bias for each pair of positions. All parameters are views
     of the one array ``weights``, so that they can be optimised and averaged as a whole.
@@ -61,25 +75,43 @@ class Attention:
         self._group_size = math.isqrt(n_outputs)
         n_groups = -(-n_outputs // self._group_size)
         outputs = (2 * width, n_groups), (n_groups, 2 * width, self._group_size)
-        shapes = [(n_inputs, width), (width, width), (context, context), *outputs]
+        shapes = [((1 + _PAIR_ROWS) * n_inputs, width), (width, width), (context, context), *outputs]
         bounds = bounds_of([np.prod(shape) for shape in shapes])
         self.weights = np.empty(bounds[-1], np.float32) if weights is None else weights.copy()
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.weights, bounds[1:-1]), shapes, strict=True))
         self.embedding, self.query_key, self.position_bias, self.to_group, self.to_member = parts
         if weights is None:
             self.weights[:] = np.random.default_rng(0).normal(0, 0.5 / width**0.5, len(self.weights))
+            self.embedding[n_inputs:] = 0
+            self.query_key /= width
             self.position_bias[:] = 0.5 * np.minimum(np.arange(context) - np.arange(context)[:, None], 0)
         self._mask = np.triu(np.full((context, context), -np.inf, self.weights.dtype), 1)
-        self._cells = np.arange(self.embedding.size).reshape(self.embedding.shape)
+        self._n_inputs, self._sizes = n_inputs, np.diff(bounds)
+
+    def step_sizes(self) -> np.ndarray:
+        """The share of the learning rate for each weight: less for a matrix, whose changes add up in its products."""
+        width = self.embedding.shape[1]
+        shares = np.repeat(np.array([1, 1 / width, 1, width**-0.5, width**-0.5], self.weights.dtype), self._sizes)
+        shares[self._n_inputs * width : self.embedding.size] = width**-0.5
+        return shares
+
+    def _pairs(self, inputs: np.ndarray) -> np.ndarray:
+        """The row of ``embedding`` for each input together with the one before it in its window."""
+        pairs = inputs.astype(np.uint32)
+        pairs[:, 1:] += (pairs[:, :-1] + 1) * self._n_inputs
+        pairs *= _PAIR_MULTIPLIER
+        return self._n_inputs + (pairs.astype(np.int64) * (_PAIR_ROWS * self._n_inputs) >> 32)
 
     def _attend(self, inputs: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         """The last result is the state of each position from ``first``: its own embedding and what it attends to."""
-        embedded, own = self.embedding.take(inputs, axis=0), self.embedding.take(inputs[:, first:].ravel(), axis=0)
+        embedded, pairs = self.embedding.take(inputs, axis=0), self._pairs(inputs)[:, first:]
+        keys, own = embedded.mT.copy(), self.embedding.take(pairs, axis=0)
+        own = np.add(own, embedded[:, first:], out=own).reshape(pairs.size, -1)
         query = (own @ self.query_key).reshape(len(inputs), -1, own.shape[1])
-        scores = _clipped(query @ embedded.mT)
+        scores = _clipped(query @ keys)
         scores += (_clipped(self.position_bias.copy()) + self._mask)[first:]
         attention = _softmax(scores)
-        return embedded, own, query, attention, np.hstack([own, (attention @ embedded).reshape(own.shape)])
+        return pairs, embedded, keys, own, query, attention, np.hstack([own, (attention @ embedded).reshape(own.shape)])
 
     def _by_group(self, targets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[slice]]:
         """Sort places by the group of their targets, and give the rows that each group then has."""
@@ -100,35 +132,43 @@ class Attention:
         order, groups = self._by_group(targets, rows)
         of_groups, of_members = self._predict(states.take(order, axis=0), groups)
         (group, member), found = np.divmod(targets.take(order), self._group_size), np.empty(targets.size)
-        found[order] = of_groups[rows, group].astype(float) * of_members[rows, member]
+        of_group = of_groups.take(rows * of_groups.shape[1] + group).astype(float)
+        found[order] = of_group * of_members.take(rows * self._group_size + member)
         return found.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, laid out like ``weights``, of the mean cross-entropy at the ``counted`` positions."""
-        embedded, own, query, attention, all_states = self._attend(inputs, 0)
+        pairs, embedded, keys, own, query, attention, all_states = self._attend(inputs, 0)
         order, groups = self._by_group(targets, np.flatnonzero(counted))
         states = all_states.take(order, axis=0)
         d_groups, d_members = errors = self._predict(states, groups)
         for error, right in zip(errors, np.divmod(targets.take(order), self._group_size), strict=True):
-            error[np.arange(len(order)), right] -= 1
+            error.ravel()[np.arange(0, error.size, error.shape[1]) + right] -= 1
         d_sorted, d_to_member = np.empty_like(states), np.empty_like(self.to_member)
-        for matrix, d_matrix, rows in zip(self.to_member, d_to_member, groups, strict=True):
-            np.matmul(d_members[rows], matrix.T, out=d_sorted[rows])
+        # Small products are about twice as fast if their right side is not a transposed view.
+        for matrix, d_matrix, rows in zip(self.to_member.mT.copy(), d_to_member, groups, strict=True):
+            np.matmul(d_members[rows], matrix, out=d_sorted[rows])
             np.matmul(states[rows].T, d_members[rows], out=d_matrix)
-        d_states = np.zeros_like(all_states)
-        d_states[order] = d_sorted + d_groups @ self.to_group.T
+        d_to_group = states.T @ d_groups
+        d_sorted += np.matmul(d_groups, self.to_group.T, out=states)
+        d_states = all_states
+        d_states[order], d_states[np.flatnonzero(~counted)] = d_sorted, 0
 
-        d_own, d_attended = (part.reshape(embedded.shape) for part in np.hsplit(d_states, 2))
-        d_scores = d_attended @ embedded.mT
+        d_attended = d_states[:, own.shape[1] :].reshape(embedded.shape)
+        d_scores = d_attended @ keys
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_query = (d_scores @ embedded).reshape(own.shape)
+        d_own = d_query @ self.query_key.T
+        d_own += d_states[:, : own.shape[1]]
 
         d_embedded = attention.mT @ d_attended
-        for part in (d_scores.mT @ query, d_query @ self.query_key.T, d_own):
-            d_embedded += part.reshape(embedded.shape)
-        d_embedding = np.zeros(self.embedding.size, self.weights.dtype)
-        np.add.at(d_embedding, self._cells.take(inputs, axis=0).ravel(), d_embedded.ravel())
-
-        parts = [d_embedding, own.T @ d_query, d_scores.sum(axis=0), states.T @ d_groups, d_to_member]
-        return np.concatenate([part.ravel() for part in parts]) / len(order)
+        d_embedded += d_scores.mT @ query
+        d_embedded += d_own.reshape(embedded.shape)
+        parts = [own.T @ d_query, d_scores.sum(axis=0), d_to_group, d_to_member]
+        gradient = np.zeros_like(self.weights)
+        d_embedding = gradient[: self.embedding.size].reshape(self.embedding.shape)
+        _add_rows(d_embedding, inputs, d_embedded)
+        _add_rows(d_embedding, pairs, d_own)
+        np.concatenate([part.ravel() for part in parts], out=gradient[self.embedding.size :])
+        return np.divide(gradient, len(order), out=gradient)

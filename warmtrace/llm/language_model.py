@@ -166,7 +166,7 @@ def _descend(
     n_windows = min(model.size.batch_windows, math.ceil(group_tokens / model.size.context / _FEWEST_STEPS))
     for _, own in groupby(rows, itemgetter(0)):
         network, done = model.network(), 0.0
-        optimizer = Adam(network.weights)
+        optimizer = Adam(network.weights, network.step_sizes())
         for inputs, targets, counted in _steps((ids for _, ids in own), model, n_windows):
             rate = float(np.interp(done, (0, 1), rates)) * min((optimizer.steps + 1) / _WARM_UP_STEPS, 1)
             optimizer.step(network.gradient(inputs, targets, counted), rate)
