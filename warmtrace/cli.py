@@ -94,6 +94,16 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     collection.quarantine_skipped_lines(sources.gas_files, sources.grid_files, _output(args))
 
 
+def unpack(spark: SparkSession, args: Namespace) -> None:
+    """Write the landed tables as folders of plain files with fetch logs, which all jobs can read in their place."""
+    collection.Sources.read(spark, args.data).unpack(args.to)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the files that the fetch logs name, and find those that are missing, cut short or in no log."""
+    collection.audit_folders(spark, args.data, _output(args))
+
+
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Put a panel's sentinels and isolated spikes in quarantine, and write the panel without them."""
     screening.run_screening(modelling.read_panel(spark, args.panel), _output(args), _settings(SpikeRule, args))
@@ -238,6 +248,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--screen", action="store_true", help="take sentinels and spikes out before modelling")
 
     _add_output(add(collect, data=data))
+    _add_output(add(audit, data=data))
+    add(unpack, data=data, to="the new data folder")
 
     panel = "the stored panel, as Parquet or as a path ending in .csv"
     options = add(screen, panel=panel)
@@ -296,7 +308,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark.sparkContext.setLogLevel("WARN")
     try:
         args.command(spark, args)
-    except (MissingTableError, SchemaMismatchError, StageError) as error:
+    except (FileExistsError, MissingTableError, SchemaMismatchError, StageError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -14,13 +14,15 @@ from warmtrace.operators.alignment import attach_coarse, enrich
 from warmtrace.operators.columns import drop_incomplete, named, union_tagged
 from warmtrace.scratch import materialize_all
 from warmtrace.sources import gas, grid, yearly
-from warmtrace.sources.landed import read_landed
-from warmtrace.sources.storage import OutputFolder, read_input
+from warmtrace.sources.fetch_log import STATES
+from warmtrace.sources.landed import LANDED_TABLES, logged_folder, read_landed
+from warmtrace.sources.storage import MissingTableError, OutputFolder, input_path, read_input
 
 PANEL_TABLE = "merged_panel.csv"
 REGION_REPORT = "region_sources"
 STUDY_REPORT = "study_sizes"
 QUARANTINE_TABLE = "skipped_lines"
+AUDIT_TABLE = "landed_files"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,13 @@ class Sources:
             read_input(spark, data_dir, "solar_months"),
         )
 
+    def unpack(self, data_dir: str) -> None:
+        """Write a new data folder in which every fetch is a plain file that other tools can open, with fetch logs."""
+        spark = self.solar_months.sparkSession
+        writes = (partial(logged_folder(spark, data_dir, name).write, getattr(self, name)) for name in LANDED_TABLES)
+        run_together(spark, writes)
+        self.solar_months.write.parquet(input_path(data_dir, "solar_months"))
+
     def fetched_studies(self) -> DataFrame:
         """The study of every fetch, successful or not."""
         return self.gas_files.select(STUDY).union(self.grid_files.select(STUDY)).union(self.yearly_files.select(STUDY))
@@ -77,6 +86,17 @@ def report_regions(grid_files: DataFrame, output: OutputFolder) -> None:
     output.write(REGION_REPORT, grid.file_choices(grid_files), report=counts)
 
 
+def audit_folders(spark: SparkSession, data_dir: str, output: OutputFolder) -> DataFrame:
+    """Store and return how each fetch log of a data folder agrees with its files, and log the counts. None is read."""
+    folders = {name: logged_folder(spark, data_dir, name) for name in LANDED_TABLES}
+    audits = {name: folder.audit() for name, folder in folders.items() if folder.exists()}
+    if not audits:
+        raise MissingTableError(f"{data_dir} has no fetch log")
+    columns = "source", "file_id", STUDY, "fetched_at", "path", "n_bytes", "stored_bytes", "status"
+    counts = {state: F.count_if(F.col("status") == state) for state in STATES}
+    return output.write(AUDIT_TABLE, union_tagged(audits, "source").select(*columns), report=counts)
+
+
 def run_collection(sources: Sources, output: OutputFolder) -> DataFrame:
     """Store the merged panel as CSV and return it.
 

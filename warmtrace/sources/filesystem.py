@@ -50,11 +50,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(f"{self._path.toString()} exists already")
         self._files.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
 

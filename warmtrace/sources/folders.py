@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from warmtrace.operators.columns import ensure_columns, small_table
+from warmtrace.operators.columns import ensure_columns, find_columns, small_table
 from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.scratch import materialize
 from warmtrace.session import ship_with_tasks
@@ -38,14 +38,19 @@ _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FILES = "_path string, _labels array<string>, _modified long"
 
 
-def _location(path: Column | str) -> Column:
+def location(path: Column | str) -> Column:
     """Spark spells the same local path with one slash or with three."""
     return F.regexp_replace(path, "^(\\w+):///", "$1:/").alias("_path")
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """What the ``location`` of every file in a folder begins with."""
+    return re.sub(r"^(\w+):///", r"\1:/", SharedPath(spark, folder).uri())
+
+
 def _with_origin(scan: DataFrame, *more: Column) -> DataFrame:
     modified = F.col("_metadata.file_modification_time").alias("_modified")
-    return scan.select("*", _location("_metadata.file_path"), modified, *more)
+    return scan.select("*", location("_metadata.file_path"), modified, *more)
 
 
 def _numbered_lines(scan: DataFrame) -> DataFrame:
@@ -63,13 +68,34 @@ def _numbered_lines(scan: DataFrame) -> DataFrame:
     return joined.withColumns(numbered).drop("_split", "_row", "_shift")
 
 
+def read_texts(spark: SparkSession, folder: str, labels: StructType, largest: int, divisible: bool) -> DataFrame:
+    """The ``labels``, ``_path``, ``_modified`` and text ``value`` of the files that are not empty.
+
+    If the ``largest`` size is that of a large file and files are ``divisible``, the table also has ``FIRST_LINE``.
+    Without labels, the subfolders may have any names.
+    """
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES))) if divisible else largest
+
+    def scan(**options: bool | str) -> DataFrame:
+        reader = spark.read.schema(StructType(list(labels)).add("value", "string"))
+        return reader.text(folder, recursiveFileLookup=not labels.names, **options)
+
+    is_large, text = F.col("_metadata.file_size") > limit, F.col("value")
+    files = _with_origin(scan(wholetext=True).where(~is_large))
+    files = files.withColumn("value", F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text))
+    if largest <= limit:
+        return files
+    return files.withColumn(FIRST_LINE, F.lit(1)).unionByName(_numbered_lines(scan(lineSep="\n").where(is_large)))
+
+
 def _labels_in(path: str, names: Sequence[str]) -> list[str | None]:
     """Read the labels in a URI as Spark reads partition values."""
     steps = dict(step.split("=", 1) for step in unquote(path).split("/")[:-1] if "=" in step)
     return [None if steps[name] == _NO_LABEL else unquote(steps[name], "latin-1") for name in names]
 
 
-def _arrow_folder(uri: str) -> tuple[FileSystem, str]:
+def arrow_folder(uri: str) -> tuple[FileSystem, str]:
+    """Open a folder without the session, as a task must."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
@@ -77,7 +103,7 @@ def _describe(
     batches: Iterator[pa.RecordBatch], uri: str, labels: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Look up the labels and the time of files in the folder ``uri``."""
-    files, root = _arrow_folder(uri)
+    files, root = arrow_folder(uri)
     for paths in (batch["_path"].to_pylist() for batch in batches):
         found = files.get_file_info([root + unquote(path.removeprefix(uri)) for path in paths])
         times = [file.mtime_ns // 1_000_000 for file in found]
@@ -87,9 +113,9 @@ def _describe(
 def _empty_files(paths: DataFrame, folder: str, labels: StructType) -> DataFrame:
     """Have tasks describe these files. Only a file system that Arrow cannot open is asked through the session."""
     spark, schema = paths.sparkSession, StructType.fromDDL(_EMPTY_FILES)
-    uri = re.sub(r"^(\w+):///", r"\1:/", SharedPath(spark, folder).uri())
+    uri = folder_uri(spark, folder)
     try:
-        _arrow_folder(uri)
+        arrow_folder(uri)
     except (pa.ArrowException, OSError):
         each = (path for (path,) in paths.toLocalIterator())
         rows = [(path, _labels_in(path, labels.names), SharedPath(spark, unquote(path)).modified_at()) for path in each]
@@ -115,25 +141,16 @@ def read_landed_folder(spark: SparkSession, folder: str, schema: StructType, div
     listing = spark.read.format("binaryFile").load(folder)
     labels = StructType([field for field in schema if field.name in listing.columns])
     n_scanned, largest = listing.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES))) if divisible else largest
-
-    def scan(**options: bool | str) -> DataFrame:
-        return spark.read.schema(StructType(list(labels)).add("value", "string")).text(folder, **options)
-
-    is_large, text = F.col("_metadata.file_size") > limit, F.col("value")
-    files = _with_origin(scan(wholetext=True).where(~is_large))
-    files = files.withColumn("value", F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text))
+    files = read_texts(spark, folder, labels, largest, divisible)
+    in_lines = find_columns(files, [FIRST_LINE])
     if (paths := listed_files(listing)).count() > n_scanned:
-        unscanned = paths.select(_location("path")).subtract(listing.select(_location("_metadata.file_path")))
-        files = files.unionByName(_empty_files(unscanned, folder, labels))
-    columns = schema.names
-    if largest > limit:
-        lines = _numbered_lines(scan(lineSep="\n").where(is_large))
-        files, columns = files.withColumn(FIRST_LINE, F.lit(1)).unionByName(lines), [*columns, FIRST_LINE]
+        unscanned = paths.select(location("path")).subtract(listing.select(location("_metadata.file_path")))
+        empty = _empty_files(unscanned, folder, labels)
+        files = files.unionByName(empty.withColumns(dict.fromkeys(in_lines, F.lit(1))))
     defaults = {
-        "body": text,
+        "body": F.col("value"),
         "file_id": F.xxhash64("_path"),
         "fetched_at": F.col("_modified").cast("timestamp_ntz"),
         "mirror": F.lit(0),
     }
-    return ensure_columns(files, defaults).select(*columns)
+    return ensure_columns(files, defaults).select(*schema.names, *in_lines)

@@ -1,7 +1,7 @@
 """Landed files: one row per fetch, with the whole text in ``body``, or null if the fetch failed.
 
-The parsers take such a table. It can come from a store of fetches, from a folder of files, or from a list of
-locations to try. A large file of a folder takes several rows, whose place in it is told by ``FIRST_LINE``.
+The parsers take such a table. It can come from a store of fetches, from a folder of files with or without a fetch log,
+or from a list of locations to try. A large file of a folder takes several rows, whose place is told by ``FIRST_LINE``.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from warmtrace.operators.columns import ensure_columns, find_columns, once, unio
 from warmtrace.operators.ranking import last_rows
 from warmtrace.operators.skew import join_per_group
 from warmtrace.scratch import materialize
+from warmtrace.sources.fetch_log import LoggedFolder
 from warmtrace.sources.filesystem import SharedPath
 from warmtrace.sources.folders import FIRST_LINE, read_landed_folder
 from warmtrace.sources.schemas import INPUT_TABLES
-from warmtrace.sources.storage import MissingTableError, read_input
+from warmtrace.sources.storage import MissingTableError, input_path, read_input
 
 log = logging.getLogger(__name__)
 
+LANDED_TABLES = ("gas_files", "grid_files", "yearly_files")
 FETCH_ORDER = ("fetched_at", "file_id")
 
 # The lines of these files can be parsed by themselves. Those of a yearly file need its header.
@@ -52,11 +54,18 @@ def read_with_fallback(
     return union_tagged({label: read(spark, path) for label, path in found.items() if path}, tag), skipped
 
 
+def logged_folder(spark: SparkSession, data_dir: str, name: str) -> LoggedFolder:
+    """Locate one of the ``LANDED_TABLES`` as the folder ``<name>/`` with the log ``<name>_log.parquet``."""
+    return LoggedFolder(spark, f"{data_dir}/{name}", input_path(data_dir, f"{name}_log"), INPUT_TABLES[name])
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str, together: Sequence[str] = ("file_id",)) -> DataFrame:
     """Read landed files from the folder of texts ``<name>/`` if there is one, else from ``<name>.parquet``.
 
-    ``together`` is as in ``spread_over_cores``.
+    A folder's fetch log, if it has one, says what its files are. ``together`` is as in ``spread_over_cores``.
     """
+    if (logged := logged_folder(spark, data_dir, name)).exists():
+        return spread_over_cores(logged.read(name in _DIVISIBLE), together)
     folder = f"{data_dir}/{name}"
     if SharedPath(spark, folder).exists():
         return spread_over_cores(read_landed_folder(spark, folder, INPUT_TABLES[name], name in _DIVISIBLE), together)
