@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warmtrace.operators.columns import column, named, small_table
-from warmtrace.operators.skew import by_group_size
+from warmtrace.operators.skew import by_group_size, spread, tasks_for
 
 # A HyperLogLog sketch with 2**14 registers has a standard error under one percent.
 SKETCH_PRECISION = 14
@@ -20,7 +20,7 @@ def profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_r
 
     A group below ``enough_rows`` is marked, and is no error.
     """
-    return by_group_size(rows, by, lambda part, _: _profile(part, by, columns, enough_rows))
+    return by_group_size(rows, by, lambda part, small: _profile(part, by, columns, enough_rows, small))
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -35,15 +35,29 @@ def _cells(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*map(cell, columns))
 
 
-def _profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_rows: int) -> DataFrame:
+def _count_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How many ``_rows`` of a group have each value of each column, and how many of those are ``_repeats``."""
     copies = F.col("_copies")
-    per_value = (
+    return (
         rows.groupBy(*map(column, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .select(*by, copies, F.posexplode(_cells(rows, columns)).alias("_column", "_value"))
         .groupBy(*by, "_column", "_value")
         .agg(F.sum(copies).alias("_rows"), F.sum(copies - 1).alias("_repeats"))
     )
+
+
+def _count_values_in_lots(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The same counts for large groups: a task counts one lot of rows, and the lots' counts are added up by value."""
+    n_rows, value = rows.count(), [*by, "_column", "_value"]
+    n_lots = tasks_for(rows.sparkSession, n_rows)
+    lots = rows.withColumn("_lot", F.pmod(F.hash(*map(column, rows.columns)), F.lit(n_lots)))
+    counts = _count_values(lots.repartitionById(n_lots, "_lot"), [*by, "_lot"], columns)
+    return spread(counts, value, n_rows).groupBy(*value).agg(*named({n: F.sum(n) for n in ("_rows", "_repeats")}))
+
+
+def _profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str], enough_rows: int, small: bool) -> DataFrame:
+    per_value = (_count_values if small else _count_values_in_lots)(rows, by, columns)
     counts = {
         "n_rows": F.sum("_rows"),
         "n_repeats": F.sum("_repeats"),

@@ -22,6 +22,11 @@ from warmtrace.scratch import materialize
 GROUP_ROWS = 50_000
 GROUP_ROWS_SETTING = "spark.warmtrace.groupRows"
 
+# Spark sizes its tasks by compressed bytes, and series compress so well that one task would get many millions of rows.
+# So a task is given about this many. A session can override it with the setting.
+TASK_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.warmtrace.taskRows"
+
 # A table is broadcast up to this many rows and, as it is stored, this many bytes.
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 32 << 20
@@ -62,20 +67,39 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> LargeGroups | None:
-    """Find the large groups, if there are any. This reads ``keys``, so ``rows`` should be cheap to compute.
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share these rows. Where one will not do, every core gets at least one."""
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
 
-    ``most_rows`` lowers the session's limit, for rows that are wide or much work.
-    """
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys``, so that a larger table takes more tasks and not larger ones."""
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)
+
+
+def _measure_groups(rows: DataFrame, keys: Sequence[str], most_rows: float) -> tuple[LargeGroups | None, int]:
+    """The large groups, and about how many rows all the others have."""
     limit = min(group_rows(rows.sparkSession), most_rows)
     fraction = min(1.0, _SAMPLES_PER_GROUP / limit)
     hits = rows.select(_identity(keys).alias("_large")).sample(fraction=fraction, seed=0).groupBy("_large").count()
-    found = hits.where(F.col("count") > limit * fraction)
-    if found.isEmpty():
-        return None
-    found = materialize(found)
+    is_large = F.col("count") > limit * fraction
+    any_large, other_hits = hits.agg(F.bool_or(is_large), F.sum(F.when(~is_large, F.col("count")))).first()
+    n_other_rows = round((other_hits or 0) / fraction)
+    if not any_large:
+        return None, n_other_rows
+    found = materialize(hits.where(is_large))
     count, n_hits = found.agg(F.count("*"), F.sum("count")).first()
-    return LargeGroups(keys, found.select("_large"), count, round(n_hits / fraction)) if count else None
+    return LargeGroups(keys, found.select("_large"), count, round(n_hits / fraction)) if count else None, n_other_rows
+
+
+def find_large_groups(rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> LargeGroups | None:
+    """Find the large groups, if there are any. This reads ``keys``, so ``rows`` should be cheap to compute.
+
+    ``most_rows`` lowers the session's limit, for rows that are wide or much work.
+    """
+    return _measure_groups(rows, keys, most_rows)[0]
 
 
 def by_group_size(
@@ -85,9 +109,9 @@ def by_group_size(
 
     The small groups come partitioned by ``keys``, so no aggregation or window within them shuffles again.
     """
-    large = find_large_groups(rows, keys, most_rows)
+    large, n_small_rows = _measure_groups(rows, keys, most_rows)
     small, rest = (rows, None) if large is None else large.split(rows)
-    result = compute(small.repartition(*keys) if keys else small, True)
+    result = compute(spread(small, keys, n_small_rows) if keys else small, True)
     return result if large is None else result.unionByName(compute(rest, False))
 
 
