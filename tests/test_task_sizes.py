@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, largest_partition, rows_of
 from warmtrace.operators import profiling, skew
+from warmtrace.queries import panels
 from warmtrace.session import default_settings
 
 
@@ -33,3 +34,7 @@ def test_a_large_group_is_profiled_exactly_in_lots(spark):
         (1, "a", 100, 0, 0, 100),
         (1, "b", 100, 0, 15, 6),
     ]
+
+
+def test_the_calendar_is_shared_out_by_rows(spark, odd_dir):
+    assert_shared_out_by_rows(spark, lambda: panels.month_calendar(spark, odd_dir))
