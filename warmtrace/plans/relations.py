@@ -25,7 +25,7 @@ from warmtrace.operators.alignment import select_series
 from warmtrace.operators.columns import doubles_of, filter_slice, find_columns, named
 from warmtrace.operators.ranking import top_k_signed
 from warmtrace.operators.segments import Series
-from warmtrace.operators.skew import broadcast_if_small, distinct_within, join_per_group
+from warmtrace.operators.skew import broadcast_if_small, by_group_size, distinct_within, join_per_group
 from warmtrace.operators.windows import rolling_mean
 from warmtrace.plans.scores import TOP_DRIVERS
 from warmtrace.scratch import materialize
@@ -42,8 +42,12 @@ def candidate_features(features: DataFrame, first: list[str] | None = None) -> l
 
 def series_trend(features: DataFrame) -> DataFrame:
     """Each study's headline series: the gases beside the temperature and its mean over twelve rows."""
-    headline = select_series(features.select(*PANEL_KEY, *GASES, TARGET), [STUDY], DATE, REGION, HEADLINE_REGION)
-    return rolling_mean(headline, Series([STUDY], [DATE], short=True), {"temp_ma12": TARGET}, 12)
+
+    def trend(studies: DataFrame, _: bool) -> DataFrame:
+        headline = select_series(studies, [STUDY], DATE, REGION, HEADLINE_REGION)
+        return rolling_mean(headline, Series([STUDY], [DATE], short=True), {"temp_ma12": TARGET}, 12)
+
+    return by_group_size(features.select(*PANEL_KEY, *GASES, TARGET), [STUDY], trend)
 
 
 def warming_trends(panel: DataFrame) -> DataFrame:

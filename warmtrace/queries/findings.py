@@ -28,7 +28,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's headline series: the gases beside temperature and its twelve-row mean."""
-    return relations.series_trend(derived_features(spark, data_dir))
+    return relations.series_trend(stored_features(spark, data_dir))
 
 
 def regional_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
