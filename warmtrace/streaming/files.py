@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from warmtrace.climate import DATE, REGIONAL_SERIES, STUDY, TARGET
 from warmtrace.operators.columns import small_table
 from warmtrace.operators.ranking import last_rows
+from warmtrace.operators.skew import broadcast_if_small
 from warmtrace.plans.collection import Sources, build_panel
 from warmtrace.scratch import materialize, materialize_all
 from warmtrace.sources import gas, grid, yearly
@@ -54,7 +55,8 @@ def current_panel(sources: Sources, folder: str) -> StreamingJob:
 
     def rebuild_touched_studies(batch: DataFrame, _: int) -> None:
         best.replace(grid.preferred(best.read(near=batch).unionByName(_with_months(spread_over_cores(batch)))))
-        own_gases, own_indicators = (rows.join(batch, STUDY, "left_semi") for rows in (gases, indicators))
+        touched = broadcast_if_small(materialize(batch.select(STUDY).distinct()))
+        own_gases, own_indicators = (rows.join(touched, STUDY, "left_semi") for rows in (gases, indicators))
         chosen = materialize(best.read(near=batch.select(STUDY)))
         temperatures = chosen.select(*REGIONAL_SERIES, F.inline("months"))
         panel.replace(build_panel(temperatures, own_gases, sources.solar_months, own_indicators), scope=chosen)
