@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warmtrace.climate import STUDY
-from warmtrace.operators.columns import ensure_columns
+from warmtrace.operators.columns import ensure_columns, find_columns
 from warmtrace.operators.skew import join_per_group
 from warmtrace.scratch import materialize, materialize_result
 from warmtrace.session import ship_with_tasks
+from warmtrace.sources import direct
 from warmtrace.sources.filesystem import SharedPath, listed_files
-from warmtrace.sources.folders import FIRST_LINE, arrow_folder, folder_uri, location, read_texts
+from warmtrace.sources.folders import FIRST_LINE, arrow_folder, folder_uri, location, read_texts, whole_file_bytes
 from warmtrace.sources.storage import MissingTableError, SchemaMismatchError, read_declared
 
 ship_with_tasks(__name__)
@@ -109,16 +110,24 @@ class LoggedFolder:
             fetches = materialize(self.audit().where(F.col("status") != UNLISTED))
             is_stored = F.col("status") == STORED
             has_text = is_stored & (F.col("stored_bytes") > 0)
-            largest = fetches.where(has_text).agg(F.max("stored_bytes")).first()[0] or 0
-            texts = read_texts(self.spark, self.folder, StructType(), largest, divisible)
-            texts = materialize(texts.withColumn("path", self._within("_path")).drop("_path", "_modified"))
-            read = join_per_group(texts, fetches.where(has_text), ["path"])
+            read = self._with_texts(fetches.where(has_text), divisible)
             unread = fetches.where(~has_text).withColumns({"value": F.when(is_stored, ""), FIRST_LINE: F.lit(1)})
             files = read.unionByName(unread.select(*read.columns)).withColumnRenamed("value", "body")
-            return files.select(*self.schema.names, *texts.drop("path", "value").columns)
+            return files.select(*self.schema.names, *find_columns(read, [FIRST_LINE]))
 
         return materialize_result(self.spark, landed)
 
+    def _with_texts(self, fetches: DataFrame, divisible: bool) -> DataFrame:
+        """Add the text of each fetch as ``value``. Spark's own reader takes the folders that tasks cannot read."""
+        largest, compressed = fetches.agg(F.max("stored_bytes"), F.bool_or(direct.is_compressed("path"))).first()
+        if compressed or not direct.can_open(self.spark, self.folder):
+            texts = read_texts(self.spark, self.folder, StructType(), largest or 0, divisible)
+            texts = materialize(texts.withColumn("path", self._within("_path")).drop("_path", "_modified"))
+            return join_per_group(texts, fetches, ["path"])
+        if divisible and (largest or 0) > whole_file_bytes(self.spark):
+            return direct.with_lines(fetches, self.folder)
+        return direct.with_texts(fetches, self.folder)
+
     def _within(self, uri: str) -> Column:
         """The path of a file below the folder, as it is spelt outside a URI."""
         escaped = F.substr(location(uri), F.lit(len(folder_uri(self.spark, self.folder).rstrip("/")) + 2))
@@ -128,6 +137,8 @@ class LoggedFolder:
         """The size of every file. Spark lists an empty one, but gives no row for it."""
         if not SharedPath(self.spark, self.folder).exists():
             raise MissingTableError(f"no files have landed in {self.folder}")
+        if direct.can_open(self.spark, self.folder):
+            return direct.list_files(self.spark, self.folder)
         listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         listed = listed_files(listing).select(self._within("path"), F.lit(0))
         sizes = listing.select(self._within("_metadata.file_path"), "length").union(listed)

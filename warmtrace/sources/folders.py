@@ -38,6 +38,11 @@ _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FILES = "_path string, _labels array<string>, _modified long"
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The size above which a file is read line by line."""
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+
+
 def location(path: Column | str) -> Column:
     """Spark spells the same local path with one slash or with three."""
     return F.regexp_replace(path, "^(\\w+):///", "$1:/").alias("_path")
@@ -74,7 +79,7 @@ def read_texts(spark: SparkSession, folder: str, labels: StructType, largest: in
     If the ``largest`` size is that of a large file and files are ``divisible``, the table also has ``FIRST_LINE``.
     Without labels, the subfolders may have any names.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES))) if divisible else largest
+    limit = whole_file_bytes(spark) if divisible else largest
 
     def scan(**options: bool | str) -> DataFrame:
         reader = spark.read.schema(StructType(list(labels)).add("value", "string"))
