@@ -39,3 +39,8 @@ def test_the_session_gathers_no_list_of_the_files(landing, monkeypatch):
         monkeypatch.setattr(fetch_log, name, lambda *_: pytest.fail("the session listed the folder"))
     folder = landing({path: text for path, text in TEXTS.items() if len(text) < 10})
     assert rows_of(folder.read(), "file_id", "body") == list(enumerate(["1\r\n", "", "", None, None]))
+
+
+def test_compressed_files_are_still_decompressed(landing):
+    folder = landing({"a.txt.gz": gzip.compress(b"packed"), "b.txt": b"plain"})
+    assert rows_of(folder.read(), "body") == [("packed",), ("plain",)]
