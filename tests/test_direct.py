@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import rows_of
 from tests.test_fetch_log import LOG, NOON
-from warmtrace.sources import fetch_log
+from warmtrace.session import default_settings
+from warmtrace.sources import direct, fetch_log, folders
 from warmtrace.sources.landed import logged_folder
 
 TEXTS = {
@@ -44,3 +45,14 @@ def test_the_session_gathers_no_list_of_the_files(landing, monkeypatch):
 def test_compressed_files_are_still_decompressed(landing):
     folder = landing({"a.txt.gz": gzip.compress(b"packed"), "b.txt": b"plain"})
     assert rows_of(folder.read(), "body") == [("packed",), ("plain",)]
+
+
+def test_tasks_part_splits_into_the_lines_that_spark_would_read(spark, landing, monkeypatch):
+    def lines():
+        with default_settings(spark, {folders.WHOLE_FILE_SETTING: "10", "spark.sql.files.maxPartitionBytes": "16"}):
+            return rows_of(folder.read(divisible=True).selectExpr("file_id", folders.FIRST_LINE, "hex(body)"))
+
+    folder = landing(TEXTS)
+    in_tasks = lines()
+    monkeypatch.setattr(direct, "can_open", lambda *_: False)
+    assert in_tasks == lines() and len(in_tasks) == 14
