@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, largest_partition, rows_of
 from warmtrace.operators import profiling, skew
-from warmtrace.queries import findings, panels
+from warmtrace.queries import findings, fits, panels
 from warmtrace.session import default_settings
 
 
@@ -42,3 +42,7 @@ def test_the_calendar_is_shared_out_by_rows(spark, odd_dir):
 
 def test_the_headline_series_are_shared_out_by_rows(spark, odd_dir):
     assert_shared_out_by_rows(spark, lambda: findings.series_trend(spark, odd_dir))
+
+
+def test_the_granger_tests_are_shared_out_by_rows(spark, odd_dir):
+    assert_shared_out_by_rows(spark, lambda: fits.granger_driver_tests(spark, odd_dir))
