@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, largest_partition, rows_of
-from warmtrace.operators import profiling, skew
+from warmtrace.operators import events, profiling, skew
 from warmtrace.queries import findings, fits, panels
 from warmtrace.session import default_settings
 
@@ -46,3 +46,11 @@ def test_the_headline_series_are_shared_out_by_rows(spark, odd_dir):
 
 def test_the_granger_tests_are_shared_out_by_rows(spark, odd_dir):
     assert_shared_out_by_rows(spark, lambda: fits.granger_driver_tests(spark, odd_dir))
+
+
+def test_the_rows_behind_eruption_responses_are_shared_out(spark, odd_dir, monkeypatch):
+    expected, respond, given = panels.eruption_response(spark, odd_dir).toArrow(), events.event_response, []
+    monkeypatch.setattr(events, "event_response", lambda rows, *more: given.append(rows) or respond(rows, *more))
+    with default_settings(spark, {skew.TASK_ROWS_SETTING: "20"}):
+        assert_same_rows(panels.eruption_response(spark, odd_dir), expected)
+    assert given[0].rdd.getNumPartitions() > 8
